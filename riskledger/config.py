@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from riskledger.errors import SettingError
+
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
 
@@ -69,9 +71,9 @@ class FeatureWindow:
 
     def __post_init__(self) -> None:
         if self.blackout_days < 0:
-            raise ValueError(f"blackout_days must not be negative: {self}")
+            raise SettingError(f"blackout_days must not be negative: {self}")
         if not 1 <= self.bucket_days <= self.window_days:
-            raise ValueError(f"bucket_days must lie from 1 to window_days: {self}")
+            raise SettingError(f"bucket_days must lie from 1 to window_days: {self}")
 
     @property
     def n_buckets(self) -> int:

@@ -9,6 +9,10 @@ class InputError(RiskLedgerError):
     """A table, file or column that a job needs is missing or unreadable."""
 
 
+class SettingError(RiskLedgerError, ValueError):
+    """A setting is out of range."""
+
+
 class ModelNotFoundError(RiskLedgerError):
     """The model folder holds no finished model."""
 

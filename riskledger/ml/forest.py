@@ -19,6 +19,24 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "all": int}
 
+# Beyond this depth, remembering each row's node beats sending all trees to the tasks at each level.
+_SHALLOW_DEPTH = 8
+
+
+class _LazyForest(Forest):
+    """A forest that wraps its trees for Python only on request.
+
+    PySpark lists a model's parameters by reading every attribute that is not a plain property.
+    That builds the cached ``trees`` of each new forest, at some sixty JVM calls per tree.
+    """
+
+    trees = property(Forest.trees.func)
+
+
+class _ForestEstimator(RandomForestClassifier):
+    def _create_model(self, java_model) -> Forest:
+        return _LazyForest(java_model)
+
 
 @dataclass(frozen=True)
 class ForestSetting:
@@ -41,7 +59,7 @@ UNTUNED_FOREST = ForestSetting(max_depth=30, max_features="sqrt", n_trees=100)
 
 def fit_forest(examples: DataFrame, setting: ForestSetting, n_features: int) -> Forest:
     """Fit with Gini impurity, bootstrap samples and no class weights."""
-    estimator = RandomForestClassifier(
+    estimator = _ForestEstimator(
         labelCol="truth",
         impurity="gini",
         bootstrap=True,
@@ -49,8 +67,11 @@ def fit_forest(examples: DataFrame, setting: ForestSetting, n_features: int) ->
         numTrees=setting.n_trees,
         featureSubsetStrategy=str(setting.features_per_split(n_features)),
         seed=FOREST_SEED,
+        cacheNodeIds=setting.max_depth > _SHALLOW_DEPTH,
     )
-    return estimator.fit(examples.withMetadata("truth", _TWO_CLASSES))
+    # The copy leaves the training summary behind. It holds the session, which cannot be sent to
+    # tasks once it has observed metrics.
+    return estimator.fit(examples.withMetadata("truth", _TWO_CLASSES)).copy()
 
 
 def with_scores(forest: Forest, examples: DataFrame) -> DataFrame:

@@ -27,13 +27,9 @@ def client_segments(matrix: DataFrame, features: Sequence[str], n_segments: int
     """
     keep = ("id_cliente", "estatus_cli")
     compressed = materialize(compress(matrix, features, keep))
-    n_clients = compressed.count()
-    if n_clients == 0:
-        return compressed.selectExpr(*keep, "0 AS segment", "0D AS distance")
     scaled = assemble(compressed, Scaler.fit(compressed, features).z_scores)
-    points = in_fixed_layout(scaled.selectExpr(*keep, "features"), n_clients)
-    kmeans = KMeans(k=n_segments, seed=_SEED, tol=_SETTLED, maxIter=200, predictionCol="cluster")
-    members = kmeans.fit(points).transform(points)
+    points = in_fixed_layout(scaled.selectExpr(*keep, "features"), compressed.count())
+    members = _with_clusters(points, n_segments)
     members = members.withColumn("point", vector_to_array(F.expr("features")))
 
     axes = range(len(features))
@@ -46,3 +42,12 @@ def client_segments(matrix: DataFrame, features: Sequence[str], n_segments: int
     squares = " + ".join(f"pow(point[{i}] - centre[{i}], 2)" for i in axes)
     placed = members.join(F.broadcast(segments), "cluster", "left")
     return placed.selectExpr(*keep, "segment", f"sqrt({squares}) AS distance")
+
+
+def _with_clusters(points: DataFrame, at_most: int) -> DataFrame:
+    """MLlib fails if asked for fewer than two clusters, or more than there are distinct points."""
+    k = points.select("features").distinct().limit(at_most).count()
+    if k < 2:
+        return points.selectExpr("*", "0 AS cluster")
+    kmeans = KMeans(k=k, seed=_SEED, tol=_SETTLED, maxIter=200, predictionCol="cluster")
+    return kmeans.fit(points).transform(points)

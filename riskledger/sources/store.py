@@ -17,6 +17,7 @@ from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskledger.errors import SettingError
 from riskledger.operators.joins import lacking_keys_of
 from riskledger.operators.ordering import over
 from riskledger.session import run_concurrently
@@ -44,7 +45,7 @@ class Commits:
     def begin(self, tag: str) -> Iterator[str]:
         """Yield an unused name to write under, and commit it if the block ends without error."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", tag):
-            raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
+            raise SettingError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
         name = f"{len(self.names()):010d}-{uuid.uuid4().hex[:8]}-{tag}"
         yield name
         filesystem.create_file(self._spark, filesystem.join(self._markers, name))

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.config import MONEY
-from riskledger.sources.schemas import TABLE_COLUMNS
+from riskledger.sources import filesystem
+from riskledger.sources.schemas import SOURCE_COLUMNS, TABLE_COLUMNS
+from riskledger.sources.tables import Sources
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -41,6 +47,28 @@ def frame(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def sources_of(spark: SparkSession, tables: Mapping[str, Sequence[tuple]]) -> Sources:
+    return Sources(*(frame(spark, name, tables.get(name, [])) for name in SOURCE_COLUMNS))
+
+
+def write_csv_sources(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
+    """Write the four sources as CSV files in ``seq`` order, with their columns reversed."""
+    for name, columns in SOURCE_COLUMNS.items():
+        with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            records = [list(columns), *(row[1:] for row in sorted(tables[name]))]
+            csv.writer(file).writerows(record[::-1] for record in records)
+    return str(folder)
+
+
+def read_csv_parts(folder: Path) -> list[dict[str, str]]:
+    """The records of a folder's part files, in the order of their names."""
+    records = []
+    for part in sorted(folder.glob("part-*")):
+        with open(part, newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write every input table into ``folder``; one that ``tables`` lacks is empty."""
     for name in TABLE_COLUMNS:
@@ -100,6 +128,23 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_before_commit() -> Iterator[None]:
+    """Expect the block to fail at the last moment: with its data written but not yet committed."""
+    create_file = filesystem.create_file
+
+    def create_all_but_markers(spark: SparkSession, path: str, text: str = "") -> None:
+        if "/_commits/" in path:
+            raise OSError("made-up outage")
+        create_file(spark, path, text)
+
+    with (
+        mock.patch.object(filesystem, "create_file", create_all_but_markers),
+        pytest.raises((OSError, StreamingQueryException), match="made-up outage"),
+    ):
+        yield
+
+
 def _close(left: tuple, right: tuple) -> bool:
     return all(
         math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
