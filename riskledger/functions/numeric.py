@@ -12,6 +12,21 @@ def money_total(amount: str, over: str = "") -> str:
     return f"CAST(coalesce(sum({amount}) {over}, 0) AS {MONEY_SUM})"
 
 
+def to_cents(amount: str) -> str:
+    return f"bigint({amount} * 100)"
+
+
+def cents_total(cents: str, where: str) -> str:
+    """Aggregate: the exact sum, as money, of the ``cents`` that pass ``where``; null if none do.
+
+    A sum of decimals unpacks and repacks a byte array for every row, even one that adds nothing.
+    Summing billions of cents and the remainder as two integers is far cheaper, and as safe from
+    overflow.
+    """
+    billions, rest = (f"sum(if({where}, {cents} {op} {10**9}, NULL))" for op in ("div", "%"))
+    return f"CAST((CAST({billions} AS decimal(19)) * {10**9} + {rest}) * 0.01 AS {MONEY_SUM})"
+
+
 def ratio_or_zero(part: str, whole: str) -> str:
     return f"coalesce(try_divide({part}, {whole}), 0)"
 

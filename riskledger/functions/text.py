@@ -29,8 +29,13 @@ _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
 
 
 def strip_code(code: str) -> str:
-    """Remove surrounding white space of every kind; ``trim`` leaves tabs and no-break spaces."""
-    return f"btrim({code}, {literal(WHITE_SPACE)})"
+    """Remove surrounding white space of every kind; ``trim`` leaves tabs and no-break spaces.
+
+    Most codes begin and end with a visible ASCII character, and skip the costly search.
+    """
+    ends = (code, f"substr({code}, -1)")
+    bare = " AND ".join(f"{end} >= '!' AND {end} < '~'" for end in ends)
+    return f"if({bare}, {code}, btrim({code}, {literal(WHITE_SPACE)}))"
 
 
 def recode(code: str, replacements: Mapping[str, str]) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.config import DEFAULT_RULES, MONEY, Rules
-from riskledger.operators.joins import changed_rows, having_keys_of
+from riskledger.operators.joins import changed_rows, having_keys_of, lookup
 from riskledger.plans.accounts import build_accounts
 from riskledger.plans.facts import all_facts, events_of
 from riskledger.plans.ledger import (
@@ -82,7 +82,7 @@ class LedgerStore(Maintained[Sources]):
             for name, rows in ((MASTER, load.master), (CHANGES, load.changes))
         )
         after = post_events(affected, build_accounts(master, changes, self._rules))
-        before = having_keys_of(self.store.read("ledger"), affected, *EVENT_KEY)
+        before = lookup(self.store.read("ledger"), affected, *EVENT_KEY, how="left_semi")
         return changed_rows(before, after, *EVENT_KEY)
 
     def _with_stored(self, name: str, rows: DataFrame) -> DataFrame:

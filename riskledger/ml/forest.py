@@ -74,6 +74,10 @@ def fit_forest(examples: DataFrame, setting: ForestSetting, n_features: int) ->
     return estimator.fit(examples.withMetadata("truth", _TWO_CLASSES)).copy()
 
 
+def load_forest(path: str) -> Forest:
+    return _LazyForest(Forest.read()._jread.load(path))
+
+
 def with_scores(forest: Forest, examples: DataFrame) -> DataFrame:
     """Add ``score``, the probability of class 1, and the class ``predicted``: 1 if above a half."""
     score = F.get(vector_to_array(F.expr("probability")), 1)

@@ -18,9 +18,10 @@ from riskledger.plans.accounts import (
     enrolments,
 )
 from riskledger.plans.daily import DAY_KEY
-from riskledger.plans.facts import all_facts, amount_of, events_of
+from riskledger.plans.facts import all_facts, events_of, sum_by_event
 from riskledger.sources.tables import Sources
 
+_FLOWS = {"vouchers": VOUCHER, "payments": PAYMENT}
 _BY_DATE = "OVER (PARTITION BY id_cliente ORDER BY fecha)"
 
 
@@ -30,11 +31,7 @@ def rolling_activity(ledger: DataFrame, window_days: int = 30) -> DataFrame:
     Each figure is a running total less the one from ``window_days`` earlier. That is exact in
     decimals and reads every day twice, where a sliding frame would reread the whole window.
     """
-    totals = exprs(
-        "count(*) AS n_events",
-        f"sum({amount_of(VOUCHER)}) AS vouchers",
-        f"sum({amount_of(PAYMENT)}) AS payments",
-    )
+    dated = ledger.where("id_cliente IS NOT NULL AND dias_desde_ingreso IS NOT NULL")
 
     def trailing(column: str) -> str:
         to_date, expired = (
@@ -45,9 +42,7 @@ def rolling_activity(ledger: DataFrame, window_days: int = 30) -> DataFrame:
         return f"{to_date} - {expired}"
 
     return (
-        ledger.where("id_cliente IS NOT NULL AND dias_desde_ingreso IS NOT NULL")
-        .groupBy(*DAY_KEY)
-        .agg(*totals)
+        sum_by_event(dated, DAY_KEY, _FLOWS, "count(*) AS n_events")
         .selectExpr("*", "bigint(dias_desde_ingreso) AS day")
         .selectExpr(
             *DAY_KEY,
@@ -82,12 +77,12 @@ def payment_gaps(ledger: DataFrame) -> DataFrame:
 
 def limit_utilisation(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The running balance of vouchers less payments against the limit, on every event day."""
-    flow = f"sum(coalesce({amount_of(VOUCHER)}, -{amount_of(PAYMENT)})) AS flow"
-    days = events_of(all_facts(sources, rules)).groupBy("id_cliente", "fecha").agg(*exprs(flow))
+    days = sum_by_event(events_of(all_facts(sources, rules)), ["id_cliente", "fecha"], _FLOWS)
+    flow = "coalesce(vouchers - payments, vouchers, -payments) AS flow"
     balance = f"{money_total('flow', _BY_DATE)} AS balance"
     return (
         days_since_enrolment(days, build_accounts(sources.master, sources.changes, rules))
-        .selectExpr(*DAY_KEY, "fecha", "flow", f"{LIMIT_IN_FORCE} AS limite")
+        .selectExpr(*DAY_KEY, "fecha", flow, f"{LIMIT_IN_FORCE} AS limite")
         .selectExpr(*DAY_KEY, balance, "limite")
         .selectExpr(
             "*",

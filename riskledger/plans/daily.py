@@ -22,8 +22,8 @@ from riskledger.config import (
 from riskledger.functions.sql import exprs
 from riskledger.operators import timeseries
 from riskledger.plans.accounts import LIMIT_IN_FORCE, build_accounts, days_since_enrolment
-from riskledger.plans.facts import all_facts, amount_of, events_of
-from riskledger.plans.populations import named_events
+from riskledger.plans.facts import all_facts, events_of, sum_by_event
+from riskledger.plans.populations import NAMED
 from riskledger.sources.tables import Sources
 
 DAY_KEY = ("id_cliente", "dias_desde_ingreso")
@@ -35,7 +35,6 @@ ACTIVE_DAY_COLUMNS = {
     "estatus_cli": "int",
 }
 
-_EVENT_SUMS = [f"sum({amount_of(event)}) AS {name}" for name, event in EVENT_MEASURES.items()]
 _DAY_STATE = ["max(limite) AS limite", "max(estatus_cli) AS estatus_cli"]
 _SERIES_VALUES = [
     *(f"if(idle, 0, coalesce({name}, 0)) AS {name}" for name in EVENT_MEASURES),
@@ -49,8 +48,7 @@ def active_days(ledger: DataFrame) -> DataFrame:
 
     Events of other types add to no sum but still make a day active. A sum without events is null.
     """
-    since_enrolment = ledger.where("dias_desde_ingreso >= 0")
-    return since_enrolment.groupBy(*DAY_KEY).agg(*exprs(*_EVENT_SUMS, *_DAY_STATE))
+    return sum_by_event(ledger.where("dias_desde_ingreso >= 0"), DAY_KEY, EVENT_MEASURES, *_DAY_STATE)
 
 
 def merge_active_days(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -65,8 +63,9 @@ def source_active_days(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFr
     Limit and label depend on client and date alone, so the events are summed first and only the
     daily rows are joined to the accounts.
     """
-    events = named_events(events_of(all_facts(sources, rules))).where("monto IS NOT NULL")
-    days = events.groupBy("id_cliente", "fecha").agg(*exprs(*_EVENT_SUMS))
+    events = events_of(all_facts(sources, rules)).where("monto IS NOT NULL")
+    is_active = f"bool_or({NAMED}) AS is_active"
+    days = sum_by_event(events, ["id_cliente", "fecha"], EVENT_MEASURES, is_active).where("is_active")
     placed = days_since_enrolment(days, build_accounts(sources.master, sources.changes, rules))
     return placed.selectExpr(
         *DAY_KEY,

@@ -7,11 +7,14 @@ its own ``code`` and ``amount``; and the ``evento`` and ``monto`` that it gives
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
 from riskledger.config import DEFAULT_RULES, LIMIT_CHANGE, MONEY, VOUCHER, Rules
 from riskledger.functions.dates import parse_date
-from riskledger.functions.sql import literal, one_of
+from riskledger.functions.numeric import cents_total, to_cents
+from riskledger.functions.sql import array_of, exprs, literal, one_of
 from riskledger.functions.text import recode, strip_code
 from riskledger.operators.joins import union_all
 from riskledger.sources.schemas import CHANGES, PAYMENTS, VOUCHERS
@@ -85,9 +88,20 @@ def with_payment_code(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return stripped.selectExpr("* EXCEPT (_code)", f"{spelled_out} AS evento")
 
 
-def amount_of(event: str) -> str:
-    """A row's amount if it is of that event type, else null."""
-    return f"if(evento = {literal(event)}, monto, NULL)"
+def sum_by_event(
+    events: DataFrame, keys: Sequence[str], measures: Mapping[str, str], *extra: str
+) -> DataFrame:
+    """Per key, a column for each measure that sums its event type, and the ``extra`` aggregates.
+
+    A sum without any amount is null.
+    """
+    kind = f"array_position({array_of(measures.values())}, evento) AS _kind"
+    sums = (
+        f"{cents_total('_cents', f'_kind = {number}')} AS {name}"
+        for number, name in enumerate(measures, start=1)
+    )
+    coded = events.selectExpr("*", kind, f"{to_cents('monto')} AS _cents")
+    return coded.groupBy(*keys).agg(*exprs(*sums, *extra))
 
 
 def _identity(source: str, date_column: str, rules: Rules) -> list[str]:

@@ -12,6 +12,7 @@ COMPLETE_BUT_FOR_BRANCH = " AND ".join(
 )
 COMPLETE = f"{COMPLETE_BUT_FOR_BRANCH} AND sucursal IS NOT NULL"
 LABELLED = f"estatus_cli IN ({GOOD}, {DELINQUENT})"
+NAMED = "evento != ''"
 
 
 def complete_rows(ledger: DataFrame) -> DataFrame:
@@ -31,4 +32,4 @@ def scoring_rows(ledger: DataFrame) -> DataFrame:
 
 def named_events(ledger: DataFrame) -> DataFrame:
     """Drop the payments whose code is blank or null."""
-    return ledger.where("coalesce(evento, '') != ''")
+    return ledger.where(NAMED)

@@ -14,7 +14,13 @@ from riskledger.functions.sql import array_of, exprs, literal
 from riskledger.operators import markov, sketches
 from riskledger.operators.ordering import over
 from riskledger.plans.accounts import build_accounts, enrolments, rows_since_enrolment
-from riskledger.plans.facts import all_facts, amount_of, change_facts, events_of, transaction_facts
+from riskledger.plans.facts import (
+    all_facts,
+    change_facts,
+    events_of,
+    sum_by_event,
+    transaction_facts,
+)
 from riskledger.sources.tables import Sources
 
 _FLOWS = {"vouchers": VOUCHER, "payments": PAYMENT, "bonuses": BONUS}
@@ -114,17 +120,15 @@ def branch_rollup(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     in their first active month only, with no distinct aggregate.
     """
     accounts = build_accounts(sources.master, sources.changes, rules)
-    client_months = (
-        rows_since_enrolment(events_of(all_facts(sources, rules)), accounts)
-        .selectExpr("*", "trunc(fecha, 'month') AS month", f"estatus_cli = {DELINQUENT} AS is_bad")
-        .groupBy("id_cliente", "month", "sucursal", "is_bad")
-        .agg(
-            *exprs(
-                "count(*) AS n_events",
-                *(f"sum({amount_of(event)}) AS {name}" for name, event in _FLOWS.items()),
-                f"month = min(month) {over(['id_cliente'])} AS is_first",
-            )
-        )
+    events = rows_since_enrolment(events_of(all_facts(sources, rules)), accounts).selectExpr(
+        "*", "trunc(fecha, 'month') AS month", f"estatus_cli = {DELINQUENT} AS is_bad"
+    )
+    client_months = sum_by_event(
+        events,
+        ["id_cliente", "month", "sucursal", "is_bad"],
+        _FLOWS,
+        "count(*) AS n_events",
+        f"month = min(month) {over(['id_cliente'])} AS is_first",
     )
     totals = exprs(
         "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'branch' ELSE 'all' END AS level",
