@@ -60,7 +60,7 @@ _OPTIONS = {
     "--with-model": {"help": "folder of the model, for client-scores"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "name": {"choices": sorted(catalogue()), "metavar": "name", "help": "one of: %(choices)s"},
-    "--output": {"help": "write the result there as Parquet instead of showing its first rows"},
+    "--output": {"help": "new folder for the result as Parquet; without it, the first rows show"},
 }
 _SOURCES = ("--sources", "--format", "--day-first")
 _WINDOW = ("--window-days", "--blackout-days", "--bucket-days")
@@ -118,7 +118,8 @@ def merge_ledger(spark: SparkSession, args: Namespace) -> None:
 
 def refresh_features(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored training features up to date with ledger files not seen before."""
-    FeatureStore(spark, args.store, _window(args)).apply(read_ledger_files(spark, args.ledger_files))
+    store = FeatureStore(spark, args.store, _window(args))
+    store.apply(read_ledger_files(spark, args.ledger_files))
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

@@ -9,6 +9,10 @@ class InputError(RiskLedgerError):
     """A table, file or column that a job needs is missing or unreadable."""
 
 
+class OutputError(RiskLedgerError):
+    """An output path holds something that a job must not replace."""
+
+
 class SettingError(RiskLedgerError, ValueError):
     """A setting is out of range."""
 

@@ -38,6 +38,12 @@ def strip_code(code: str) -> str:
     return f"if({bare}, {code}, btrim({code}, {literal(WHITE_SPACE)}))"
 
 
+def fold_spelling(text: str) -> str:
+    """Upper case without padding or Spanish accents, whether precomposed or combining."""
+    accented = literal("ÁÉÍÓÚÜÑ\u0301\u0303\u0308")
+    return f"translate(upper({strip_code(text)}), {accented}, 'AEIOUUN')"
+
+
 def recode(code: str, replacements: Mapping[str, str]) -> str:
     """Replace whole values; anything else, null included, passes through."""
     cases = " ".join(f"WHEN {literal(a)} THEN {literal(b)}" for a, b in replacements.items())

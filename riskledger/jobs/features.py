@@ -43,7 +43,7 @@ class FeatureStore(Maintained[DataFrame]):
             "days": Table(daily.ACTIVE_DAY_COLUMNS),
             "features": Table(columns, key=("id_cliente",)),
         }
-        super().__init__(spark, folder, tables)
+        super().__init__(spark, folder, tables, window)
         self._window = window
 
     def read(self) -> DataFrame:

@@ -31,7 +31,7 @@ class LatestScores(Maintained[DataFrame]):
     def __init__(
         self, spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD
     ) -> None:
-        super().__init__(spark, folder, {"scores": Table(_COLUMNS, key=("id_cliente",))})
+        super().__init__(spark, folder, {"scores": Table(_COLUMNS, key=("id_cliente",))}, threshold)
         self._flagged = reaches("probabilidad", threshold)
 
     def read(self) -> DataFrame:

@@ -16,7 +16,7 @@ from riskledger.plans.ledger import (
     post_events,
 )
 from riskledger.session import materialize
-from riskledger.sources.csv_files import csv_writer, read_written_csv
+from riskledger.sources.csv_files import read_written_csv, write_csv
 from riskledger.sources.schemas import CHANGES, MASTER, TABLE_COLUMNS, ledger_layout
 from riskledger.sources.store import Maintained, Table
 from riskledger.sources.tables import Sources
@@ -42,7 +42,7 @@ def export_ledger(
     The part files, taken in the order of their names, are ordered by client and day.
     """
     layout = ledger_layout(with_label, with_branch)
-    csv_writer(in_export_order(build_ledger(sources, rules), layout)).save(path)
+    write_csv(in_export_order(build_ledger(sources, rules), layout), path)
     return read_written_csv(sources.master.sparkSession, path, layout)
 
 
@@ -53,7 +53,7 @@ class LedgerStore(Maintained[Sources]):
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-        super().__init__(spark, folder, _TABLES)
+        super().__init__(spark, folder, _TABLES, rules)
         self._rules = rules
 
     def read(self) -> DataFrame:

@@ -76,15 +76,28 @@ def first_run(
     ledger_path, model_folder, predictions_path = (
         filesystem.join(folder, stage) for stage in ("ledger", "model", "predictions")
     )
-    has_ledger = filesystem.is_finished(spark, ledger_path)
-    has_model = has_ledger and RiskModel.exists(spark, model_folder)
-    if has_model and filesystem.is_finished(spark, predictions_path):
-        logger.info("All stages in %s are finished", folder)
-        return read_predictions(spark, predictions_path)
+    n_finished = _count_finished(
+        filesystem.finished_at(spark, ledger_path),
+        RiskModel.saved_at(spark, model_folder),
+        filesystem.finished_at(spark, predictions_path),
+    )
+    logger.info("%d of the 3 stages in %s are finished", n_finished, folder)
 
-    if not has_ledger:
+    if n_finished < 1:
         export_ledger(sources, ledger_path, rules=rules)
     ledger = read_written_csv(spark, ledger_path, LEDGER_COLUMNS)
-    if not has_model:
+    if n_finished < 2:
         train_with_setting(ledger, model_folder, window, setting)
-    return score_ledger(named_events(ledger), model_folder, predictions_path, threshold)
+    if n_finished < 3:
+        return score_ledger(named_events(ledger), model_folder, predictions_path, threshold)
+    return read_predictions(spark, predictions_path)
+
+
+def _count_finished(*finish_times: int | None) -> int:
+    """The leading stages that finished in order. One older than its input no longer counts."""
+    previous = 0
+    for count, time in enumerate(finish_times):
+        if time is None or time < previous:
+            return count
+        previous = time
+    return len(finish_times)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 
-from riskledger.functions.sql import exprs
+from riskledger.functions.sql import array_of, exprs
 from riskledger.session import materialize
 
 
@@ -27,3 +30,19 @@ def fit_calibration(cases: DataFrame) -> DataFrame:
         predictionCol="calibrated",
     )
     return estimator.fit(points).transform(points).drop("observed")
+
+
+def calibrate(scores: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Add ``calibrated``: the mapping's rate at the nearest known score not above the row's.
+
+    Lower scores take the lowest rate, and an empty mapping gives null. Only the mapping's steps
+    are collected, the same few points that the fitted model consisted of.
+    """
+    steps = sorted(mapping.groupBy("calibrated").min("probabilidad").collect())
+    if not steps:
+        return scores.selectExpr("*", "double(NULL) AS calibrated")
+    rates, starts = zip(*steps)
+    splits = [-math.inf, *starts, math.inf]
+    placed = Bucketizer(splits=splits, inputCol="probabilidad", outputCol="_step").transform(scores)
+    rate = f"{array_of([rates[0], *rates])}[int(_step)] AS calibrated"
+    return placed.selectExpr("* EXCEPT (_step)", rate)

@@ -45,6 +45,11 @@ class ForestSetting:
     max_depth: int
     max_features: str
     n_trees: int
+    min_leaf_share: float = 0.0
+
+    def max_leaves(self, n_rows: int) -> int:
+        by_share = 1 / self.min_leaf_share if self.min_leaf_share else math.inf
+        return self.n_trees * math.ceil(min(2**self.max_depth, n_rows, by_share))
 
     def features_per_split(self, n_features: int) -> int:
         """The floor of the formula, whereas MLlib's strategies of these names take the ceiling."""
@@ -53,8 +58,9 @@ class ForestSetting:
 
 # For jobs that do not tune: close to the best accuracy at a fraction of the cost.
 STANDARD_FOREST = ForestSetting(max_depth=7, max_features="sqrt", n_trees=30)
-# Trees grown until their leaves are pure; 30 is the greatest depth that MLlib allows.
-UNTUNED_FOREST = ForestSetting(max_depth=30, max_features="sqrt", n_trees=100)
+# Trees grown until their leaves are pure; 30 is the greatest depth that MLlib allows. Such trees
+# grow with the data, so from 100,000 clients on the smallest leaf grows instead.
+UNTUNED_FOREST = ForestSetting(max_depth=30, max_features="sqrt", n_trees=100, min_leaf_share=1e-5)
 
 
 def fit_forest(examples: DataFrame, setting: ForestSetting, n_features: int) -> Forest:
@@ -66,6 +72,7 @@ def fit_forest(examples: DataFrame, setting: ForestSetting, n_features: int) ->
         maxDepth=setting.max_depth,
         numTrees=setting.n_trees,
         featureSubsetStrategy=str(setting.features_per_split(n_features)),
+        minWeightFractionPerNode=setting.min_leaf_share,
         seed=FOREST_SEED,
         cacheNodeIds=setting.max_depth > _SHALLOW_DEPTH,
     )

@@ -20,7 +20,7 @@ _HASH_BLOCKS = 4096
 def train_test_split(
     rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED
 ) -> DataFrame:
-    """Add ``split``, 'train' or 'test'. A key's side does not depend on which others are present."""
+    """Add ``split``, 'train' or 'test'. A key's side does not depend on the other keys."""
     held_out = f"pmod(xxhash64({seed}, {key}), {_DRAWS}) < {round(test_share * _DRAWS)}"
     return rows.selectExpr("*", f"if({held_out}, 'test', 'train') AS split")
 

@@ -48,7 +48,8 @@ def active_days(ledger: DataFrame) -> DataFrame:
 
     Events of other types add to no sum but still make a day active. A sum without events is null.
     """
-    return sum_by_event(ledger.where("dias_desde_ingreso >= 0"), DAY_KEY, EVENT_MEASURES, *_DAY_STATE)
+    since_enrolment = ledger.where("dias_desde_ingreso >= 0")
+    return sum_by_event(since_enrolment, DAY_KEY, EVENT_MEASURES, *_DAY_STATE)
 
 
 def merge_active_days(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -65,8 +66,9 @@ def source_active_days(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFr
     """
     events = events_of(all_facts(sources, rules)).where("monto IS NOT NULL")
     is_active = f"bool_or({NAMED}) AS is_active"
-    days = sum_by_event(events, ["id_cliente", "fecha"], EVENT_MEASURES, is_active).where("is_active")
-    placed = days_since_enrolment(days, build_accounts(sources.master, sources.changes, rules))
+    days = sum_by_event(events, ["id_cliente", "fecha"], EVENT_MEASURES, is_active)
+    accounts = build_accounts(sources.master, sources.changes, rules)
+    placed = days_since_enrolment(days.where("is_active"), accounts)
     return placed.selectExpr(
         *DAY_KEY,
         *EVENT_MEASURES,

@@ -52,7 +52,7 @@ def in_export_order(ledger: DataFrame, columns: Iterable[str]) -> DataFrame:
 def voucher_limits(
     vouchers: DataFrame, accounts: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """For vouchers of any type: the limit in force, its tier, and whether the voucher exceeds it."""
+    """For vouchers of any type: the limit in force, its tier, and whether it is exceeded."""
     return (
         rows_since_enrolment(voucher_facts(vouchers, rules), accounts)
         .selectExpr(

@@ -5,14 +5,21 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskledger.config import DEFAULT_RULES, EVENT_MEASURES, MONEY_SUM, Rules
 from riskledger.functions.dates import parse_date
 from riskledger.functions.numeric import money_total
 from riskledger.functions.sql import exprs, one_of
+from riskledger.functions.text import fold_spelling
 from riskledger.operators.joins import lookup
 from riskledger.operators.ordering import with_neighbours
-from riskledger.plans.accounts import client_master, enrolments, rows_since_enrolment
+from riskledger.plans.accounts import (
+    build_accounts,
+    client_master,
+    enrolments,
+    rows_since_enrolment,
+)
 from riskledger.plans.facts import all_facts, change_facts, transaction_facts, with_payment_code
 from riskledger.sources.schemas import VOUCHERS
 from riskledger.sources.tables import Sources
@@ -111,3 +118,33 @@ def payment_code_profile(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     is_feature = f"{one_of('evento', EVENT_MEASURES.values())} IS TRUE AS is_feature"
     coded = with_payment_code(totals, rules)
     return coded.selectExpr("tipo_pago_bono", "evento", is_feature, "n_rows", "total")
+
+
+def misspelled_status_labels(
+    master: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The clients whose label would change if case, accents and padding of statuses were ignored.
+
+    Statuses match exactly, so one 'JURÍDICO' can put a delinquent client among the good ones.
+    """
+
+    def folded(table: DataFrame, status: str) -> DataFrame:
+        return table.withColumn(status, F.expr(fold_spelling(status)))
+
+    as_written = build_accounts(master, changes, rules).select("id_cliente", "estatus_cli")
+    as_meant = build_accounts(
+        folded(master, "estatus_actual_distribuidor"), folded(changes, "nuevo_estatus_cli"), rules
+    ).selectExpr("id_cliente", "estatus_cli AS corrected", "reason")
+    return as_written.join(as_meant, "id_cliente").where("estatus_cli != corrected")
+
+
+def branch_name_variants(master: DataFrame) -> DataFrame:
+    """The spellings of a branch other than its most ``usual`` one, which reports count apart."""
+    usual = "first(sucursal) OVER (PARTITION BY folded ORDER BY n_clients DESC, sucursal) AS usual"
+    return (
+        client_master(master)
+        .groupBy("sucursal")
+        .agg(*exprs("count(*) AS n_clients", f"{fold_spelling('sucursal')} AS folded"))
+        .selectExpr("sucursal", usual, "n_clients")
+        .where("sucursal != usual")
+    )

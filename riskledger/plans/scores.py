@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.config import DEFAULT_THRESHOLD
@@ -91,8 +91,12 @@ def score_drift(usable: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Data
 
 def latest_run(scores: DataFrame) -> DataFrame:
     """The usable scores of the newest run that has any."""
-    newest = scores.where(_USABLE).selectExpr("max(fecha_corrida)").scalar()
-    return usable_scores(scores.where(F.col("fecha_corrida") == newest))
+    return usable_scores(scores.where(F.col("fecha_corrida") == _newest_run(scores)))
+
+
+def earlier_runs(scores: DataFrame) -> DataFrame:
+    """The usable scores of all runs before the ``latest_run``."""
+    return usable_scores(scores.where(F.col("fecha_corrida") < _newest_run(scores)))
 
 
 def branch_watchlist(
@@ -113,3 +117,7 @@ def branch_watchlist(
         .where(f"rank <= {size}")
         .selectExpr("*", "probabilidad * limite AS exposure")
     )
+
+
+def _newest_run(scores: DataFrame) -> Column:
+    return scores.where(_USABLE).selectExpr("max(fecha_corrida)").scalar()

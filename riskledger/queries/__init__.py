@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("sources", "ledger", "profiles", "features", "models", "monitoring", "portfolio", "streams")
+AREAS = (
+    "sources",
+    "ledger",
+    "profiles",
+    "features",
+    "models",
+    "monitoring",
+    "portfolio",
+    "streams",
+)
 
 
 def catalogue() -> dict[str, Query]:

@@ -15,7 +15,7 @@ from riskledger.sources.tables import read_sources, read_tables
 
 
 def event_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the ledger as CSV: every event with that day's limit and the client's label and branch."""
+    """Write the ledger as CSV: every event with that day's limit, the label and the branch."""
     return export_ledger(read_sources(spark, data_dir), scratch_folder(spark))
 
 
@@ -53,7 +53,7 @@ def delinquency_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_history_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each account was ever logged as delinquent or blocked, and when it first defaulted."""
+    """Whether each account was ever delinquent or blocked, and when it first defaulted."""
     accounts = build_accounts(*read_tables(spark, data_dir, MASTER, CHANGES))
     return accounts.selectExpr("id_cliente", "was_delinquent", "was_blocked", "default_date")
 

@@ -1,8 +1,11 @@
 """The ledger queries in DuckDB SQL. Each tier of the limit is a join of its own."""
 
-from riskledger.queries.sources_sql import CLIENT_MASTER, KEPT_CHANGES, KEPT_FACTS
-
-DELINQUENT_STATUSES = "('JURIDICO', 'GESTORIA', 'CONVENIO COMERCIAL')"
+from riskledger.queries.sources_sql import (
+    CLIENT_MASTER,
+    DELINQUENT_STATUSES,
+    KEPT_CHANGES,
+    KEPT_FACTS,
+)
 
 STATUS_HISTORY_FLAGS = f"""
 WITH log AS ({KEPT_CHANGES}),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.jobs.latest_scores import LatestScores
-from riskledger.ml.calibration import fit_calibration
+from riskledger.ml.calibration import calibrate, fit_calibration
 from riskledger.operators import metrics
 from riskledger.plans import scores
 from riskledger.plans.accounts import build_accounts, client_master
@@ -61,7 +61,7 @@ def score_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delinquents captured by each tenth of a run's ranking, and predicted against real risk."""
+    """Per tenth of a run's ranking: the delinquents it captures, predicted and observed risk."""
     gains = metrics.decile_gains(_cases(spark, data_dir), _PER_RUN, tie_breaker="id_cliente")
     return gains.withColumnsRenamed(_CLIENT_TERMS)
 
@@ -71,6 +71,14 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(fit_calibration(_cases(spark, data_dir)), scratch_folder(spark))
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest run's scores as delinquency rates, by a mapping stored from the earlier runs."""
+    past, master, changes = read_tables(spark, data_dir, PAST_SCORES, MASTER, CHANGES)
+    cases = scores.judged_cases(scores.earlier_runs(past), build_accounts(master, changes))
+    mapping = write_table(fit_calibration(cases), scratch_folder(spark))
+    return calibrate(scores.latest_run(past), mapping)
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How scores and flags shift from one run to the next."""
     return scores.score_drift(scores.usable_scores(read_table(spark, data_dir, PAST_SCORES)))

@@ -117,7 +117,8 @@ runs AS (
     FROM scores GROUP BY fecha_corrida
 ), shares AS (
     SELECT fecha_corrida, bin,
-           (count(*) FILTER (probabilidad >= bin / 10 AND (probabilidad < (bin + 1) / 10 OR bin = 9))
+           (count(*) FILTER (probabilidad >= bin / 10
+                             AND (probabilidad < (bin + 1) / 10 OR bin = 9))
             + 0.5) / (count(*) + 5) AS share
     FROM (SELECT *, unnest(range(10)) AS bin FROM scores) GROUP BY fecha_corrida, bin
 ), moves AS (

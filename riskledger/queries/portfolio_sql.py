@@ -1,7 +1,7 @@
 """The portfolio queries in DuckDB SQL."""
 
-from riskledger.queries.ledger_sql import ACCOUNTS, DELINQUENT_STATUSES, POSTED_EVENTS
-from riskledger.queries.sources_sql import CLIENT_MASTER, KEPT_CHANGES
+from riskledger.queries.ledger_sql import ACCOUNTS, POSTED_EVENTS
+from riskledger.queries.sources_sql import CLIENT_MASTER, DELINQUENT_STATUSES, KEPT_CHANGES
 
 
 def _status_at(day: str) -> str:

@@ -65,6 +65,16 @@ def missing_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.missing_event_types(read_table(spark, data_dir, HISTORY))
 
 
+def ledger_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ledger file, the events that it repeats or shares with another file."""
+    return profiles.file_overlap(read_table(spark, data_dir, HISTORY))
+
+
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients whose ledger rows carry more than one label."""
+    return profiles.label_conflicts(read_table(spark, data_dir, HISTORY))
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the amounts, per event type and label."""
     return profiles.amount_quantiles(read_table(spark, data_dir, HISTORY))

@@ -88,7 +88,8 @@ FROM (SELECT d.id_cliente, d.dias_desde_ingreso, count(*) AS n_events,
 PAYMENT_GAPS = f"""
 WITH clients AS (
     SELECT id_cliente, max(dias_desde_ingreso) AS last_day,
-           list_sort(list(DISTINCT dias_desde_ingreso) FILTER (evento = 'PAG' AND monto > 0)) AS paid
+           list_sort(list(DISTINCT dias_desde_ingreso) FILTER (evento = 'PAG' AND monto > 0))
+               AS paid
     FROM ({_DATED_ROWS}) GROUP BY id_cliente
 )
 SELECT id_cliente, coalesce(len(paid), 0) AS n_payment_days, list_max(gaps) AS longest_gap,
@@ -110,3 +111,21 @@ FEATURE_PREVIEW = f"""
 SELECT id_cliente, feature AS column_name, value
 FROM ({long_form(_FIRST_FIVE, [*FEATURES, "estatus_cli"])})
 """
+
+LEDGER_FILE_OVERLAP = """
+SELECT archivo, count(*) AS n_rows, count(*) - count(DISTINCT event) AS n_extra_copies,
+       count(*) FILTER (is_shared) AS n_shared
+FROM (SELECT *, min(archivo) OVER copies != max(archivo) OVER copies AS is_shared
+      FROM (SELECT archivo, (id_cliente, dias_desde_ingreso, evento, monto, limite) AS event
+            FROM bitacora_historica)
+      WINDOW copies AS (PARTITION BY event))
+GROUP BY archivo
+"""
+
+LABEL_CONFLICTS = """
+SELECT id_cliente, count(*) FILTER (estatus_cli = 1) AS n_delinquent,
+       count(*) FILTER (estatus_cli = 0) AS n_good,
+       count(estatus_cli) - n_delinquent - n_good AS n_undetermined
+FROM bitacora_historica WHERE id_cliente IS NOT NULL
+GROUP BY id_cliente HAVING greatest(n_delinquent, n_good, n_undetermined) < count(estatus_cli)
+"""

@@ -21,14 +21,14 @@ def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered CSV files into typed tables and a quarantine; list the accepted records."""
+    """Load the delivered CSV files into typed tables and a quarantine; list what was accepted."""
     store = SourceStore(spark, scratch_folder(spark))
     store.apply(read_table(spark, data_dir, DELIVERIES))
     return store.records()
 
 
 def clean_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts with cleaned payment codes and days since enrolment, without those that have none."""
+    """The facts from enrolment on, with cleaned payment codes and days in place of dates."""
     return cleaning.write_clean_facts(read_sources(spark, data_dir), scratch_folder(spark)).rows
 
 
@@ -67,6 +67,16 @@ def change_log_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.change_log_breaks(*read_tables(spark, data_dir, MASTER, CHANGES))
 
 
+def misspelled_status_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients who are mislabelled because a status differs in case, accents or padding."""
+    return quality.misspelled_status_labels(*read_tables(spark, data_dir, MASTER, CHANGES))
+
+
+def branch_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of branch names, each with the usual one and the clients it splits off."""
+    return quality.branch_name_variants(read_table(spark, data_dir, MASTER))
+
+
 def heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that hold at least 0.2% of all payment rows."""
     heavy = sketches.heavy_keys(read_table(spark, data_dir, PAYMENTS), "id_cliente", one_in=500)

@@ -3,7 +3,8 @@
 
 def _date(text: str, pattern: str, layout: str) -> str:
     parsed = f"try_strptime({text}, '{layout}')::DATE"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND year({parsed}) > 0 THEN {parsed} END"
+    valid = f"regexp_full_match({text}, '{pattern}') AND year({parsed}) > 0"
+    return f"CASE WHEN {valid} THEN {parsed} END"
 
 
 def _year_first(text: str) -> str:
@@ -15,7 +16,17 @@ def _either_order(text: str) -> str:
     return f"coalesce({_year_first(text)}, {day_first})"
 
 
-_STRIPPED = r"regexp_replace(tipo_pago_bono, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
+def _stripped(text: str) -> str:
+    return rf"regexp_replace({text}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
+
+
+def _folded(text: str) -> str:
+    return f"strip_accents(upper({_stripped(text)}))"
+
+
+DELINQUENT_STATUSES = "('JURIDICO', 'GESTORIA', 'CONVENIO COMERCIAL')"
+
+_STRIPPED = _stripped("tipo_pago_bono")
 _PAYMENT_CODE = f"CASE {_STRIPPED} WHEN 'P' THEN 'PAG' WHEN 'B' THEN 'BOD' ELSE {_STRIPPED} END"
 
 CLIENT_MASTER = f"""
@@ -128,3 +139,33 @@ FROM pagos_bonos WHERE id_cliente IS NOT NULL
 GROUP BY id_cliente
 HAVING count(*) >= 0.002 * (SELECT count(id_cliente) FROM pagos_bonos)
 """
+
+BRANCH_NAME_VARIANTS = f"""
+WITH spellings AS (
+    SELECT sucursal, {_folded("sucursal")} AS folded, count(*) AS n_clients
+    FROM ({CLIENT_MASTER}) GROUP BY sucursal
+), commonest AS (
+    SELECT DISTINCT ON (folded) folded, sucursal AS usual FROM spellings
+    ORDER BY n_clients DESC, sucursal
+)
+SELECT sucursal, usual, n_clients FROM spellings JOIN commonest USING (folded)
+WHERE sucursal != usual
+"""
+
+
+def _label(current: str, logged: str) -> str:
+    return f"""
+    CASE WHEN bool_or({current} IN {DELINQUENT_STATUSES}) THEN (1, 'current')
+         WHEN bool_or({logged} IN {DELINQUENT_STATUSES}) THEN (1, 'history')
+         WHEN bool_and({current} = 'ACTIVO') AND bool_and({logged} IS DISTINCT FROM 'BLOQUEADO')
+         THEN (0, 'clean') ELSE (-1, 'undetermined') END
+    """
+
+
+MISSPELLED_STATUS_LABELS = f"""
+SELECT id_cliente, written[1] AS estatus_cli, meant[1] AS corrected, meant[2] AS reason
+FROM (SELECT id_cliente, {_label("m.estatus_actual_distribuidor", "code")} AS written,
+             {_label(_folded("m.estatus_actual_distribuidor"), _folded("code"))} AS meant
+      FROM ({CLIENT_MASTER}) m LEFT JOIN ({KEPT_CHANGES}) USING (id_cliente) GROUP BY id_cliente)
+WHERE written[1] != meant[1]
+"""

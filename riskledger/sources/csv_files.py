@@ -7,9 +7,9 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from riskledger.errors import InputError
+from riskledger.errors import InputError, OutputError
 from riskledger.functions.sql import quoted
 from riskledger.functions.text import lenient_value
 from riskledger.session import run_concurrently
@@ -28,6 +28,9 @@ _DIALECT = {
 # A file with quoted line breaks cannot be split, so written files stay small enough for one task.
 _RECORDS_PER_FILE = 4_000_000
 
+# What Spark leaves beside its part files.
+_BOOKKEEPING = "_SUCCESS,_temporary,__magic*,.spark-staging-*,.*.crc"
+
 # Spark reads a quoted empty string as null unless null is spelled some other way.
 _UNUSED_NULL_SPELLING = "\0null\0"
 
@@ -35,14 +38,24 @@ _FILE_ORDER = """struct(_metadata.file_name AS file, _metadata.file_block_start
                         monotonically_increasing_id() AS row)"""
 
 
-def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its target with headered CSV."""
+def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
+    """Write headered CSV parts in place of an earlier export at ``path``.
+
+    A path that holds anything else is refused, so a mistyped one cannot cost any files. With
+    ``folder_per``, each value of that column gets a folder, and only those written are replaced.
+    """
+    own_entries = f"{folder_per}=*" if folder_per else "part-*.csv*"
+    if not filesystem.holds_only(rows.sparkSession, path, f"{{{own_entries},{_BOOKKEEPING}}}"):
+        raise OutputError(f"{path} holds something other than an earlier export")
     options = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": _RECORDS_PER_FILE}
-    return rows.write.mode("overwrite").format("csv").options(**options)
+    writer = rows.write.mode("overwrite").options(**options)
+    if folder_per:
+        writer = writer.partitionBy(folder_per).option("partitionOverwriteMode", "dynamic")
+    writer.csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read back exactly what ``csv_writer`` wrote, keeping empty text apart from null."""
+    """Read back exactly what ``write_csv`` wrote, keeping empty text apart from null."""
     exact = {"lineSep": "\n", "multiLine": True, "nullValue": _UNUSED_NULL_SPELLING}
     return spark.read.csv(path, ddl(columns), enforceSchema=False, **exact, **_DIALECT)
 

@@ -22,9 +22,24 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` ran to its end."""
-    return exists(spark, join(folder, "_SUCCESS"))
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """A file's modification time in milliseconds, None if it does not exist."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
+
+
+def finished_at(spark: SparkSession, folder: str) -> int | None:
+    """When a Spark write into ``folder`` ran to its end, None if none did."""
+    return modified_at(spark, join(folder, "_SUCCESS"))
+
+
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether ``folder`` is absent or has no entries but those that match the glob ``pattern``."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return True
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return len(system.listStatus(location)) == len(system.listStatus(location, matching))
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -35,10 +50,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small text file, failing if it is already there."""
+def write_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small text file."""
     system, location = _locate(spark, path)
-    with closing(system.create(location, False)) as stream:
+    with closing(system.create(location)) as stream:
         stream.write(text.encode())
 
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.session import materialize
-from riskledger.sources.csv_files import csv_writer, read_written_csv
+from riskledger.sources.csv_files import read_written_csv, write_csv
 from riskledger.sources.schemas import PREDICTION_COLUMNS
 
 logger = logging.getLogger(__name__)
@@ -22,11 +22,8 @@ def write_predictions(predictions: DataFrame, path: str) -> DataFrame:
     rows = materialize(predictions)
     if rows.isEmpty():
         logger.warning("There are no predictions; nothing is written to %s", path)
-    elif "fecha_corrida" in rows.columns:
-        by_run = csv_writer(rows).partitionBy("fecha_corrida")
-        by_run.option("partitionOverwriteMode", "dynamic").save(path)
     else:
-        csv_writer(rows).save(path)
+        write_csv(rows, path, "fecha_corrida" if "fecha_corrida" in rows.columns else None)
     return rows
 
 

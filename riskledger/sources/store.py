@@ -17,7 +17,7 @@ from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskledger.errors import SettingError
+from riskledger.errors import OutputError, SettingError
 from riskledger.operators.joins import lacking_keys_of
 from riskledger.operators.ordering import over
 from riskledger.session import run_concurrently
@@ -41,14 +41,21 @@ class Commits:
     def tags(self) -> set[str]:
         return {name.split("-", 2)[2] for name in self.names()}
 
+    def last_time(self) -> int | None:
+        markers = [filesystem.join(self._markers, name) for name in self.names()]
+        return filesystem.modified_at(self._spark, markers[-1]) if markers else None
+
     @contextmanager
     def begin(self, tag: str) -> Iterator[str]:
         """Yield an unused name to write under, and commit it if the block ends without error."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", tag):
             raise SettingError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        name = f"{len(self.names()):010d}-{uuid.uuid4().hex[:8]}-{tag}"
+        earlier = self.names()
+        name = f"{len(earlier):010d}-{uuid.uuid4().hex[:8]}-{tag}"
         yield name
-        filesystem.create_file(self._spark, filesystem.join(self._markers, name))
+        if self.names() != earlier:
+            raise OutputError(f"Another writer has committed to {self._markers} meanwhile")
+        filesystem.write_file(self._spark, filesystem.join(self._markers, name))
 
 
 @dataclass(frozen=True)
@@ -145,16 +152,30 @@ class Store:
 
 
 class Maintained(ABC, Generic[Load]):
-    """Stored tables that are brought up to date load by load, by a batch job or a stream."""
+    """Stored tables that are brought up to date load by load, by a batch job or a stream.
+
+    Rows computed under different ``settings`` must not mix, so a folder keeps its first ones.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, tables: Mapping[str, Table], *settings: object
+    ) -> None:
         self.store = Store(spark, folder, tables)
+        self._settings = f"{type(self).__name__}({', '.join(map(repr, settings))})"
 
     def apply(self, load: Load, tag: str | None = None) -> None:
         """Commit what the load changes. A load whose ``tag`` was applied before is skipped."""
+        self._require_same_settings()
         if tag is None or tag not in self.store.commits.tags():
             self.store.commit(tag or "untagged", self._changes(load))
 
     @abstractmethod
     def _changes(self, load: Load) -> Mapping[str, DataFrame]:
         """The rows to commit to each table."""
+
+    def _require_same_settings(self) -> None:
+        spark, path = self.store.spark, filesystem.join(self.store.folder, "_settings")
+        if not self.store.commits.names():
+            filesystem.write_file(spark, path, self._settings)
+        elif (first := filesystem.read_file(spark, path)) != self._settings:
+            raise SettingError(f"{self.store.folder} was built as {first}, not {self._settings}")

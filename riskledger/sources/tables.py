@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from riskledger.errors import InputError
+from riskledger.errors import InputError, OutputError
 from riskledger.session import run_concurrently
 from riskledger.sources import filesystem
 from riskledger.sources.schemas import SOURCE_COLUMNS, TABLE_COLUMNS
@@ -47,8 +47,10 @@ def read_sources(spark: SparkSession, data_dir: str) -> Sources:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` with the rows as Parquet, and return them as read from there."""
-    rows.write.parquet(path, mode="overwrite")
+    """Write the rows as Parquet to a new or empty folder, and return them as read from there."""
+    if filesystem.names_in(rows.sparkSession, path):
+        raise OutputError(f"{path} is not empty")
+    rows.write.parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.config import DEFAULT_THRESHOLD
-from riskledger.operators.joins import changed_rows, having_keys_of
+from riskledger.operators.joins import changed_rows, having_keys_of, merged_rows
 from riskledger.plans.scores import upward_crossings, usable_scores
 from riskledger.session import materialize
 from riskledger.sources.schemas import PAST_SCORES, TABLE_COLUMNS
@@ -13,7 +13,7 @@ from riskledger.sources.store import Maintained, Table
 
 _KEY = ("id_cliente", "fecha_corrida")
 _TABLES = {
-    "scores": Table(TABLE_COLUMNS[PAST_SCORES]),
+    "scores": Table(TABLE_COLUMNS[PAST_SCORES], key=_KEY),
     "alerts": Table({**TABLE_COLUMNS[PAST_SCORES], "previous_probabilidad": "double"}, key=_KEY),
 }
 
@@ -24,7 +24,7 @@ class RiskAlerts(Maintained[DataFrame]):
     def __init__(
         self, spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD
     ) -> None:
-        super().__init__(spark, folder, _TABLES)
+        super().__init__(spark, folder, _TABLES, threshold)
         self._threshold = threshold
 
     def read(self) -> DataFrame:
@@ -36,4 +36,7 @@ class RiskAlerts(Maintained[DataFrame]):
             having_keys_of(self.store.read(name), arrived, "id_cliente") for name in _TABLES
         )
         after = upward_crossings(usable_scores(earlier.unionByName(arrived)), self._threshold)
-        return {"scores": arrived, "alerts": changed_rows(before, after, *_KEY)}
+        return {
+            "scores": merged_rows(earlier, arrived, _KEY, ["max(probabilidad) AS probabilidad"]),
+            "alerts": changed_rows(before, after, *_KEY),
+        }

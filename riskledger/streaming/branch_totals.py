@@ -21,7 +21,7 @@ class BranchDailyTotals(Maintained[DataFrame]):
     """Takes payment rows. A late one corrects its own date's total, however old that is."""
 
     def __init__(self, master: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-        super().__init__(master.sparkSession, folder, {"totals": _TOTALS})
+        super().__init__(master.sparkSession, folder, {"totals": _TOTALS}, rules)
         self._clients = materialize(enrolments(master, rules))
         self._rules = rules
 

@@ -39,7 +39,7 @@ class ClientScores(Maintained[DataFrame]):
             "recent_days": Table({**client, **days}, key=tuple(client)),
             "scores": Table({**client, **features, **PREDICTION_COLUMNS}, key=tuple(client)),
         }
-        super().__init__(spark, folder, tables)
+        super().__init__(spark, folder, tables, self._model.scoring_window, threshold)
 
     def read(self) -> DataFrame:
         """Each client's unscaled features, flag and score."""

@@ -41,7 +41,7 @@ class ClientState(Maintained[DataFrame]):
 
     def __init__(self, master: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         table = Table({**_PUBLISHED, **_MAXIMA}, key=("id_cliente",))
-        super().__init__(master.sparkSession, folder, {"clients": table})
+        super().__init__(master.sparkSession, folder, {"clients": table}, rules)
         self._clients = materialize(client_master(master, rules))
         self._rules = rules
 

@@ -74,7 +74,7 @@ _STATUSES = [
 _BRANCHES = ["Norte", "Norte", "Norte ", "", "NA", None, 'Plaza "Sol", 2', "a\\", "b\r\nc\rd", "#ñ"]
 _VOUCHER_TYPES = ["NORMAL", "NORMAL", "DV", "VERANO2024", "NORMAL ", "normal", "OTRO", "", None]
 _PAYMENT_CODES = [
-    *("PAG", "P", "P ", "\tB", "BOD\xa0", "　CM\x85", "CM", "Canje Vale"),
+    *("PAG", "P", "P ", "\tB", "BOD\xa0", "\u3000CM\x85", "CM", "Canje Vale"),
     *("p", "C M", "NA", "  ", "", None),
 ]
 _EVENTS = [*("BOD", "CM", "Canje Vale", "Incremento de Limite", "PAG") * 3, "PAG ", "XX", "", None]
@@ -82,7 +82,7 @@ _SCORES = [None, math.nan, -1.0, 1.5, 0.0, 0.5, 0.5, 1.0, 0.29, 0.3, 0.7, 0.57,
 
 
 def awkward(seed: int = 7) -> dict[str, list[tuple]]:
-    """Tables full of nulls, repeats, ties and odd text, where one client has a third of the rows."""
+    """Tables full of nulls, repeats, ties and odd text. One client has a third of the rows."""
     rng = random.Random(seed)
 
     def client() -> int | None:
@@ -112,7 +112,8 @@ def awkward(seed: int = 7) -> dict[str, list[tuple]]:
         day = rng.choice([rng.randrange(-3, 20 + (owner or 9) % 10 * 20)] * 30 + [None])
         label = rng.choice([(owner or 0) % 3 - 1] * 20 + [0, 1, 2, None])
         file = f"cartera_{rng.randrange(4)}_corte_{rng.choice([1, 2, 2, 2, 2])}.csv"
-        return owner, day, rng.choice(_EVENTS), amount(), limit(), label, rng.choice(_BRANCHES), file
+        event = rng.choice(_EVENTS), amount(), limit()
+        return owner, day, *event, label, rng.choice(_BRANCHES), file
 
     others = [c for c in _CLIENTS if c != HOT_CLIENT]
     master = [(HOT_CLIENT, "2023-11-30", "ACTIVO", 5000, "Norte")] + [
@@ -134,7 +135,9 @@ def awkward(seed: int = 7) -> dict[str, list[tuple]]:
         (902, 40, "BOD", "1", 10, None, None, "bare/ledger.csv"),
     ]
     runs = [date(2024, month, 28) for month in (3, 4, 5, 6)]
-    scores = [(client(), rng.choice(runs), rng.choice([*_SCORES, rng.random()])) for _ in range(600)]
+    scores = [
+        (client(), rng.choice(runs), rng.choice([*_SCORES, rng.random()])) for _ in range(600)
+    ]
     return {
         MASTER: numbered(master),
         CHANGES: numbered(changes),

@@ -131,15 +131,15 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 @contextmanager
 def stop_before_commit() -> Iterator[None]:
     """Expect the block to fail at the last moment: with its data written but not yet committed."""
-    create_file = filesystem.create_file
+    write_file = filesystem.write_file
 
-    def create_all_but_markers(spark: SparkSession, path: str, text: str = "") -> None:
+    def write_all_but_markers(spark: SparkSession, path: str, text: str = "") -> None:
         if "/_commits/" in path:
             raise OSError("made-up outage")
-        create_file(spark, path, text)
+        write_file(spark, path, text)
 
     with (
-        mock.patch.object(filesystem, "create_file", create_all_but_markers),
+        mock.patch.object(filesystem, "write_file", write_all_but_markers),
         pytest.raises((OSError, StreamingQueryException), match="made-up outage"),
     ):
         yield

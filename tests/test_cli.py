@@ -40,7 +40,8 @@ def test_from_csv_sources_to_predictions(spark, small_dir, tmp_path, capsys):
     tables = {name: rows_of(run_sql(small_dir, f"FROM {name}")) for name in SOURCE_COLUMNS}
     sources = write_csv_sources(tmp_path, tables)
     ledger, model, first, second = (tmp_path / name for name in ("ledger", "model", "a", "b"))
-    predict = partial(run, "predict", sources=sources, ledger=ledger, model=model, predictions=first)
+    paths = {"sources": sources, "ledger": ledger, "model": model, "predictions": first}
+    predict = partial(run, "predict", **paths)
 
     assert predict() == 1
     assert "no model" in capsys.readouterr().err
@@ -54,7 +55,9 @@ def test_from_csv_sources_to_predictions(spark, small_dir, tmp_path, capsys):
 
     assert predict(threshold=0) == 0
     assert run("score", ledger_files=ledger, model=model, predictions=second, threshold=0) == 0
-    published, again = (sorted(tuple(r.values()) for r in read_csv_parts(p)) for p in (first, second))
+    published, again = (
+        sorted(tuple(row.values()) for row in read_csv_parts(path)) for path in (first, second)
+    )
     assert published == again and {flag for _, flag, _ in published} == {"1"}
 
 

@@ -7,20 +7,20 @@ from decimal import Decimal
 
 import pytest
 
-from riskledger.errors import InputError
+from riskledger.errors import InputError, OutputError
 from riskledger.jobs.ledger import export_ledger
 from riskledger.plans.scores import apply_threshold, usable_scores
 from riskledger.sources.ledger_files import read_ledger_files
 from riskledger.sources.predictions import read_predictions, write_predictions
 from riskledger.sources.schemas import PAST_SCORES
-from riskledger.sources.tables import read_sources
+from riskledger.sources.tables import read_sources, write_table
 from tests.portfolios import WORKED_LEDGER
 from tests.support import assert_same_rows, frame, read_csv_parts
 
 JULY, AUGUST = date(2024, 7, 31), date(2024, 8, 31)
 
 
-def test_ledgers_of_any_layout_are_appended_and_bad_ones_skipped(spark, worked_dir, tmp_path, caplog):
+def test_any_layout_is_appended_and_bad_files_are_skipped(spark, worked_dir, tmp_path, caplog):
     readable = {
         "año 2023+.csv": "id_cliente,diasDesdeIngreso,evento,monto,limite,estatus_cli,Sucursal\r\n"
         '7,3.0,PAG,1.5,100.0,1.0," Plaza ""Sol"", 2 "\r\n7,3,NA,,100,,N/A\r\n',
@@ -67,3 +67,13 @@ def test_no_predictions_leave_the_older_ones(spark, tmp_path, caplog):
         write_predictions(predictions(spark, scores).drop("fecha_corrida"), str(tmp_path))
     assert_same_rows(read_predictions(spark, str(tmp_path)), [(1, 1, 0.75)])
     assert "no predictions" in caplog.text
+
+
+@pytest.mark.parametrize("target", ["", "ventas.csv"])
+def test_an_export_replaces_nothing_but_an_earlier_export(spark, worked_dir, tmp_path, target):
+    (tmp_path / "ventas.csv").write_text("keep")
+    with pytest.raises(OutputError):
+        export_ledger(read_sources(spark, worked_dir), str(tmp_path / target))
+    with pytest.raises(OutputError):
+        write_table(spark.range(1), str(tmp_path / target))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["keep"]

@@ -8,6 +8,7 @@ import random
 import re
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -39,8 +40,8 @@ def python_date(value: str, day_first: bool) -> date | None:
 def test_dates_parse_strictly_after_any_one_or_two_typos(spark, day_first):
     def typos(value: str) -> set[str]:
         letters = ["", *"0139-/+ T\n\t:Z٣é"]
-        places = range(len(value) + 1)
-        return {value[:i] + c + value[i + skip :] for i in places for c in letters for skip in (0, 1)}
+        edits = product(range(len(value) + 1), letters, (0, 1))
+        return {value[:i] + letter + value[i + replaced :] for i, letter, replaced in edits}
 
     once = set().union(*map(typos, ["2024-02-29", "2023-2-9", "0001-01-01", "05/01/2024"]))
     values = sorted(once.union(*map(typos, sorted(typos("2024-12-31"))[::3])))
@@ -54,9 +55,9 @@ def test_month_ends_cross_years_and_leap_days():
 
 
 def test_codes_lose_surrounding_white_space_only(spark):
-    codes = ["P ", "\tB\xa0", " P\n", "p", "P P", "PB", "  ", "​P", None]
+    codes = ["P ", "\tB\xa0", " P\n", "p", "P P", "PB", "  ", "\u200bP", None]
     cleaned = text.recode(text.strip_code("x"), {"P": "PAG", "B": "BOD"})
-    expected = ["PAG", "BOD", "PAG", "p", "P P", "PB", "", "​P", None]
+    expected = ["PAG", "BOD", "PAG", "p", "P P", "PB", "", "\u200bP", None]
     assert evaluate(spark, cleaned, codes) == expected
 
 
@@ -77,7 +78,8 @@ def test_lenient_values_take_whole_numbers_written_as_floats(spark):
 
 
 def test_literals_survive_quotes_backslashes_and_all_digits(spark):
-    values = ["it's", "back\\slash\\", 'a "b"\n', "'; DROP", 0.1 + 0.2, -1e-300, -5, date(2024, 2, 9)]
+    values = ["it's", "back\\slash\\", 'a "b"\n', "'; DROP"]
+    values += [0.1 + 0.2, -1e-300, -5, date(2024, 2, 9)]
     assert rows_of(spark.range(1).selectExpr(*map(literal, values))) == [tuple(values)]
     assert evaluate(spark, one_of("x", []), ["a"]) == [False]
 

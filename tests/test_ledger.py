@@ -113,7 +113,7 @@ def test_a_csv_source_keeps_its_order_across_parts_and_splits(spark, tmp_path):
     folder.mkdir()
     for name, ids in (("a.csv", range(50)), ("b.csv", range(50, 900))):
         lines = "".join(f"{i},NA,DV,$1\n" for i in ids)
-        (folder / name).write_text("﻿id_cliente,fecha_vale,tipo,total\n" + lines)
+        (folder / name).write_text("\ufeffid_cliente,fecha_vale,tipo,total\n" + lines)
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         vouchers = read_csv_source(spark, str(tmp_path), VOUCHERS)
         assert vouchers.rdd.getNumPartitions() > 2

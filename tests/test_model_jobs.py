@@ -98,7 +98,8 @@ def test_a_first_run_that_stops_resumes_to_the_same_rows(spark, medium_dir, tmp_
     with stop_before_commit():
         scoring.first_run(sources, folder)
     with mock.patch.object(scoring, "export_ledger", side_effect=AssertionError):
-        with mock.patch.object(scoring, "score_ledger", side_effect=OSError), pytest.raises(OSError):
+        outage = mock.patch.object(scoring, "score_ledger", side_effect=OSError)
+        with outage, pytest.raises(OSError):
             scoring.first_run(sources, folder)
         with mock.patch.object(scoring, "train_with_setting", side_effect=AssertionError):
             resumed = scoring.first_run(sources, folder)
@@ -107,6 +108,11 @@ def test_a_first_run_that_stops_resumes_to_the_same_rows(spark, medium_dir, tmp_
     for result in (resumed, repeated, read_predictions(spark, str(tmp_path / "predictions"))):
         assert sorted(rows_of(result)) == sorted(rows_of(unbroken))
 
+    # A ledger that is newer than the model calls for training again.
+    (tmp_path / "ledger" / "_SUCCESS").touch()
+    with stop_before_commit():
+        scoring.first_run(sources, folder)
+
 
 def test_a_first_run_fails_if_it_cannot_train(spark, worked_dir, tmp_path):
     with pytest.raises(TrainingError):

@@ -14,9 +14,9 @@ from riskledger.config import FeatureWindow
 from riskledger.errors import ModelNotFoundError, TrainingError
 from riskledger.ml import explain, tuning
 from riskledger.ml.baseline import logistic_baseline
-from riskledger.ml.calibration import fit_calibration
+from riskledger.ml.calibration import calibrate, fit_calibration
 from riskledger.ml.examples import TrainingSet
-from riskledger.ml.forest import ForestSetting, fit_forest, with_scores
+from riskledger.ml.forest import UNTUNED_FOREST, ForestSetting, fit_forest, with_scores
 from riskledger.ml.model import RiskModel
 from riskledger.ml.paths import read_trees
 from riskledger.ml.segments import client_segments
@@ -76,7 +76,8 @@ def test_the_forest_finds_the_signal_on_held_out_clients(model, data):
 
 def test_neither_layout_nor_test_labels_influence_the_model(spark, clients, matrix, data, model):
     held_out = clients.id_cliente.isin([row[0] for row in rows_of(data.test.select("id_cliente"))])
-    flipped = clients.assign(estatus_cli=clients.estatus_cli.mask(held_out, 1 - clients.estatus_cli))
+    labels = clients.estatus_cli
+    flipped = clients.assign(estatus_cli=labels.mask(held_out, 1 - labels))
     with spark_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         other = TrainingSet.from_matrix(as_matrix(spark, flipped[::-1]).repartition(5), WINDOW)
         refitted = RiskModel.fit(other, SMALL_FOREST)
@@ -246,3 +247,16 @@ def test_calibration_equals_the_min_max_formula(spark, n_cases):
     ]
     cases = small_table(spark, list(zip(scores, truths)), "score double, truth int")
     assert_same_rows(fit_calibration(cases), expected)
+
+
+def test_new_scores_take_the_rate_of_the_step_they_reach(spark):
+    steps = [(0.2, 0.1), (0.4, 0.1), (0.6, 0.8)]
+    mapping = small_table(spark, steps, "probabilidad double, calibrated double")
+    expected = [(0.0, 0.1), (0.2, 0.1), (0.59, 0.1), (0.6, 0.8), (1.0, 0.8)]
+    scores = small_table(spark, [row[:1] for row in expected], "probabilidad double")
+    assert_same_rows(calibrate(scores, mapping), expected)
+    assert_same_rows(calibrate(scores, mapping.limit(0)), [(row[0], None) for row in expected])
+
+
+def test_the_untuned_forest_stops_growing_with_the_data():
+    assert UNTUNED_FOREST.max_leaves(10**10) == UNTUNED_FOREST.max_leaves(10**5) == 10**7

@@ -123,8 +123,9 @@ def test_quantiles_are_values_that_occur_close_to_their_rank(spark):
     found = rows_of(sketches.quantiles(table, ["g"], "v", [1, 25, 50, 99]))
     assert len(found) == 12
     for g, percentile, n_rows, value in found:
-        places = range(bisect.bisect_left(values[g], value) + 1, bisect.bisect(values[g], value) + 1)
-        assert n_rows == len(values[g])
+        ordered = values[g]
+        places = range(bisect.bisect_left(ordered, value) + 1, bisect.bisect(ordered, value) + 1)
+        assert n_rows == len(ordered)
         assert any(abs(place - n_rows * percentile / 100) <= 1 + n_rows / 1000 for place in places)
 
 

@@ -48,7 +48,7 @@ def test_a_hot_client_is_split_even_if_an_aggregate_by_client_follows(spark, awk
         (portfolio.status_roll_rates, 5),
     ],
 )
-def test_plans_stay_in_the_jvm_and_share_their_shuffles(spark, small_dir, capsys, query, n_shuffles):
+def test_plans_stay_in_the_jvm_and_share_shuffles(spark, small_dir, capsys, query, n_shuffles):
     plan = final_plan(query(spark, small_dir), capsys)
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
     assert plan.count("Exchange hashpartitioning") == n_shuffles
