@@ -76,7 +76,7 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the deliveries not seen before into typed tables and a quarantine."""
     store = SourceStore(spark, args.store)
-    store.apply(deliveries.read_delivery_folder(spark, args.deliveries))
+    store.apply_folder(args.deliveries)
     store.files().groupBy("status").count().show()
 
 

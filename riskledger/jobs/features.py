@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from riskledger.config import (
     DEFAULT_RULES,
@@ -15,12 +15,12 @@ from riskledger.config import (
     FeatureWindow,
     Rules,
 )
-from riskledger.functions.sql import literal
+from riskledger.functions.sql import exprs
 from riskledger.operators.joins import changed_rows, having_keys_of, lacking_keys_of
 from riskledger.plans import daily
 from riskledger.plans.features import WINDOW_LABEL, bucket_totals, snapshots, widen
 from riskledger.plans.populations import training_rows
-from riskledger.session import materialize, run_concurrently
+from riskledger.session import materialize
 from riskledger.sources import filesystem
 from riskledger.sources.store import Maintained, Table
 from riskledger.sources.tables import Sources
@@ -84,11 +84,13 @@ def write_snapshots(
 
     Each given cut-off replaces its own snapshot, even with an empty one, and no other.
     """
-    rows = materialize(snapshots(daily.source_active_days(sources, rules), cutoffs, window))
-
-    def replace_snapshot(cutoff: date) -> None:
-        snapshot = rows.where(f"cutoff = {literal(cutoff)}").drop("cutoff")
-        snapshot.write.parquet(filesystem.join(folder, f"cutoff={cutoff}"), mode="overwrite")
-
-    run_concurrently(rows.sparkSession, replace_snapshot, set(cutoffs))
-    return rows
+    rows = snapshots(daily.source_active_days(sources, rules), cutoffs, window)
+    written = Observation()
+    writer = rows.observe(written, *exprs("collect_set(string(cutoff)) AS cutoffs")).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", "cutoff")
+
+    paths = {str(cutoff): filesystem.join(folder, f"cutoff={cutoff}") for cutoff in cutoffs}
+    for empty in paths.keys() - set(written.get["cutoffs"]):
+        rows.drop("cutoff").limit(0).write.parquet(paths[empty], "overwrite")
+    reader = rows.sparkSession.read.schema(rows.schema).option("basePath", folder)
+    return reader.parquet(*paths.values()).selectExpr(*rows.columns)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.operators.joins import lacking_keys_of, union_all
-from riskledger.session import materialize
+from riskledger.session import scratch_folder
 from riskledger.sources import deliveries
 from riskledger.sources.schemas import SOURCE_COLUMNS
 from riskledger.sources.store import Maintained, Table
-from riskledger.sources.tables import Sources
+from riskledger.sources.tables import Sources, write_table
 
 _RECORD_KEY = {"id_archivo": "bigint", "record_no": "bigint"}
 _TABLES = {
@@ -40,6 +40,10 @@ class SourceStore(Maintained[DataFrame]):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, _TABLES)
 
+    def apply_folder(self, folder: str) -> None:
+        """Load the deliveries under ``<folder>/<id_archivo>/<nombre>`` not seen before."""
+        self.apply(deliveries.read_delivery_folder(self.store.spark, folder, seen=self.files()))
+
     def sources(self) -> Sources:
         """The four tables, with a ``seq`` that sorts by delivery and then by record."""
         order = f"struct({', '.join(_RECORD_KEY)}) AS seq"
@@ -66,7 +70,7 @@ class SourceStore(Maintained[DataFrame]):
 
     def _changes(self, load: DataFrame) -> dict[str, DataFrame]:
         unseen = lacking_keys_of(load, self.files(), "id_archivo")
-        parsed = materialize(deliveries.parse_deliveries(unseen))
+        parsed = write_table(deliveries.parse_deliveries(unseen), scratch_folder(self.store.spark))
         return {
             **{name: deliveries.accepted_records(parsed, name) for name in SOURCE_COLUMNS},
             "rejected_records": deliveries.rejected_records(parsed),

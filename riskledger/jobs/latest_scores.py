@@ -8,8 +8,7 @@ from riskledger.config import DEFAULT_THRESHOLD
 from riskledger.functions.numeric import reaches
 from riskledger.functions.sql import exprs, literal
 from riskledger.operators.joins import merged_rows
-from riskledger.plans.scores import usable_scores
-from riskledger.session import materialize
+from riskledger.plans.scores import USABLE
 from riskledger.sources.store import Maintained, Table
 
 _COLUMNS = {
@@ -24,8 +23,8 @@ _COLUMNS = {
 class LatestScores(Maintained[DataFrame]):
     """Each client's score of their latest run, and the first run that flagged them.
 
-    A load is usable scores. They are merged by maximum and minimum, so neither the order of the
-    runs nor a replay can displace a newer score.
+    A load is raw scores. The usable ones are merged by maximum and minimum, so neither the order
+    of the runs nor a replay can displace a newer score.
     """
 
     def __init__(
@@ -38,22 +37,21 @@ class LatestScores(Maintained[DataFrame]):
         return self.store.read("scores")
 
     def apply_runs(self, scores: DataFrame) -> None:
-        """Commit raw scores run by run, so that a stop loses no finished run.
+        """Commit the scores run by run, so that a stop loses no finished run.
 
         A run is skipped if it was applied with the same scores, and applied again if late or
         corrected ones have joined it.
         """
-        usable = materialize(usable_scores(scores))
-        digest = exprs("hex(bit_xor(xxhash64(id_cliente, probabilidad)))")
-        for run, content in sorted(usable.groupBy("fecha_corrida").agg(*digest).collect()):
-            self.apply(usable.where(f"fecha_corrida = {literal(run)}"), f"{run}-{content}")
+        content = exprs("count(*)", "hex(bit_xor(xxhash64(id_cliente, probabilidad)))")
+        for run, count, digest in sorted(scores.groupBy("fecha_corrida").agg(*content).collect()):
+            self.apply(scores.where(f"fecha_corrida = {literal(run)}"), f"{run}-{count}-{digest}")
 
     def _changes(self, load: DataFrame) -> dict[str, DataFrame]:
         score = "struct(fecha_corrida, probabilidad) AS score"
         first_flagged = f"if({self._flagged}, fecha_corrida, NULL) AS first_flagged"
         merged = merged_rows(
             self.read().selectExpr("id_cliente", score, "first_flagged"),
-            load.selectExpr("id_cliente", score, first_flagged),
+            load.where(USABLE).selectExpr("id_cliente", score, first_flagged),
             ["id_cliente"],
             ["max(score) AS score", "min(first_flagged) AS first_flagged"],
         )

@@ -9,7 +9,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.functions.sql import exprs
+from riskledger.functions.sql import exprs, one_of
+from riskledger.session import fits_broadcast
+
+_SALTED_KEYS = 16
+_SAMPLE_SHARE = 0.01
 
 
 def lookup(
@@ -18,20 +22,40 @@ def lookup(
     *keys: str,
     how: Literal["left", "left_semi", "left_anti"] = "left",
 ) -> DataFrame:
-    """Left-join rows in which one key may dominate to a dimension with one row per key.
+    """Left-join rows to a dimension with one row per key. A null key matches a null key.
 
     Spark broadcasts the dimension, never the rows, while it is under the size threshold. Beyond
-    that, adaptive execution splits a hot key's partition over many tasks, but only if the join
+    that, adaptive execution splits an oversized partition over many tasks, but only if the join
     sits directly on two shuffles and nothing after it counts on their partitioning. An aggregated
     dimension, or a later aggregate on the key, would silently rule that out. The null-safe
-    comparison gives the join shuffle keys of its own, so the split is always open. It also means
-    that a null key matches a null key.
+    comparison gives the join shuffle keys of its own, so the split is always open.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(dimension.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """``lookup`` for rows in which a few keys may dominate; ``spread_by`` tells a key's rows apart.
+
+    A dimension that fits is broadcast, and the rows stay where they are. Otherwise a sample finds
+    the most frequent keys. Their rows are salted over all partitions, and their few dimension
+    rows are copied to each. The sample decides only where rows are joined, never the result.
+    """
+    if fits_broadcast(dimension):
+        return lookup(rows, F.broadcast(dimension), key)
+    if rows.isStreaming:
+        return lookup(rows, dimension, key)
+    sampled = rows.select(key).sample(_SAMPLE_SHARE, seed=0).dropna().groupBy(key).count()
+    frequent = [value for value, _ in sampled.orderBy("count", ascending=False).take(_SALTED_KEYS)]
+    n_partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    # Salts land on partitions by chance, so it takes several per partition to fill them evenly.
+    n_salts = f"if({key} IS NULL OR {one_of(key, frequent)}, 8 * {n_partitions}, 1)"
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {n_salts}) AS _salt")
+    copied = dimension.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
+    return lookup(salted, copied, key, "_salt").drop("_salt")
+
+
 def having_keys_of(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     return lookup(rows, others.select(*keys).distinct(), *keys, how="left_semi")

@@ -9,7 +9,7 @@ from riskledger.config import DEFAULT_RULES, DELINQUENT, GOOD, UNDETERMINED, Rul
 from riskledger.functions.dates import parse_date
 from riskledger.functions.schedules import collect_schedule, searchable, value_as_of
 from riskledger.functions.sql import exprs, literal, one_of
-from riskledger.operators.joins import lookup
+from riskledger.operators.joins import salted_lookup
 from riskledger.plans.facts import change_facts
 
 # The credit limit on the date of a row that has been joined to its account.
@@ -42,13 +42,17 @@ def enrolments(master: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return client_master(master, rules).selectExpr("id_cliente", "fecha_ingreso", "sucursal")
 
 
+def with_client(facts: DataFrame, clients: DataFrame) -> DataFrame:
+    """Left-join facts to their client, who may hold any share of them."""
+    return salted_lookup(facts, clients, "id_cliente", spread_by="seq")
+
+
 def rows_since_enrolment(rows: DataFrame, clients: DataFrame) -> DataFrame:
     """Attach the client to dated rows, number their days and drop those before enrolment.
 
-    Rows of unknown clients and rows without a valid date drop out too. One client may hold any
-    share of the rows.
+    Rows of unknown clients and rows without a valid date drop out too.
     """
-    return _from_day_zero(lookup(rows.where("id_cliente IS NOT NULL"), clients, "id_cliente"))
+    return _from_day_zero(with_client(rows.where("id_cliente IS NOT NULL"), clients))
 
 
 def days_since_enrolment(days: DataFrame, clients: DataFrame) -> DataFrame:

@@ -12,13 +12,13 @@ from riskledger.functions.dates import parse_date
 from riskledger.functions.numeric import money_total
 from riskledger.functions.sql import exprs, one_of
 from riskledger.functions.text import fold_spelling
-from riskledger.operators.joins import lookup
 from riskledger.operators.ordering import with_neighbours
 from riskledger.plans.accounts import (
     build_accounts,
     client_master,
     enrolments,
     rows_since_enrolment,
+    with_client,
 )
 from riskledger.plans.facts import all_facts, change_facts, transaction_facts, with_payment_code
 from riskledger.sources.schemas import VOUCHERS
@@ -28,7 +28,7 @@ from riskledger.sources.tables import Sources
 def row_verdicts(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every fact with its day and the first ``reason`` why it yields no event, null if it does."""
     known = enrolments(sources.master, rules).selectExpr("*", "true AS is_known")
-    return lookup(all_facts(sources, rules), known, "id_cliente").selectExpr(
+    return with_client(all_facts(sources, rules), known).selectExpr(
         "*",
         "datediff(fecha, fecha_ingreso) AS dias_desde_ingreso",
         f"""CASE WHEN id_cliente IS NULL THEN 'no_client'
@@ -73,12 +73,12 @@ def repeated_transactions(
     repeats = (
         transaction_facts(vouchers, payments, rules)
         .groupBy("source", "id_cliente", "fecha", "code", "amount")
-        .agg(*exprs("min(seq) AS first_seq", "count(*) AS n_copies"))
+        .agg(*exprs("min(seq) AS seq", "count(*) AS n_copies"))
         .where("n_copies > 1")
     )
     return rows_since_enrolment(repeats, enrolments(master, rules)).selectExpr(
         "source",
-        "first_seq",
+        "seq AS first_seq",
         "id_cliente",
         "dias_desde_ingreso",
         "code",

@@ -12,7 +12,7 @@ from riskledger.plans.populations import LABELLED
 
 DRIFT_BINS = 10
 
-_USABLE = "id_cliente IS NOT NULL AND probabilidad >= 0 AND probabilidad <= 1"
+USABLE = "id_cliente IS NOT NULL AND probabilidad >= 0 AND probabilidad <= 1"
 _BY_RUN = "OVER (PARTITION BY id_cliente ORDER BY fecha_corrida)"
 
 
@@ -22,7 +22,7 @@ def usable_scores(scores: DataFrame) -> DataFrame:
     The other plans here start from this, so a client has no more rows than there are runs.
     """
     largest = exprs("max(probabilidad) AS probabilidad")
-    return scores.where(_USABLE).groupBy("fecha_corrida", "id_cliente").agg(*largest)
+    return scores.where(USABLE).groupBy("fecha_corrida", "id_cliente").agg(*largest)
 
 
 def apply_threshold(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -120,4 +120,4 @@ def branch_watchlist(
 
 
 def _newest_run(scores: DataFrame) -> Column:
-    return scores.where(_USABLE).selectExpr("max(fecha_corrida)").scalar()
+    return scores.where(USABLE).selectExpr("max(fecha_corrida)").scalar()

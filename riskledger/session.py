@@ -71,6 +71,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within its broadcast threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A DataFrame of a few computed rows. Going through Arrow spares it Python workers."""
     schema = StructType.fromDDL(ddl)

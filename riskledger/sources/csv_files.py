@@ -69,7 +69,9 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 
 def read_as_text(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """Files that share a header, with all fields as text.
+    """Files, or folders of parts, that share a header, with all fields as text.
+
+    A folder's header was read from one part, so a part with another header fails the read.
 
     Allowing for quoted line breaks ties each file to a single task. A plain parallel scan first
     looks for a line that leaves a quote open, and without one the files are split as usual.
@@ -77,7 +79,8 @@ def read_as_text(spark: SparkSession, paths: Sequence[str], header: Sequence[str
     quotes = """(octet_length(value) - octet_length(replace(value, '"', '')))"""
     line_breaks = not spark.read.text(list(paths)).where(f"{quotes} % 2 = 1").isEmpty()
     schema = ", ".join(f"{quoted(name)} string" for name in header)
-    return spark.read.csv(list(paths), schema, multiLine=line_breaks, **_DIALECT)
+    options = {"multiLine": line_breaks, "enforceSchema": not filesystem.is_folder(spark, paths[0])}
+    return spark.read.csv(list(paths), schema, **options, **_DIALECT)
 
 
 def read_csv_source(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -24,23 +24,29 @@ from riskledger.sources.schemas import SOURCE_COLUMNS
 RECORD_COLUMNS = {name: kind for table in SOURCE_COLUMNS.values() for name, kind in table.items()}
 
 _NUMBERS = {name: kind for name, kind in RECORD_COLUMNS.items() if kind != "string"}
+_RECORDS_PER_CHUNK = 1_000
 _FILE_COLUMNS = ("id_archivo", "nombre", "status", "missing_columns")
 
 
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_delivery_folder(
+    spark: SparkSession, folder: str, seen: DataFrame | None = None
+) -> DataFrame:
     """Deliveries laid out as ``<folder>/<id_archivo>/<nombre>``, one file per number.
 
-    Bytes that are not UTF-8 become replacement characters, so one bad file stops no other.
+    Bytes that are not UTF-8 become replacement characters, so one bad file stops no other. Files
+    before the first number that is not among those ``seen`` are left unopened.
     """
     try:
         files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     except AnalysisException as error:
         raise InputError(f"Cannot read deliveries at {folder}: {error.getCondition()}") from error
     names = small_table(spark, _numbered(files.inputFiles()), "id_archivo bigint, nombre string")
-    contents = files.selectExpr(
-        "bigint(split_part(path, '/', -2)) AS id_archivo",
-        "make_valid_utf8(string(content)) AS contenido",
-    )
+    number = "bigint(split_part(_metadata.file_path, '/', -2)) AS id_archivo"
+    contents = files.selectExpr(number, "make_valid_utf8(string(content)) AS contenido")
+    if seen is not None:
+        first = lacking_keys_of(names, seen, "id_archivo").selectExpr("min(id_archivo)").first()[0]
+        wanted = "false" if first is None else f"id_archivo >= {first}"
+        names, contents = names.where(wanted), contents.where(wanted)
     # A scan skips files of zero bytes, which must still be reported.
     unread = lacking_keys_of(names, contents, "id_archivo")
     return union_all([unread, lookup(contents, names, "id_archivo")])
@@ -51,6 +57,9 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
 
     Every row has its file's ``status``. A record has its ``text``, its typed columns and, if it
     is rejected, the ``reason``: 'extra_fields' or 'bad_<column>'.
+
+    A file is cut into records where it lies. Those are dealt out in chunks for the costlier rest,
+    so that one huge file does not hold up a task.
     """
     # Columns of other sources get place -1, where every record is null.
     places = (
@@ -71,6 +80,8 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         _checked_files(deliveries)
         .selectExpr(*_FILE_COLUMNS, places, "size(header) AS n_columns", f"{body} AS body")
         .selectExpr("* EXCEPT (body)", "posexplode_outer(body) AS (i, text)")
+        .repartition(*exprs("id_archivo", f"i div {_RECORDS_PER_CHUNK}"))
+        .sortWithinPartitions("nombre", "id_archivo", "i")
         .selectExpr("*", f"{csv_fields('text')} AS fields")
         .selectExpr("*", *fields)
         .selectExpr("*", *numbers)

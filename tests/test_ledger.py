@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from riskledger.config import Rules
 from riskledger.errors import InputError
@@ -121,6 +122,15 @@ def test_a_csv_source_keeps_its_order_across_parts_and_splits(spark, tmp_path):
     assert in_order == [(i, None, "DV", None) for i in range(900)]
 
 
+def test_parts_with_different_headers_fail_instead_of_binding_wrongly(spark, tmp_path):
+    folder = tmp_path / "canje_vales.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("id_cliente,fecha_vale,tipo,total\n1,,DV,50\n")
+    (folder / "b.csv").write_text("total,fecha_vale,tipo,id_cliente\n50,,DV,1\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv_source(spark, str(tmp_path), VOUCHERS).collect()
+
+
 @pytest.mark.parametrize("read", [read_sources, read_csv_sources])
 def test_a_missing_source_is_named(spark, tmp_path, read):
     with pytest.raises(InputError, match=MASTER):

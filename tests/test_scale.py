@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 
 from riskledger.errors import RiskLedgerError
-from riskledger.plans import daily
+from riskledger.operators.joins import lookup, salted_lookup
 from riskledger.plans.ledger import build_ledger
 from riskledger.queries import features, monitoring, portfolio
 from riskledger.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from riskledger.sources.tables import read_sources
-from tests.support import spark_settings
+from tests.support import assert_same_rows, rows_of, spark_settings
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
-# Sizes at which the hot client of a small table counts as skewed.
+# Sizes at which the hot key of a small table counts as skewed.
 TINY_SKEW_THRESHOLDS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -32,10 +34,32 @@ def final_plan(result: DataFrame, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-def test_a_hot_client_is_split_even_if_an_aggregate_by_client_follows(spark, awkward_dir, capsys):
+def skewed_join(spark, join, hot_key: str) -> DataFrame:
+    """Join rows, a third of which have one key, to a dimension that an aggregate made."""
+    rows = spark.range(60_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id % 5000) AS k")
+    return join(rows, spark.range(4000).selectExpr("id % 4000 AS k").groupBy("k").count(), "k")
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_salting_spreads_a_hot_key_evenly_and_changes_no_row(spark, hot_key):
+    salted = skewed_join(spark, partial(salted_lookup, spread_by="id"), hot_key)
+    per_task = Counter(row[-1] for row in rows_of(salted.selectExpr("*", "spark_partition_id()")))
+    assert len(per_task) == 8 and max(per_task.values()) < 1.5 * 60_000 / 8
+    assert_same_rows(salted, skewed_join(spark, lookup, hot_key))
+
+
+def test_a_dimension_is_broadcast_only_if_it_fits(spark, small_dir, capsys):
+    sources = read_sources(spark, small_dir)
+    assert "Broadcast" not in final_plan(build_ledger(sources), capsys)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = final_plan(build_ledger(sources), capsys)
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
+def test_spark_can_split_any_lookup_even_if_an_aggregate_on_its_key_follows(spark, capsys):
     with spark_settings(spark, TINY_SKEW_THRESHOLDS):
-        ledger = build_ledger(read_sources(spark, awkward_dir))
-        for result in (ledger, daily.active_days(ledger)):
+        joined = skewed_join(spark, lookup, "7")
+        for result in (joined, joined.groupBy("k").sum("id", "count")):
             assert "SortMergeJoin(skew=true)" in final_plan(result, capsys)
 
 
