@@ -6,6 +6,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import SparkSession
@@ -17,19 +18,18 @@ from riskledger.jobs import scoring, training
 from riskledger.jobs.features import FeatureStore
 from riskledger.jobs.ingestion import SourceStore
 from riskledger.jobs.ledger import LedgerStore, export_ledger
-from riskledger.plans.accounts import build_accounts
 from riskledger.queries import catalogue
 from riskledger.session import build_session
 from riskledger.sources import deliveries, schemas
 from riskledger.sources.csv_files import read_csv_sources
 from riskledger.sources.ledger_files import read_ledger_files
-from riskledger.sources.tables import Sources, read_sources, read_table, read_tables, write_table
+from riskledger.sources.tables import Sources, read_sources, read_table, write_table
 from riskledger.streaming.alerts import RiskAlerts
 from riskledger.streaming.arrivals import catch_up, follow, read_stream
 from riskledger.streaming.branch_totals import BranchDailyTotals
 from riskledger.streaming.client_scores import ClientScores
 from riskledger.streaming.client_state import ClientState
-from riskledger.streaming.ledger import append_transactions
+from riskledger.streaming.ledger import TransactionLedger
 
 _SOURCE_READERS = {
     "csv": read_csv_sources,
@@ -193,21 +193,21 @@ def _window(args: Namespace) -> FeatureWindow:
 
 
 def _stream_writer(spark: SparkSession, args: Namespace) -> DataStreamWriter:
-    data, folder = args.data, args.store
+    table, arrivals = partial(read_table, spark, args.data), partial(read_stream, spark, args.data)
+    folder = args.store
     if args.stream == "ledger":
-        accounts = build_accounts(*read_tables(spark, data, schemas.MASTER, schemas.CHANGES))
-        streams = (read_stream(spark, data, name) for name in (schemas.VOUCHERS, schemas.PAYMENTS))
-        return append_transactions(*streams, accounts, folder)
+        posted = TransactionLedger(table(schemas.MASTER), table(schemas.CHANGES), folder)
+        return follow(posted.events(arrivals(schemas.VOUCHERS), arrivals(schemas.PAYMENTS)), posted)
     if args.stream == "branch-totals":
-        totals = BranchDailyTotals(read_table(spark, data, schemas.MASTER), folder)
-        return follow(read_stream(spark, data, schemas.PAYMENTS), totals)
+        totals = BranchDailyTotals(table(schemas.MASTER), folder)
+        return follow(arrivals(schemas.PAYMENTS), totals)
     if args.stream == "client-state":
-        state = ClientState(read_table(spark, data, schemas.MASTER), folder)
-        return follow(read_stream(spark, data, schemas.CHANGES), state)
+        state = ClientState(table(schemas.MASTER), folder)
+        return follow(arrivals(schemas.CHANGES), state)
     if args.stream == "alerts":
         alerts = RiskAlerts(spark, folder, args.threshold)
-        return follow(read_stream(spark, data, schemas.PAST_SCORES), alerts)
+        return follow(arrivals(schemas.PAST_SCORES), alerts)
     if not args.with_model:
         raise InputError("The client-scores stream needs --with-model")
     scores = ClientScores(spark, args.with_model, folder, args.threshold)
-    return follow(read_stream(spark, data, schemas.HISTORY), scores)
+    return follow(arrivals(schemas.HISTORY), scores)

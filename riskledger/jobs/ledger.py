@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.config import DEFAULT_RULES, MONEY, Rules
-from riskledger.operators.joins import changed_rows, having_keys_of, lookup
+from riskledger.operators.joins import changed_rows, having_keys_of, lookup, salted_lookup
 from riskledger.plans.accounts import build_accounts
 from riskledger.plans.facts import all_facts, events_of
 from riskledger.plans.ledger import (
@@ -75,7 +75,8 @@ class LedgerStore(Maintained[Sources]):
         with nothing but new vouchers and payments therefore costs no more than those.
         """
         restated = load.master.select("id_cliente").union(load.changes.select("id_cliente"))
-        earlier = having_keys_of(self.store.read("events"), restated, "id_cliente")
+        stored = self.store.read("events")
+        earlier = salted_lookup(stored, restated.distinct(), "id_cliente", "seq", how="left_semi")
         affected = materialize(earlier.unionByName(events).distinct())
         master, changes = (
             having_keys_of(self._with_stored(name, rows), affected, "id_cliente")

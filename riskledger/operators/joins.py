@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 from riskledger.functions.sql import exprs, one_of
 from riskledger.session import fits_broadcast
 
+LeftJoin = Literal["left", "left_semi", "left_anti"]
+
 _SALTED_KEYS = 16
 _SAMPLE_SHARE = 0.01
 
 
-def lookup(
-    rows: DataFrame,
-    dimension: DataFrame,
-    *keys: str,
-    how: Literal["left", "left_semi", "left_anti"] = "left",
-) -> DataFrame:
+def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: LeftJoin = "left") -> DataFrame:
     """Left-join rows to a dimension with one row per key. A null key matches a null key.
 
     Spark broadcasts the dimension, never the rows, while it is under the size threshold. Beyond
@@ -35,7 +32,9 @@ def lookup(
     return rows.join(dimension.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def salted_lookup(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: LeftJoin = "left"
+) -> DataFrame:
     """``lookup`` for rows in which a few keys may dominate; ``spread_by`` tells a key's rows apart.
 
     A dimension that fits is broadcast, and the rows stay where they are. Otherwise a sample finds
@@ -43,9 +42,7 @@ def salted_lookup(rows: DataFrame, dimension: DataFrame, key: str, spread_by: st
     rows are copied to each. The sample decides only where rows are joined, never the result.
     """
     if fits_broadcast(dimension):
-        return lookup(rows, F.broadcast(dimension), key)
-    if rows.isStreaming:
-        return lookup(rows, dimension, key)
+        return lookup(rows, F.broadcast(dimension), key, how=how)
     sampled = rows.select(key).sample(_SAMPLE_SHARE, seed=0).dropna().groupBy(key).count()
     frequent = [value for value, _ in sampled.orderBy("count", ascending=False).take(_SALTED_KEYS)]
     n_partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
@@ -53,7 +50,7 @@ def salted_lookup(rows: DataFrame, dimension: DataFrame, key: str, spread_by: st
     n_salts = f"if({key} IS NULL OR {one_of(key, frequent)}, 8 * {n_partitions}, 1)"
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {n_salts}) AS _salt")
     copied = dimension.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
-    return lookup(salted, copied, key, "_salt").drop("_salt")
+    return lookup(salted, copied, key, "_salt", how=how).drop("_salt")
 
 
 def having_keys_of(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:

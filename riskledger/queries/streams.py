@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.jobs.training import train_with_setting
-from riskledger.plans.accounts import build_accounts
 from riskledger.session import scratch_folder
 from riskledger.sources.schemas import CHANGES, HISTORY, MASTER, PAST_SCORES, PAYMENTS, VOUCHERS
 from riskledger.sources.tables import read_table, read_tables
@@ -14,16 +13,16 @@ from riskledger.streaming.arrivals import catch_up, follow, read_stream
 from riskledger.streaming.branch_totals import BranchDailyTotals
 from riskledger.streaming.client_scores import ClientScores
 from riskledger.streaming.client_state import ClientState
-from riskledger.streaming.ledger import append_transactions, read_appended
+from riskledger.streaming.ledger import TransactionLedger
 
 
 def stream_event_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving vouchers and payments to a stored ledger, with limit, label and branch."""
-    folder = scratch_folder(spark)
-    accounts = build_accounts(*read_tables(spark, data_dir, MASTER, CHANGES))
+    master, changes = read_tables(spark, data_dir, MASTER, CHANGES)
+    ledger = TransactionLedger(master, changes, scratch_folder(spark))
     vouchers, payments = (read_stream(spark, data_dir, name) for name in (VOUCHERS, PAYMENTS))
-    catch_up(append_transactions(vouchers, payments, accounts, folder))
-    return read_appended(spark, folder)
+    catch_up(follow(ledger.events(vouchers, payments), ledger))
+    return ledger.read()
 
 
 def stream_branch_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

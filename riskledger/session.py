@@ -28,7 +28,6 @@ RECOMMENDED_SETTINGS = {
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot client.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 

@@ -38,7 +38,7 @@ def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return True
-    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    matching = _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
     return len(system.listStatus(location)) == len(system.listStatus(location, matching))
 
 
@@ -47,7 +47,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # Joined in the JVM, the listing costs one call instead of several for each entry.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sorted(posixpath.basename(path) for path in listing.mkString("\0").split("\0") if path)
 
 
 def write_file(spark: SparkSession, path: str, text: str = "") -> None:
@@ -74,5 +77,9 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -27,18 +27,15 @@ def read_stream(
     return reader.parquet(path if filesystem.is_folder(spark, path) else single_file)
 
 
-def checkpoint_path(folder: str) -> str:
-    """A stream's progress lies with its output, so that neither can outlive the other."""
-    return filesystem.join(folder, "_checkpoint")
-
-
 def follow(stream: DataFrame, target: Maintained[DataFrame]) -> DataStreamWriter:
     """A writer that applies every micro-batch to ``target`` exactly once.
 
     Each batch is committed under its number. One that Spark replays after a stop has either been
-    committed whole, and is skipped, or has left nothing visible.
+    committed whole, and is skipped, or has left nothing visible. The stream's progress lies in
+    the target's folder, so that neither can outlive the other.
     """
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_path(target.store.folder))
+    progress = filesystem.join(target.store.folder, "_checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", progress)
     return writer.foreachBatch(lambda batch, number: target.apply(batch, f"batch-{number}"))
 
 

@@ -2,38 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
 from riskledger.config import DEFAULT_RULES, Rules
+from riskledger.plans.accounts import build_accounts
 from riskledger.plans.facts import events_of, transaction_facts
 from riskledger.plans.ledger import POSTED_COLUMNS, post_events
 from riskledger.session import materialize
-from riskledger.sources import filesystem
-from riskledger.sources.schemas import ddl
-from riskledger.streaming.arrivals import checkpoint_path
+from riskledger.sources.store import Maintained, Table
 
 
-def append_transactions(
-    vouchers: DataFrame,
-    payments: DataFrame,
-    accounts: DataFrame,
-    folder: str,
-    rules: Rules = DEFAULT_RULES,
-) -> DataStreamWriter:
-    """A writer that posts both streams against accounts that are computed once, up front.
+class TransactionLedger(Maintained[DataFrame]):
+    """Takes ``events`` and posts them against accounts that are computed once, up front."""
 
-    The stream keeps no state, and Spark's file sink makes the appends exactly-once.
-    """
-    events = events_of(transaction_facts(vouchers, payments, rules))
-    writer = post_events(events, materialize(accounts)).writeStream.format("parquet")
-    return writer.options(path=_ledger_path(folder), checkpointLocation=checkpoint_path(folder))
+    def __init__(
+        self, master: DataFrame, changes: DataFrame, folder: str, rules: Rules = DEFAULT_RULES
+    ) -> None:
+        super().__init__(master.sparkSession, folder, {"ledger": Table(POSTED_COLUMNS)}, rules)
+        self._accounts = materialize(build_accounts(master, changes, rules))
+        self._rules = rules
 
+    def events(self, vouchers: DataFrame, payments: DataFrame) -> DataFrame:
+        """The two streams as one."""
+        return events_of(transaction_facts(vouchers, payments, self._rules))
 
-def read_appended(spark: SparkSession, folder: str) -> DataFrame:
-    """The events that ``append_transactions`` has committed."""
-    return spark.read.schema(ddl(POSTED_COLUMNS)).parquet(_ledger_path(folder))
+    def read(self) -> DataFrame:
+        return self.store.read("ledger")
 
-
-def _ledger_path(folder: str) -> str:
-    return filesystem.join(folder, "ledger")
+    def _changes(self, load: DataFrame) -> dict[str, DataFrame]:
+        return {"ledger": post_events(load, self._accounts)}

@@ -17,10 +17,8 @@ from riskledger.ml.model import RiskModel
 from riskledger.ml.tuning import Grid
 from riskledger.queries import streams_sql
 from riskledger.sources.schemas import SOURCE_COLUMNS
-from riskledger.streaming.alerts import RiskAlerts
 from tests.portfolios import WORKED_EXAMPLE, WORKED_LEDGER
 from tests.support import (
-    assert_matches_sql,
     assert_same_rows,
     read_csv_parts,
     rows_of,
@@ -85,11 +83,25 @@ def test_merging_a_load(spark, worked_dir, tmp_path):
     assert_same_rows(ledger.drop("source", "seq", "action"), WORKED_LEDGER)
 
 
-def test_catching_up_with_a_stream(spark, small_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("stream", "table", "sql"),
+    [
+        ("ledger", "ledger", streams_sql.STREAM_EVENT_LEDGER),
+        ("branch-totals", "totals", streams_sql.STREAM_BRANCH_DAILY_TOTALS),
+        ("client-state", "clients", streams_sql.STREAM_CLIENT_STATE),
+        ("alerts", "alerts", streams_sql.STREAM_RISK_ALERTS),
+    ],
+    ids=["ledger", "branch-totals", "client-state", "alerts"],
+)
+def test_catching_up_with_a_stream(spark, small_dir, tmp_path, stream, table, sql):
+    assert run("stream", stream, data=small_dir, store=tmp_path) == 0
+    expected = run_sql(small_dir, sql)
+    stored = spark.read.parquet(str(tmp_path / table)).select(*expected.column_names)
+    assert_same_rows(stored, expected)
+
+
+def test_streaming_scores_needs_a_model(small_dir, tmp_path):
     assert run("stream", "client-scores", data=small_dir, store=tmp_path) == 1
-    assert run("stream", "alerts", data=small_dir, store=tmp_path) == 0
-    alerts = RiskAlerts(spark, str(tmp_path)).read()
-    assert_matches_sql(alerts, small_dir, streams_sql.STREAM_RISK_ALERTS)
 
 
 def test_writing_a_ready_made_query(spark, worked_dir, tmp_path):

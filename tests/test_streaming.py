@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from riskledger.errors import InputError
 from riskledger.jobs.training import train_with_setting
-from riskledger.plans.accounts import build_accounts
 from riskledger.plans.features import scoring_features
 from riskledger.queries import streams_sql
 from riskledger.sources.schemas import CHANGES, HISTORY, MASTER, PAST_SCORES, PAYMENTS, VOUCHERS
@@ -22,7 +21,7 @@ from riskledger.streaming.arrivals import catch_up, follow, read_stream
 from riskledger.streaming.branch_totals import BranchDailyTotals
 from riskledger.streaming.client_scores import ClientScores
 from riskledger.streaming.client_state import ClientState
-from riskledger.streaming.ledger import append_transactions, read_appended
+from riskledger.streaming.ledger import TransactionLedger
 from tests import portfolios
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, stop_before_commit
 
@@ -93,14 +92,20 @@ def test_streamed_scores_equal_batch_scores_from_bounded_state(spark, awkward_di
 
 def test_the_ledger_stream_resumes_where_it_stopped(spark, awkward_dir, tmp_path):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "store")
-    accounts = build_accounts(*read_tables(spark, awkward_dir, MASTER, CHANGES))
-    for parts in ([2], [0, 1]):
-        for part in parts:
-            arrive(inbox, VOUCHERS, part)
-            arrive(inbox, PAYMENTS, part)
-        streams = (read_stream(spark, str(inbox), name, 1) for name in (VOUCHERS, PAYMENTS))
-        catch_up(append_transactions(*streams, accounts, folder))
-    assert_matches_sql(read_appended(spark, folder), awkward_dir, streams_sql.STREAM_EVENT_LEDGER)
+    master, changes = read_tables(spark, awkward_dir, MASTER, CHANGES)
+
+    def run(part: int) -> TransactionLedger:
+        arrive(inbox, VOUCHERS, part)
+        arrive(inbox, PAYMENTS, part)
+        ledger = TransactionLedger(master, changes, folder)
+        streams = (read_stream(spark, str(inbox), name) for name in (VOUCHERS, PAYMENTS))
+        catch_up(follow(ledger.events(*streams), ledger))
+        return ledger
+
+    run(2)
+    with stop_before_commit():
+        run(0)
+    assert_matches_sql(run(1).read(), awkward_dir, streams_sql.STREAM_EVENT_LEDGER)
 
 
 def test_a_missing_table_cannot_be_streamed(spark, tmp_path):
