@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -47,9 +47,12 @@ class ForestSetting:
     n_trees: int
     min_leaf_share: float = 0.0
 
-    def max_leaves(self, n_rows: int) -> int:
+    def in_pieces(self, n_rows: int, max_leaves: int) -> list[ForestSetting]:
+        """Smaller forests that add up to this one, each with about ``max_leaves`` at most."""
         by_share = 1 / self.min_leaf_share if self.min_leaf_share else math.inf
-        return self.n_trees * math.ceil(min(2**self.max_depth, n_rows, by_share))
+        leaves = self.n_trees * min(2**self.max_depth, max(n_rows, 1), by_share)
+        n_pieces = min(math.ceil(leaves / max_leaves), self.n_trees)
+        return [replace(self, n_trees=(self.n_trees + i) // n_pieces) for i in range(n_pieces)]
 
     def features_per_split(self, n_features: int) -> int:
         """The floor of the formula, whereas MLlib's strategies of these names take the ceiling."""
@@ -63,7 +66,9 @@ STANDARD_FOREST = ForestSetting(max_depth=7, max_features="sqrt", n_trees=30)
 UNTUNED_FOREST = ForestSetting(max_depth=30, max_features="sqrt", n_trees=100, min_leaf_share=1e-5)
 
 
-def fit_forest(examples: DataFrame, setting: ForestSetting, n_features: int) -> Forest:
+def fit_forest(
+    examples: DataFrame, setting: ForestSetting, n_features: int, seed: int = FOREST_SEED
+) -> Forest:
     """Fit with Gini impurity, bootstrap samples and no class weights."""
     estimator = _ForestEstimator(
         labelCol="truth",
@@ -73,7 +78,7 @@ def fit_forest(examples: DataFrame, setting: ForestSetting, n_features: int) ->
         numTrees=setting.n_trees,
         featureSubsetStrategy=str(setting.features_per_split(n_features)),
         minWeightFractionPerNode=setting.min_leaf_share,
-        seed=FOREST_SEED,
+        seed=seed,
         cacheNodeIds=setting.max_depth > _SHALLOW_DEPTH,
     )
     # The copy leaves the training summary behind. It holds the session, which cannot be sent to

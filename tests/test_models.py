@@ -116,8 +116,9 @@ def test_a_score_on_the_threshold_is_flagged(matrix, model):
     assert model.predict(client, model.predict(client).first().probabilidad).first().prediccion == 1
 
 
-def test_cross_validation_leaves_every_train_client_out_once(data):
-    folds = tuning.cross_validate(data, ForestSetting(30, "sqrt", 10), n_folds=3).toPandas()
+@pytest.mark.parametrize("leaves_per_fit", [10**6, 2_000], ids=["whole", "in pieces"])
+def test_cross_validation_leaves_every_train_client_out_once(data, leaves_per_fit):
+    folds = tuning.cross_validate(data, ForestSetting(30, "sqrt", 10), 3, leaves_per_fit).toPandas()
     assert list(folds.fold) == [0, 1, 2]
     assert set(folds.n_train + folds.n_validation) == {folds.n_validation.sum()}
     assert folds.n_validation.sum() == data.examples.count() - data.test.count()
@@ -258,5 +259,9 @@ def test_new_scores_take_the_rate_of_the_step_they_reach(spark):
     assert_same_rows(calibrate(scores, mapping.limit(0)), [(row[0], None) for row in expected])
 
 
-def test_the_untuned_forest_stops_growing_with_the_data():
-    assert UNTUNED_FOREST.max_leaves(10**10) == UNTUNED_FOREST.max_leaves(10**5) == 10**7
+def test_the_untuned_forest_is_fitted_in_pieces_that_stop_growing_with_the_data():
+    def sizes(n_rows: int) -> list[int]:
+        return [piece.n_trees for piece in UNTUNED_FOREST.in_pieces(n_rows, max_leaves=500_000)]
+
+    assert (sizes(0), sizes(5_000), sizes(12_000)) == ([100], [100], [33, 33, 34])
+    assert sizes(10**5) == sizes(10**10) == [5] * 20
