@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskledger.config import DEFAULT_THRESHOLD, TRAINING_WINDOW, FeatureWindow, Rules
@@ -68,9 +68,9 @@ _PUBLISHING = ("--model", "--predictions", "--threshold")
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
-    """Check delivered CSV files without loading them."""
+    """List the delivered CSV files that have a fault, without loading any."""
     parsed = deliveries.parse_deliveries(deliveries.read_delivery_folder(spark, args.deliveries))
-    deliveries.file_verdicts(parsed).where("status != 'ok' OR n_rejected > 0").show(100, False)
+    _write_or_show(deliveries.file_verdicts(parsed).where("status != 'ok' OR n_rejected > 0"), args)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -133,15 +133,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = catalogue()[args.name](spark, args.data)
-    if args.output:
-        write_table(result, args.output)
-    else:
-        result.show(truncate=False)
+    _write_or_show(catalogue()[args.name](spark, args.data), args)
 
 
 _COMMANDS = {
-    validate: ("--deliveries",),
+    validate: ("--deliveries", "--output"),
     ingest: ("--deliveries", "--store"),
     ledger: (*_SOURCES, "--ledger", "--no-label", "--no-branch"),
     train: ("--ledger-files", "--model", *_WINDOW),
@@ -180,6 +176,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _write_or_show(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        write_table(result, args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _sources(spark: SparkSession, args: Namespace) -> Sources:
     return _SOURCE_READERS[args.format](spark, args.sources)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Literal
@@ -9,13 +10,15 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.functions.sql import exprs, one_of
+from riskledger.functions.sql import exprs, literal
 from riskledger.session import fits_broadcast
 
 LeftJoin = Literal["left", "left_semi", "left_anti"]
 
 _SALTED_KEYS = 16
 _SAMPLE_SHARE = 0.01
+# Salts land on partitions by chance, so it takes many per partition to fill them evenly.
+_SALTS_PER_PARTITION = 32
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: LeftJoin = "left") -> DataFrame:
@@ -38,16 +41,12 @@ def salted_lookup(
     """``lookup`` for rows in which a few keys may dominate; ``spread_by`` tells a key's rows apart.
 
     A dimension that fits is broadcast, and the rows stay where they are. Otherwise a sample finds
-    the most frequent keys. Their rows are salted over all partitions, and their few dimension
-    rows are copied to each. The sample decides only where rows are joined, never the result.
+    the most frequent keys. Their rows are salted in proportion to their share, and their dimension
+    rows are copied to each salt. The sample decides only where rows are joined, never the result.
     """
     if fits_broadcast(dimension):
         return lookup(rows, F.broadcast(dimension), key, how=how)
-    sampled = rows.select(key).sample(_SAMPLE_SHARE, seed=0).dropna().groupBy(key).count()
-    frequent = [value for value, _ in sampled.orderBy("count", ascending=False).take(_SALTED_KEYS)]
-    n_partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    # Salts land on partitions by chance, so it takes several per partition to fill them evenly.
-    n_salts = f"if({key} IS NULL OR {one_of(key, frequent)}, 8 * {n_partitions}, 1)"
+    n_salts = _salts_by_share(rows, key)
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {n_salts}) AS _salt")
     copied = dimension.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
     return lookup(salted, copied, key, "_salt", how=how).drop("_salt")
@@ -99,3 +98,16 @@ def merged_rows(
     touched = having_keys_of(stored, arrived, *keys).selectExpr("*", "true AS _stored")
     action = "if(bool_or(_stored), 'updated', 'inserted') AS action"
     return union_all([touched, arrived]).groupBy(*keys).agg(*exprs(*aggregates, action))
+
+
+def _salts_by_share(rows: DataFrame, key: str) -> str:
+    """The number of salts of a row's key. Null keys, which rarely have a match, get the most."""
+    most = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = rows.select(key).sample(_SAMPLE_SHARE, seed=0).dropna().rollup(key).count()
+    counts = dict(sampled.orderBy("count", ascending=False).take(_SALTED_KEYS + 1))
+    total = counts.pop(None, 0)
+    frequent = " ".join(
+        f"WHEN {key} = {literal(value)} THEN {math.ceil(most * count / total)}"
+        for value, count in counts.items()
+    )
+    return f"CASE WHEN {key} IS NULL THEN {most} {frequent} ELSE 1 END"

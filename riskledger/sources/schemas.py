@@ -74,3 +74,7 @@ def ledger_layout(with_label: bool = True, with_branch: bool = True) -> dict[str
 
 def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def casts(columns: Mapping[str, str]) -> list[str]:
+    return [f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()]

@@ -22,7 +22,7 @@ from riskledger.operators.joins import lacking_keys_of
 from riskledger.operators.ordering import over
 from riskledger.session import run_concurrently
 from riskledger.sources import filesystem
-from riskledger.sources.schemas import ddl
+from riskledger.sources.schemas import casts, ddl
 
 Load = TypeVar("Load")
 
@@ -115,8 +115,7 @@ class Store:
 
     def _rows_to_write(self, name: str, changes: DataFrame, earlier: list[str]) -> DataFrame:
         table = self._tables[name]
-        columns = table.stored_columns.items()
-        rows = changes.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in columns))
+        rows = changes.selectExpr(*casts(table.stored_columns))
         if not table.key or not earlier or len(earlier) % self._full_copy_every:
             return rows
         kept = lacking_keys_of(self._current(name, earlier), rows, *table.key)

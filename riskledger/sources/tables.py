@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskledger.errors import InputError, OutputError
 from riskledger.session import run_concurrently
 from riskledger.sources import filesystem
-from riskledger.sources.schemas import SOURCE_COLUMNS, TABLE_COLUMNS
+from riskledger.sources.schemas import SOURCE_COLUMNS, TABLE_COLUMNS, casts
 
 
 class Sources(NamedTuple):
@@ -28,14 +28,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, after checking its columns."""
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, in its declared columns and types."""
     path = table_path(data_dir, name)
     try:
         table = spark.read.parquet(path)
     except AnalysisException as error:
         raise InputError(f"Cannot read table {name} at {path}: {error.getCondition()}") from error
     require_columns(path, table.columns, TABLE_COLUMNS[name])
-    return table
+    return table.selectExpr(*casts(TABLE_COLUMNS[name]))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

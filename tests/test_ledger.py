@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from datetime import date
+from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -15,7 +17,7 @@ from riskledger.jobs.ledger import export_ledger
 from riskledger.plans.ledger import build_ledger
 from riskledger.sources.csv_files import read_csv_source, read_csv_sources
 from riskledger.sources.schemas import CHANGES, MASTER, PAYMENTS, SOURCE_COLUMNS, VOUCHERS
-from riskledger.sources.tables import read_sources
+from riskledger.sources.tables import read_sources, read_table
 from tests.portfolios import WORKED_EXAMPLE, WORKED_LEDGER
 from tests.support import (
     arrow_table,
@@ -137,7 +139,14 @@ def test_a_missing_source_is_named(spark, tmp_path, read):
         read(spark, str(tmp_path))
 
 
-def test_a_missing_column_is_named(spark, tmp_path: Path):
+def test_parquet_columns_of_other_types_are_cast_to_the_declared_ones(spark, tmp_path):
+    row = {"monto": 0.29, "fecha_pb": date(2024, 1, 2), "tipo_pago_bono": "P", "id_cliente": "7"}
+    pq.write_table(pa.Table.from_pylist([{**row, "seq": 1}]), tmp_path / f"{PAYMENTS}.parquet")
+    expected = [(1, 7, "2024-01-02", "P", Decimal("0.29"))]
+    assert rows_of(read_table(spark, str(tmp_path), PAYMENTS)) == expected
+
+
+def test_a_missing_column_is_named(spark, tmp_path):
     write_tables(tmp_path, {})
     write_csv_sources(tmp_path, dict.fromkeys(SOURCE_COLUMNS, []))
     pq.write_table(arrow_table(PAYMENTS, []).drop(["monto"]), tmp_path / f"{PAYMENTS}.parquet")
