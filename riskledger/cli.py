@@ -117,7 +117,7 @@ def merge_ledger(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh_features(spark: SparkSession, args: Namespace) -> None:
-    """Bring the stored training features up to date with ledger files not seen before."""
+    """Bring the stored training features up to date with ledger files of new names."""
     store = FeatureStore(spark, args.store, _window(args))
     store.apply(read_ledger_files(spark, args.ledger_files))
 

@@ -92,3 +92,8 @@ TRAINING_WINDOW = FeatureWindow(blackout_days=7)
 
 def feature_name(measure: str, bucket: int) -> str:
     return f"{measure}_gpo_{bucket}"
+
+
+def require_valid_threshold(threshold: float) -> None:
+    if not 0 <= threshold <= 1:
+        raise SettingError(f"The threshold must lie from 0 to 1, not {threshold}")

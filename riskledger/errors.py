@@ -14,7 +14,7 @@ class OutputError(RiskLedgerError):
 
 
 class SettingError(RiskLedgerError, ValueError):
-    """A setting is out of range."""
+    """A setting is out of range or conflicts with another."""
 
 
 class ModelNotFoundError(RiskLedgerError):

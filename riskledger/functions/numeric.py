@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from riskledger.config import MONEY_SUM
-from riskledger.errors import SettingError
+from riskledger.config import MONEY_SUM, require_valid_threshold
 from riskledger.functions.sql import literal
 
 
@@ -52,8 +51,7 @@ def grid_step(score: str, steps: int) -> str:
 
 def reaches(score: str, threshold: float) -> str:
     """Whether a score is flagged: one exactly on the threshold is."""
-    if not 0 <= threshold <= 1:
-        raise SettingError(f"The threshold must lie from 0 to 1, not {threshold}")
+    require_valid_threshold(threshold)
     return f"({score} >= {literal(float(threshold))})"
 
 

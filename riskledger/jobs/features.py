@@ -29,7 +29,7 @@ from riskledger.sources.tables import Sources
 class FeatureStore(Maintained[DataFrame]):
     """The training matrix, refreshed for just the clients in newly arrived ledger files.
 
-    A load is ledger rows with their file's name in ``archivo``; files seen before are ignored.
+    A load is ledger rows with their file's name in ``archivo``; a name seen before is ignored.
     The store keeps every load's active days, so earlier files are never read again.
     """
 

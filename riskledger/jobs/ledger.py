@@ -39,7 +39,7 @@ def export_ledger(
 ) -> DataFrame:
     """Replace ``path`` with the ledger as headered CSV, and return it as read from there.
 
-    The part files, taken in the order of their names, are ordered by client and day.
+    The part files, taken in the order of their numbers, are ordered by client and day.
     """
     layout = ledger_layout(with_label, with_branch)
     write_csv(in_export_order(build_ledger(sources, rules), layout), path)

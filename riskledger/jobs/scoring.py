@@ -12,7 +12,9 @@ from riskledger.config import (
     TRAINING_WINDOW,
     FeatureWindow,
     Rules,
+    require_valid_threshold,
 )
+from riskledger.errors import SettingError
 from riskledger.jobs.ledger import export_ledger
 from riskledger.jobs.training import train_with_setting
 from riskledger.ml.forest import STANDARD_FOREST, ForestSetting
@@ -55,6 +57,9 @@ def predict(
 
     Without a model this raises ``ModelNotFoundError``, but the ledger stays, ready to train on.
     """
+    require_valid_threshold(threshold)
+    if ledger_path.rstrip("/") == predictions_path.rstrip("/"):
+        raise SettingError(f"The predictions would replace the ledger at {ledger_path}")
     ledger = export_ledger(sources, ledger_path, rules=rules)
     return score_ledger(named_events(ledger), model_folder, predictions_path, threshold)
 
@@ -71,7 +76,9 @@ def first_run(
 
     The three stages are stored as ``ledger``, ``model`` and ``predictions`` under ``folder``.
     Started again, the run keeps the stages that finished and goes on from the first that did not.
+    Finished stages are not checked against the arguments; other settings need another folder.
     """
+    require_valid_threshold(threshold)
     spark = sources.master.sparkSession
     ledger_path, model_folder, predictions_path = (
         filesystem.join(folder, stage) for stage in ("ledger", "model", "predictions")

@@ -41,8 +41,8 @@ _FILE_ORDER = """struct(_metadata.file_name AS file, _metadata.file_block_start
 def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
     """Write headered CSV parts in place of an earlier export at ``path``.
 
-    A path that holds anything else is refused, so a mistyped one cannot cost any files. With
-    ``folder_per``, each value of that column gets a folder, and only those written are replaced.
+    A path that holds anything but Spark's CSV part files is refused. With ``folder_per``, each
+    value of that column gets a folder, and only those written are replaced.
     """
     own_entries = f"{folder_per}=*" if folder_per else "part-*.csv*"
     if not filesystem.holds_only(rows.sparkSession, path, f"{{{own_entries},{_BOOKKEEPING}}}"):

@@ -8,7 +8,7 @@ from unittest import mock
 import pandas as pd
 import pytest
 
-from riskledger.errors import ModelNotFoundError, TrainingError
+from riskledger.errors import ModelNotFoundError, SettingError, TrainingError
 from riskledger.jobs import scoring, training
 from riskledger.ml import experiments
 from riskledger.ml.forest import ForestSetting
@@ -86,6 +86,15 @@ def test_without_a_model_the_ledger_is_kept(spark, worked_dir, tmp_path):
     assert not (tmp_path / "predictions").exists()
 
 
+def test_bad_settings_are_refused_before_anything_is_written(spark, worked_dir, tmp_path):
+    sources, path = read_sources(spark, worked_dir), str(tmp_path / "out")
+    with pytest.raises(SettingError, match="threshold"):
+        scoring.first_run(sources, path, threshold=50)
+    with pytest.raises(SettingError, match="replace the ledger"):
+        scoring.predict(sources, path, str(tmp_path / "model"), f"{path}/")
+    assert not any(tmp_path.iterdir())
+
+
 def test_a_first_run_that_stops_resumes_to_the_same_rows(spark, medium_dir, tmp_path):
     unbroken = models.first_run_train_and_score(spark, medium_dir)
     assert_scores_exactly(unbroken, medium_dir, UNDETERMINED_IN_SOURCES)
