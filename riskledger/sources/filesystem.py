@@ -55,9 +55,25 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def write_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     with closing(system.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its file system's scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def read_file(spark: SparkSession, path: str) -> str:
