@@ -8,12 +8,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 
 
 class Ragged(NamedTuple):
@@ -31,6 +33,13 @@ class Ragged(NamedTuple):
         values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
         return cls(values, bounds - bounds[0])
 
+    @classmethod
+    def interleave(cls, is_first: np.ndarray, first: Ragged, second: Ragged) -> Ragged:
+        """The next sequence of ``first`` wherever ``is_first`` holds, and else that of ``second``."""
+        bounds = np.concatenate([first.bounds[:-1], first.bounds[-1] + second.bounds])
+        places = np.where(is_first, np.cumsum(is_first), is_first.sum() + np.cumsum(~is_first))
+        return cls(np.concatenate([first.values, second.values]), bounds).take(places - 1)
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -43,8 +52,9 @@ class Ragged(NamedTuple):
         return np.searchsorted(self.bounds, positions, "right") - 1
 
     def take(self, indices: np.ndarray) -> Ragged:
-        sizes = self.sizes[indices]
-        return Ragged(self.values[ranges(self.bounds[indices], sizes)], bounds_of(sizes))
+        starts = self.bounds.take(indices)
+        sizes = self.bounds[1:].take(indices) - starts
+        return Ragged(self.values.take(ranges(starts, sizes)), bounds_of(sizes))
 
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), pa.array(self.values))
@@ -113,6 +123,14 @@ def eight_bytes(data: np.ndarray, beyond: int = 0) -> np.ndarray:
     return np.ndarray(len(data) + beyond, "<u8", padded, strides=(1,))
 
 
+def padded_rows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+    """Slices shorter than ``width`` as rows: their bytes, zeros, and last their size modulo 256."""
+    rows = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)[starts]
+    rows &= np.tril(np.full((width, width), 255, np.uint8), -1).take(sizes, axis=0)
+    rows[:, -1] = sizes
+    return rows
+
+
 def hash_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty slice of bytes, whatever its length."""
     n_limbs = (sizes + 7) >> 3
@@ -125,9 +143,11 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
 
 
 def pack(values: np.ndarray) -> bytes:
-    """An array's bytes, compressed."""
-    return zstandard.compress(values.tobytes(), 1)
+    """An array compressed with zstd, as planes: the first byte of every element, then the second."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return _COMPRESSOR.compress(planes.tobytes())
 
 
-def unpack(packed: bytes, dtype: np.dtype | type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), dtype)
+def unpack(packed: bytes, dtype: np.dtype | type | str) -> np.ndarray:
+    planes = np.frombuffer(_DECOMPRESSOR.decompress(packed), np.uint8)
+    return planes.reshape(np.dtype(dtype).itemsize, -1).T.ravel().view(dtype)

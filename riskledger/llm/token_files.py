@@ -98,7 +98,7 @@ def _encode_shards(definition: str, end_id: int, shard_bytes: int, batches: Batc
             doc_ids=pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
             doc_tokens=pa.array([encoded.sizes + 1]),
             n_ids=pa.array([grammar.n_ids]),
-            **{name: pa.array([_to_planes(getattr(grammar, name))]) for name in _ARRAYS},
+            **{name: pa.array([pack(getattr(grammar, name).astype("<u4"))]) for name in _ARRAYS},
         )
         offset += len(ids)
 
@@ -114,7 +114,7 @@ def _decode_shards(between: tuple[int, int] | None, batches: Batches) -> Batches
         if not wanted:
             continue
         bounds = bounds_of(shard["doc_tokens"])[wanted[0] : wanted[-1] + 2]
-        grammar = Grammar(shard["n_ids"], *(_from_planes(shard[name]) for name in _ARRAYS))
+        grammar = Grammar(shard["n_ids"], *(unpack(shard[name], "<u4") for name in _ARRAYS))
         ids = Ragged(grammar.decode(bounds[0], bounds[-1]), bounds - bounds[0])
         yield batch(
             doc_id=pa.array(doc_ids[wanted[0] : wanted[-1] + 1], pa.int64()),
@@ -122,11 +122,3 @@ def _decode_shards(between: tuple[int, int] | None, batches: Batches) -> Batches
             n_tokens=pa.array(ids.sizes),
             ids=ids.to_binary(),
         )
-
-
-def _to_planes(values: np.ndarray) -> bytes:
-    return pack(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-
-
-def _from_planes(packed: bytes) -> np.ndarray:
-    return np.stack(unpack(packed, np.uint8).reshape(4, -1), axis=1).view("<u4").ravel()
