@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from riskledger.functions.text import WHITE_SPACE
 from riskledger.llm.arrays import Ragged, bounds_of
 from riskledger.llm.tasks import DOC_ID, TEXT, Batches, batch, by_bytes, map_batches
 from riskledger.llm.tokenizer import WordMemo, read_definition
@@ -20,8 +21,8 @@ from riskledger.llm.tokenizer import WordMemo, read_definition
 _BATCH_BYTES = 1 << 20
 _REMEMBERED_PAIRS = 1 << 18
 
-# Unicode's white space, and the contractions that the byte-level pattern splits when cut short.
-_WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]{2}")
+_TWO_SPACES = re.compile(f"[{WHITE_SPACE}]{{2}}")
+# The contractions that the byte-level pattern splits when they are cut short.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 
 
@@ -95,17 +96,18 @@ class PrefixCounter:
 
     def _extend(self, counts: list[int], text: str) -> None:
         """Append the count after each byte of ``text``, which holds no added token."""
-        previous = ""
+        previous, before_previous, before = "", 0, counts[-1]
         for piece, (start, _) in self._split(text):
-            first = len(counts)
-            counts += self._piece_counts(piece, counts[-1])
+            own = self._piece_counts(piece, before)
+            after = own[-1]
             if piece in _LONG_CONTRACTIONS:
-                counts[first + 1] = counts[first] + 1
-            elif start and _WHITE_SPACE.match(text, start - 1):
+                own[1] = own[0] + 1
+            elif start and _TWO_SPACES.match(text, start - 1):
                 # White space at the very end is one piece; only what follows splits its last off.
-                size, before = len(text[start].encode()), counts[first - 1 - len(previous)]
-                counts[first + size - 1] = self._piece_counts(previous + piece[:size], before)[-1]
-            previous = piece
+                size = len(text[start].encode())
+                own[size - 1] = self._piece_counts(previous + piece[:size], before_previous)[-1]
+            counts += own
+            previous, before_previous, before = piece, before, after
 
     def _piece_counts(self, piece: str, before: int) -> list[int]:
         token_for, may_follow = self._tokens.get, self._may_follow
