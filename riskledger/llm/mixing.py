@@ -219,18 +219,20 @@ def shard_counts(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per source, the blocks drawn by all earlier shards and by this one.
 
-    The shards are halved again and again. Each first half draws multinomial counts from what both
-    halves have, drawing again where a source runs out, so the totals come out exact. Any shard can
-    thus be worked out alone, in as many draws as there are halvings.
+    A shard's counts are multinomial, given that all shards together must use up ``n_draws``. The
+    shards are halved again and again, each draw going to either half by chance, so any shard can be
+    worked out alone in as many steps as there are halvings.
     """
     before, counts = np.zeros_like(n_draws), n_draws
     low, high = 0, -(-int(n_draws.sum()) // shard_blocks)
     while high - low > 1:
         middle = (low + high) // 2
-        random, first = np.random.default_rng([seed, low, high]), np.zeros_like(counts)
-        while lacking := (middle - low) * shard_blocks - first.sum():
-            spare = counts - first
-            first += np.minimum(random.multinomial(lacking, spare / spare.sum()), spare)
+        random, n_slots = np.random.default_rng([seed, low, high]), (middle - low) * shard_blocks
+        first = random.binomial(counts, n_slots / counts.sum())
+        while lacking := n_slots - first.sum():
+            movable = counts - first if lacking > 0 else first
+            moved = random.multinomial(abs(lacking), movable / movable.sum())
+            first += np.sign(lacking) * np.minimum(moved, movable)
         if shard < middle:
             high, counts = middle, first
         else:
