@@ -1,11 +1,10 @@
 """Following rows down the trees of a fitted forest.
 
-MLlib tells only where a row ends up. The nodes on the way say what a shallower forest would have
-answered and which features moved the score, so they are walked here, a batch of rows at a time.
+MLlib tells only where a row ends up. The nodes on the way say which features moved the score, so
+they are walked here, a batch of rows at a time.
 """
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskledger.errors import SettingError
 from riskledger.ml.forest import Forest
 from riskledger.session import scratch_folder
 from riskledger.sources import filesystem
@@ -22,6 +22,9 @@ from riskledger.sources import filesystem
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The nodes are broadcast, at 28 bytes each. The grid's largest forest has at most a tenth of these.
+MAX_NODES = 4_100_000
+
 
 class Trees(NamedTuple):
     """A forest's nodes as arrays. A leaf is its own child; ``score`` is the share of class 1."""
@@ -41,17 +44,6 @@ class Trees(NamedTuple):
         values = np.take_along_axis(rows, self.feature[nodes], axis=1)
         return np.where(values <= self.threshold[nodes], self.left[nodes], self.right[nodes])
 
-    def nested_scores(
-        self, rows: np.ndarray, depths: Sequence[int], sizes: Sequence[int]
-    ) -> Iterator[tuple[int, int, np.ndarray]]:
-        """For each depth and size, the scores of the first so many trees, cut at that depth."""
-        nodes = self.start(rows)
-        for depth in range(1, max(depths) + 1):
-            nodes = self.step(rows, nodes)
-            if depth in depths:
-                votes = self.score[nodes].cumsum(axis=1)
-                yield from ((depth, size, votes[:, size - 1] / size) for size in sizes)
-
     def contributions(self, rows: np.ndarray) -> np.ndarray:
         """Per row and feature, the score gained at the splits on that feature along the paths."""
         gained = np.zeros_like(rows)
@@ -66,6 +58,8 @@ class Trees(NamedTuple):
 
 def read_trees(spark: SparkSession, forest: Forest) -> Trees:
     """The nodes of a forest, which MLlib gives out only as the table that it saves."""
+    if forest.totalNumNodes > MAX_NODES:
+        raise SettingError(f"A forest of over {MAX_NODES} nodes is too large to explain")
     folder = filesystem.join(scratch_folder(spark), "forest")
     forest.save(folder)
     saved = spark.read.parquet(filesystem.join(folder, "data")).selectExpr("treeID", "nodeData.*")
@@ -100,36 +94,3 @@ def with_contributions(trees: Trees, examples: DataFrame) -> DataFrame:
         return pd.Series(list(Trees(*shared.value).contributions(np.stack(features))))
 
     return examples.withColumn("contributions", contributions(vector_to_array(F.expr("features"))))
-
-
-def count_nested_hits(
-    forests: Mapping[tuple[int, str], Trees],
-    examples: DataFrame,
-    depths: Sequence[int],
-    sizes: Sequence[int],
-) -> DataFrame:
-    """Partial counts of right answers of every forest nested in the given ones.
-
-    ``forests`` are keyed by the fold that they left out and their ``max_features``. Their size is
-    bounded by the greatest depth and size, not by the data, so they are broadcast.
-    """
-    arrays = {key: tuple(trees) for key, trees in forests.items()}
-    shared = examples.sparkSession.sparkContext.broadcast(arrays)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows, truth = np.stack(batch["features"]), batch["truth"].to_numpy()
-            counts = []
-            for (fold, max_features), trees in shared.value.items():
-                left_out = batch["fold"].to_numpy() == fold
-                for depth, size, scores in Trees(*trees).nested_scores(rows, depths, sizes):
-                    right = (scores > 0.5) == truth
-                    train, validation = right[~left_out], right[left_out]
-                    hits = train.sum(), len(train), validation.sum(), len(validation)
-                    counts.append((fold, depth, max_features, size, *hits))
-            yield pd.DataFrame(counts)
-
-    schema = """fold int, max_depth int, max_features string, n_trees int,
-                train_hits long, n_train long, validation_hits long, n_validation long"""
-    plain = examples.withColumn("features", vector_to_array(F.expr("features")))
-    return plain.selectExpr("fold", "truth", "features").mapInPandas(count, schema)

@@ -2,33 +2,22 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from riskledger.functions.sql import exprs, one_of
 from riskledger.operators.joins import lacking_keys_of, lookup
-from riskledger.session import materialize, small_table
+from riskledger.session import materialize
 
-# A chain with at most this many transitions is a small model, not worth a shuffle per step.
-SMALL_CHAIN = 1_000
 
-
-def absorption_probabilities(
-    moves: DataFrame, absorbing: Sequence[str], n_steps: int, small_chain: int = SMALL_CHAIN
-) -> DataFrame:
+def absorption_probabilities(moves: DataFrame, absorbing: Sequence[str], n_steps: int) -> DataFrame:
     """For each ``state`` and number of ``steps``, the ``probability`` of having been absorbed.
 
     ``moves`` has the text columns ``state`` and ``target`` and a count ``n``. Absorbing states
     are never left, whatever was observed, and a state never seen moving stays put.
     """
-    chain = materialize(_transitions(moves, absorbing))
-    transitions = chain.take(small_chain + 1)
-    if len(transitions) > small_chain:
-        return _step_by_joins(chain, n_steps)
-    rows = _step_in_memory(transitions, n_steps)
-    return small_table(moves.sparkSession, rows, "state string, steps int, probability double")
+    return _step_by_joins(materialize(_transitions(moves, absorbing)), n_steps)
 
 
 def _transitions(moves: DataFrame, absorbing: Sequence[str]) -> DataFrame:
@@ -42,21 +31,6 @@ def _transitions(moves: DataFrame, absorbing: Sequence[str]) -> DataFrame:
     return observed.unionByName(loops).selectExpr("*", f"double({absorbed}) AS absorbed")
 
 
-def _step_in_memory(transitions: list[Row], n_steps: int) -> list[tuple[str, int, float]]:
-    moves = defaultdict(list)
-    for row in transitions:
-        moves[row.state].append(row)
-    chance = {row.state: row.absorbed for row in transitions}
-    result = []
-    for step in range(1, n_steps + 1):
-        chance = {
-            state: sum(row.n * chance[row.target] for row in rows) / sum(row.n for row in rows)
-            for state, rows in moves.items()
-        }
-        result += [(state, step, probability) for state, probability in chance.items()]
-    return result
-
-
 def _step_by_joins(chain: DataFrame, n_steps: int) -> DataFrame:
     """Each state carries its ``chances`` so far. ``greatest`` keeps rounding from lowering them."""
     states = chain.groupBy("state").agg(*exprs("array(max(absorbed)) AS chances"))

@@ -33,3 +33,8 @@ def scoring_rows(ledger: DataFrame) -> DataFrame:
 def named_events(ledger: DataFrame) -> DataFrame:
     """Drop the payments whose code is blank or null."""
     return ledger.where(NAMED)
+
+
+def without_blanks(ledger: DataFrame) -> DataFrame:
+    """Drop the rows whose event or branch is blank or null, as reading a ledger file would."""
+    return ledger.where(f"{NAMED} AND sucursal != ''")

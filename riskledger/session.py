@@ -83,8 +83,10 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFra
     return spark.createDataFrame(pa.table(columns), schema)
 
 
-def run_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def run_concurrently(
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int = CONCURRENT_JOBS
+) -> list[R]:
     """Run one Spark action per item side by side, in the caller's job group, keeping the order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in started]

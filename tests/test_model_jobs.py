@@ -66,6 +66,13 @@ def test_training_stores_the_best_forest_with_its_reports(spark, medium_dir, tmp
     assert cells == test.groupby(["estatus_cli", "prediccion"]).size().to_dict()
 
 
+def test_the_untuned_forest_overfits_and_still_generalises(spark, large_dir):
+    folds = models.cross_validate_forest(spark, large_dir).toPandas()
+    assert (folds.n_train + folds.n_validation == folds.n_validation.sum()).all()
+    assert folds.mean_train_accuracy[0] >= 0.9
+    assert 0.72 <= folds.mean_validation_accuracy[0] <= 0.9
+
+
 def test_stored_ledgers_get_the_same_scores_in_batch_and_as_a_stream(spark, medium_dir):
     batch = models.score_clients(spark, medium_dir)
     assert_scores_exactly(batch, medium_dir, features_sql.SCORING_FEATURES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -116,9 +117,8 @@ def test_a_score_on_the_threshold_is_flagged(matrix, model):
     assert model.predict(client, model.predict(client).first().probabilidad).first().prediccion == 1
 
 
-@pytest.mark.parametrize("leaves_per_fit", [10**6, 2_000], ids=["whole", "in pieces"])
-def test_cross_validation_leaves_every_train_client_out_once(data, leaves_per_fit):
-    folds = tuning.cross_validate(data, ForestSetting(30, "sqrt", 10), 3, leaves_per_fit).toPandas()
+def test_cross_validation_leaves_every_train_client_out_once(data):
+    folds = tuning.cross_validate(data, ForestSetting(30, "sqrt", 10), 3).toPandas()
     assert list(folds.fold) == [0, 1, 2]
     assert set(folds.n_train + folds.n_validation) == {folds.n_validation.sum()}
     assert folds.n_validation.sum() == data.examples.count() - data.test.count()
@@ -137,33 +137,25 @@ def test_walking_the_trees_gives_the_forests_scores(spark, data, model):
     scored = with_scores(model.forest, data.examples).collect()
     rows = np.array([row.features for row in scored])
     trees = read_trees(spark, model.forest)
-    [(_, _, walked)] = trees.nested_scores(rows, [SMALL_FOREST.max_depth], [SMALL_FOREST.n_trees])
     explained = trees.score[trees.roots].mean() + trees.contributions(rows).sum(axis=1)
-    assert list(walked) == pytest.approx([row.score for row in scored])
-    assert list(explained) == pytest.approx(list(walked))
+    assert list(explained) == pytest.approx([row.score for row in scored])
 
 
-def test_a_cut_tree_votes_like_one_grown_to_that_depth(spark, data, model):
-    rows = np.array([row.features for row in data.examples.collect()])
-    shallow = fit_forest(data.train(), ForestSetting(2, "all", SMALL_FOREST.n_trees), len(FEATURES))
-
-    def votes_at_depth_two(forest) -> np.ndarray:
-        trees = read_trees(spark, forest)
-        return trees.score[trees.step(rows, trees.step(rows, trees.start(rows)))] > 0.5
-
-    assert np.array_equal(votes_at_depth_two(model.forest), votes_at_depth_two(shallow))
-
-
-def test_the_grid_agrees_with_plain_cross_validation_and_picks_the_first_best(data):
-    grid = tuning.Grid(max_depths=(1, 4), max_features=("sqrt", "log2", "all"), n_trees=(2, 8))
+def test_the_grid_agrees_with_independent_fits_and_picks_the_first_best(data):
+    grid = tuning.Grid(max_depths=(1, 4), max_features=("sqrt", "log2", "all"), n_trees=(10, 20))
     results = tuning.grid_search(data, grid, n_folds=3)
     accuracy = {ForestSetting(*row[:3]): row[3:5] for row in rows_of(results)}
     listed = [ForestSetting(*s) for s in product(grid.max_depths, grid.max_features, grid.n_trees)]
     assert set(accuracy) == set(listed) and results.where("is_best").count() == 1
     assert tuning.best_setting(results) == max(listed, key=lambda setting: accuracy[setting][1])
 
-    plain = tuning.cross_validate(data, SMALL_FOREST, n_folds=3).first()
-    assert accuracy[SMALL_FOREST] == pytest.approx(plain[-2:])
+    shallow, examples = ForestSetting(1, "sqrt", 10), data.train(n_folds=3)
+    by_fold = []
+    for fold in range(3):
+        forest = fit_forest(examples.where(f"fold != {fold}"), shallow, len(FEATURES))
+        scored = with_scores(forest, examples).drop("features").toPandas()
+        by_fold.append((scored.predicted == scored.truth).groupby(scored.fold == fold).mean())
+    assert accuracy[shallow] == pytest.approx(tuple(np.mean(by_fold, axis=0)))
 
 
 def test_importances_rank_the_signal_first_and_constants_last(spark, model):
@@ -259,9 +251,9 @@ def test_new_scores_take_the_rate_of_the_step_they_reach(spark):
     assert_same_rows(calibrate(scores, mapping.limit(0)), [(row[0], None) for row in expected])
 
 
-def test_the_untuned_forest_is_fitted_in_pieces_that_stop_growing_with_the_data():
-    def sizes(n_rows: int) -> list[int]:
-        return [piece.n_trees for piece in UNTUNED_FOREST.in_pieces(n_rows, max_leaves=500_000)]
-
-    assert (sizes(0), sizes(5_000), sizes(12_000)) == ([100], [100], [33, 33, 34])
-    assert sizes(10**5) == sizes(10**10) == [5] * 20
+def test_a_bound_on_the_rows_fitted_is_logged_and_still_validates_everyone(data, caplog):
+    with mock.patch.object(tuning, "fit_forest", wraps=fit_forest) as fit:
+        folds = tuning.cross_validate(data, SMALL_FOREST, n_folds=2, max_fit_rows=100).toPandas()
+    assert all(30 < call.args[0].count() < 70 for call in fit.call_args_list) and fit.call_count == 2
+    assert folds.n_validation.sum() == data.train_sizes.total()
+    assert folds.mean_validation_accuracy[0] > 0.75 and "about 100 of" in caplog.text

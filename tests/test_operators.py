@@ -101,8 +101,7 @@ def test_a_class_that_is_never_predicted_has_precision_zero(spark):
     assert_same_rows(metrics.class_report(cases), expected)
 
 
-@pytest.mark.parametrize("small_chain", [0, markov.SMALL_CHAIN], ids=["by joins", "in memory"])
-def test_absorption_matches_powers_of_the_transition_matrix(spark, small_chain):
+def test_absorption_matches_powers_of_the_transition_matrix(spark):
     moves = [("a", "a", 5), ("a", "b", 1), ("a", "b", 2), ("a", "end", 2), ("b", "bad", 1)]
     moves += [("b", "a", 3), ("bad", "a", 9)]
     states = ["a", "b", "bad", "end"]
@@ -113,7 +112,7 @@ def test_absorption_matches_powers_of_the_transition_matrix(spark, small_chain):
         for n in (1, 2, 3, 4)
     ]
     table = small_table(spark, moves, "state string, target string, n int")
-    assert_same_rows(markov.absorption_probabilities(table, ["bad"], 4, small_chain), expected)
+    assert_same_rows(markov.absorption_probabilities(table, ["bad"], 4), expected)
 
 
 def test_quantiles_are_values_that_occur_close_to_their_rank(spark):
