@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import csv
+import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.errors import InputError, OutputError
-from riskledger.functions.sql import quoted
-from riskledger.functions.text import lenient_value
-from riskledger.session import run_concurrently
+from riskledger.functions.sql import exprs
+from riskledger.functions.text import csv_fields, lenient_value, null_if_marker
+from riskledger.operators.joins import union_all
+from riskledger.session import run_concurrently, scratch_folder
 from riskledger.sources import filesystem
 from riskledger.sources.schemas import SOURCE_COLUMNS, ddl
-from riskledger.sources.tables import Sources, require_columns
+from riskledger.sources.tables import Sources, require_columns, write_table
+
+logger = logging.getLogger(__name__)
 
 # Quotes are doubled, not backslashed, and spaces around a value belong to it.
 _DIALECT = {
@@ -34,9 +41,22 @@ _BOOKKEEPING = "_SUCCESS,_temporary,__magic*,.spark-staging-*,.*.crc"
 # Spark reads a quoted empty string as null unless null is spelled some other way.
 _UNUSED_NULL_SPELLING = "\0null\0"
 
+# The path is a URI, in which a plus sign stands for itself.
+_FILE = "url_decode(replace(file, '+', '%2B')) AS file"
 _FILE_ORDER = """struct(_metadata.file_name AS file, _metadata.file_block_start AS split,
                         monotonically_increasing_id() AS row)"""
 
+# A line that ends inside a quoted field. A quote in the middle of a field opens nothing.
+_ENDS_IN_QUOTES = r"""contains(value, '"') AND value RLIKE
+    r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'"""
+
+
+class CsvLayout(NamedTuple):
+    """A file's column names, and whether a quoted line break ties it to a single task."""
+
+    header: tuple[str, ...]
+    has_line_breaks: bool
+
 
 def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
     """Write headered CSV parts in place of an earlier export at ``path``.
@@ -60,43 +80,128 @@ def read_written_csv(spark: SparkSession, path: str, columns: Mapping[str, str])
     return spark.read.csv(path, ddl(columns), enforceSchema=False, **exact, **_DIALECT)
 
 
-def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The column names of a CSV file, or of a folder of such files."""
+def inspect_files(spark: SparkSession, files: Sequence[str]) -> dict[str, CsvLayout | None]:
+    """The layout of each file that is not empty, from one parallel scan; None if it is damaged.
+
+    A damaged file fails the scan, which is then halved until that file stands alone.
+    """
+    if not files:
+        return {}
     try:
-        return tuple(spark.read.csv(path, **_DIALECT).columns)
+        return _scan_layouts(spark, files)
     except (PySparkException, Py4JJavaError) as error:
-        raise InputError(f"Cannot read {path}: {str(error).splitlines()[0]}") from error
-
-
-def read_as_text(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """Files, or folders of parts, that share a header, with all fields as text.
-
-    A folder's header was read from one part, so a part with another header fails the read.
-
-    Allowing for quoted line breaks ties each file to a single task. A plain parallel scan first
-    looks for a line that leaves a quote open, and without one the files are split as usual.
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+    if len(files) == 1:
+        return {files[0]: None}
+    half = len(files) // 2
+    return inspect_files(spark, files[:half]) | inspect_files(spark, files[half:])
+
+
+def load_records(
+    spark: SparkSession,
+    layouts: Mapping[str, CsvLayout],
+    columns: Mapping[str, str],
+    quarantine: str | None = None,
+) -> DataFrame:
+    """The files' sound records: their ``file``, a ``seq`` that sorts in file order, and ``columns``.
+
+    Columns bind by name. One that a file or a short record lacks is null, as are null markers. A
+    record with extra fields or a bad number is left out with a warning, and is added with its
+    ``reason`` and ``text`` to the Parquet folder ``quarantine`` if that is given.
+
+    The text is parsed once, into Parquet on shared storage. Files of one layout share a scan.
     """
-    quotes = """(octet_length(value) - octet_length(replace(value, '"', '')))"""
-    line_breaks = not spark.read.text(list(paths)).where(f"{quotes} % 2 = 1").isEmpty()
-    schema = ", ".join(f"{quoted(name)} string" for name in header)
-    options = {"multiLine": line_breaks, "enforceSchema": not filesystem.is_folder(spark, paths[0])}
-    return spark.read.csv(list(paths), schema, **options, **_DIALECT)
-
-
-def read_csv_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.csv``, a file or a folder of parts, binding columns by name.
-
-    Null markers and numbers that don't parse become null. ``seq`` is not a number here but a
-    value that sorts in file order, which is all that the plans need of it.
+    groups = defaultdict(list)
+    for file, layout in layouts.items():
+        groups[layout].append(file)
+    parsed = union_all(_parse(spark, files, layout, columns) for layout, files in groups.items())
+    records = write_table(parsed, scratch_folder(spark))
+    rejected = records.where("reason IS NOT NULL").selectExpr(_FILE, "reason", "text")
+    faults = rejected.groupBy("reason").agg(*exprs("count(*)", "min(file)")).collect()
+    for reason, count, file in faults:
+        logger.warning("Leaving out %d records for %s, first in %s", count, reason, file)
+    if faults and quarantine:
+        rejected.write.parquet(quarantine, mode="append")
+    return records.where("reason IS NULL").selectExpr(_FILE, "seq", *columns)
+
+
+def read_csv_source(
+    spark: SparkSession, folder: str, name: str, quarantine: str | None = None
+) -> DataFrame:
+    """Read ``<folder>/<name>.csv``, a file or a folder of parts, as ``load_records`` does.
+
+    A missing or damaged file, or one that lacks a column, is an error. Rejected records go to
+    ``<quarantine>/<name>``.
     """
     path = filesystem.join(folder, f"{name}.csv")
-    columns = SOURCE_COLUMNS[name]
-    header = read_header(spark, path)
-    require_columns(path, header, columns)
-    typed = (f"{lenient_value(column, kind)} AS {column}" for column, kind in columns.items())
-    return read_as_text(spark, [path], header).selectExpr(f"{_FILE_ORDER} AS seq", *typed)
+    layouts = inspect_files(spark, filesystem.data_files(spark, path))
+    if not layouts:
+        raise InputError(f"Cannot read {path}: it is missing or empty")
+    for file, layout in layouts.items():
+        if layout is None:
+            raise InputError(f"Cannot read {file}: it is damaged")
+        require_columns(file, layout.header, SOURCE_COLUMNS[name])
+    rejects = quarantine and filesystem.join(quarantine, name)
+    return load_records(spark, layouts, SOURCE_COLUMNS[name], rejects).drop("file")
+
+
+def read_csv_sources(spark: SparkSession, folder: str, quarantine: str | None = None) -> Sources:
+    read = partial(read_csv_source, spark, folder, quarantine=quarantine)
+    return Sources(*run_concurrently(spark, read, SOURCE_COLUMNS))
 
 
-def read_csv_sources(spark: SparkSession, folder: str) -> Sources:
-    read = partial(read_csv_source, spark, folder)
-    return Sources(*run_concurrently(spark, read, SOURCE_COLUMNS))
+def _scan_layouts(spark: SparkSession, files: Sequence[str]) -> dict[str, CsvLayout]:
+    """Every usable header names the client, so no other line's text enters the aggregate."""
+    lines = spark.read.text([filesystem.without_globbing(file) for file in files]).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS row",
+        "value",
+    )
+    summaries = (
+        lines.where("value != ''")
+        .groupBy("file", "split", *exprs("if(contains(value, 'id_cliente'), value, '') AS header"))
+        .agg(*exprs("min(row) AS row", f"bool_or({_ENDS_IN_QUOTES}) AS is_open"))
+        .groupBy("file")
+        .agg(*exprs("min_by(header, struct(split, row)) AS header", "bool_or(is_open) AS is_open"))
+        .selectExpr(_FILE, "header", "is_open")
+    )
+    return {
+        file: CsvLayout(tuple(next(csv.reader([header]))), is_open)
+        for file, header, is_open in summaries.collect()
+    }
+
+
+def _parse(
+    spark: SparkSession, files: Sequence[str], layout: CsvLayout, columns: Mapping[str, str]
+) -> DataFrame:
+    fields = [f"_{place}" for place in range(len(layout.header))]
+    field_of = {
+        name: fields[layout.header.index(name)] if name in layout.header else "string(NULL)"
+        for name in columns
+    }
+    records = spark.read.csv(
+        [filesystem.without_globbing(file) for file in files],
+        ddl(dict.fromkeys([*fields, "_uneven"], "string")),
+        columnNameOfCorruptRecord="_uneven",
+        multiLine=layout.has_line_breaks,
+        **_DIALECT,
+    )
+    bad_numbers = " ".join(
+        f"WHEN {name} IS NULL AND {null_if_marker(field_of[name])} IS NOT NULL THEN 'bad_{name}'"
+        for name, kind in columns.items()
+        if kind != "string"
+    )
+    too_long = f"size({csv_fields('_uneven')}) > {len(fields)}"
+    text = f"coalesce(_uneven, to_csv(struct({', '.join(fields)}), map('escape', '\"')))"
+    return (
+        records.selectExpr(
+            "*",
+            "_metadata.file_path AS file",
+            f"{_FILE_ORDER} AS seq",
+            *(f"{lenient_value(field_of[name], kind)} AS {name}" for name, kind in columns.items()),
+        )
+        .selectExpr("*", f"CASE WHEN {too_long} THEN 'extra_fields' {bad_numbers} END AS reason")
+        .selectExpr("file", "seq", *columns, "reason", f"if(reason IS NULL, NULL, {text}) AS text")
+    )

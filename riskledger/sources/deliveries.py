@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections import Counter
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.errors import InputError
@@ -18,10 +17,12 @@ from riskledger.functions.sql import array_of, exprs
 from riskledger.functions.text import csv_fields, csv_records, null_if_marker, plain_number
 from riskledger.operators.joins import lacking_keys_of, lookup, union_all
 from riskledger.session import small_table
-from riskledger.sources.schemas import SOURCE_COLUMNS
+from riskledger.sources import filesystem
+from riskledger.sources.schemas import DELIVERIES, SOURCE_COLUMNS, TABLE_COLUMNS, ddl
 
 # The columns of all four sources side by side. A record fills only those of its own source.
 RECORD_COLUMNS = {name: kind for table in SOURCE_COLUMNS.values() for name, kind in table.items()}
+ACCEPTED = "record_no IS NOT NULL AND reason IS NULL"
 
 _NUMBERS = {name: kind for name, kind in RECORD_COLUMNS.items() if kind != "string"}
 _RECORDS_PER_CHUNK = 1_000
@@ -33,20 +34,23 @@ def read_delivery_folder(
 ) -> DataFrame:
     """Deliveries laid out as ``<folder>/<id_archivo>/<nombre>``, one file per number.
 
-    Bytes that are not UTF-8 become replacement characters, so one bad file stops no other. Files
-    before the first number that is not among those ``seen`` are left unopened.
+    Bytes that are not UTF-8 become replacement characters, so one bad file stops no other. The
+    folders of the numbers already ``seen`` are neither listed nor opened.
     """
-    try:
-        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    except AnalysisException as error:
-        raise InputError(f"Cannot read deliveries at {folder}: {error.getCondition()}") from error
+    if not filesystem.is_folder(spark, folder):
+        raise InputError(f"Cannot read deliveries at {folder}: it is no folder")
+    numbers = [(path,) for path in filesystem.data_files(spark, folder)]
+    arrived = small_table(spark, numbers, "path string").selectExpr(
+        "path", "try_cast(substring_index(path, '/', -1) AS bigint) AS id_archivo"
+    )
+    unseen = arrived if seen is None else lacking_keys_of(arrived, seen, "id_archivo")
+    paths = [filesystem.without_globbing(row.path) for row in unseen.collect()]
+    if not paths:
+        return small_table(spark, [], ddl(TABLE_COLUMNS[DELIVERIES]))
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     names = small_table(spark, _numbered(files.inputFiles()), "id_archivo bigint, nombre string")
     number = "bigint(split_part(_metadata.file_path, '/', -2)) AS id_archivo"
     contents = files.selectExpr(number, "make_valid_utf8(string(content)) AS contenido")
-    if seen is not None:
-        first = lacking_keys_of(names, seen, "id_archivo").selectExpr("min(id_archivo)").first()[0]
-        wanted = "false" if first is None else f"id_archivo >= {first}"
-        names, contents = names.where(wanted), contents.where(wanted)
     # A scan skips files of zero bytes, which must still be reported.
     unread = lacking_keys_of(names, contents, "id_archivo")
     return union_all([unread, lookup(contents, names, "id_archivo")])
@@ -100,7 +104,7 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
 
 
 def accepted_records(parsed: DataFrame, source: str) -> DataFrame:
-    accepted = parsed.where(f"nombre = '{source}.csv' AND record_no IS NOT NULL AND reason IS NULL")
+    accepted = parsed.where(f"nombre = '{source}.csv' AND {ACCEPTED}")
     return accepted.selectExpr("id_archivo", "record_no", *SOURCE_COLUMNS[source])
 
 

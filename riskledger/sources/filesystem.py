@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -47,10 +48,25 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    # Joined in the JVM, the listing costs one call instead of several for each entry.
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    listing = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
-    return sorted(posixpath.basename(path) for path in listing.mkString("\0").split("\0") if path)
+    return [posixpath.basename(path) for path in _paths(spark, system.listStatus(location))]
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The full path of a file, or those of a folder's entries but the hidden; none if absent."""
+    system, location = _locate(spark, path)
+    paths = _paths(spark, system.listStatus(location)) if system.exists(location) else []
+    return [path for path in paths if not posixpath.basename(path).startswith(("_", "."))]
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted full paths under ``folder`` that match a pattern with a wildcard."""
+    system, location = _locate(spark, join(without_globbing(folder), pattern))
+    return _paths(spark, system.globStatus(location))
+
+
+def without_globbing(path: str) -> str:
+    """The path as a pattern that matches nothing else. Spark's readers take patterns."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
 def write_file(spark: SparkSession, path: str, text: str = "") -> None:
@@ -92,6 +108,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """Joined in the JVM, a listing costs one call instead of several for each entry."""
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sorted(filter(None, listing.mkString("\0").split("\0")))
+
+
 def _locate(spark: SparkSession, path: str):
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.errors import InputError
-from riskledger.functions.sql import quoted
-from riskledger.functions.text import lenient_value
-from riskledger.operators.joins import union_all
-from riskledger.session import run_concurrently
+from riskledger.operators.joins import lookup
+from riskledger.session import run_concurrently, small_table
 from riskledger.sources import filesystem
-from riskledger.sources.csv_files import read_as_text, read_header
+from riskledger.sources.csv_files import CsvLayout, inspect_files, load_records
 from riskledger.sources.schemas import EVENT_COLUMNS, LEDGER_COLUMNS
 from riskledger.sources.tables import require_columns
 
@@ -26,50 +22,42 @@ logger = logging.getLogger(__name__)
 HEADER_ALIASES = {"diasDesdeIngreso": "dias_desde_ingreso", "Sucursal": "sucursal"}
 
 
-class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    is_folder: bool
-
-    @property
-    def spellings(self) -> dict[str, str]:
-        return {HEADER_ALIASES.get(name, name): name for name in self.header}
-
-
-def read_ledger_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Append ledgers of any layout into one typed table, with each row's file name as ``archivo``.
+def read_ledger_files(
+    spark: SparkSession, paths: Sequence[str], quarantine: str | None = None
+) -> DataFrame:
+    """Append ledgers of any layout into one typed table, with each one's full path as ``archivo``.
 
     A path is a file or a folder of parts. Columns bind by name, and a label or branch that a file
-    lacks is null. A path that is missing, unreadable or no ledger is skipped with a warning.
-    Files with the same header are read in one scan, so the plan does not grow with their number.
+    lacks is null. A ledger that is missing, damaged anywhere or no ledger at all is skipped whole,
+    with a warning. Faulty records are reported and quarantined as by ``load_records``.
     """
-    groups = defaultdict(list)
-    for path, layout in zip(paths, run_concurrently(spark, partial(_inspect, spark), paths)):
-        if layout:
-            groups[layout].append(path)
-    if not groups:
+    listings = run_concurrently(spark, partial(filesystem.data_files, spark), paths)
+    inspected = inspect_files(spark, sorted({file for files in listings for file in files}))
+    layouts, owners = {}, []
+    for path, files in zip(paths, listings):
+        try:
+            parts = _ledger_parts(path, {f: inspected[f] for f in files if f in inspected})
+        except InputError as error:
+            logger.warning("Skipping a ledger. %s", error)
+            continue
+        layouts |= parts
+        ledger = filesystem.qualified(spark, path)
+        owners += [(file, ledger) for file in parts]
+    if not layouts:
         raise InputError(f"None of the {len(paths)} ledger files could be read")
-    return union_all(run_concurrently(spark, lambda group: _read(spark, *group), groups.items()))
-
-
-def _inspect(spark: SparkSession, path: str) -> _Layout | None:
-    try:
-        layout = _Layout(read_header(spark, path), filesystem.is_folder(spark, path))
-        require_columns(path, layout.spellings, EVENT_COLUMNS)
-    except InputError as error:
-        logger.warning("Skipping a ledger file. %s", error)
-        return None
-    return layout
-
-
-def _read(spark: SparkSession, layout: _Layout, paths: Sequence[str]) -> DataFrame:
-    spellings = layout.spellings
-    typed = (
-        f"{lenient_value(quoted(spellings[name]), kind)} AS {name}"
-        if name in spellings
-        else f"CAST(NULL AS {kind}) AS {name}"
-        for name, kind in LEDGER_COLUMNS.items()
-    )
-    # The path is a URI, in which a plus sign stands for itself.
-    encoded = f"split_part(_metadata.file_path, '/', {-2 if layout.is_folder else -1})"
-    name = f"url_decode(replace({encoded}, '+', '%2B')) AS archivo"
-    return read_as_text(spark, paths, layout.header).selectExpr(*typed, name)
+    records = load_records(spark, layouts, LEDGER_COLUMNS, quarantine)
+    named = lookup(records, small_table(spark, owners, "file string, archivo string"), "file")
+    return named.select(*LEDGER_COLUMNS, "archivo")
+
+
+def _ledger_parts(path: str, layouts: Mapping[str, CsvLayout | None]) -> dict[str, CsvLayout]:
+    if not layouts:
+        raise InputError(f"{path} is missing or empty")
+    parts = {}
+    for file, layout in layouts.items():
+        if layout is None:
+            raise InputError(f"{file} is damaged")
+        header = tuple(HEADER_ALIASES.get(name, name) for name in layout.header)
+        require_columns(file, header, EVENT_COLUMNS)
+        parts[file] = layout._replace(header=header)
+    return parts

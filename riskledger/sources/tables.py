@@ -46,12 +46,13 @@ def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     return Sources(*read_tables(spark, data_dir, *SOURCE_COLUMNS))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
     """Write the rows as Parquet to a new or empty folder, and return them as read from there."""
     if filesystem.names_in(rows.sparkSession, path):
         raise OutputError(f"{path} is not empty")
-    rows.write.parquet(path, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, mode="append", partitionBy=folder_per)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(rows.columns) if folder_per else written
 
 
 def require_columns(origin: str, found: Iterable[str], required: Iterable[str]) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import date
 from decimal import Decimal
 
@@ -10,14 +11,16 @@ import pytest
 from riskledger.errors import InputError, OutputError
 from riskledger.jobs.ledger import export_ledger
 from riskledger.plans.scores import apply_threshold, usable_scores
+from riskledger.sources.csv_files import inspect_files, read_csv_source
 from riskledger.sources.ledger_files import read_ledger_files
 from riskledger.sources.predictions import read_predictions, write_predictions
-from riskledger.sources.schemas import PAST_SCORES
+from riskledger.sources.schemas import PAST_SCORES, VOUCHERS
 from riskledger.sources.tables import read_sources, write_table
 from tests.portfolios import WORKED_LEDGER
-from tests.support import assert_same_rows, frame, read_csv_parts
+from tests.support import assert_same_rows, frame, read_csv_parts, spark_settings
 
 JULY, AUGUST = date(2024, 7, 31), date(2024, 8, 31)
+LEDGER_HEADER = "id_cliente,dias_desde_ingreso,evento,monto,limite\n"
 
 
 def test_any_layout_is_appended_and_bad_files_are_skipped(spark, worked_dir, tmp_path, caplog):
@@ -39,10 +42,64 @@ def test_any_layout_is_appended_and_bad_files_are_skipped(spark, worked_dir, tmp
         (8, 2, "a\nb", 4, 5, None, None, "bare.csv"),
         *((*row, "export") for row in WORKED_LEDGER),
     ]
-    assert_same_rows(ledger, expected)
+    assert_same_rows(ledger, [(*row[:-1], f"file:{tmp_path / row[-1]}") for row in expected])
     assert all(name in caplog.text for name in [*unreadable, "missing.csv"])
 
 
+def ledger_text(clients: range) -> str:
+    return LEDGER_HEADER + "".join(f"{client},1,PAG,{client * 7919 % 1000},9\n" for client in clients)
+
+
+def test_a_file_damaged_after_its_header_is_skipped_whole(spark, tmp_path, caplog):
+    whole = gzip.compress(ledger_text(range(100, 50_000)).encode())
+    (tmp_path / "half.csv.gz").write_bytes(whole[: len(whole) // 2])
+    (tmp_path / "sound.csv.gz").write_bytes(gzip.compress(ledger_text(range(1)).encode()))
+    (tmp_path / "plain [1].csv").write_text("﻿" + ledger_text(range(1, 3)), encoding="utf-8")
+    ledger = read_ledger_files(spark, [str(path) for path in tmp_path.iterdir()])
+    assert_same_rows(ledger.select("id_cliente"), [(0,), (1,), (2,)])
+    assert "half.csv.gz is damaged" in caplog.text
+
+
+@pytest.mark.parametrize("note", ["DV", '"in two\nlines"'])
+def test_long_records_and_bad_numbers_are_quarantined_and_never_cut(spark, tmp_path, caplog, note):
+    faulty = ["1,2024-01-01,DV,1,200.50", "2,2024-01-01,DV,$1200", "x,2024-01-01,DV,3"]
+    lines = ["id_cliente,fecha_vale,tipo,total", *faulty, f"4,,{note},NA", "5,2024-01-01", "6,,DV,6"]
+    (tmp_path / f"{VOUCHERS}.csv").write_text("\n".join(lines))
+    vouchers = read_csv_source(spark, str(tmp_path), VOUCHERS, str(tmp_path / "quarantine"))
+    assert_same_rows(vouchers.select("id_cliente", "total"), [(4, None), (5, None), (6, 6)])
+    reasons = ["extra_fields", "bad_total", "bad_id_cliente"]
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine" / VOUCHERS))
+    assert_same_rows(quarantined.select("reason", "text"), zip(reasons, faulty))
+    assert all(reason in caplog.text for reason in reasons)
+
+
+def test_only_a_file_with_a_quoted_line_break_is_left_unsplit(spark, tmp_path):
+    folder = tmp_path / f"{VOUCHERS}.csv"
+    folder.mkdir()
+    for name, kind in {"plain": "DV", "stray": '5" x', "broken": '"a\nb"'}.items():
+        (folder / name).write_text("id_cliente,fecha_vale,tipo,total\n" + f"1,,{kind},1\n" * 2000)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        vouchers = read_csv_source(spark, str(tmp_path), VOUCHERS)
+    splits = vouchers.groupBy("seq.file", "tipo").agg({"seq.split": "max"}).toDF("file", "tipo", "last")
+    expected = [("plain", "DV", True), ("stray", '5" x', True), ("broken", "a\nb", False)]
+    assert_same_rows(splits.selectExpr("file", "tipo", "last > 0"), expected)
+    assert vouchers.count() == 6000
+
+
+def test_hundreds_of_files_are_inspected_in_one_pass(spark, tmp_path):
+    files = [tmp_path / f"{number}.csv" for number in range(300)]
+    for number, file in enumerate(files):
+        file.write_text(ledger_text(range(number, number + 1)))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "inspection")
+    try:
+        assert len(inspect_files(spark, list(map(str, files)))) == 300
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("inspection")) <= 4
+    assert read_ledger_files(spark, list(map(str, files))).select("archivo").distinct().count() == 300
+
+
 def test_reading_fails_if_no_ledger_is_readable(spark, tmp_path):
     with pytest.raises(InputError, match="None of the 1 ledger files"):
         read_ledger_files(spark, [str(tmp_path / "missing.csv")])
