@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from riskledger.config import MONEY_SUM, require_valid_threshold
 from riskledger.functions.sql import literal
 
@@ -63,3 +65,9 @@ def smoothed_share(count: str, total: str, n_bins: str | int) -> str:
 def stability_term(share: str, baseline: str) -> str:
     """One bin's part of the population stability index."""
     return f"(({share} - {baseline}) * ln({share} / {baseline}))"
+
+
+def fingerprint(columns: Iterable[str]) -> str:
+    """Aggregate: a text that differs between any two sets of rows, counting repeats and nulls."""
+    values = ", ".join(f"{name}, isnull({name})" for name in columns)
+    return f"concat(count(*), '_', sum(CAST(xxhash64({values}) AS decimal(28, 0))))"

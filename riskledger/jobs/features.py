@@ -2,35 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from riskledger.config import (
-    DEFAULT_RULES,
-    EVENT_MEASURES,
-    SCORING_WINDOW,
-    TRAINING_WINDOW,
-    FeatureWindow,
-    Rules,
-)
+from riskledger.config import DEFAULT_RULES, SCORING_WINDOW, TRAINING_WINDOW, FeatureWindow, Rules
+from riskledger.functions.numeric import fingerprint
 from riskledger.functions.sql import exprs
-from riskledger.operators.joins import changed_rows, having_keys_of, lacking_keys_of
+from riskledger.operators.joins import changed_rows, having_keys_of, lookup
 from riskledger.plans import daily
-from riskledger.plans.features import WINDOW_LABEL, bucket_totals, snapshots, widen
+from riskledger.plans.features import feature_matrix_with_digest, snapshots
 from riskledger.plans.populations import training_rows
-from riskledger.session import materialize
+from riskledger.session import materialize, scratch_folder
 from riskledger.sources import filesystem
+from riskledger.sources.schemas import LEDGER_COLUMNS
 from riskledger.sources.store import Maintained, Table
-from riskledger.sources.tables import Sources
+from riskledger.sources.tables import Sources, write_table
+
+logger = logging.getLogger(__name__)
 
 
 class FeatureStore(Maintained[DataFrame]):
     """The training matrix, refreshed for just the clients in newly arrived ledger files.
 
-    A load is ledger rows with their file's name in ``archivo``; a name seen before is ignored.
-    The store keeps every load's active days, so earlier files are never read again.
+    A load is ledger rows with their file's path in ``archivo``. A file is skipped, with a warning,
+    only if the same path was applied with the same rows. The store keeps every load's active days,
+    so earlier files are never read again.
     """
 
     def __init__(
@@ -39,9 +38,9 @@ class FeatureStore(Maintained[DataFrame]):
         features = dict.fromkeys(window.features, "double")
         columns = {"id_cliente": "bigint", **features, "estatus_cli": "int", "digest": "bigint"}
         tables = {
-            "files": Table({"archivo": "string"}),
-            "days": Table(daily.ACTIVE_DAY_COLUMNS),
-            "features": Table(columns, key=("id_cliente",)),
+            "files": Table({"archivo": "string", "content": "string"}),
+            "days": Table(daily.ACTIVE_DAY_COLUMNS, by="id_cliente"),
+            "features": Table(columns, ("id_cliente",), by="id_cliente"),
         }
         super().__init__(spark, folder, tables, window)
         self._window = window
@@ -51,26 +50,21 @@ class FeatureStore(Maintained[DataFrame]):
         return self.store.read_with_action("features").drop("digest")
 
     def _changes(self, load: DataFrame) -> dict[str, DataFrame]:
-        unseen = lacking_keys_of(load, self.store.read("files"), "archivo")
+        files = self._unseen_files(load)
+        unseen = having_keys_of(load, files, "archivo")
         arrived = materialize(daily.active_days(training_rows(unseen)))
-        earlier, before = (
-            having_keys_of(self.store.read(name), arrived, "id_cliente")
-            for name in ("days", "features")
-        )
-        after = self._matrix(daily.merge_active_days(earlier, arrived))
-        return {
-            "files": unseen.select("archivo").distinct(),
-            "days": arrived,
-            "features": changed_rows(before, after, "id_cliente"),
-        }
+        earlier, before = (self.store.read_matching(name, arrived) for name in ("days", "features"))
+        after = feature_matrix_with_digest(daily.merge_active_days(earlier, arrived), self._window)
+        features = changed_rows(before, after, "id_cliente")
+        return {"files": files, "days": arrived, "features": features}
 
-    def _matrix(self, days: DataFrame) -> DataFrame:
-        """The ``digest`` of the exact totals reveals a change too small to show in a double."""
-        window = self._window
-        totals = f"xxhash64(bucket, {', '.join(EVENT_MEASURES)}, limit_days)"
-        digest = f"bit_xor({totals}) FILTER (WHERE bucket < {window.n_buckets}) AS digest"
-        buckets = bucket_totals(daily.latest_window(days, window), window)
-        return widen(buckets, window, WINDOW_LABEL, digest)
+    def _unseen_files(self, load: DataFrame) -> DataFrame:
+        files = load.groupBy("archivo").agg(*exprs(f"{fingerprint(LEDGER_COLUMNS)} AS content"))
+        known = self.store.read("files").selectExpr("*", "true AS is_known")
+        judged = write_table(lookup(files, known, *files.columns), scratch_folder(self.store.spark))
+        for file in judged.where("is_known").toLocalIterator():
+            logger.warning("Skipping %s, which was applied before with the same rows", file.archivo)
+        return judged.where("is_known IS NULL")
 
 
 def write_snapshots(

@@ -8,12 +8,11 @@ from riskledger.operators.joins import lacking_keys_of, union_all
 from riskledger.session import scratch_folder
 from riskledger.sources import deliveries
 from riskledger.sources.schemas import SOURCE_COLUMNS
-from riskledger.sources.store import Maintained, Table
+from riskledger.sources.store import Maintained, Store, Table
 from riskledger.sources.tables import Sources, write_table
 
 _RECORD_KEY = {"id_archivo": "bigint", "record_no": "bigint"}
-_TABLES = {
-    **{name: Table({**_RECORD_KEY, **columns}) for name, columns in SOURCE_COLUMNS.items()},
+QUARANTINE_TABLES = {
     "rejected_records": Table(
         {**_RECORD_KEY, "nombre": "string", "reason": "string", "text": "string"}
     ),
@@ -38,7 +37,8 @@ class SourceStore(Maintained[DataFrame]):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, _TABLES)
+        tables = {name: Table({**_RECORD_KEY, **cols}) for name, cols in SOURCE_COLUMNS.items()}
+        super().__init__(spark, folder, tables | QUARANTINE_TABLES)
 
     def apply_folder(self, folder: str) -> None:
         """Load the deliveries under ``<folder>/<id_archivo>/<nombre>`` not seen before."""
@@ -69,10 +69,19 @@ class SourceStore(Maintained[DataFrame]):
         return self.store.read("rejected_records")
 
     def _changes(self, load: DataFrame) -> dict[str, DataFrame]:
-        unseen = lacking_keys_of(load, self.files(), "id_archivo")
-        parsed = write_table(deliveries.parse_deliveries(unseen), scratch_folder(self.store.spark))
-        return {
-            **{name: deliveries.accepted_records(parsed, name) for name in SOURCE_COLUMNS},
-            "rejected_records": deliveries.rejected_records(parsed),
-            "files": deliveries.file_verdicts(parsed),
-        }
+        parsed = parse_unseen(self.store, load)
+        accepted = {name: deliveries.accepted_records(parsed, name) for name in SOURCE_COLUMNS}
+        return accepted | quarantine_changes(parsed)
+
+
+def parse_unseen(store: Store, load: DataFrame) -> DataFrame:
+    """Parse, once, the deliveries on which a store's ``QUARANTINE_TABLES`` have no verdict yet."""
+    unseen = lacking_keys_of(load, store.read("files"), "id_archivo")
+    return write_table(deliveries.parse_deliveries(unseen), scratch_folder(store.spark))
+
+
+def quarantine_changes(parsed: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "rejected_records": deliveries.rejected_records(parsed),
+        "files": deliveries.file_verdicts(parsed),
+    }

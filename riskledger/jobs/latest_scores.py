@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.config import DEFAULT_THRESHOLD
-from riskledger.functions.numeric import reaches
+from riskledger.functions.numeric import fingerprint, reaches
 from riskledger.functions.sql import exprs, literal
 from riskledger.operators.joins import merged_rows
 from riskledger.plans.scores import USABLE
@@ -30,7 +30,8 @@ class LatestScores(Maintained[DataFrame]):
     def __init__(
         self, spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD
     ) -> None:
-        super().__init__(spark, folder, {"scores": Table(_COLUMNS, key=("id_cliente",))}, threshold)
+        table = Table(_COLUMNS, ("id_cliente",), by="id_cliente")
+        super().__init__(spark, folder, {"scores": table}, threshold)
         self._flagged = reaches("probabilidad", threshold)
 
     def read(self) -> DataFrame:
@@ -42,15 +43,15 @@ class LatestScores(Maintained[DataFrame]):
         A run is skipped if it was applied with the same scores, and applied again if late or
         corrected ones have joined it.
         """
-        content = exprs("count(*)", "hex(bit_xor(xxhash64(id_cliente, probabilidad)))")
-        for run, count, digest in sorted(scores.groupBy("fecha_corrida").agg(*content).collect()):
-            self.apply(scores.where(f"fecha_corrida = {literal(run)}"), f"{run}-{count}-{digest}")
+        runs = scores.groupBy("fecha_corrida").agg(*exprs(fingerprint(["id_cliente", "probabilidad"])))
+        for run, content in sorted(runs.collect()):
+            self.apply(scores.where(f"fecha_corrida = {literal(run)}"), f"{run}_{content}")
 
     def _changes(self, load: DataFrame) -> dict[str, DataFrame]:
         score = "struct(fecha_corrida, probabilidad) AS score"
         first_flagged = f"if({self._flagged}, fecha_corrida, NULL) AS first_flagged"
         merged = merged_rows(
-            self.read().selectExpr("id_cliente", score, "first_flagged"),
+            self.store.read("scores", near=load).selectExpr("id_cliente", score, "first_flagged"),
             load.where(USABLE).selectExpr("id_cliente", score, first_flagged),
             ["id_cliente"],
             ["max(score) AS score", "min(first_flagged) AS first_flagged"],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.config import DEFAULT_RULES, MONEY, Rules
-from riskledger.operators.joins import changed_rows, having_keys_of, lookup, salted_lookup
+from riskledger.operators.joins import changed_rows, lookup, salted_lookup
 from riskledger.plans.accounts import build_accounts
 from riskledger.plans.facts import all_facts, events_of
 from riskledger.plans.ledger import (
@@ -15,21 +15,44 @@ from riskledger.plans.ledger import (
     in_export_order,
     post_events,
 )
-from riskledger.session import materialize
+from riskledger.session import materialize, scratch_folder
 from riskledger.sources.csv_files import read_written_csv, write_csv
 from riskledger.sources.schemas import CHANGES, MASTER, TABLE_COLUMNS, ledger_layout
-from riskledger.sources.store import Maintained, Table
-from riskledger.sources.tables import Sources
+from riskledger.sources.store import Maintained, Store, Table
+from riskledger.sources.tables import Sources, write_table
+
+LEDGER_KEY = ("id_cliente", *EVENT_KEY)
 
 _DATED_EVENT = {"id_cliente": "bigint", "fecha": "date", "evento": "string", "monto": MONEY}
-_TABLES = {
-    MASTER: Table(TABLE_COLUMNS[MASTER]),
-    CHANGES: Table(TABLE_COLUMNS[CHANGES]),
-    "events": Table({**EVENT_KEY, **_DATED_EVENT}),
-    "ledger": Table(POSTED_COLUMNS, key=tuple(EVENT_KEY)),
+LEDGER_TABLES = {
+    MASTER: Table(TABLE_COLUMNS[MASTER], by="id_cliente"),
+    CHANGES: Table(TABLE_COLUMNS[CHANGES], by="id_cliente"),
+    "events": Table({**EVENT_KEY, **_DATED_EVENT}, by="id_cliente"),
+    "ledger": Table(POSTED_COLUMNS, LEDGER_KEY, by="id_cliente"),
 }
 
 
+def post_ledger(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Compute the ledger once, into Parquet with a folder per label, and read it from there.
+
+    A sort reads its input twice, and scoring needs only the undetermined clients.
+    """
+    folder = scratch_folder(sources.master.sparkSession)
+    return write_table(build_ledger(sources, rules), folder, folder_per="estatus_cli")
+
+
+def write_ledger(
+    posted: DataFrame, path: str, with_label: bool = True, with_branch: bool = True
+) -> DataFrame:
+    """Replace ``path`` with the posted rows as headered CSV, and return them as read from there.
+
+    The part files, taken in the order of their numbers, are ordered by client and day.
+    """
+    layout = ledger_layout(with_label, with_branch)
+    write_csv(in_export_order(posted, layout), path)
+    return read_written_csv(posted.sparkSession, path, layout)
+
+
 def export_ledger(
     sources: Sources,
     path: str,
@@ -37,13 +60,8 @@ def export_ledger(
     with_branch: bool = True,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Replace ``path`` with the ledger as headered CSV, and return it as read from there.
-
-    The part files, taken in the order of their numbers, are ordered by client and day.
-    """
-    layout = ledger_layout(with_label, with_branch)
-    write_csv(in_export_order(build_ledger(sources, rules), layout), path)
-    return read_written_csv(sources.master.sparkSession, path, layout)
+    """``write_ledger`` for the ledger of the four sources."""
+    return write_ledger(post_ledger(sources, rules), path, with_label, with_branch)
 
 
 class LedgerStore(Maintained[Sources]):
@@ -53,7 +71,7 @@ class LedgerStore(Maintained[Sources]):
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-        super().__init__(spark, folder, _TABLES, rules)
+        super().__init__(spark, folder, LEDGER_TABLES, rules)
         self._rules = rules
 
     def read(self) -> DataFrame:
@@ -61,30 +79,38 @@ class LedgerStore(Maintained[Sources]):
         return self.store.read_with_action("ledger")
 
     def _changes(self, load: Sources) -> dict[str, DataFrame]:
-        events = events_of(all_facts(load, self._rules))
-        if self.store.commits.names():
-            ledger = self._restate(load, events)
-        else:
-            ledger = build_ledger(load, self._rules).selectExpr("*", "'inserted' AS action")
-        return {MASTER: load.master, CHANGES: load.changes, "events": events, "ledger": ledger}
-
-    def _restate(self, load: Sources, events: DataFrame) -> DataFrame:
-        """Post the load's events, and again the stored events of clients whose account it changes.
-
-        Only master and log rows can move an earlier event's day, limit, label or branch. A client
-        with nothing but new vouchers and payments therefore costs no more than those.
-        """
-        restated = load.master.select("id_cliente").union(load.changes.select("id_cliente"))
-        stored = self.store.read("events")
-        earlier = salted_lookup(stored, restated.distinct(), "id_cliente", "seq", how="left_semi")
-        affected = materialize(earlier.unionByName(events).distinct())
-        master, changes = (
-            having_keys_of(self._with_stored(name, rows), affected, "id_cliente")
-            for name, rows in ((MASTER, load.master), (CHANGES, load.changes))
-        )
-        after = post_events(affected, build_accounts(master, changes, self._rules))
-        before = lookup(self.store.read("ledger"), affected, *EVENT_KEY, how="left_semi")
-        return changed_rows(before, after, *EVENT_KEY)
-
-    def _with_stored(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.store.read(name).unionByName(rows.selectExpr(*TABLE_COLUMNS[name]))
+        return ledger_changes(self.store, load, self._rules)
+
+
+def ledger_changes(store: Store, load: Sources, rules: Rules) -> dict[str, DataFrame]:
+    """What a load of source rows changes in each of a store's ``LEDGER_TABLES``."""
+    events = events_of(all_facts(load, rules))
+    if store.commits.names():
+        ledger = _restate(store, load, events, rules)
+    else:
+        ledger = build_ledger(load, rules).selectExpr("*", "'inserted' AS action")
+    return {MASTER: load.master, CHANGES: load.changes, "events": events, "ledger": ledger}
+
+
+def stored_rows_of(store: Store, name: str, clients: DataFrame) -> DataFrame:
+    """The rows of distinct ``clients`` in a ledger table, where one may hold any share of them."""
+    rows = store.read(name, near=clients)
+    return salted_lookup(rows, clients, "id_cliente", spread_by="seq", how="left_semi")
+
+
+def _restate(store: Store, load: Sources, events: DataFrame, rules: Rules) -> DataFrame:
+    """Post the load's events, and again the stored events of clients whose account it changes.
+
+    Only master and log rows can move an earlier event's day, limit, label or branch. A client
+    with nothing but new vouchers and payments therefore has no earlier event posted again.
+    """
+    restated = load.master.select("id_cliente").union(load.changes.select("id_cliente")).distinct()
+    affected = materialize(stored_rows_of(store, "events", restated).unionByName(events).distinct())
+    clients = write_table(affected.select("id_cliente").distinct(), scratch_folder(store.spark))
+    master, changes = (
+        stored_rows_of(store, name, clients).unionByName(rows.selectExpr(*TABLE_COLUMNS[name]))
+        for name, rows in ((MASTER, load.master), (CHANGES, load.changes))
+    )
+    after = post_events(affected, build_accounts(master, changes, rules))
+    before = lookup(store.read("ledger", near=clients), affected, *EVENT_KEY, how="left_semi")
+    return changed_rows(before, after, *LEDGER_KEY)

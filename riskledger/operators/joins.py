@@ -36,17 +36,23 @@ def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: LeftJoin = "l
 
 
 def salted_lookup(
-    rows: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: LeftJoin = "left"
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: str,
+    how: LeftJoin = "left",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """``lookup`` for rows in which a few keys may dominate; ``spread_by`` tells a key's rows apart.
 
     A dimension that fits is broadcast, and the rows stay where they are. Otherwise a sample finds
     the most frequent keys. Their rows are salted in proportion to their share, and their dimension
     rows are copied to each salt. The sample decides only where rows are joined, never the result.
+    It is drawn from the key column of ``origin``, if the rows are costly to derive from that.
     """
     if fits_broadcast(dimension):
         return lookup(rows, F.broadcast(dimension), key, how=how)
-    n_salts = _salts_by_share(rows, key)
+    n_salts = _salts_by_share(rows if origin is None else origin, key)
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {n_salts}) AS _salt")
     copied = dimension.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
     return lookup(salted, copied, key, "_salt", how=how).drop("_salt")

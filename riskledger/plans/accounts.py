@@ -42,17 +42,19 @@ def enrolments(master: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return client_master(master, rules).selectExpr("id_cliente", "fecha_ingreso", "sucursal")
 
 
-def with_client(facts: DataFrame, clients: DataFrame) -> DataFrame:
-    """Left-join facts to their client, who may hold any share of them."""
-    return salted_lookup(facts, clients, "id_cliente", spread_by="seq")
+def with_client(facts: DataFrame, clients: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """Left-join facts to their client, who may hold any share of them or of their ``origin``."""
+    return salted_lookup(facts, clients, "id_cliente", spread_by="seq", origin=origin)
 
 
-def rows_since_enrolment(rows: DataFrame, clients: DataFrame) -> DataFrame:
+def rows_since_enrolment(
+    rows: DataFrame, clients: DataFrame, origin: DataFrame | None = None
+) -> DataFrame:
     """Attach the client to dated rows, number their days and drop those before enrolment.
 
     Rows of unknown clients and rows without a valid date drop out too.
     """
-    return _from_day_zero(with_client(rows.where("id_cliente IS NOT NULL"), clients))
+    return _from_day_zero(with_client(rows.where("id_cliente IS NOT NULL"), clients, origin))
 
 
 def days_since_enrolment(days: DataFrame, clients: DataFrame) -> DataFrame:

@@ -82,6 +82,13 @@ def feature_matrix(days: DataFrame, window: FeatureWindow = SCORING_WINDOW) -> D
     return widen(bucket_totals(latest_window(days, window), window), window, WINDOW_LABEL)
 
 
+def feature_matrix_with_digest(days: DataFrame, window: FeatureWindow) -> DataFrame:
+    """Add a ``digest`` of the exact totals, which reveals a change too small to show in a double."""
+    totals = f"xxhash64(bucket, {', '.join(EVENT_MEASURES)}, limit_days)"
+    digest = f"bit_xor({totals}) FILTER (WHERE bucket < {window.n_buckets}) AS digest"
+    return widen(bucket_totals(latest_window(days, window), window), window, WINDOW_LABEL, digest)
+
+
 def training_features(ledger: DataFrame, window: FeatureWindow = TRAINING_WINDOW) -> DataFrame:
     """The matrix of a ledger's labelled clients."""
     return feature_matrix(active_days(training_rows(ledger)), window)

@@ -23,16 +23,19 @@ EVENT_KEY = {"source": "string", "seq": "bigint"}
 POSTED_COLUMNS = {**EVENT_KEY, **LEDGER_COLUMNS}
 
 
-def post_events(events: DataFrame, accounts: DataFrame) -> DataFrame:
+def post_events(
+    events: DataFrame, accounts: DataFrame, origin: DataFrame | None = None
+) -> DataFrame:
     """Turn dated events, of a batch or a stream, into ledger rows with one join to the accounts."""
-    posted = rows_since_enrolment(events, accounts).selectExpr("*", f"{LIMIT_IN_FORCE} AS limite")
-    return posted.selectExpr(*POSTED_COLUMNS)
+    posted = rows_since_enrolment(events, accounts, origin)
+    return posted.selectExpr("*", f"{LIMIT_IN_FORCE} AS limite").selectExpr(*POSTED_COLUMNS)
 
 
 def build_ledger(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per event, repeats and nulls included, keyed by the source row it came from."""
     accounts = build_accounts(sources.master, sources.changes, rules)
-    return post_events(events_of(all_facts(sources, rules)), accounts)
+    facts = all_facts(sources, rules)
+    return post_events(events_of(facts), accounts, origin=facts)
 
 
 def in_export_order(ledger: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -70,13 +70,13 @@ def repeated_transactions(
     master: DataFrame, vouchers: DataFrame, payments: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Vouchers and payments posted more than once, and the amount that the copies add."""
+    facts = transaction_facts(vouchers, payments, rules)
     repeats = (
-        transaction_facts(vouchers, payments, rules)
-        .groupBy("source", "id_cliente", "fecha", "code", "amount")
+        facts.groupBy("source", "id_cliente", "fecha", "code", "amount")
         .agg(*exprs("min(seq) AS seq", "count(*) AS n_copies"))
         .where("n_copies > 1")
     )
-    return rows_since_enrolment(repeats, enrolments(master, rules)).selectExpr(
+    return rows_since_enrolment(repeats, enrolments(master, rules), origin=facts).selectExpr(
         "source",
         "seq AS first_seq",
         "id_cliente",

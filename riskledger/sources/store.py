@@ -13,19 +13,24 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Generic, TypeVar
+from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.errors import OutputError, SettingError
-from riskledger.operators.joins import lacking_keys_of
+from riskledger.functions.sql import literal
+from riskledger.operators.joins import having_keys_of, lacking_keys_of
 from riskledger.operators.ordering import over
-from riskledger.session import run_concurrently
+from riskledger.session import materialize, run_concurrently, small_table
 from riskledger.sources import filesystem
 from riskledger.sources.schemas import casts, ddl
 
 Load = TypeVar("Load")
 
+# The number of buckets of a new store; aim at a few gigabytes in each. A store keeps its first.
+BUCKETS_SETTING = "spark.riskledger.store.buckets"
+DEFAULT_BUCKETS = 16
+
 
 class Commits:
     """The finished writes under one folder, named ``<number>-<attempt>-<tag>``."""
@@ -60,94 +65,145 @@ class Commits:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Rows are upserted by ``key``, or only appended if there is none."""
+    """A stored table. Rows are upserted by ``key``, or only appended if there is none.
+
+    ``by`` names a column, of the key if there is one. Its hash spreads the rows over buckets, and
+    files are sorted by it, so that a load reads only where its own values can lie.
+    """
 
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    by: str | None = None
 
     @property
     def stored_columns(self) -> Mapping[str, str]:
         return {**self.columns, "action": "string"} if self.key else self.columns
 
 
+class _Layer(NamedTuple):
+    """What one commit wrote to one bucket. It replaces the layers of lower level before it."""
+
+    level: int
+    path: str
+
+
 class Store:
-    """Tables that are committed together, each under ``<folder>/<table>/commit=<name>``.
+    """Tables that are committed together, in ``<folder>/<table>/bucket=<n>/layer=<commit>~<level>``.
 
-    A commit to a keyed table writes only the changed rows, and a read lays those over the last
-    full copy. Every ``full_copy_every`` commits a new full copy keeps that work bounded.
+    A commit writes only the changed rows, as a new layer on the buckets that they fall in. When a
+    bucket gathers ``fan_in`` layers of one level, they are merged into one of the next. Both the
+    layers that a read meets and the times that a row is rewritten grow with the log of the commits.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        tables: Mapping[str, Table],
-        full_copy_every: int = 16,
+        self, spark: SparkSession, folder: str, tables: Mapping[str, Table], fan_in: int = 8
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.commits = Commits(spark, folder)
         self._tables = tables
-        self._full_copy_every = full_copy_every
-
-    def read(self, name: str) -> DataFrame:
-        return self._current(name, self.commits.names()).selectExpr(*self._tables[name].columns)
+        self._fan_in = fan_in
+        self._bucket_file = filesystem.join(folder, "_buckets")
+
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table, or only its buckets and range of ``by`` that the rows ``near`` fall in."""
+        table, buckets, in_range = self._tables[name], None, "true"
+        if near is not None and self.commits.names():
+            reach = f"collect_set({self._bucket(table)})", f"min({table.by})", f"max({table.by})"
+            buckets, low, high = near.selectExpr(*reach).first()
+            in_range = f"{table.by} IS NULL"
+            if low is not None:
+                in_range += f" OR {table.by} >= {literal(low)} AND {table.by} <= {literal(high)}"
+        return self._live(name, buckets).where(in_range).selectExpr(*table.columns)
+
+    def read_matching(self, name: str, rows: DataFrame) -> DataFrame:
+        """The stored rows whose ``by`` occurs in ``rows``."""
+        return having_keys_of(self.read(name, near=rows), rows, self._tables[name].by)
 
     def read_with_action(self, name: str) -> DataFrame:
         """A keyed table with what the last commit did to each row, 'unchanged' if nothing."""
-        commits = self.commits.names()
-        action = f"if(commit = '{max(commits, default='')}', action, 'unchanged') AS action"
-        return self._current(name, commits).selectExpr(*self._tables[name].columns, action)
+        last = max(self.commits.names(), default="")
+        action = f"if(startswith(layer, '{last}~'), action, 'unchanged') AS action"
+        return self._live(name).selectExpr(*self._tables[name].columns, action)
 
     def commit(self, tag: str, changes: Mapping[str, DataFrame]) -> None:
-        """Apply ``changes`` to every table.
+        """Apply ``changes`` to the tables that they name.
 
         Rows for a keyed table come with an ``action``; 'deleted' removes the key.
         """
-        earlier = self.commits.names()
+        if not self.commits.names():
+            n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            filesystem.write_file(self.spark, self._bucket_file, str(n_buckets))
         with self.commits.begin(tag) as commit:
+            run_concurrently(self.spark, lambda change: self._write(*change, commit), changes.items())
 
-            def write(name: str) -> None:
-                rows = self._rows_to_write(name, changes[name], earlier)
-                rows.write.parquet(self._path(name, commit))
-
-            run_concurrently(self.spark, write, self._tables)
-
-    def _rows_to_write(self, name: str, changes: DataFrame, earlier: list[str]) -> DataFrame:
+    def _write(self, name: str, changes: DataFrame, commit: str) -> None:
         table = self._tables[name]
         rows = changes.selectExpr(*casts(table.stored_columns))
-        if not table.key or not earlier or len(earlier) % self._full_copy_every:
-            return rows
-        kept = lacking_keys_of(self._current(name, earlier), rows, *table.key)
-        return kept.selectExpr(*table.columns, "'unchanged' AS action").unionByName(rows)
-
-    def _current(self, name: str, commits: list[str]) -> DataFrame:
-        key = self._tables[name].key
-        if not key or not commits:
-            return self._scan(name, commits)
-        last_full_copy = (len(commits) - 1) // self._full_copy_every * self._full_copy_every
-        full_copy, *later = commits[last_full_copy:]
-        rows = self._scan(name, [full_copy])
-        if later:
-            changes = self._scan(name, later)
-            rows = lacking_keys_of(rows, changes, *key)
-            if len(later) > 1:
-                age = f"row_number() {over(key, ['commit DESC'])} AS _age"
-                changes = changes.selectExpr("*", age).where("_age = 1").drop("_age")
-            rows = rows.unionByName(changes)
-        return rows.where("action != 'deleted'")
-
-    def _scan(self, name: str, commits: list[str]) -> DataFrame:
-        columns = {**self._tables[name].stored_columns, "commit": "string"}
-        if not commits:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {c}" for c, kind in columns.items())
-            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        paths = (self._path(name, commit) for commit in commits)
-        base = filesystem.join(self.folder, name)
-        return self.spark.read.schema(ddl(columns)).option("basePath", base).parquet(*paths)
-
-    def _path(self, name: str, commit: str) -> str:
-        return filesystem.join(self.folder, name, f"commit={commit}")
+        due = {b: merged for b, layers in self._layers(name).items() if (merged := self._due(layers))}
+        layer = f"'{commit}~0'"
+        if due:
+            older = self._newest(table, list(due.values())).selectExpr(*table.stored_columns)
+            if table.key:
+                rows = materialize(rows)
+                action = "if(action = 'deleted', action, 'unchanged') AS action"
+                older = lacking_keys_of(older, rows, *table.key).selectExpr(*table.columns, action)
+            rows = rows.unionByName(older)
+            higher = (f"WHEN {b} THEN '{commit}~{old[0].level + 1}'" for b, old in due.items())
+            layer = f"CASE bucket {' '.join(higher)} ELSE {layer} END"
+        rows = rows.selectExpr("*", f"{self._bucket(table)} AS bucket", f"{layer} AS layer")
+        if table.by:
+            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "layer", table.by)
+        rows.write.parquet(filesystem.join(self.folder, name), "append", ["bucket", "layer"])
+
+    def _due(self, layers: list[_Layer]) -> list[_Layer]:
+        """The newest layers of a bucket that the next one must take in."""
+        level = 0
+        while sum(layer.level == level for layer in layers) >= self._fan_in - 1:
+            level += 1
+        return [layer for layer in layers if layer.level < level]
+
+    def _bucket(self, table: Table) -> str:
+        if not table.by:
+            return "0"
+        n_buckets = filesystem.read_file(self.spark, self._bucket_file)
+        return f"pmod(xxhash64(CAST({table.by} AS {table.columns[table.by]})), {n_buckets})"
+
+    def _layers(self, name: str, buckets: list[int] | None = None) -> dict[int, list[_Layer]]:
+        """The committed layers of each bucket that no later one has replaced, oldest first."""
+        committed, layers = set(self.commits.names()), {}
+        chosen = "*" if buckets is None else "{" + ",".join(map(str, buckets)) + "}"
+        pattern = f"{name}/bucket={chosen}/layer=*"
+        for path in filesystem.glob(self.spark, self.folder, pattern) if committed else []:
+            bucket, commit, level = re.search(r"=(\d+)/layer=([^/]+)~(\d+)$", path).groups()
+            if commit in committed:
+                kept = [old for old in layers.get(int(bucket), []) if old.level >= int(level)]
+                layers[int(bucket)] = [*kept, _Layer(int(level), path)]
+        return layers
+
+    def _live(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        table = self._tables[name]
+        rows = self._newest(table, list(self._layers(name, buckets).values()))
+        return rows.where("action != 'deleted'") if table.key else rows
+
+    def _newest(self, table: Table, buckets: list[list[_Layer]]) -> DataFrame:
+        """Each key's row from the newest layer that has it. Only the upper layers are sorted."""
+        rows = self._scan(table, [layers[0] for layers in buckets])
+        if upper := [layer for layers in buckets for layer in layers[1:]]:
+            later = self._scan(table, upper)
+            if table.key:
+                rows = lacking_keys_of(rows, later, *table.key)
+                age = f"row_number() {over(table.key, ['layer DESC'])} AS _age"
+                later = later.selectExpr("*", age).where("_age = 1").drop("_age")
+            rows = rows.unionByName(later)
+        return rows
+
+    def _scan(self, table: Table, layers: list[_Layer]) -> DataFrame:
+        schema = ddl({**table.stored_columns, "bucket": "int", "layer": "string"})
+        if not layers:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", layers[0].path.rsplit("/", 2)[0])
+        return reader.parquet(*(filesystem.without_globbing(layer.path) for layer in layers))
 
 
 class Maintained(ABC, Generic[Load]):

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.config import DEFAULT_THRESHOLD
-from riskledger.operators.joins import changed_rows, having_keys_of, merged_rows
+from riskledger.operators.joins import changed_rows, merged_rows
 from riskledger.plans.scores import upward_crossings, usable_scores
 from riskledger.session import materialize
 from riskledger.sources.schemas import PAST_SCORES, TABLE_COLUMNS
 from riskledger.sources.store import Maintained, Table
 
 _KEY = ("id_cliente", "fecha_corrida")
+_SCORE = TABLE_COLUMNS[PAST_SCORES]
 _TABLES = {
-    "scores": Table(TABLE_COLUMNS[PAST_SCORES], key=_KEY),
-    "alerts": Table({**TABLE_COLUMNS[PAST_SCORES], "previous_probabilidad": "double"}, key=_KEY),
+    "scores": Table(_SCORE, _KEY, by="id_cliente"),
+    "alerts": Table({**_SCORE, "previous_probabilidad": "double"}, _KEY, by="id_cliente"),
 }
 
 
@@ -32,9 +33,7 @@ class RiskAlerts(Maintained[DataFrame]):
 
     def _changes(self, load: DataFrame) -> dict[str, DataFrame]:
         arrived = materialize(usable_scores(load))
-        earlier, before = (
-            having_keys_of(self.store.read(name), arrived, "id_cliente") for name in _TABLES
-        )
+        earlier, before = (self.store.read_matching(name, arrived) for name in _TABLES)
         after = upward_crossings(usable_scores(earlier.unionByName(arrived)), self._threshold)
         return {
             "scores": merged_rows(earlier, arrived, _KEY, ["max(probabilidad) AS probabilidad"]),

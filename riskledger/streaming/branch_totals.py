@@ -14,7 +14,7 @@ from riskledger.session import materialize
 from riskledger.sources.store import Maintained, Table
 
 _KEY = {"sucursal": "string", "fecha": "date", "evento": "string"}
-_TOTALS = Table({**_KEY, "n_rows": "bigint", "total": MONEY_SUM}, key=tuple(_KEY))
+_TOTALS = Table({**_KEY, "n_rows": "bigint", "total": MONEY_SUM}, tuple(_KEY), by="fecha")
 
 
 class BranchDailyTotals(Maintained[DataFrame]):
@@ -29,10 +29,11 @@ class BranchDailyTotals(Maintained[DataFrame]):
         return self.store.read("totals")
 
     def _changes(self, load: DataFrame) -> dict[str, DataFrame]:
-        arrived = (
+        arrived = materialize(
             rows_since_enrolment(payment_facts(load, self._rules), self._clients)
             .groupBy(*_KEY)
             .agg(*exprs("count(*) AS n_rows", f"{money_total('monto')} AS total"))
         )
         sums = ["sum(n_rows) AS n_rows", "sum(total) AS total"]
-        return {"totals": merged_rows(self.read(), materialize(arrived), _TOTALS.key, sums)}
+        stored = self.store.read("totals", near=arrived)
+        return {"totals": merged_rows(stored, arrived, _TOTALS.key, sums)}

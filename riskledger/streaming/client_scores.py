@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.config import DEFAULT_THRESHOLD
 from riskledger.functions.sql import exprs
-from riskledger.ml.model import RiskModel
-from riskledger.operators.joins import having_keys_of
+from riskledger.ml.model import RiskModel, pinned_version
 from riskledger.plans import daily
 from riskledger.plans.features import feature_matrix
 from riskledger.plans.populations import scoring_rows
@@ -20,7 +19,8 @@ class ClientScores(Maintained[DataFrame]):
     """Takes ledger rows and rescores only the clients in them, with the stored model.
 
     A client's window only ever moves forward, so their state is the active days inside it and the
-    one before it: at most a window's length plus one, however many events they have.
+    one before it: at most a window's length plus one, however many events they have. The folder
+    keeps the version of the model that it was begun with; a newer one needs a new folder.
     """
 
     def __init__(
@@ -30,16 +30,18 @@ class ClientScores(Maintained[DataFrame]):
         folder: str,
         threshold: float = DEFAULT_THRESHOLD,
     ) -> None:
-        self._model = RiskModel.load(spark, model_folder)
+        version = pinned_version(spark, model_folder, folder)
+        self._model = RiskModel.load(spark, model_folder, version)
         self._threshold = threshold
         client = {"id_cliente": "bigint"}
         days = {"days": f"array<struct<{ddl(daily.ACTIVE_DAY_COLUMNS)}>>"}
         features = dict.fromkeys(self._model.scoring_window.features, "double")
+        scores = {**client, **features, **PREDICTION_COLUMNS}
         tables = {
-            "recent_days": Table({**client, **days}, key=tuple(client)),
-            "scores": Table({**client, **features, **PREDICTION_COLUMNS}, key=tuple(client)),
+            "recent_days": Table({**client, **days}, tuple(client), by="id_cliente"),
+            "scores": Table(scores, tuple(client), by="id_cliente"),
         }
-        super().__init__(spark, folder, tables, self._model.scoring_window, threshold)
+        super().__init__(spark, folder, tables, version, threshold)
 
     def read(self) -> DataFrame:
         """Each client's unscaled features, flag and score."""
@@ -47,8 +49,8 @@ class ClientScores(Maintained[DataFrame]):
 
     def _changes(self, load: DataFrame) -> dict[str, DataFrame]:
         window = self._model.scoring_window
-        arrived = daily.active_days(scoring_rows(load))
-        stored = having_keys_of(self.store.read("recent_days"), arrived, "id_cliente")
+        arrived = materialize(daily.active_days(scoring_rows(load)))
+        stored = self.store.read_matching("recent_days", arrived)
         merged = daily.merge_active_days(stored.selectExpr("inline(days)"), arrived)
         days = materialize(daily.recent_days(merged, window.window_days))
 

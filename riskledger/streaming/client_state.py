@@ -40,7 +40,7 @@ class ClientState(Maintained[DataFrame]):
     """Takes change-log rows and keeps one row of fixed size per client who has any."""
 
     def __init__(self, master: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-        table = Table({**_PUBLISHED, **_MAXIMA}, key=("id_cliente",))
+        table = Table({**_PUBLISHED, **_MAXIMA}, ("id_cliente",), by="id_cliente")
         super().__init__(master.sparkSession, folder, {"clients": table}, rules)
         self._clients = materialize(client_master(master, rules))
         self._rules = rules
@@ -56,10 +56,12 @@ class ClientState(Maintained[DataFrame]):
             *status_flags(self._rules),
         )
         changes = rows_since_enrolment(change_facts(load, self._rules), self._clients)
-        arrived = changes.groupBy("id_cliente", "estatus_actual_distribuidor").agg(*summary)
+        by_client = changes.groupBy("id_cliente", "estatus_actual_distribuidor")
+        arrived = materialize(by_client.agg(*summary))
+        stored = self.store.read("clients", near=arrived)
         merged = merged_rows(
-            self.store.read("clients").selectExpr("id_cliente", "n_changes", *_MAXIMA),
-            materialize(arrived),
+            stored.selectExpr("id_cliente", "n_changes", *_MAXIMA),
+            arrived,
             ["id_cliente"],
             ["sum(n_changes) AS n_changes", *(f"max({name}) AS {name}" for name in _MAXIMA)],
         )

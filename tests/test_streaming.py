@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 
 from riskledger.errors import InputError
 from riskledger.jobs.training import train_with_setting
+from riskledger.ml.examples import TrainingSet
+from riskledger.ml.forest import ForestSetting
+from riskledger.ml.model import RiskModel
 from riskledger.plans.features import scoring_features
 from riskledger.queries import streams_sql
 from riskledger.sources.schemas import CHANGES, HISTORY, MASTER, PAST_SCORES, PAYMENTS, VOUCHERS
@@ -79,12 +82,17 @@ def test_late_scores_add_and_withdraw_alerts(spark, awkward_dir, tmp_path):
     assert not every_commit.where("action = 'deleted'").isEmpty()
 
 
-def test_streamed_scores_equal_batch_scores_from_bounded_state(spark, awkward_dir, tmp_path):
+def test_streamed_scores_equal_batch_scores_of_the_first_model(spark, awkward_dir, tmp_path):
     history, model_folder = read_table(spark, awkward_dir, HISTORY), str(tmp_path / "model")
     model = train_with_setting(history, model_folder)
-    scores = run_with_a_stop(
-        spark, tmp_path, HISTORY, lambda at: ClientScores(spark, model_folder, at)
-    )
+    newer = RiskModel.fit(TrainingSet.from_ledger(history), ForestSetting(1, "log2", 1))
+
+    def open_and_retrain(folder: str) -> ClientScores:
+        target = ClientScores(spark, model_folder, folder)
+        newer.save(spark, model_folder)
+        return target
+
+    scores = run_with_a_stop(spark, tmp_path, HISTORY, open_and_retrain)
     keep = ["id_cliente", *model.scaler.features]
     assert_same_rows(scores.read(), model.predict(scoring_features(history), keep=keep))
     assert scores.store.read("recent_days").where("size(days) > 31").isEmpty()
