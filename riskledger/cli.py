@@ -6,6 +6,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 import pandas as pd
@@ -14,16 +15,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskledger.config import DEFAULT_THRESHOLD, TRAINING_WINDOW, FeatureWindow, Rules
 from riskledger.errors import InputError, RiskLedgerError
-from riskledger.jobs import scoring, training
-from riskledger.jobs.features import FeatureStore
+from riskledger.jobs import cleaning, scoring, training
+from riskledger.jobs.features import FeatureStore, write_snapshots
 from riskledger.jobs.ingestion import SourceStore
+from riskledger.jobs.latest_scores import LatestScores
 from riskledger.jobs.ledger import LedgerStore, export_ledger
+from riskledger.jobs.recurring import ScoredPortfolio
+from riskledger.ml.calibration import fit_calibration, load_calibration, save_calibration
+from riskledger.ml.tuning import MAX_FIT_ROWS
+from riskledger.plans.accounts import build_accounts
+from riskledger.plans.scores import apply_threshold, judged_cases, usable_scores
 from riskledger.queries import catalogue
 from riskledger.session import build_session
 from riskledger.sources import deliveries, schemas
-from riskledger.sources.csv_files import read_csv_sources
+from riskledger.sources.csv_files import read_csv_sources, write_csv
 from riskledger.sources.ledger_files import read_ledger_files
-from riskledger.sources.tables import Sources, read_sources, read_table, write_table
+from riskledger.sources.predictions import write_predictions
+from riskledger.sources.tables import Sources, read_sources, read_table, read_tables, write_table
 from riskledger.streaming.alerts import RiskAlerts
 from riskledger.streaming.arrivals import catch_up, follow, read_stream
 from riskledger.streaming.branch_totals import BranchDailyTotals
@@ -31,18 +39,15 @@ from riskledger.streaming.client_scores import ClientScores
 from riskledger.streaming.client_state import ClientState
 from riskledger.streaming.ledger import TransactionLedger
 
-_SOURCE_READERS = {
-    "csv": read_csv_sources,
-    "parquet": read_sources,
-    "ingested": lambda spark, folder: SourceStore(spark, folder).sources(),
-}
+_FORMATS = ("csv", "parquet", "ingested")
 _STREAMS = ("ledger", "branch-totals", "client-state", "client-scores", "alerts")
 
 _OPTIONS = {
     "--deliveries": {"required": True, "help": "folder of <delivery number>/<file name>"},
     "--sources": {"required": True, "help": "folder that holds the four sources"},
-    "--format": {"choices": list(_SOURCE_READERS), "default": "csv", "help": "form of the sources"},
+    "--format": {"choices": _FORMATS, "default": "csv", "help": "form of the sources"},
     "--day-first": {"action": "store_true", "help": "also accept day/month/year dates"},
+    "--quarantine": {"help": "folder that takes the CSV records left out, as Parquet"},
     "--data": {"required": True, "help": "folder of Parquet tables"},
     "--store": {"required": True, "help": "folder in which the job keeps its tables"},
     "--ledger": {"required": True, "help": "where to write the ledger"},
@@ -53,6 +58,9 @@ _OPTIONS = {
     "--window-days": {"type": int, "default": TRAINING_WINDOW.window_days},
     "--blackout-days": {"type": int, "default": TRAINING_WINDOW.blackout_days},
     "--bucket-days": {"type": int, "default": TRAINING_WINDOW.bucket_days},
+    "--max-fit-rows": {"type": int, "default": MAX_FIT_ROWS, "help": "for the untuned forest"},
+    "--cutoffs": {"required": True, "nargs": "+", "type": date.fromisoformat, "help": "as 2024-06-30"},
+    "--calibration": {"help": "store of the calibrate command; adds each score's calibrated rate"},
     "--predictions": {"required": True, "help": "where to write the predictions"},
     "--threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "lowest score to flag"},
     "--tag": {"help": "name of the load; one that was applied before is skipped"},
@@ -62,7 +70,9 @@ _OPTIONS = {
     "name": {"choices": sorted(catalogue()), "metavar": "name", "help": "one of: %(choices)s"},
     "--output": {"help": "new folder for the result as Parquet; without it, the first rows show"},
 }
-_SOURCES = ("--sources", "--format", "--day-first")
+_SOURCES = ("--sources", "--format", "--day-first", "--quarantine")
+_LEDGER_FILES = ("--ledger-files", "--quarantine")
+_TABLES = ("--data", "--day-first")
 _WINDOW = ("--window-days", "--blackout-days", "--bucket-days")
 _PUBLISHING = ("--model", "--predictions", "--threshold")
 
@@ -88,21 +98,27 @@ def ledger(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Tune, evaluate and store a model from ledger files."""
-    trained = training.train_from_files(spark, args.ledger_files, args.model, _window(args))
+    rows = _ledger_rows(spark, args)
+    trained = training.train(rows, args.model, _window(args), max_fit_rows=args.max_fit_rows)
     for title, rows in trained.model.reports.items():
         print(f"\n{title}\n{pd.DataFrame(rows).to_string(index=False)}")
 
 
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Fit a candidate on ledger files, and promote it if it beats the stored model."""
+    training.retrain(_ledger_rows(spark, args), args.model)
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score the undetermined clients of ledger files with a stored model."""
-    rows = read_ledger_files(spark, args.ledger_files)
-    scoring.score_ledger(rows, args.model, args.predictions, args.threshold)
+    mapping, rows = _calibration(spark, args), _ledger_rows(spark, args)
+    scoring.score_ledger(rows, args.model, args.predictions, args.threshold, mapping)
 
 
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Write the ledger of the four sources, then score it with a stored model."""
-    paths = args.ledger, args.model, args.predictions
-    scoring.predict(_sources(spark, args), *paths, args.threshold, _rules(args))
+    mapping, paths = _calibration(spark, args), (args.ledger, args.model, args.predictions)
+    scoring.predict(_sources(spark, args), *paths, args.threshold, _rules(args), mapping)
 
 
 def first_run(spark: SparkSession, args: Namespace) -> None:
@@ -111,15 +127,54 @@ def first_run(spark: SparkSession, args: Namespace) -> None:
     scoring.first_run(sources, args.store, args.threshold, _window(args), rules=_rules(args))
 
 
+def deliver(spark: SparkSession, args: Namespace) -> None:
+    """Add new deliveries to the Parquet sources' stored ledger, and publish the predictions."""
+    portfolio = ScoredPortfolio(spark, args.model, args.store, args.threshold, _rules(args))
+    portfolio.open(read_sources(spark, args.data))
+    portfolio.deliver_folder(args.deliveries).groupBy("action").count().show()
+    write_csv(portfolio.predictions(), args.predictions)
+
+
 def merge_ledger(spark: SparkSession, args: Namespace) -> None:
     """Merge a load of new and late source rows into a stored ledger."""
     LedgerStore(spark, args.store, _rules(args)).apply(read_sources(spark, args.data), args.tag)
 
 
 def refresh_features(spark: SparkSession, args: Namespace) -> None:
-    """Bring the stored training features up to date with ledger files of new names."""
+    """Bring the stored training features up to date with ledger files not applied before."""
     store = FeatureStore(spark, args.store, _window(args))
-    store.apply(read_ledger_files(spark, args.ledger_files))
+    store.apply(_ledger_rows(spark, args))
+
+
+def snapshots(spark: SparkSession, args: Namespace) -> None:
+    """Store the features as they stood at each cut-off, replacing only those cut-offs."""
+    write_snapshots(_sources(spark, args), args.cutoffs, args.store, rules=_rules(args))
+
+
+def rejects(spark: SparkSession, args: Namespace) -> None:
+    """Store, in a new folder, every source row that the ledger leaves out, with the reason."""
+    cleaning.quarantine_rejects(_sources(spark, args), args.store, _rules(args))
+
+
+def publish_runs(spark: SparkSession, args: Namespace) -> None:
+    """Apply the threshold to past scores and publish each run as CSV, replacing only those runs."""
+    usable = usable_scores(read_table(spark, args.data, schemas.PAST_SCORES))
+    write_predictions(apply_threshold(usable, args.threshold), args.predictions)
+
+
+def latest_scores(spark: SparkSession, args: Namespace) -> None:
+    """Upsert past scores into the stored table of each client's current score, and list it."""
+    table = LatestScores(spark, args.store, args.threshold)
+    table.apply_runs(read_table(spark, args.data, schemas.PAST_SCORES))
+    _write_or_show(table.read(), args)
+
+
+def calibrate(spark: SparkSession, args: Namespace) -> None:
+    """Learn from past scores how often each score turned out delinquent, and store that."""
+    names = schemas.PAST_SCORES, schemas.MASTER, schemas.CHANGES
+    past, master, changes = read_tables(spark, args.data, *names)
+    cases = judged_cases(usable_scores(past), build_accounts(master, changes, _rules(args)))
+    save_calibration(fit_calibration(cases), args.store)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -140,13 +195,20 @@ _COMMANDS = {
     validate: ("--deliveries", "--output"),
     ingest: ("--deliveries", "--store"),
     ledger: (*_SOURCES, "--ledger", "--no-label", "--no-branch"),
-    train: ("--ledger-files", "--model", *_WINDOW),
-    score: ("--ledger-files", *_PUBLISHING),
-    predict: (*_SOURCES, "--ledger", *_PUBLISHING),
+    train: (*_LEDGER_FILES, "--model", *_WINDOW, "--max-fit-rows"),
+    retrain: (*_LEDGER_FILES, "--model"),
+    score: (*_LEDGER_FILES, *_PUBLISHING, "--calibration"),
+    predict: (*_SOURCES, "--ledger", *_PUBLISHING, "--calibration"),
     first_run: (*_SOURCES, "--store", "--threshold", *_WINDOW),
-    merge_ledger: ("--data", "--day-first", "--store", "--tag"),
-    refresh_features: ("--ledger-files", "--store", *_WINDOW),
-    stream: ("stream", "--data", "--store", "--with-model", "--threshold", "--every"),
+    deliver: (*_TABLES, "--deliveries", "--store", *_PUBLISHING),
+    merge_ledger: (*_TABLES, "--store", "--tag"),
+    refresh_features: (*_LEDGER_FILES, "--store", *_WINDOW),
+    snapshots: (*_SOURCES, "--cutoffs", "--store"),
+    rejects: (*_SOURCES, "--store"),
+    publish_runs: ("--data", "--predictions", "--threshold"),
+    latest_scores: ("--data", "--store", "--threshold", "--output"),
+    calibrate: (*_TABLES, "--store"),
+    stream: ("stream", *_TABLES, "--store", "--with-model", "--threshold", "--every"),
     query: ("name", "--data", "--output"),
 }
 
@@ -184,7 +246,19 @@ def _write_or_show(result: DataFrame, args: Namespace) -> None:
 
 
 def _sources(spark: SparkSession, args: Namespace) -> Sources:
-    return _SOURCE_READERS[args.format](spark, args.sources)
+    if args.format == "csv":
+        return read_csv_sources(spark, args.sources, args.quarantine)
+    if args.format == "ingested":
+        return SourceStore(spark, args.sources).sources()
+    return read_sources(spark, args.sources)
+
+
+def _ledger_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_ledger_files(spark, args.ledger_files, args.quarantine)
+
+
+def _calibration(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return load_calibration(spark, args.calibration) if args.calibration else None
 
 
 def _rules(args: Namespace) -> Rules:
@@ -197,15 +271,15 @@ def _window(args: Namespace) -> FeatureWindow:
 
 def _stream_writer(spark: SparkSession, args: Namespace) -> DataStreamWriter:
     table, arrivals = partial(read_table, spark, args.data), partial(read_stream, spark, args.data)
-    folder = args.store
+    folder, rules = args.store, _rules(args)
     if args.stream == "ledger":
-        posted = TransactionLedger(table(schemas.MASTER), table(schemas.CHANGES), folder)
+        posted = TransactionLedger(table(schemas.MASTER), table(schemas.CHANGES), folder, rules)
         return follow(posted.events(arrivals(schemas.VOUCHERS), arrivals(schemas.PAYMENTS)), posted)
     if args.stream == "branch-totals":
-        totals = BranchDailyTotals(table(schemas.MASTER), folder)
+        totals = BranchDailyTotals(table(schemas.MASTER), folder, rules)
         return follow(arrivals(schemas.PAYMENTS), totals)
     if args.stream == "client-state":
-        state = ClientState(table(schemas.MASTER), folder)
+        state = ClientState(table(schemas.MASTER), folder, rules)
         return follow(arrivals(schemas.CHANGES), state)
     if args.stream == "alerts":
         alerts = RiskAlerts(spark, folder, args.threshold)

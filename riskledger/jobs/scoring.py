@@ -15,12 +15,13 @@ from riskledger.config import (
     require_valid_threshold,
 )
 from riskledger.errors import SettingError
-from riskledger.jobs.ledger import export_ledger
+from riskledger.jobs.ledger import export_ledger, post_ledger, write_ledger
 from riskledger.jobs.training import train_with_setting
+from riskledger.ml.calibration import calibrate
 from riskledger.ml.forest import STANDARD_FOREST, ForestSetting
 from riskledger.ml.model import RiskModel
 from riskledger.plans.features import scoring_features
-from riskledger.plans.populations import named_events
+from riskledger.plans.populations import named_events, without_blanks
 from riskledger.sources import filesystem
 from riskledger.sources.csv_files import read_written_csv
 from riskledger.sources.predictions import read_predictions, write_predictions
@@ -35,14 +36,19 @@ def score_ledger(
     model_folder: str,
     predictions_path: str,
     threshold: float = DEFAULT_THRESHOLD,
+    calibration: DataFrame | None = None,
 ) -> DataFrame:
     """Score a ledger's undetermined clients with the stored model, and publish the predictions.
 
-    Features are built with the window and bucket lengths that the model was trained on.
+    Features are built with the window and bucket lengths that the model was trained on. With the
+    mapping of a ``calibration``, each prediction also gets its ``calibrated`` rate.
     """
     model = RiskModel.load(ledger.sparkSession, model_folder)
     matrix = scoring_features(ledger, model.scoring_window)
-    return write_predictions(model.predict(matrix, threshold), predictions_path)
+    predictions = model.predict(matrix, threshold)
+    if calibration is not None:
+        predictions = calibrate(predictions, calibration)
+    return write_predictions(predictions, predictions_path)
 
 
 def predict(
@@ -52,16 +58,18 @@ def predict(
     predictions_path: str,
     threshold: float = DEFAULT_THRESHOLD,
     rules: Rules = DEFAULT_RULES,
+    calibration: DataFrame | None = None,
 ) -> DataFrame:
-    """Write the ledger of the four sources, then score from what was written.
+    """Write the ledger of the four sources, then score from the Parquet form that it is written from.
 
     Without a model this raises ``ModelNotFoundError``, but the ledger stays, ready to train on.
     """
     require_valid_threshold(threshold)
     if ledger_path.rstrip("/") == predictions_path.rstrip("/"):
         raise SettingError(f"The predictions would replace the ledger at {ledger_path}")
-    ledger = export_ledger(sources, ledger_path, rules=rules)
-    return score_ledger(named_events(ledger), model_folder, predictions_path, threshold)
+    ledger = post_ledger(sources, rules)
+    write_ledger(ledger, ledger_path)
+    return score_ledger(named_events(ledger), model_folder, predictions_path, threshold, calibration)
 
 
 def first_run(
@@ -94,7 +102,7 @@ def first_run(
         export_ledger(sources, ledger_path, rules=rules)
     ledger = read_written_csv(spark, ledger_path, LEDGER_COLUMNS)
     if n_finished < 2:
-        train_with_setting(ledger, model_folder, window, setting)
+        train_with_setting(without_blanks(ledger), model_folder, window, setting)
     if n_finished < 3:
         return score_ledger(named_events(ledger), model_folder, predictions_path, threshold)
     return read_predictions(spark, predictions_path)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from riskledger.functions.sql import array_of, exprs
+from riskledger.errors import ModelNotFoundError
+from riskledger.functions.schedules import collect_schedule, searchable, value_as_of
+from riskledger.functions.sql import exprs
+from riskledger.operators.joins import lookup
 from riskledger.session import materialize
+from riskledger.sources import filesystem
+from riskledger.sources.store import Commits
+
+_GRID_CELLS = 1024
+_CELL = f"floor(probabilidad * {_GRID_CELLS}) AS _cell"
 
 
 def fit_calibration(cases: DataFrame) -> DataFrame:
@@ -35,14 +40,37 @@ def fit_calibration(cases: DataFrame) -> DataFrame:
 def calibrate(scores: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add ``calibrated``: the mapping's rate at the nearest known score not above the row's.
 
-    Lower scores take the lowest rate, and an empty mapping gives null. Only the mapping's steps
-    are collected, the same few points that the fitted model consisted of.
+    Lower scores take the lowest rate, and an empty mapping gives null. The mapping's steps are
+    grouped by cell of a fixed grid, so each score joins one cell and searches only its steps.
     """
-    steps = sorted(mapping.groupBy("calibrated").min("probabilidad").collect())
-    if not steps:
-        return scores.selectExpr("*", "double(NULL) AS calibrated")
-    rates, starts = zip(*steps)
-    splits = [-math.inf, *starts, math.inf]
-    placed = Bucketizer(splits=splits, inputCol="probabilidad", outputCol="_step").transform(scores)
-    rate = f"{array_of([rates[0], *rates])}[int(_step)] AS calibrated"
-    return placed.selectExpr("* EXCEPT (_step)", rate)
+    steps = mapping.groupBy("calibrated").agg(*exprs("min(probabilidad) AS probabilidad"))
+    filled = steps.groupBy(*exprs(_CELL)).agg(
+        *exprs(f"{collect_schedule('probabilidad', 'calibrated', 'true')} AS steps")
+    )
+    opening = """coalesce(
+        max(array_max(steps.value))
+            OVER (ORDER BY _cell ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+        min(array_min(steps.value)) OVER ()) AS opening"""
+    cells = (
+        scores.sparkSession.range(_GRID_CELLS + 1)
+        .toDF("_cell")
+        .join(filled, "_cell", "left")
+        .selectExpr("_cell", opening, "coalesce(steps, array()) AS steps")
+        .selectExpr("_cell", f"{searchable('steps', 'opening')} AS _rates")
+    )
+    placed = lookup(scores.selectExpr("*", _CELL), cells, "_cell")
+    return placed.selectExpr(*scores.columns, f"{value_as_of('_rates', 'probabilidad')} AS calibrated")
+
+
+def save_calibration(mapping: DataFrame, folder: str) -> None:
+    """Add the mapping to the folder as its newest version. Earlier ones stay."""
+    with Commits(mapping.sparkSession, folder).begin("calibration") as name:
+        mapping.write.parquet(filesystem.join(folder, name))
+
+
+def load_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest mapping that was saved to the end."""
+    versions = Commits(spark, folder).names()
+    if not versions:
+        raise ModelNotFoundError(f"There is no calibration in {folder}; fit one first")
+    return spark.read.parquet(filesystem.join(folder, versions[-1]))

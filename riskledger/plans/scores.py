@@ -53,6 +53,36 @@ def upward_crossings(usable: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
     return scores.where(f"{now} AND {before} IS NOT TRUE")
 
 
+def warning_lead_times(
+    usable: DataFrame, accounts: DataFrame, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """For each logged default, whether the runs before it warned of it, and how many days ahead.
+
+    The ``outcome`` is 'warned' if the client's last score before the default was flagged, 'cleared'
+    if only an earlier one was, 'missed' if none was, and 'unscored' without any. A warning dates
+    from the start of the client's unbroken run of flags.
+    """
+    flagged = reaches("probabilidad", threshold)
+    defaults = accounts.where("default_date IS NOT NULL").select("id_cliente", "default_date")
+    earlier = F.expr("scored = id_cliente AND fecha_corrida < default_date")
+    last_calm = f"max(if({flagged}, NULL, fecha_corrida)) OVER (PARTITION BY id_cliente) AS last_calm"
+    summary = exprs(
+        "count(scored) AS n_runs",
+        "max_by(probabilidad, fecha_corrida) AS last_probabilidad",
+        f"""CASE WHEN count(scored) = 0 THEN 'unscored'
+                 WHEN max_by({flagged}, fecha_corrida) THEN 'warned'
+                 WHEN bool_or({flagged}) THEN 'cleared' ELSE 'missed' END AS outcome""",
+        "min(if(fecha_corrida <= last_calm, NULL, fecha_corrida)) AS flagged_since",
+    )
+    return (
+        defaults.join(usable.withColumnRenamed("id_cliente", "scored"), earlier, "left")
+        .selectExpr("*", last_calm)
+        .groupBy("id_cliente", "default_date")
+        .agg(*summary)
+        .selectExpr("*", "datediff(default_date, flagged_since) AS lead_days")
+    )
+
+
 def score_drift(usable: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """For each run but the first: flags gained and lost since the run before, and the PSI.
 

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.config import SCORING_WINDOW, TRAINING_WINDOW
 from riskledger.jobs import scoring, training
+from riskledger.jobs.recurring import ScoredPortfolio
 from riskledger.ml import baseline, experiments, explain, segments, tuning
 from riskledger.ml.examples import TrainingSet
 from riskledger.ml.forest import with_scores
 from riskledger.ml.model import RiskModel
 from riskledger.operators import metrics, sampling
 from riskledger.plans import daily, features
+from riskledger.plans.ledger import build_ledger
 from riskledger.plans.populations import training_rows
 from riskledger.queries.period import BACKTEST_CUTOFFS, CUTOFFS
 from riskledger.session import scratch_folder
-from riskledger.sources.schemas import HISTORY
+from riskledger.sources.schemas import DELIVERIES, HISTORY
 from riskledger.sources.tables import read_sources, read_table
 
 
@@ -86,6 +88,22 @@ def first_run_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.first_run(read_sources(spark, data_dir), scratch_folder(spark))
 
 
+def deliveries_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the four sources, load the deliveries, and show what they did to each prediction."""
+    model_folder = scratch_folder(spark)
+    training.train_with_setting(read_table(spark, data_dir, HISTORY), model_folder)
+    portfolio = ScoredPortfolio(spark, model_folder, scratch_folder(spark))
+    portfolio.open(read_sources(spark, data_dir))
+    return portfolio.deliver(read_table(spark, data_dir, DELIVERIES))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a model on the sources' own ledger, to replace the stored one if it is more accurate."""
+    model_folder = scratch_folder(spark)
+    training.train_with_setting(read_table(spark, data_dir, HISTORY), model_folder)
+    return training.retrain(build_ledger(read_sources(spark, data_dir)), model_folder)
+
+
 def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flagged client, the three features that pushed the score up most."""
     ledger = read_table(spark, data_dir, HISTORY)

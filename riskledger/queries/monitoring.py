@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.jobs.latest_scores import LatestScores
-from riskledger.ml.calibration import calibrate, fit_calibration
+from riskledger.ml.calibration import calibrate, fit_calibration, load_calibration, save_calibration
 from riskledger.operators import metrics
 from riskledger.plans import scores
 from riskledger.plans.accounts import build_accounts, client_master
 from riskledger.session import scratch_folder
 from riskledger.sources.predictions import write_predictions
 from riskledger.sources.schemas import CHANGES, MASTER, PAST_SCORES
-from riskledger.sources.tables import read_table, read_tables, write_table
+from riskledger.sources.tables import read_table, read_tables
 
 _PER_RUN = ["fecha_corrida"]
 
@@ -68,15 +68,14 @@ def score_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store a monotone mapping from scores to observed delinquency rates."""
-    return write_table(fit_calibration(_cases(spark, data_dir)), scratch_folder(spark))
+    return _stored_calibration(_cases(spark, data_dir))
 
 
 def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest run's scores as delinquency rates, by a mapping stored from the earlier runs."""
     past, master, changes = read_tables(spark, data_dir, PAST_SCORES, MASTER, CHANGES)
     cases = scores.judged_cases(scores.earlier_runs(past), build_accounts(master, changes))
-    mapping = write_table(fit_calibration(cases), scratch_folder(spark))
-    return calibrate(scores.latest_run(past), mapping)
+    return calibrate(scores.latest_run(past), _stored_calibration(cases))
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +89,18 @@ def branch_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.branch_watchlist(scores.latest_run(past), client_master(master))
 
 
+def warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every default, whether the earlier runs warned of it, and how many days ahead."""
+    past, master, changes = read_tables(spark, data_dir, PAST_SCORES, MASTER, CHANGES)
+    return scores.warning_lead_times(scores.usable_scores(past), build_accounts(master, changes))
+
+
+def _stored_calibration(cases: DataFrame) -> DataFrame:
+    folder = scratch_folder(cases.sparkSession)
+    save_calibration(fit_calibration(cases), folder)
+    return load_calibration(cases.sparkSession, folder)
+
+
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     past, master, changes = read_tables(spark, data_dir, PAST_SCORES, MASTER, CHANGES)
     return scores.judged_cases(scores.usable_scores(past), build_accounts(master, changes))

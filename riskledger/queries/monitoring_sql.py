@@ -1,7 +1,7 @@
 """The monitoring queries in DuckDB SQL."""
 
 from riskledger.queries.ledger_sql import DELINQUENCY_LABEL
-from riskledger.queries.sources_sql import CLIENT_MASTER
+from riskledger.queries.sources_sql import CLIENT_MASTER, DELINQUENT_STATUSES, KEPT_CHANGES
 
 EXPORT_PREDICTIONS = """
 SELECT fecha_corrida, id_cliente, (max(probabilidad) >= 0.5)::INT AS prediccion,
@@ -148,3 +148,21 @@ FROM scores JOIN ({CLIENT_MASTER}) USING (id_cliente)
 WHERE prediccion = 1 AND fecha_corrida = (SELECT max(fecha_corrida) FROM scores)
 QUALIFY rank <= 20
 """
+
+WARNING_LEAD_TIME = f"""
+WITH defaults AS (
+    SELECT id_cliente, min(fecha) AS default_date FROM ({KEPT_CHANGES})
+    WHERE code IN {DELINQUENT_STATUSES} GROUP BY id_cliente),
+counted AS (
+    SELECT *, min(probabilidad) OVER (PARTITION BY id_cliente ORDER BY fecha_corrida DESC) AS lowest
+    FROM ({EXPORT_PREDICTIONS}) JOIN defaults USING (id_cliente) WHERE fecha_corrida < default_date),
+summary AS (
+    SELECT id_cliente, count(*) AS n, arg_max(probabilidad, fecha_corrida) AS last_probabilidad,
+           max(probabilidad) AS highest, min(fecha_corrida) FILTER (lowest >= 0.5) AS flagged_since
+    FROM counted GROUP BY id_cliente)
+SELECT id_cliente, default_date, coalesce(n, 0) AS n_runs, last_probabilidad,
+       CASE WHEN n IS NULL THEN 'unscored' WHEN last_probabilidad >= 0.5 THEN 'warned'
+            WHEN highest >= 0.5 THEN 'cleared' ELSE 'missed' END AS outcome,
+       flagged_since, (default_date - flagged_since)::INT AS lead_days
+FROM defaults LEFT JOIN summary USING (id_cliente)
+"""

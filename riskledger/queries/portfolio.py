@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskledger.plans import portfolio
+from riskledger.plans import portfolio, receivables
 from riskledger.plans.accounts import build_accounts
 from riskledger.queries.period import MONTH_ENDS, YEAR_END
 from riskledger.sources.schemas import CHANGES, MASTER, PAYMENTS, VOUCHERS
@@ -38,6 +38,12 @@ def branch_portfolio_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.branch_rollup(read_sources(spark, data_dir))
 
 
+def voucher_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is still owed on each voucher at the year's end, or when payments settled it."""
+    tables = read_tables(spark, data_dir, MASTER, VOUCHERS, PAYMENTS)
+    return receivables.voucher_aging(*tables, YEAR_END)
+
+
 def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every branch and date, about how many clients were active in the trailing 30 days."""
     return portfolio.active_clients(*read_tables(spark, data_dir, MASTER, VOUCHERS, PAYMENTS))

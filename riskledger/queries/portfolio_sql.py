@@ -1,7 +1,12 @@
 """The portfolio queries in DuckDB SQL."""
 
 from riskledger.queries.ledger_sql import ACCOUNTS, POSTED_EVENTS
-from riskledger.queries.sources_sql import CLIENT_MASTER, DELINQUENT_STATUSES, KEPT_CHANGES
+from riskledger.queries.sources_sql import (
+    CLIENT_MASTER,
+    DELINQUENT_STATUSES,
+    KEPT_CHANGES,
+    KEPT_FACTS,
+)
 
 
 def _status_at(day: str) -> str:
@@ -84,3 +89,20 @@ SELECT CASE grouping(sucursal, month) WHEN 0 THEN 'month' WHEN 1 THEN 'branch' E
 FROM (SELECT *, date_trunc('month', fecha)::DATE AS month FROM ({POSTED_EVENTS}))
 GROUP BY ROLLUP (sucursal, month) HAVING count(*) > 0
 """
+
+VOUCHER_AGING = f"""
+WITH used AS (
+    SELECT *, sum(amount) OVER (PARTITION BY id_cliente, source ORDER BY fecha, seq) AS so_far
+    FROM ({KEPT_FACTS})
+    WHERE amount > 0 AND fecha <= DATE '2024-12-31'
+      AND (source = 'canje_vales' AND is_event OR source = 'pagos_bonos' AND code = 'PAG')),
+payments AS (SELECT id_cliente, fecha, so_far FROM used WHERE source = 'pagos_bonos'),
+totals AS (SELECT id_cliente, max(so_far) AS paid FROM payments GROUP BY id_cliente)
+SELECT v.seq, v.id_cliente, v.fecha, v.amount AS total,
+       least(v.amount, greatest(v.so_far - coalesce(t.paid, 0), 0))::DECIMAL(18, 2) AS outstanding,
+       CASE WHEN p.fecha IS NOT NULL THEN greatest(v.fecha, p.fecha) END AS settled_on,
+       (coalesce(settled_on, DATE '2024-12-31') - v.fecha)::INT AS days_open
+FROM (FROM used WHERE source = 'canje_vales') v
+ASOF LEFT JOIN payments p ON p.id_cliente = v.id_cliente AND v.so_far <= p.so_far
+LEFT JOIN totals t ON t.id_cliente = v.id_cliente
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 from unittest import mock
 
@@ -16,7 +17,8 @@ from riskledger.ml.forest import ForestSetting
 from riskledger.ml.model import RiskModel
 from riskledger.ml.tuning import Grid
 from riskledger.queries import streams_sql
-from riskledger.sources.schemas import SOURCE_COLUMNS
+from riskledger.sources.predictions import read_predictions
+from riskledger.sources.schemas import PAST_SCORES, SOURCE_COLUMNS
 from tests.portfolios import WORKED_EXAMPLE, WORKED_LEDGER
 from tests.support import (
     assert_same_rows,
@@ -24,6 +26,7 @@ from tests.support import (
     rows_of,
     run_sql,
     write_csv_sources,
+    write_tables,
 )
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -58,6 +61,15 @@ def test_from_csv_sources_to_predictions(spark, small_dir, tmp_path, capsys):
     )
     assert published == again and {flag for _, flag, _ in published} == {"1"}
 
+    calibration = tmp_path / "calibration"
+    score = partial(run, "score", ledger_files=ledger, model=model, calibration=calibration)
+    assert score(predictions=second) == 1
+    assert run("calibrate", data=small_dir, store=calibration) == 0
+    assert score(predictions=second) == 0
+    rows = sorted(read_csv_parts(second), key=lambda row: float(row["probabilidad"]))
+    rates = [float(row["calibrated"]) for row in rows]
+    assert len(rates) == len(published) and rates == sorted(rates) and rates[0] < rates[-1]
+
 
 def test_from_deliveries_to_a_ledger_and_features(spark, tmp_path):
     write_csv_sources(tmp_path, WORKED_EXAMPLE)
@@ -77,6 +89,35 @@ def test_from_deliveries_to_a_ledger_and_features(spark, tmp_path):
     assert_same_rows(stored.select("id_cliente", "pag_gpo_0"), [(1, 125), (2, 0)])
 
 
+def test_scores_of_separate_commands_add_up(spark, tmp_path):
+    july, august = date(2024, 7, 31), date(2024, 8, 31)
+    for run_date, score in ((july, 0.9), (august, 0.2)):
+        folder = tmp_path / str(run_date)
+        folder.mkdir()
+        data = write_tables(folder, {PAST_SCORES: [(1, run_date, score)]})
+        assert run("publish-runs", data=data, predictions=tmp_path / "runs") == 0
+        assert run("latest-scores", data=data, store=tmp_path / "store", output=folder / "out") == 0
+    published = read_predictions(spark, str(tmp_path / "runs"))
+    assert_same_rows(published, [(1, 1, 0.9, july), (1, 0, 0.2, august)])
+    assert_same_rows(spark.read.parquet(str(folder / "out")), [(1, august, 0, 0.2, july)])
+
+
+def test_snapshots_and_rejects_outlast_their_commands(spark, worked_dir, tmp_path):
+    on_sources = partial(run, sources=worked_dir, format="parquet")
+    for cutoff in ("2024-02-29", "2024-03-31"):
+        assert on_sources("snapshots", cutoffs=cutoff, store=tmp_path / "snapshots") == 0
+    stored = spark.read.parquet(str(tmp_path / "snapshots")).groupBy("cutoff").count()
+    assert_same_rows(stored, [(date(2024, 2, 29), 3), (date(2024, 3, 31), 3)])
+    assert on_sources("rejects", store=tmp_path / "rejects") == 0
+    reasons = spark.read.parquet(str(tmp_path / "rejects")).where("id_cliente = 9").select("reason")
+    assert_same_rows(reasons, [("unknown_client",)])
+
+
+def test_a_stream_can_accept_day_first_dates(spark, worked_dir, tmp_path):
+    assert run("stream", "ledger", "--day-first", data=worked_dir, store=tmp_path) == 0
+    assert spark.read.parquet(str(tmp_path / "ledger")).where("id_cliente = 5").count() == 1
+
+
 def test_merging_a_load(spark, worked_dir, tmp_path):
     assert run("merge-ledger", data=worked_dir, store=tmp_path, tag="january") == 0
     ledger = LedgerStore(spark, str(tmp_path)).read()
