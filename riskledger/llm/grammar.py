@@ -13,7 +13,7 @@ MIN_USES = 4
 
 
 class Grammar(NamedTuple):
-    """Symbol ``n_ids + r`` stands for ``lefts[r]`` then ``rights[r]``, ``lengths[r]`` ids in all."""
+    """Symbol ``n_ids + r`` stands for ``lefts[r]`` then ``rights[r]``: ``lengths[r]`` ids."""
 
     n_ids: int
     lefts: np.ndarray
@@ -45,62 +45,72 @@ def compress(ids: np.ndarray, n_ids: int) -> Grammar:
     Each pass replaces many pairs at once; where two overlap, the more frequent one wins. A rare
     pair can never become frequent, so later passes count only the pairs still in play.
     """
-    place_bits = len(ids).bit_length()
-    symbol_bits = min(31, (63 - place_bits) // 2)
-    sequence = ids.astype(np.int32)
-    lefts, rights, lengths = np.empty(0, np.int64), np.empty(0, np.int64), np.ones(n_ids, np.int64)
-    in_play = np.ones(len(ids), bool)
-    while len(lengths) + len(sequence) // MIN_USES < 1 << symbol_bits:
-        pairs, places, counts = _frequent_pairs(sequence, in_play, symbol_bits, place_bits)
-        in_play[:] = False
-        in_play[places] = True
-        wins = np.flatnonzero(_beats_neighbours(places, counts, len(sequence)))
-        pairs, places, counts = _keep_frequent(pairs[wins], places[wins])
-        if not len(counts):
+    n = len(ids)
+    symbol_bits = min(31, (63 - n.bit_length()) // 2)
+    # Symbols keep their places, linked to their neighbours. Place n stands for none.
+    sequence, following = np.append(ids, 0).astype(np.int32), np.arange(1, n + 2)
+    preceding = np.roll(following - 1, 1)
+    lefts, rights, lengths = sequence[:0], sequence[:0], np.ones(n_ids, np.int32)
+    in_play = np.zeros(n + 1, bool)
+    firsts = np.arange(max(n - 1, 0))
+    while len(lengths) + len(firsts) // MIN_USES < 1 << symbol_bits:
+        seconds = following.take(firsts)
+        ranks, pairs = _rank_pairs(sequence.take(firsts), sequence.take(seconds), symbol_bits)
+        winners = np.flatnonzero(_beats_neighbours(ranks, firsts[1:] == seconds[:-1]))
+        won = ranks.take(winners).astype(np.intp)
+        becomes_rule = np.bincount(won, minlength=len(pairs) + 1) >= MIN_USES
+        if not becomes_rule.any():
             break
-        new_lefts, new_rights = np.divmod(pairs[bounds_of(counts)[:-1]], 1 << symbol_bits)
-        sequence[places] = np.repeat(len(lengths) + np.arange(len(counts)), counts)
+        in_play[firsts] = ranks > 0
+        chosen = np.flatnonzero(becomes_rule.take(won))
+        winners = winners.take(chosen)
+        heads, tails = firsts.take(winners), seconds.take(winners)
+        symbols = np.cumsum(becomes_rule, dtype=np.int32) + len(lengths) - 1
+        sequence[heads], sequence[tails] = symbols.take(won.take(chosen)), -1
+        following[heads] = beyond = following.take(tails)
+        preceding[beyond] = heads
+        in_play[tails] = False
+        in_play[preceding.take(heads)] = True
+        in_play[[preceding[n], n]] = False
+        firsts = np.flatnonzero(in_play)
+
+        new_lefts, new_rights = np.divmod(pairs[becomes_rule[1:]], 1 << symbol_bits)
         lefts, rights = np.append(lefts, new_lefts), np.append(rights, new_rights)
         lengths = np.append(lengths, lengths[new_lefts] + lengths[new_rights])
-        stays, is_new = np.ones(len(sequence), bool), np.zeros(len(sequence), bool)
-        is_new[places] = True
-        stays[1:] = ~is_new[:-1]
-        staying = np.flatnonzero(stays)
-        sequence, in_play = sequence[staying], in_play[staying]
-        in_play[:-1] |= is_new[staying[1:]]
-    parts = (lefts, rights, lengths[n_ids:], sequence)
+    parts = (lefts, rights, lengths[n_ids:], sequence[:n].compress(sequence[:n] >= 0))
     return Grammar(n_ids, *(part.astype(np.uint32) for part in parts))
 
 
-def _frequent_pairs(
-    sequence: np.ndarray, in_play: np.ndarray, symbol_bits: int, place_bits: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One sort of (left, right, place) keys groups equal pairs."""
-    places = np.flatnonzero(in_play[:-1])
-    keys = sequence[places].astype(np.int64)
-    keys <<= symbol_bits
-    keys |= sequence[1:][places]
+def _rank_pairs(lefts: np.ndarray, rights: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each occurrence's rank by frequency, from 1 upwards or 0 if rare, and the pairs by rank."""
+    place_bits = len(lefts).bit_length()
+    keys = lefts.astype(np.int64)
+    keys <<= bits
+    keys |= rights
     keys <<= place_bits
-    keys |= places
+    keys |= np.arange(len(keys))
     keys.sort()
-    return _keep_frequent(keys >> place_bits, keys & (1 << place_bits) - 1)
-
-
-def _keep_frequent(pairs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Of sorted pairs and their places, those that occur often enough, and each one's count."""
-    counts = np.diff(run_bounds(pairs))
-    frequent = np.repeat(counts >= MIN_USES, counts)
-    return pairs[frequent], places[frequent], counts[counts >= MIN_USES]
-
-
-def _beats_neighbours(places: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
-    """Whether each occurrence outranks both that overlap it. In a run, every other one does."""
-    ranks = np.empty(len(counts), np.int32)
-    ranks[np.argsort(counts, kind="stable")] = np.arange(1, len(counts) + 1)
-    padded = np.zeros(length + 2, np.int32)
-    rank = padded[1:-1]
-    rank[places] = np.repeat(ranks, counts)
-    repeats = np.flatnonzero((rank == padded[:-2]) & (rank > 0))
+    reach, is_frequent = MIN_USES - 1, np.zeros(len(keys), bool)
+    repeats = keys[reach:] ^ keys[:-reach] < 1 << place_bits
+    for offset in range(MIN_USES):
+        is_frequent[offset : offset + len(repeats)] |= repeats
+    keys = keys.compress(is_frequent)
+    bounds = run_bounds(keys >> place_bits)
+    counts = np.diff(bounds)
+    order = np.argsort(counts, kind="stable")
+    by_pair, ranks = np.empty(len(counts), np.int32), np.zeros(len(lefts), np.int32)
+    by_pair[order] = np.arange(1, len(counts) + 1)
+    ranks[keys & (1 << place_bits) - 1] = np.repeat(by_pair, counts)
+    return ranks, keys[bounds[order]] >> place_bits
+
+
+def _beats_neighbours(ranks: np.ndarray, overlaps_next: np.ndarray) -> np.ndarray:
+    """Whether each occurrence outranks those that overlap it. In a run, every other one does."""
+    ranks = ranks.copy()
+    repeats = np.flatnonzero(overlaps_next & (ranks[1:] == ranks[:-1]) & (ranks[1:] > 0)) + 1
     opens = opens_run(repeats - np.arange(len(repeats)))
-    rank[repeats[(repeats - np.maximum.accumulate(repeats * opens)) % 2 == 0]] = 0
-    return ((rank > padded[:-2]) & (rank > padded[2:]))[places]
+    ranks[repeats[(repeats - np.maximum.accumulate(repeats * opens)) % 2 == 0]] = 0
+    wins = ranks > 0
+    wins[1:] &= ~overlaps_next | (ranks[1:] > ranks[:-1])
+    wins[:-1] &= ~overlaps_next | (ranks[:-1] > ranks[1:])
+    return wins

@@ -58,8 +58,8 @@ class PrefixCounter:
     """Counts by dynamic programming over the last token of each prefix.
 
     Dropping the last token of a BPE encoding leaves the encoding of what is left. The last token of
-    a prefix is thus the only one that ends there and may follow the last token of the shorter prefix
-    before it, and the count is one more than that prefix's.
+    a prefix is thus the only one that ends there and may follow the last token of the shorter
+    prefix before it, and the count is one more than that prefix's.
     """
 
     def __init__(self, definition: str) -> None:
@@ -68,10 +68,12 @@ class PrefixCounter:
         self._merge = tokenizer.model.tokenize
         self._tokens = {token: token for token in tokenizer.get_vocab(with_added_tokens=False)}
         self._longest = max(map(len, self._tokens))
-        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        added = [
+            re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()
+        ]
         self._added = re.compile("|".join(added) or "(?!)")
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._steps = WordMemo(lambda words: list(map(self._word_steps, words)), np.int16)
+        self._steps = WordMemo(self._steps_of_words, np.int16)
 
     def count(self, texts: Ragged) -> Ragged:
         """For each text, zero and then the count after each of its code points."""
@@ -84,6 +86,10 @@ class PrefixCounter:
         sizes = np.diff(char_bounds) + 1
         return Ragged(counts - np.repeat(after_bytes[texts.bounds[:-1]], sizes), bounds_of(sizes))
 
+    def _steps_of_words(self, words: Ragged) -> Ragged:
+        steps = b"".join(map(self._word_steps, words.to_binary().to_numpy(zero_copy_only=False)))
+        return Ragged(np.frombuffer(steps, np.int16), words.bounds)
+
     def _word_steps(self, word: bytes) -> bytes:
         """By how much each byte changes the count. An added token is plain text until complete."""
         text, counts, done = word.decode(), [0], 0

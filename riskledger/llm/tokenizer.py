@@ -5,35 +5,41 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Sequence
-from functools import lru_cache
-from itertools import pairwise
+from collections.abc import Callable
+from functools import lru_cache, reduce
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from riskledger.errors import InputError, SettingError
-from riskledger.llm.arrays import Ragged, bounds_of
+from riskledger.llm.arrays import Ragged, bounds_of, mix, padded_rows
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_SPACES = b" \t\n\v\f\r"
 _PUNCTUATION = b".,;:!?"
 # The last but one byte of the UTF-8 forms of the white space characters beyond ASCII.
 _BEFORE_END_OF_WIDE_SPACE = b"\xc2\x80\x81\x9a"
-
-_REMEMBERED_WORDS = 300_000
-_LONGEST_REMEMBERED = 40
+# In the spelling of byte-level tokens: a space after anything but white space.
+_SPACE_AFTER_LETTER = re.compile("(?<=[^ĠĉĊč])(?<!Âł)Ġ")
+
+# A memo takes at most 85 MB.
+_SLOT_BITS = 22
+_KEY_BYTES = 24
+_MAX_ENTRIES = 1_400_000
+_POOL_BYTES = 28_000_000
 _WORDS_PER_CALL = 200
 
 
 def read_definition(path: str | None = None) -> str:
     """The JSON text of a byte-level BPE tokenizer, by default ``DEFAULT_FILE`` in TOKENIZER_DIR.
 
-    The file is read where the application starts, and its text travels with the tasks. It must split
-    texts by the usual byte-level pattern and not rewrite them, or words would not stand alone.
+    The file is read where the application starts, and its text travels with the tasks. It must
+    split texts by the usual byte-level pattern and not rewrite them, or words would not stand
+    alone.
     """
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise InputError("Name a tokenizer file, or set TOKENIZER_DIR")
@@ -69,15 +75,23 @@ def cut_into_words(texts: Ragged) -> Ragged:
     """
     data = texts.values
     is_space = (data == 32) | (data - np.uint8(9) < 5)
-    is_letter = (data | 32) - np.uint8(ord("a")) < 26
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = is_space[1:] & (data[:-1] > 32)
     cuts[2:-1] &= (data[1:-1] < 128) | ~_is_any(data[:-2], _BEFORE_END_OF_WIDE_SPACE)
-    cuts[1:-1] |= is_letter[:-1] & _is_any(data[1:], _PUNCTUATION)
+    cuts[1:-1] |= _is_letter(data)[:-1] & _is_any(data[1:], _PUNCTUATION)
     cuts[texts.bounds] = True
     return Ragged(data, np.flatnonzero(cuts))
 
 
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    """Whether each byte belongs to a letter of ASCII, or of Latin-1 from À on but for × and ÷."""
+    found = (data | 32) - np.uint8(ord("a")) < 26
+    accented = (data[:-1] == 0xC3) & (data[1:] | 32 != 0xB7)
+    found[:-1] |= accented
+    found[1:] |= accented
+    return found
+
+
 def _is_any(data: np.ndarray, wanted: bytes) -> np.ndarray:
     found = np.zeros(len(data), bool)
     for byte in wanted:
@@ -86,76 +100,94 @@ def _is_any(data: np.ndarray, wanted: bytes) -> np.ndarray:
 
 
 class WordMemo:
-    """Turns texts into numbers word by word, and remembers a bounded number of recent words.
+    """Turns texts into numbers word by word, and remembers short words in arrays of a fixed size.
 
-    ``compute`` gives, for each word, its numbers as the bytes of an array of ``dtype``.
+    ``compute`` gives the numbers, of type ``dtype``, of words that are not remembered. A hash picks
+    the slot in which a word's entry is noted, and the entry's key holds the word's bytes.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Sequence[bytes]], dtype: type) -> None:
+    def __init__(self, compute: Callable[[Ragged], Ragged], dtype: type) -> None:
         self._compute = compute
-        self._dtype = np.dtype(dtype)
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._entry_in_slot = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._keys = np.zeros((_MAX_ENTRIES, _KEY_BYTES // 8), np.uint64)
+        pool = np.zeros(_POOL_BYTES, np.uint8).view(dtype)
+        self._known = Ragged(pool, np.zeros(_MAX_ENTRIES, np.int32))
+        # Entry 0 stays empty; no word has its key.
+        self._n_entries = 1
 
     def __call__(self, texts: Ragged) -> Ragged:
         words = cut_into_words(texts)
         coded = words.to_binary().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values, bounds = Ragged.of_bytes(pa.array(self._look_up(distinct), pa.large_binary()))
-        by_word = Ragged(values.view(self._dtype), bounds // self._dtype.itemsize)
-        numbers = by_word.take(coded.indices.to_numpy())
+        numbers = self._look_up(Ragged.of_bytes(coded.dictionary)).take(coded.indices.to_numpy())
         return Ragged(numbers.values, numbers.bounds[np.searchsorted(words.bounds, texts.bounds)])
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._recent) > _REMEMBERED_WORDS:
-            self._recent, self._older = {}, self._recent
-        found = list(map(self._recent.get, words))
-        absent = [i for i, numbers in enumerate(found) if numbers is None]
-        for i in absent:
-            found[i] = self._older.get(words[i])
-        new = [i for i in absent if found[i] is None]
-        for i, numbers in zip(new, self._compute([words[i] for i in new]), strict=True):
-            found[i] = numbers
-        self._recent.update(
-            (words[i], found[i]) for i in absent if len(words[i]) <= _LONGEST_REMEMBERED
-        )
-        return found
+    def _look_up(self, words: Ragged) -> Ragged:
+        is_short = words.sizes < _KEY_BYTES
+        keys = padded_rows(words.values, words.bounds[:-1], words.sizes * is_short, _KEY_BYTES)
+        keys = keys.view(np.uint64)
+        hashes = reduce(lambda so_far, part: mix(so_far + part), keys.T, np.uint64(0))
+        slots = hashes >> (64 - _SLOT_BITS)
+        entries = self._entry_in_slot[slots]
+        is_known = is_short & (self._keys.take(entries, axis=0) == keys).all(axis=1)
+        new = np.flatnonzero(~is_known)
+        known, computed = self._known.take(entries[is_known]), self._compute(words.take(new))
+        short = np.flatnonzero(is_short[new])
+        self._remember(slots[new[short]], keys[new[short]], computed.take(short))
+        return Ragged.interleave(is_known, known, computed)
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, numbers: Ragged) -> None:
+        first, stop = self._n_entries, self._n_entries + len(slots)
+        bounds = self._known.bounds[first] + numbers.bounds
+        if stop >= _MAX_ENTRIES or bounds[-1] > len(self._known.values):
+            # Frequent words come early, so the later half of the entries makes room.
+            self._n_entries = first // 2 + 1
+            self._entry_in_slot[self._entry_in_slot >= self._n_entries] = 0
+            return
+        self._entry_in_slot[slots] = np.arange(first, stop)
+        self._keys[first:stop] = keys
+        self._known.bounds[first : stop + 1] = bounds
+        self._known.values[bounds[0] : bounds[-1]] = numbers.values
+        self._n_entries = stop
 
 
 class Encoder:
     """The ids that the tokenizers library gives without special tokens, truncation or padding."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, on which the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._without_pattern = Tokenizer(self._tokenizer.model)
+        self._without_pattern.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         vocabulary = self._tokenizer.get_vocab()
         self.n_ids = max(vocabulary.values()) + 1
         # A byte-level token spells each of its bytes with one character.
         self._n_bytes = np.zeros(self.n_ids, np.int64)
         self._n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._spaces_divide = not any(map(_SPACE_AFTER_LETTER.search, vocabulary))
         self.encode = WordMemo(self._encode_words, np.uint32)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Words that open with white space and do not end in it can share a call without mixing."""
-        texts = [word.decode() for word in words]
-        joinable = [word[0] in _SPACES and not text[-1].isspace() for word, text in zip(words, texts)]
-        together = [text for text, joins in zip(texts, joinable) if joins]
-        ids: list[int] = []
-        for first in range(0, len(together), _WORDS_PER_CALL):
-            ids += self._ids("".join(together[first : first + _WORDS_PER_CALL]))
-        word_bounds = bounds_of([len(word) for word, joins in zip(words, joinable) if joins])
-        numbers = np.array(ids, np.uint32)
-        cuts = np.searchsorted(bounds_of(self._n_bytes[numbers]), word_bounds) * numbers.itemsize
-        content = numbers.tobytes()
-        shared = (content[start:stop] for start, stop in pairwise(cuts.tolist()))
-        return [
-            next(shared) if joins else np.array(self._ids(text), np.uint32).tobytes()
-            for text, joins in zip(texts, joinable)
-        ]
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _encode_words(self, words: Ragged) -> Ragged:
+        """The library spends half its time on the pattern, which a space and letters can skip."""
+        data, starts = words.values, words.bounds[:-1]
+        n_others = np.diff(bounds_of(~_is_letter(data))[words.bounds])
+        is_plain = (data[starts] == 32) & (n_others == 1) & (words.sizes > 1) & self._spaces_divide
+        plain = self._through(self._without_pattern, words.take(np.flatnonzero(is_plain)))
+        others = self._through(self._tokenizer, words.take(np.flatnonzero(~is_plain)))
+        return Ragged.interleave(is_plain, plain, others)
+
+    def _through(self, tokenizer: Tokenizer, words: Ragged) -> Ragged:
+        """Words share a call to the library wherever they would be cut apart again."""
+        stay_apart = np.zeros(len(words.values) + 1, bool)
+        stay_apart[cut_into_words(Ragged(words.values, words.bounds[[0, -1]])).bounds[:-1]] = True
+        opens_call = ~stay_apart[words.bounds]
+        opens_call[::_WORDS_PER_CALL] = True
+        texts = Ragged(words.values, words.bounds[opens_call]).to_binary().cast(pa.string())
+        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        return Ragged(ids, np.searchsorted(bounds_of(self._n_bytes[ids]), words.bounds))
 
 
 @lru_cache(maxsize=1)
