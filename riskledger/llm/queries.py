@@ -33,9 +33,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def through_token_files(docs: DataFrame) -> DataFrame:
-    """Write the documents as token files, and list each one's place and checksum as read back."""
-    folder = scratch_folder(docs.sparkSession)
+def through_token_files(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write token files, by default to scratch, and list each row's place and checksum in them."""
+    folder = folder or scratch_folder(docs.sparkSession)
     write_token_files(docs, folder)
     return read_token_files(docs.sparkSession, folder).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
