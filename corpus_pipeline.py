@@ -1,7 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage works on all that the one before it kept, and all but the last return the columns that
-they were given. The operators' docstrings say what becomes of nulls, repeated rows and empty tables.
+they were given. The operators' docstrings say what becomes of nulls, repeated rows and empty
+tables.
 """
 
 from __future__ import annotations
@@ -36,9 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed_documents(docs, SOURCE_MIX)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every row as token ids, and list its place, length and checksum as read back."""
-    return through_token_files(docs)
+    return through_token_files(docs, output)
 
 
 STAGES = [
@@ -50,9 +53,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    The token files go to the new folder ``output``. Without one they last as long as the session.
+    """
+    *earlier, (_, last) = STAGES
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in earlier:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir, output)
