@@ -35,7 +35,7 @@ class Ragged(NamedTuple):
 
     @classmethod
     def interleave(cls, is_first: np.ndarray, first: Ragged, second: Ragged) -> Ragged:
-        """The next sequence of ``first`` wherever ``is_first`` holds, and else that of ``second``."""
+        """The next sequence of ``first`` wherever ``is_first`` holds, else of ``second``."""
         bounds = np.concatenate([first.bounds[:-1], first.bounds[-1] + second.bounds])
         places = np.where(is_first, np.cumsum(is_first), is_first.sum() + np.cumsum(~is_first))
         return cls(np.concatenate([first.values, second.values]), bounds).take(places - 1)
@@ -96,7 +96,7 @@ def above_run_minimum(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def stretches(bounds: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut sequences into consecutive groups of up to ``limit`` values; a longer one stands alone."""
+    """Group consecutive sequences up to ``limit`` values; a longer one stands alone."""
     first = 0
     while first < len(bounds) - 1:
         stop = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1)
@@ -143,7 +143,7 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
 
 
 def pack(values: np.ndarray) -> bytes:
-    """An array compressed with zstd, as planes: the first byte of every element, then the second."""
+    """An array compressed with zstd, as planes: every element's first byte, then its second."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
     return _COMPRESSOR.compress(planes.tobytes())
 

@@ -39,7 +39,8 @@ class Walk(NamedTuple):
     @classmethod
     def draw(cls, width: int, random: np.random.Generator) -> Walk:
         steps = random.choice(max(width, _MIN_STEPS), _SAMPLED_STEPS, replace=False)
-        return cls(width, random.integers(1 << 64, dtype=np.uint64) | 1, tuple(sorted(steps.tolist())))
+        coin_seed = random.integers(1 << 64, dtype=np.uint64) | 1
+        return cls(width, coin_seed, tuple(sorted(steps.tolist())))
 
     def offsets(self, words: np.ndarray) -> np.ndarray:
         """For each sampled step and each start, how many words the walk has moved on by then.

@@ -12,7 +12,7 @@ from riskledger.operators.joins import lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links between a ``node`` and a smaller ``parent``, link each to its component's smallest.
+    """From links of a ``node`` to a smaller ``parent``, link each to its component's smallest.
 
     Each pass contracts the links within every partition and then points nodes at their
     grandparents. Links are dealt out by their larger end, so the hub of a huge component gathers

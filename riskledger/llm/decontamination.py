@@ -45,7 +45,9 @@ class LeakSearch:
             raise SettingError("min_words and block_bytes must be at least 1")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """Add ``leaks``: the (item_id, distance) of each item that the text holds, ordered by item.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Texts are compared as words, without case and
@@ -77,7 +79,8 @@ def drop_contaminated(
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     items = benchmark.selectExpr("CAST(item_id AS bigint) AS item_id", f"{TEXT} AS text")
     items = items.where("text != ''").distinct()
-    n_blocks = -(-items.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0] // block_bytes)
+    n_bytes = items.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    n_blocks = -(-n_bytes // block_bytes)
     for block in range(n_blocks):
         chosen = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").toArrow()
         yield chosen.sort_by([("item_id", "ascending"), ("text", "ascending")])

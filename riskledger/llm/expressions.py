@@ -29,5 +29,6 @@ def running_sums(numbers: str) -> str:
         """aggregate(
                sequence(0, int(log2(size(_terms) + 1))), _terms,
                (_sums, _pass) -> transform(
-                   _sums, (_sum, _i) -> _sum + coalesce(get(_sums, _i - shiftleft(1, _pass)), 0)))""",
+                   _sums,
+                   (_sum, _i) -> _sum + coalesce(get(_sums, _i - shiftleft(1, _pass)), 0)))""",
     )

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ class Recipe:
         if isinstance(self.weights, Mapping):
             weights = {name: Fraction(self.weights.get(name, 0)) for name in names}
         else:
-            weights = {n: Fraction(self.weights[i % len(self.weights)]) for i, n in enumerate(names)}
+            weights = dict(zip(names, cycle(map(Fraction, self.weights))))
         targets = dict.fromkeys(names, Fraction(0))
         words_left, weight_left = Fraction(self.share) * sum(sizes.values()), sum(weights.values())
         for name in sorted(filter(weights.get, names), key=lambda n: sizes[n] / weights[n]):
@@ -123,7 +124,7 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
         .selectExpr("row", "size", "filter(takes, take -> take.epoch = epoch) AS takes")
         .selectExpr("row", f"if({is_whole}, NULL, {cut}) AS cut")
         .selectExpr(
-            *(f"{changed.get(name, f'row.{quoted(name)}')} AS {quoted(name)}" for name in docs.columns)
+            *(f"{changed.get(c, 'row.' + quoted(c))} AS {quoted(c)}" for c in docs.columns)
         )
     )
 
@@ -151,7 +152,7 @@ def _row_key(docs: DataFrame) -> str:
 
 
 def _with_takes(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each ``row`` that the mix takes from. The join reuses the shuffle that drops exact repeats."""
+    """Each ``row`` that the mix takes from. The join reuses the shuffle that drops repeats."""
     rows = docs.selectExpr("struct(*) AS row", f"{_row_key(docs)} AS row_key")
     plan = plan_mixture(docs, recipe).where("taken > 0").select("row_key", "size", "takes")
     return rows.dropDuplicates(["row_key"]).join(plan, "row_key")
@@ -168,11 +169,14 @@ def _plan_sources(totals: DataFrame, recipe: Recipe) -> tuple[DataFrame, np.ndar
         epochs, rest = divmod(round(target), max(sizes[name], 1))
         n_draws.append(epochs * n_blocks - (-rest // recipe.block_words))
         rows.append((name, number, sizes[name], n_blocks, float(target), round(target)))
-    ddl = "source string, source_number int, source_size long, n_blocks long, target double, goal long"
+    ddl = """source string, source_number int, source_size long, n_blocks long,
+             target double, goal long"""
     return small_table(totals.sparkSession, rows, ddl), np.array(n_draws, np.int64)
 
 
-def _slots(spark: SparkSession, sources: DataFrame, n_draws: np.ndarray, recipe: Recipe) -> DataFrame:
+def _slots(
+    spark: SparkSession, sources: DataFrame, n_draws: np.ndarray, recipe: Recipe
+) -> DataFrame:
     """Every slot of every shard with its source, epoch, block, and how many words it may take."""
     n_shards = -(-int(n_draws.sum()) // recipe.shard_blocks)
     counts = map_batches(
@@ -186,7 +190,8 @@ def _slots(spark: SparkSession, sources: DataFrame, n_draws: np.ndarray, recipe:
     return (
         counts.join(F.broadcast(sources), "source_number")
         .selectExpr("*", "explode(sequence(0, count - 1)) AS k")
-        .selectExpr("*", "(first_draw + k) DIV n_blocks AS epoch", "(first_draw + k) % n_blocks AS turn")
+        .selectExpr("*", "first_draw + k AS draw")
+        .selectExpr("*", "draw DIV n_blocks AS epoch", "draw % n_blocks AS turn")
         .selectExpr(
             "shard",
             f"{permuted('first_slot + k', 'n_slots', f'{recipe.seed}L, shard')} AS slot",

@@ -29,8 +29,9 @@ def lay_end_to_end(rows: DataFrame, by: Sequence[str], order: Sequence[str], siz
     """Give each row its ``start``: the sum of the column ``size`` over its group's earlier rows.
 
     The first column of ``order`` is a 64-bit hash. Its leading bits cut every group into even
-    lanes, so no task holds a whole group, and nothing depends on sampled boundaries. A lane's offset
-    travels as an extra first row, which lets the rows be shuffled once and joined to nothing.
+    lanes, so no task holds a whole group, and nothing depends on sampled boundaries. A lane's
+    offset travels as an extra first row, which lets the rows be shuffled once and joined to
+    nothing.
     """
     bits = (_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
     laned = rows.selectExpr("*", f"shiftright({order[0]}, {64 - bits}) AS _lane")
@@ -48,8 +49,8 @@ def lay_end_to_end(rows: DataFrame, by: Sequence[str], order: Sequence[str], siz
 def permuted(index: str, count: str, key: str) -> str:
     """The image of ``index`` under the permutation of 0 to ``count - 1`` that ``key`` selects.
 
-    A Feistel network permutes the smallest square that holds ``count``. An image beyond ``count`` is
-    sent through again until it falls inside (cycle walking). It cannot meet any of the square's
+    A Feistel network permutes the smallest square that holds ``count``. An image beyond ``count``
+    is sent through again until it falls inside (cycle walking). It cannot meet any of the square's
     surplus numbers twice, so their number bounds the walk exactly.
     """
 

@@ -17,7 +17,8 @@ from riskledger.llm.tasks import TEXT
 class Rule(NamedTuple):
     """A document passes if ``low * per <= measure <= high * per``.
 
-    ``measure`` and ``per`` are names from ``MEASURES``; without ``per`` the bounds are plain counts.
+    ``measure`` and ``per`` are names from ``MEASURES``; without ``per`` the bounds are plain
+    counts.
     """
 
     name: str
@@ -81,8 +82,8 @@ def judge_quality(
     listed language count; if a ``lang`` column names an unlisted one, their rules are skipped.
 
     Every row is judged on its own and in full, so ids may be null or repeated. A null text is empty
-    and measures zero. Other columns pass through, but for an earlier ``quality``, which is replaced.
-    An empty table gives an empty result.
+    and measures zero. Other columns pass through, but for an earlier ``quality``, which is
+    replaced. An empty table gives an empty result.
     """
     unlisted = "false"
     if "lang" in docs.columns:

@@ -32,7 +32,8 @@ class SecretRule(NamedTuple):
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
     ),
@@ -76,7 +77,8 @@ def find_secrets(
     return lookup(keyed, candidates, "doc_key").selectExpr(
         *(f"row.{quoted(name)}" for name in docs.columns if name.lower() != "secrets"),
         f"""transform(sort_array(concat({", ".join(per_rule)})),
-                      _s -> struct(_s.kind AS kind, _s.start AS start, _s.end AS end)) AS secrets""",
+                      _s -> struct(_s.kind AS kind, _s.start AS start, _s.end AS end)
+                      ) AS secrets""",
     )
 
 
@@ -96,7 +98,8 @@ def _spans(rule: SecretRule, rank: int) -> str:
                          (_match, _gap) -> length(_gap) + length(_match))"""
     secrets = f"regexp_extract_all(text, {pattern}, {rule.group})" if rule.group else "_matches"
     spans = f"""zip_with({secrets}, {running_sums(steps)}, (_secret, _end) -> struct(
-        _end - length(_secret) AS start, {rank} AS rank, _end AS end, {literal(rule.kind)} AS kind))"""
+        _end - length(_secret) AS start, {rank} AS rank, _end AS end,
+        {literal(rule.kind)} AS kind))"""
     return let(
         "_matches",
         f"regexp_extract_all(text, {pattern}, 0)",

@@ -25,8 +25,8 @@ def assign_shards(
 
     Every row gets a place of its own, also with a null id or a null, empty or very long text. Equal
     texts are not kept together, and rows equal in all keys fill their places in either order. Other
-    columns pass through, but for an earlier ``shard`` or ``slot``, which is replaced. An empty table
-    gives an empty result.
+    columns pass through, but for an earlier ``shard`` or ``slot``, which is replaced. An empty
+    table gives an empty result.
     """
     if n_shards < 1 or not keys:
         raise SettingError("Sharding needs at least one shard and one key")
@@ -49,7 +49,7 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int, seed: int = 0) -> None:
-    """Write Parquet folders ``shard=<n>`` to a new path; a folder's files by name are in slot order.
+    """Write Parquet folders ``shard=<n>`` to a new path, whose files by name are in slot order.
 
     Each task writes a range of slots, so a shard may be far larger than a task.
     """

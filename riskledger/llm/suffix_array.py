@@ -78,7 +78,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
 
 
 def _first_keys(data: np.ndarray) -> np.ndarray:
-    """Each suffix's first bytes, then how many of them exist, so that the end sorts before a zero."""
+    """Each suffix's first bytes, then how many of them exist, so the end sorts before a zero."""
     keys = eight_bytes(data).byteswap()
     keys &= ~np.uint64((1 << 64 - 8 * _FIRST_DEPTH) - 1)
     keys[:-_FIRST_DEPTH] |= np.uint64(_FIRST_DEPTH << _BITS)

@@ -30,7 +30,7 @@ def ship_library(spark: SparkSession) -> None:
     if spark.sparkContext in _supplied:
         return
     package = Path(__file__).resolve().parents[1]
-    # A library that was itself imported from an archive came with --py-files, as it does there.
+    # A library imported from an archive came with --py-files, so the executors have it already.
     if package.is_dir():
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:

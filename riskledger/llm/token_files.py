@@ -1,10 +1,10 @@
 """Token ids on disk: shards of whole documents, each compressed into a grammar of its own.
 
 A folder holds two Parquet tables. ``shards`` has a row per shard, in ascending order of ``doc_id``:
-its documents' ids and token counts, and its grammar's rules, expansion lengths and sequence. Each of
-those arrays is unsigned 32-bit, stored as four zstd-compressed byte planes, lowest first. A shard's
-``offset`` counts from the start of its ``part``, the output of one task. ``parts`` says where each
-part starts; it is written last and marks the folder as finished.
+its documents' ids and token counts, and its grammar's rules, expansion lengths and sequence. Each
+of those arrays is unsigned 32-bit, stored as four zstd-compressed byte planes, lowest first. A
+shard's ``offset`` counts from the start of its ``part``, the output of one task. ``parts`` says
+where each part starts; it is written last and marks the folder as finished.
 """
 
 from __future__ import annotations
@@ -73,7 +73,9 @@ def read_token_files(
     """
     if filesystem.finished_at(spark, filesystem.join(path, "parts")) is None:
         raise InputError(f"{path} holds no finished token files")
-    shards, parts = (spark.read.parquet(filesystem.join(path, name)) for name in ("shards", "parts"))
+    shards, parts = (
+        spark.read.parquet(filesystem.join(path, name)) for name in ("shards", "parts")
+    )
     if between:
         shards = shards.where(f"max_doc_id >= {between[0]:d} AND min_doc_id <= {between[1]:d}")
     return map_batches(

@@ -25,7 +25,9 @@ class Query(NamedTuple):
     terms: tuple[Query | str, ...]
 
     def trigrams(self) -> set[str]:
-        return {g for term in self.terms for g in ([term] if _is_trigram(term) else term.trigrams())}
+        return {
+            g for term in self.terms for g in ([term] if _is_trigram(term) else term.trigrams())
+        }
 
     def holds_for(self, present: str) -> str:
         """The SQL condition on an array of the trigrams that a text has."""
@@ -59,7 +61,8 @@ def search(postings: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     """Intersect postings: each ``doc_key`` that meets a query, with the names of those ``met``."""
     wanted = sorted({trigram for query in queries.values() for trigram in query.trigrams()})
     met = ", ".join(
-        f"if({query.holds_for('present')}, {literal(name)}, NULL)" for name, query in queries.items()
+        f"if({query.holds_for('present')}, {literal(name)}, NULL)"
+        for name, query in queries.items()
     )
     return (
         postings.where(one_of("trigram", wanted))

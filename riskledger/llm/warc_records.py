@@ -41,7 +41,7 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
 
 
 def segments(record: Record, limit: int) -> Iterator[Record]:
-    """The record itself if its block fits ``limit``; else its first part and continuation records."""
+    """The record itself if its block fits ``limit``; else its first part and continuations."""
     total, origin = len(record.block), record.fields["WARC-Record-ID"]
     if total <= limit:
         yield record
@@ -80,7 +80,7 @@ def http_head(**framing: object) -> bytes:
 
 
 def chunked_response(payload: bytes) -> bytes:
-    chunks = (payload[start : start + _CHUNK_BYTES] for start in range(0, len(payload), _CHUNK_BYTES))
+    chunks = (payload[at : at + _CHUNK_BYTES] for at in range(0, len(payload), _CHUNK_BYTES))
     framed = (b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in (*chunks, b""))
     return b"".join([http_head(transfer_encoding="chunked"), *framed])
 

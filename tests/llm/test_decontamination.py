@@ -28,7 +28,9 @@ def plain_distance(item, text):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.integers(0, 3), min_size=1, max_size=70), st.lists(st.integers(0, 3), max_size=90))
+@given(
+    st.lists(st.integers(0, 3), min_size=1, max_size=70), st.lists(st.integers(0, 3), max_size=90)
+)
 def test_bit_vector_distance_equals_the_plain_table(item, text):
     assert edit_distance_within(item, text) == plain_distance(item, text)
 
@@ -39,7 +41,8 @@ def test_recall_and_distances_against_brute_force(spark):
         item_id, item = ITEMS[doc_id % len(ITEMS)]
         allowed = len(item.split()) // 5
         n_edits = [0, 1, allowed, allowed, allowed + 2][doc_id // len(ITEMS) % 5]
-        text = f"{prose(doc_id, doc_id % 7)} {edited(item, n_edits, doc_id)} {prose(~doc_id, doc_id % 3)}"
+        before, after = prose(doc_id, doc_id % 7), prose(~doc_id, doc_id % 3)
+        text = f"{before} {edited(item, n_edits, doc_id)} {after}"
         rows.append((doc_id, text))
         distance = plain_distance(re.findall(r"\w+", item), re.findall(r"\w+", text))
         if distance <= allowed:
@@ -56,7 +59,7 @@ def test_case_and_punctuation_hide_nothing_and_texts_do_not_join(spark):
     item = ITEMS[10][1]
     words = re.findall(r"\w+", item)
     rows = [
-        (1, "“" + "” — “".join(words).title() + "”"),
+        (1, "“" + "”\u00a0— “".join(words).title() + "”"),
         (2, " ".join(words[:12])),
         (3, " ".join(words[12:])),
         (4, f"{prose(4, 60_000)} {item}"),

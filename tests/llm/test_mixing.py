@@ -11,7 +11,7 @@ from riskledger.llm import mixing
 from riskledger.llm.mixing import Recipe, mixed_blocks, mixed_documents, plan_mixture, shard_counts
 from riskledger.session import small_table
 from tests.llm.corpora import odd_documents, with_columns, words_of
-from tests.support import assert_same_rows, spark_settings
+from tests.support import assert_same_rows, rows_of, spark_settings
 
 RECIPE = Recipe((5, 2, 1), block_words=16, shard_blocks=20)
 SOURCES = ["B", *["a"] * 3, *["é"] * 12, *[None] * 4]
@@ -20,18 +20,22 @@ ROWS = [(n, " ".join(f"{n}:{k}" for k in range(n * 7 % 53)), SOURCES[n % 20]) fo
 
 
 def sourced(spark, rows, n_partitions=3):
-    return small_table(spark, rows, "doc_id long, text string, source string").repartition(n_partitions)
+    table = small_table(spark, rows, "doc_id long, text string, source string")
+    return table.repartition(n_partitions)
 
 
 def test_targets_stop_at_three_epochs_and_the_rest_is_shared_again():
     targets = Recipe((5, 2, 1)).targets({None: 0, "c": 890, "b": 100, "a": 10})
     assert list(targets.items()) == [("a", 30), ("b", 300), ("c", 670), (None, 0)]
-    assert Recipe({"a": 1, "b": 3}, share=0.5).targets({"a": 40, "b": 40, "c": 80}) == {"a": 20, "b": 60, "c": 0}
+    by_name = Recipe({"a": 1, "b": 3}, share=0.5)
+    assert by_name.targets({"a": 40, "b": 40, "c": 80}) == {"a": 20, "b": 60, "c": 0}
 
 
 def test_shard_counts_fill_the_shards_and_use_every_draw_once():
     n_draws = np.array([5000, 0, 1999, 3, 1000])
-    firsts, counts = map(np.array, zip(*(shard_counts(n_draws, 100, shard, 0) for shard in range(81))))
+    firsts, counts = map(
+        np.array, zip(*(shard_counts(n_draws, 100, shard, 0) for shard in range(81)))
+    )
     assert counts.sum(axis=1).tolist() == [100] * 80 + [2]
     assert counts.sum(axis=0).tolist() == n_draws.tolist()
     assert (firsts == counts.cumsum(axis=0) - counts).all()
@@ -42,14 +46,18 @@ def test_each_source_gives_its_target(spark, many_partitions):
     rows = [*ROWS, *((doc_id, text, "odd") for doc_id, text in odd_documents()), (1, "", "void")]
     docs = with_columns(sourced(spark, rows), ["size", "start", "row_key", "target"])
     plan = plan_mixture(docs, RECIPE).collect()
-    assert Counter((r.doc_id, r.size) for r in plan) == Counter((i, len(words_of(t))) for i, t, _ in rows)
+    assert Counter((r.doc_id, r.size) for r in plan) == Counter(
+        (i, len(words_of(t))) for i, t, _ in rows
+    )
     assert all(row.taken <= 3 * row.size for row in plan)
     sizes, taken = Counter(), Counter()
     for row in plan:
         sizes[row.source] += row.size
         taken[row.source] += row.taken
     targets = RECIPE.targets(sizes)
-    assert {(r.source, r.source_size, r.target) for r in plan} == {(s, sizes[s], float(t)) for s, t in targets.items()}
+    assert {(r.source, r.source_size, r.target) for r in plan} == {
+        (s, sizes[s], float(t)) for s, t in targets.items()
+    }
     assert dict(taken) == {source: round(target) for source, target in targets.items()}
 
 
@@ -74,12 +82,13 @@ def test_blocks_and_documents_hold_the_planned_words(spark):
 
 
 def test_only_the_seed_changes_the_mix(spark):
-    first = plan_mixture(sourced(spark, ROWS), RECIPE).selectExpr("doc_id", "string(takes)").toArrow()
+    first = plan_mixture(sourced(spark, ROWS), RECIPE)
+    first = first.selectExpr("doc_id", "string(takes)").toArrow()
     with spark_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         again = plan_mixture(sourced(spark, ROWS[::-1], 7), RECIPE)
         assert_same_rows(again.selectExpr("doc_id", "string(takes)"), first)
     other = plan_mixture(sourced(spark, ROWS), replace(RECIPE, seed=1))
-    assert other.selectExpr("doc_id", "string(takes)").exceptAll(spark.createDataFrame(first)).count()
+    assert set(rows_of(other.selectExpr("doc_id", "string(takes)"))) != set(rows_of(first))
 
 
 def test_empty_tables_and_too_many_sources(spark, monkeypatch):

@@ -50,7 +50,9 @@ def test_each_rule_catches_its_kind_of_junk(spark):
         "bullets": "\n".join(f"- {line}" for line in lines),
         "ellipses": "...\n".join(lines),
     }
-    docs = small_table(spark, [*junk.items(), ("", clean), ("", prose(1, 50))], "rule string, text string")
+    docs = small_table(
+        spark, [*junk.items(), ("", clean), ("", prose(1, 50))], "rule string, text string"
+    )
     for row in judge_quality(docs).collect():
         assert row.rule in row.quality.failed if row.rule else row.quality.kept
 
@@ -65,7 +67,9 @@ def test_a_ratio_right_at_its_bound_passes(spark):
 
 def test_stop_words_are_not_asked_of_an_unlisted_language(spark):
     text = " ".join(word for word in prose(1, 200).split() if len(word) > 4)
-    docs = small_table(spark, [("fi", text), ("en", text), (None, text)], "lang string, text string")
+    docs = small_table(
+        spark, [("fi", text), ("en", text), (None, text)], "lang string, text string"
+    )
     assert [row.lang for row in keep_quality(docs).collect()] == ["fi"]
 
 
@@ -78,6 +82,7 @@ def test_the_filter_keeps_rows_as_they_were(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, medium_dir):
-    labelled = quality_rules(spark, medium_dir).join(read_corpus_table(spark, medium_dir, "labels"), "doc_id")
-    kept = dict(labelled.where("n_words >= 50").selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    labels = read_corpus_table(spark, medium_dir, "labels")
+    labelled = quality_rules(spark, medium_dir).join(labels, "doc_id").where("n_words >= 50")
+    kept = labelled.toPandas().groupby("quality").kept.mean()
     assert kept[1] > 0.99 and kept[0] < 0.05

@@ -36,10 +36,14 @@ def test_the_scan_equals_a_search_of_every_text(spark, many_partitions, capsys):
     rng = random.Random(0)
     rows = [(n, "".join(rng.choices(FRAGMENTS, k=rng.randint(0, 14)))) for n in range(1500)]
     rows += [*odd_documents(), (None, "token=0123456789abcdef"), (7, "0123456789abcdef " * 5000)]
-    result = find_secrets(with_columns(documents(spark, rows), ["row", "met", "doc_key", "secrets"]))
+    result = find_secrets(
+        with_columns(documents(spark, rows), ["row", "met", "doc_key", "secrets"])
+    )
     expected = [(doc_id, brute_force(text), "extra") for doc_id, text in rows]
     assert_same_rows(result.selectExpr("doc_id", LISTED, "met"), expected)
-    assert all(any(f"{kind}:" in row[1] for row in expected) for kind in ("assign", "access", "hex"))
+    assert all(
+        any(f"{kind}:" in row[1] for row in expected) for kind in ("assign", "access", "hex")
+    )
     assert not runs_python(result, capsys)
 
 

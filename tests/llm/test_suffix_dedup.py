@@ -64,8 +64,9 @@ def test_copies_passages_and_odd_rows_equal_brute_force(spark, min_bytes, shard_
 
 def test_fifty_bytes_are_removed_and_forty_nine_are_not(spark):
     text = "".join(f"{n:03d}" for n in range(40))
-    rows = [(1, text), (2, f"<{text[:49]}>"), (3, f"<{text[60:110]}>"), (4, text[:30]), (5, text[30:60])]
-    result = remove_repeats(documents(spark, rows, 1)).selectExpr("doc_id", "n_bytes - length(kept)")
+    texts = [text, f"<{text[:49]}>", f"<{text[60:110]}>", text[:30], text[30:60]]
+    docs = documents(spark, list(enumerate(texts, 1)), n_partitions=1)
+    result = remove_repeats(docs).selectExpr("doc_id", "n_bytes - length(kept)")
     assert_same_rows(result, [(1, 0), (2, 0), (3, 50), (4, 0), (5, 0)])
 
 

@@ -23,8 +23,9 @@ from tests.llm.corpora import documents, odd_documents, prose, with_columns
 from tests.support import assert_same_rows
 
 FRAGMENTS = [
-    *(" ", "  ", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", " ", "　"),
-    *("'", "'s", "'re", "'ll", "'ve", ".", "...", ",", "!?", "<|endoftext|>", "<|endoftext", "|>", "<"),
+    *(" ", "  ", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u2028", "\u3000"),
+    *("'", "'s", "'re", "'ll", "'ve", ".", "...", ",", "!?"),
+    *("<|endoftext|>", "<|endoftext", "|>", "<"),
     *("the", "information", "é", "à", "ß", "東京", "🙂", "𐀀", "12", "2024", "A", "e", "\0"),
 ]
 texts = st.lists(

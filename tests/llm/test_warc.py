@@ -15,6 +15,7 @@ RESPONSE = (
     b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
     b"5;note=x\r\nhello\r\nA\r\n, archive!\r\n0\r\nTrailer: y\r\n\r\n"
 )
+WRONG_DIGEST = "WARC-Payload-Digest: sha1:" + "A" * 32
 
 
 def pages(spark, rows):
@@ -27,9 +28,10 @@ def record(block, *fields):
 
 
 def three_segments(name, block=RESPONSE, total=len(RESPONSE)):
+    first = ("WARC-Type: response", f"WARC-Record-ID: <{name}>")
     later = ("WARC-Type: continuation", f"WARC-Segment-Origin-ID: <{name}>")
     return [
-        record(block[:30], "WARC-Type: response", f"WARC-Record-ID: <{name}>", "WARC-Segment-Number: 1"),
+        record(block[:30], *first, "WARC-Segment-Number: 1"),
         record(block[30:60], *later, "WARC-Segment-Number: 2"),
         record(block[60:], *later, "WARC-Segment-Number: 3", f"WARC-Segment-Total-Length: {total}"),
     ]
@@ -41,14 +43,15 @@ def test_odd_pages_come_back_as_they_were(spark, many_partitions, tmp_path, segm
     rows += [(1, None, "\r\n\r\nWARC/1.1\r\n0\r\n\r\n"), (2, "", "<p>")]
     folder = str(tmp_path / "out")
     write_warc(with_columns(pages(spark, rows), ["payload", "digest"]), folder, None, segment_bytes)
-    columns = ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "problem"]
+    columns = "page_id url payload payload_bytes payload_digest record_type problem".split()
     payloads = [(html or "").encode() for *_, html in rows]
     expected = [
         (page_id, url, payload, len(payload), hashlib.sha1(payload).hexdigest(), "response", None)
         for (page_id, url, _), payload in zip(rows, payloads)
     ]
     assert_same_rows(read_warc(spark, folder).select(columns), expected)
-    content = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "out").glob("*.warc.gz"))
+    files = (tmp_path / "out").glob("*.warc.gz")
+    content = b"".join(gzip.decompress(file.read_bytes()) for file in files)
     assert content.startswith(b"WARC/1.1\r\n") and b"WARC-Type: continuation" in content
 
 
@@ -59,8 +62,10 @@ def test_large_equal_payloads_revisit_the_largest_id(spark, tmp_path):
     write_warc(pages(spark, rows), str(tmp_path / "out"))
     records = read_warc(spark, str(tmp_path / "out"))
     expected = [(n, 1000, "revisit", 3) for n in (1, None, 2, 2)]
-    expected += [(3, 1000, "response", None), (4, 999, "response", None), (5, 999, "response", None)]
-    assert_same_rows(records.select("page_id", "payload_bytes", "record_type", "refers_to"), expected)
+    expected += [(n, size, "response", None) for n, size in ((3, 1000), (4, 999), (5, 999))]
+    assert_same_rows(
+        records.select("page_id", "payload_bytes", "record_type", "refers_to"), expected
+    )
     by_id = {row.page_id: row for row in records.collect()}
     assert by_id[1].refers_to_record == by_id[3].record_id
     assert by_id[1].payload_digest == by_id[3].payload_digest
@@ -75,9 +80,11 @@ def test_segments_are_joined_across_files_and_faults_are_reported(spark, tmp_pat
         *three_segments("endless")[:2],
         *three_segments("short", total=999),
         *three_segments("framing", RESPONSE.replace(b"A\r\n", b"B\r\n")),
-        record(RESPONSE, "WARC-Type: response", "WARC-Record-ID: <digest>", f"WARC-Payload-Digest: sha1:{'A' * 32}"),
+        record(RESPONSE, "WARC-Type: response", "WARC-Record-ID: <digest>", WRONG_DIGEST),
     ]
-    (tmp_path / "a.warc").write_bytes(b"".join([third, record(b"x", "WARC-Type: warcinfo"), *faulty]))
+    (tmp_path / "a.warc").write_bytes(
+        b"".join([third, record(b"x", "WARC-Type: warcinfo"), *faulty])
+    )
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(second + first) + gzip.compress(first)[:30])
     rows = {row.record_id: row for row in read_warc(spark, str(tmp_path)).collect()}
     whole = rows.pop("<whole>")
