@@ -59,7 +59,7 @@ _OPTIONS = {
     "--blackout-days": {"type": int, "default": TRAINING_WINDOW.blackout_days},
     "--bucket-days": {"type": int, "default": TRAINING_WINDOW.bucket_days},
     "--max-fit-rows": {"type": int, "default": MAX_FIT_ROWS, "help": "for the untuned forest"},
-    "--cutoffs": {"required": True, "nargs": "+", "type": date.fromisoformat, "help": "as 2024-06-30"},
+    "--cutoffs": {"required": True, "nargs": "+", "type": date.fromisoformat, "help": "ISO dates"},
     "--calibration": {"help": "store of the calibrate command; adds each score's calibrated rate"},
     "--predictions": {"required": True, "help": "where to write the predictions"},
     "--threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "lowest score to flag"},

@@ -43,7 +43,8 @@ class LatestScores(Maintained[DataFrame]):
         A run is skipped if it was applied with the same scores, and applied again if late or
         corrected ones have joined it.
         """
-        runs = scores.groupBy("fecha_corrida").agg(*exprs(fingerprint(["id_cliente", "probabilidad"])))
+        summary = exprs(fingerprint(["id_cliente", "probabilidad"]))
+        runs = scores.groupBy("fecha_corrida").agg(*summary)
         for run, content in sorted(runs.collect()):
             self.apply(scores.where(f"fecha_corrida = {literal(run)}"), f"{run}_{content}")
 

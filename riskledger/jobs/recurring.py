@@ -68,7 +68,8 @@ class ScoredPortfolio(Maintained[Sources | DataFrame]):
         self.apply(deliveries)
         return before.join(self.store.read("predictions"), "id_cliente", "full").selectExpr(
             "id_cliente",
-            """CASE WHEN previous_digest IS NULL THEN 'inserted' WHEN digest IS NULL THEN 'withdrawn'
+            """CASE WHEN previous_digest IS NULL THEN 'inserted'
+                    WHEN digest IS NULL THEN 'withdrawn'
                     WHEN digest = previous_digest THEN 'unchanged' ELSE 'updated' END AS action""",
             *self._features,
             "previous_probabilidad",
@@ -78,7 +79,9 @@ class ScoredPortfolio(Maintained[Sources | DataFrame]):
 
     def deliver_folder(self, folder: str) -> DataFrame:
         """``deliver`` for the files under ``<folder>/<id_archivo>/<nombre>``."""
-        return self.deliver(read_delivery_folder(self.store.spark, folder, self.store.read("files")))
+        return self.deliver(
+            read_delivery_folder(self.store.spark, folder, self.store.read("files"))
+        )
 
     def predictions(self) -> DataFrame:
         return self.store.read("predictions").select(*PREDICTION_COLUMNS)
@@ -119,7 +122,9 @@ class ScoredPortfolio(Maintained[Sources | DataFrame]):
         ledger = kept.unionByName(changed.where("action != 'deleted'").drop("action"))
         days = active_days(scoring_rows(named_events(ledger)))
         matrix = feature_matrix_with_digest(days, self._model.scoring_window)
-        after = self._model.predict(matrix, self._threshold, ["id_cliente", *self._features, "digest"])
+        after = self._model.predict(
+            matrix, self._threshold, ["id_cliente", *self._features, "digest"]
+        )
         return changed_rows(self.store.read_matching("predictions", clients), after, "id_cliente")
 
     def _stored(self, rows: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def predict(
     rules: Rules = DEFAULT_RULES,
     calibration: DataFrame | None = None,
 ) -> DataFrame:
-    """Write the ledger of the four sources, then score from the Parquet form that it is written from.
+    """Write the ledger of the four sources, as Parquet and as CSV, then score from the former.
 
     Without a model this raises ``ModelNotFoundError``, but the ledger stays, ready to train on.
     """
@@ -69,7 +69,9 @@ def predict(
         raise SettingError(f"The predictions would replace the ledger at {ledger_path}")
     ledger = post_ledger(sources, rules)
     write_ledger(ledger, ledger_path)
-    return score_ledger(named_events(ledger), model_folder, predictions_path, threshold, calibration)
+    return score_ledger(
+        named_events(ledger), model_folder, predictions_path, threshold, calibration
+    )
 
 
 def first_run(

@@ -59,7 +59,9 @@ def calibrate(scores: DataFrame, mapping: DataFrame) -> DataFrame:
         .selectExpr("_cell", f"{searchable('steps', 'opening')} AS _rates")
     )
     placed = lookup(scores.selectExpr("*", _CELL), cells, "_cell")
-    return placed.selectExpr(*scores.columns, f"{value_as_of('_rates', 'probabilidad')} AS calibrated")
+    return placed.selectExpr(
+        *scores.columns, f"{value_as_of('_rates', 'probabilidad')} AS calibrated"
+    )
 
 
 def save_calibration(mapping: DataFrame, folder: str) -> None:

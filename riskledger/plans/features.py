@@ -83,7 +83,7 @@ def feature_matrix(days: DataFrame, window: FeatureWindow = SCORING_WINDOW) -> D
 
 
 def feature_matrix_with_digest(days: DataFrame, window: FeatureWindow) -> DataFrame:
-    """Add a ``digest`` of the exact totals, which reveals a change too small to show in a double."""
+    """Add a ``digest`` of the exact totals, which shows a change too small for a double."""
     totals = f"xxhash64(bucket, {', '.join(EVENT_MEASURES)}, limit_days)"
     digest = f"bit_xor({totals}) FILTER (WHERE bucket < {window.n_buckets}) AS digest"
     return widen(bucket_totals(latest_window(days, window), window), window, WINDOW_LABEL, digest)

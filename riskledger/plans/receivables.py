@@ -36,7 +36,10 @@ def voucher_aging(
     counts = f"is_event AND amount > 0 AND fecha <= {end}"
     drawn = rows_since_enrolment(voucher_facts(vouchers, rules).where(counts), clients, vouchers)
     owed = running_totals(
-        drawn.select("seq", "id_cliente", "fecha", "amount"), ["id_cliente"], ["fecha", "seq"], ["amount"]
+        drawn.select("seq", "id_cliente", "fecha", "amount"),
+        by=["id_cliente"],
+        order=["fecha", "seq"],
+        counts=["amount"],
     )
     paid = payment_facts(payments, rules).where(f"{counts} AND code = {literal(PAYMENT)}")
     reached_on = value_as_of("paydays", "due")

@@ -65,7 +65,7 @@ def warning_lead_times(
     flagged = reaches("probabilidad", threshold)
     defaults = accounts.where("default_date IS NOT NULL").select("id_cliente", "default_date")
     earlier = F.expr("scored = id_cliente AND fecha_corrida < default_date")
-    last_calm = f"max(if({flagged}, NULL, fecha_corrida)) OVER (PARTITION BY id_cliente) AS last_calm"
+    last_calm = f"max(if({flagged}, NULL, fecha_corrida)) OVER (PARTITION BY id_cliente)"
     summary = exprs(
         "count(scored) AS n_runs",
         "max_by(probabilidad, fecha_corrida) AS last_probabilidad",
@@ -76,7 +76,7 @@ def warning_lead_times(
     )
     return (
         defaults.join(usable.withColumnRenamed("id_cliente", "scored"), earlier, "left")
-        .selectExpr("*", last_calm)
+        .selectExpr("*", f"{last_calm} AS last_calm")
         .groupBy("id_cliente", "default_date")
         .agg(*summary)
         .selectExpr("*", "datediff(default_date, flagged_since) AS lead_days")

@@ -155,7 +155,8 @@ WITH defaults AS (
     WHERE code IN {DELINQUENT_STATUSES} GROUP BY id_cliente),
 counted AS (
     SELECT *, min(probabilidad) OVER (PARTITION BY id_cliente ORDER BY fecha_corrida DESC) AS lowest
-    FROM ({EXPORT_PREDICTIONS}) JOIN defaults USING (id_cliente) WHERE fecha_corrida < default_date),
+    FROM ({EXPORT_PREDICTIONS}) JOIN defaults USING (id_cliente)
+    WHERE fecha_corrida < default_date),
 summary AS (
     SELECT id_cliente, count(*) AS n, arg_max(probabilidad, fecha_corrida) AS last_probabilidad,
            max(probabilidad) AS highest, min(fecha_corrida) FILTER (lowest >= 0.5) AS flagged_since

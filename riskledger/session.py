@@ -84,7 +84,10 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFra
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int = CONCURRENT_JOBS
+    spark: SparkSession,
+    action: Callable[[T], R],
+    items: Iterable[T],
+    at_once: int = CONCURRENT_JOBS,
 ) -> list[R]:
     """Run one Spark action per item side by side, in the caller's job group, keeping the order."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -104,7 +104,7 @@ def load_records(
     columns: Mapping[str, str],
     quarantine: str | None = None,
 ) -> DataFrame:
-    """The files' sound records: their ``file``, a ``seq`` that sorts in file order, and ``columns``.
+    """The sound records: their ``file``, a ``seq`` that sorts in file order, and ``columns``.
 
     Columns bind by name. One that a file or a short record lacks is null, as are null markers. A
     record with extra fields or a bad number is left out with a warning, and is added with its

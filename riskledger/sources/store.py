@@ -88,7 +88,7 @@ class _Layer(NamedTuple):
 
 
 class Store:
-    """Tables that are committed together, in ``<folder>/<table>/bucket=<n>/layer=<commit>~<level>``.
+    """Tables committed together, in ``<folder>/<table>/bucket=<n>/layer=<commit>~<level>``.
 
     A commit writes only the changed rows, as a new layer on the buckets that they fall in. When a
     bucket gathers ``fan_in`` layers of one level, they are merged into one of the next. Both the
@@ -135,12 +135,16 @@ class Store:
             n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
             filesystem.write_file(self.spark, self._bucket_file, str(n_buckets))
         with self.commits.begin(tag) as commit:
-            run_concurrently(self.spark, lambda change: self._write(*change, commit), changes.items())
+            run_concurrently(
+                self.spark, lambda change: self._write(*change, commit), changes.items()
+            )
 
     def _write(self, name: str, changes: DataFrame, commit: str) -> None:
         table = self._tables[name]
         rows = changes.selectExpr(*casts(table.stored_columns))
-        due = {b: merged for b, layers in self._layers(name).items() if (merged := self._due(layers))}
+        due = {
+            b: merged for b, layers in self._layers(name).items() if (merged := self._due(layers))
+        }
         layer = f"'{commit}~0'"
         if due:
             older = self._newest(table, list(due.values())).selectExpr(*table.stored_columns)
@@ -153,7 +157,8 @@ class Store:
             layer = f"CASE bucket {' '.join(higher)} ELSE {layer} END"
         rows = rows.selectExpr("*", f"{self._bucket(table)} AS bucket", f"{layer} AS layer")
         if table.by:
-            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "layer", table.by)
+            rows = rows.hint("rebalance", "bucket")
+            rows = rows.sortWithinPartitions("bucket", "layer", table.by)
         rows.write.parquet(filesystem.join(self.folder, name), "append", ["bucket", "layer"])
 
     def _due(self, layers: list[_Layer]) -> list[_Layer]:

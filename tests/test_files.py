@@ -7,6 +7,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskledger.errors import InputError, OutputError
 from riskledger.jobs.ledger import export_ledger
@@ -47,14 +48,16 @@ def test_any_layout_is_appended_and_bad_files_are_skipped(spark, worked_dir, tmp
 
 
 def ledger_text(clients: range) -> str:
-    return LEDGER_HEADER + "".join(f"{client},1,PAG,{client * 7919 % 1000},9\n" for client in clients)
+    return LEDGER_HEADER + "".join(
+        f"{client},1,PAG,{client * 7919 % 1000},9\n" for client in clients
+    )
 
 
 def test_a_file_damaged_after_its_header_is_skipped_whole(spark, tmp_path, caplog):
     whole = gzip.compress(ledger_text(range(100, 50_000)).encode())
     (tmp_path / "half.csv.gz").write_bytes(whole[: len(whole) // 2])
     (tmp_path / "sound.csv.gz").write_bytes(gzip.compress(ledger_text(range(1)).encode()))
-    (tmp_path / "plain [1].csv").write_text("﻿" + ledger_text(range(1, 3)), encoding="utf-8")
+    (tmp_path / "plain [1].csv").write_text("\ufeff" + ledger_text(range(1, 3)), encoding="utf-8")
     ledger = read_ledger_files(spark, [str(path) for path in tmp_path.iterdir()])
     assert_same_rows(ledger.select("id_cliente"), [(0,), (1,), (2,)])
     assert "half.csv.gz is damaged" in caplog.text
@@ -63,7 +66,8 @@ def test_a_file_damaged_after_its_header_is_skipped_whole(spark, tmp_path, caplo
 @pytest.mark.parametrize("note", ["DV", '"in two\nlines"'])
 def test_long_records_and_bad_numbers_are_quarantined_and_never_cut(spark, tmp_path, caplog, note):
     faulty = ["1,2024-01-01,DV,1,200.50", "2,2024-01-01,DV,$1200", "x,2024-01-01,DV,3"]
-    lines = ["id_cliente,fecha_vale,tipo,total", *faulty, f"4,,{note},NA", "5,2024-01-01", "6,,DV,6"]
+    sound = [f"4,,{note},NA", "5,2024-01-01", "6,,DV,6"]
+    lines = ["id_cliente,fecha_vale,tipo,total", *faulty, *sound]
     (tmp_path / f"{VOUCHERS}.csv").write_text("\n".join(lines))
     vouchers = read_csv_source(spark, str(tmp_path), VOUCHERS, str(tmp_path / "quarantine"))
     assert_same_rows(vouchers.select("id_cliente", "total"), [(4, None), (5, None), (6, 6)])
@@ -80,7 +84,7 @@ def test_only_a_file_with_a_quoted_line_break_is_left_unsplit(spark, tmp_path):
         (folder / name).write_text("id_cliente,fecha_vale,tipo,total\n" + f"1,,{kind},1\n" * 2000)
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         vouchers = read_csv_source(spark, str(tmp_path), VOUCHERS)
-    splits = vouchers.groupBy("seq.file", "tipo").agg({"seq.split": "max"}).toDF("file", "tipo", "last")
+    splits = vouchers.groupBy("seq.file", "tipo").agg(F.max("seq.split").alias("last"))
     expected = [("plain", "DV", True), ("stray", '5" x', True), ("broken", "a\nb", False)]
     assert_same_rows(splits.selectExpr("file", "tipo", "last > 0"), expected)
     assert vouchers.count() == 6000
@@ -97,7 +101,8 @@ def test_hundreds_of_files_are_inspected_in_one_pass(spark, tmp_path):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert len(context.statusTracker().getJobIdsForGroup("inspection")) <= 4
-    assert read_ledger_files(spark, list(map(str, files))).select("archivo").distinct().count() == 300
+    ledger = read_ledger_files(spark, list(map(str, files)))
+    assert ledger.select("archivo").distinct().count() == 300
 
 
 def test_reading_fails_if_no_ledger_is_readable(spark, tmp_path):

@@ -17,7 +17,7 @@ from riskledger.ml import explain, tuning
 from riskledger.ml.baseline import logistic_baseline
 from riskledger.ml.calibration import calibrate, fit_calibration
 from riskledger.ml.examples import TrainingSet
-from riskledger.ml.forest import UNTUNED_FOREST, ForestSetting, fit_forest, with_scores
+from riskledger.ml.forest import ForestSetting, fit_forest, with_scores
 from riskledger.ml.model import RiskModel
 from riskledger.ml.paths import read_trees
 from riskledger.ml.segments import client_segments
@@ -254,6 +254,7 @@ def test_new_scores_take_the_rate_of_the_step_they_reach(spark):
 def test_a_bound_on_the_rows_fitted_is_logged_and_still_validates_everyone(data, caplog):
     with mock.patch.object(tuning, "fit_forest", wraps=fit_forest) as fit:
         folds = tuning.cross_validate(data, SMALL_FOREST, n_folds=2, max_fit_rows=100).toPandas()
-    assert all(30 < call.args[0].count() < 70 for call in fit.call_args_list) and fit.call_count == 2
+    assert fit.call_count == 2
+    assert all(30 < call.args[0].count() < 70 for call in fit.call_args_list)
     assert folds.n_validation.sum() == data.train_sizes.total()
     assert folds.mean_validation_accuracy[0] > 0.75 and "about 100 of" in caplog.text

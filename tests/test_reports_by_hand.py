@@ -21,7 +21,9 @@ def report(spark, tmp_path):
     def run(query, master=(), changes=(), vouchers=(), payments=(), history=(), scores=()):
         sources = {MASTER: master, CHANGES: changes, VOUCHERS: vouchers, PAYMENTS: payments}
         tables = {name: [(n, *row) for n, row in enumerate(rows)] for name, rows in sources.items()}
-        return query(spark, write_tables(tmp_path, tables | {HISTORY: history, PAST_SCORES: scores}))
+        return query(
+            spark, write_tables(tmp_path, tables | {HISTORY: history, PAST_SCORES: scores})
+        )
 
     return run
 
@@ -191,7 +193,11 @@ def test_the_rollup_counts_a_client_once_and_keeps_a_null_branch_apart_from_the_
         portfolio.branch_portfolio_rollup,
         [account(1, status="GESTORIA"), account(2, branch=None)],
         vouchers=[(1, "2024-01-31", "DV", 50)],
-        payments=[(1, "2024-02-01", "P", 20), (1, "2024-02-01", "P", None), (2, "2024-02-01", "B", 3)],
+        payments=[
+            (1, "2024-02-01", "P", 20),
+            (1, "2024-02-01", "P", None),
+            (2, "2024-02-01", "B", 3),
+        ],
     )
     expected = [
         ("month", "N", date(2024, 1, 1), 1, 1, 1, 50, 0, 0),
