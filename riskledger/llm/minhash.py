@@ -1,4 +1,4 @@
-"""Shingle sets and their two summaries: MinHash half keys, and bitmaps that bound a difference."""
+"""Shingle sets, their MinHash half keys and their exact overlaps."""
 
 from __future__ import annotations
 
@@ -13,8 +13,6 @@ from riskledger.llm import arrays
 from riskledger.llm.arrays import Ragged
 from riskledger.llm.words import spaced_words
 
-_BITS_PER_SHINGLE = 4
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -47,7 +45,7 @@ class Similarity:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
-    """Each text's distinct shingles as sorted 64-bit hashes. Fewer words than ``width`` make one."""
+    """Each text's distinct shingles as sorted 64-bit hashes. Too few words make one shingle."""
     words = spaced_words(texts)
     n_shingles = np.where(words.sizes > 0, np.maximum(words.sizes - width + 1, 1), 0)
     spaced = np.insert(words.values, np.repeat(words.bounds[1:], width - 1), 0)
@@ -84,16 +82,19 @@ def half_keys(sets: Ragged, similarity: Similarity) -> Ragged:
     return Ragged(keys.ravel().view(np.int64), arrays.bounds_of(filled * similarity.n_halves))
 
 
-def parity_bitmap(shingles: np.ndarray) -> bytes:
-    """A power of two of bits, each the parity of the shingles that hash to it.
-
-    Two bitmaps differ in at most as many bits as their sets differ in shingles.
-    """
-    n_bits = max(64, 1 << (_BITS_PER_SHINGLE * len(shingles) - 1).bit_length())
-    counts = np.bincount((shingles >> 32).view(np.int64) & n_bits - 1, minlength=n_bits)
-    return np.packbits(counts.astype(np.uint8) & 1).tobytes()
+class SetFamily:
+    """Non-empty sets, given as a list column, whose overlaps are asked for again and again."""
 
+    def __init__(self, sets: pa.ListArray) -> None:
+        self.sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        elements, numbers = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        self._sets = Ragged(numbers, arrays.bounds_of(self.sizes))
+        self._is_marked = np.zeros(len(elements), bool)
 
-def folded(bitmap: bytes, n_bytes: int) -> np.ndarray:
-    """The bitmap that the same set has at a smaller size."""
-    return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, n_bytes // 8))
+    def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
+        """How many elements one set shares with each of some others."""
+        elements, bounds = self._sets.take(others)
+        self._is_marked[self._sets.at(one)] = True
+        shared = np.add.reduceat(self._is_marked.take(elements), bounds[:-1], dtype=np.int64)
+        self._is_marked[self._sets.at(one)] = False
+        return shared

@@ -5,9 +5,9 @@ m (m - 1) / 2 tables from the minhashes of only m half bands: 378 tables from 11
 default, where independent bands would take 3,024.
 
 A bucket is never expanded into its pairs. Its members are first verified against its smallest one,
-which settles a group of copies of any size. Buckets that still span several components are then cut
-into bounded tiles, in which an exact bound on the sets' difference picks each member's closest few
-partners from other components. That repeats, with more partners, until none is left untried.
+which settles a group of copies of any size. Buckets that still span several components are pooled
+by their largest component and cut into bounded tiles. There the remaining candidates are verified,
+and only the links that join two components leave the tile.
 """
 
 from __future__ import annotations
@@ -19,24 +19,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskledger.functions.sql import exprs
+from riskledger.functions.sql import exprs, literal
 from riskledger.llm.components import connected_components
-from riskledger.llm.minhash import Similarity, folded, half_keys, parity_bitmap, shingle_sets
-from riskledger.llm.tasks import (
-    DOC_ID,
-    TEXT,
-    Batches,
-    batch,
-    by_bytes,
-    map_batches,
-    stored,
-)
+from riskledger.llm.expressions import WORD
+from riskledger.llm.minhash import SetFamily, Similarity, half_keys, shingle_sets
+from riskledger.llm.tasks import DOC_ID, TEXT, Batches, batch, by_bytes, map_batches, stored
 from riskledger.operators.joins import lookup
 
 _DIGEST = f"substring(unhex(sha2({TEXT}, 256)), 1, 16) AS digest"
 _BATCH_BYTES = 1 << 19
-_TILE_SIDE = 1024
-_PARTNER_GROWTH = 8
+_BLOCK_MEMBERS = 1024
+_BLOCK_SHINGLES = 1 << 20
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -47,8 +40,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     A null text, or one without words, has no shingles and is linked with nothing. Texts are read in
     full. Every row gives a result, repeated ones too, and a shared id links nothing. A null id
-    stands for a component only if that has no other. Other columns are ignored. An empty table gives
-    an empty result.
+    stands for a component only if that has no other. Other columns are ignored. An empty table
+    gives an empty result.
     """
     sketches, texts = _grouped_texts(docs, similarity)
     return (
@@ -64,11 +57,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     It has the smallest id; of several such rows exactly one stays. Rows without words all stay.
     """
     _, texts = _grouped_texts(docs, similarity)
-    # Only texts with a copy are joined, so that the others can stay where they are.
-    copied = texts.where("n_rows > 1 OR first.digest != digest").select("digest", "first")
-    rows = lookup(docs.selectExpr("struct(*) AS row", DOC_ID, _DIGEST), stored(copied), "digest")
-    winners = rows.where("first.digest = digest AND first.doc_id <=> doc_id")
-    return rows.where("first IS NULL").union(winners.dropDuplicates(["digest"])).select("row.*")
+    has_words = f"{TEXT} RLIKE {literal(WORD)}"
+    distinct = (
+        docs.where(has_words)
+        .selectExpr("struct(*) AS row", DOC_ID, _DIGEST)
+        .groupBy("digest")
+        .agg(*exprs("min_by(row, struct(doc_id IS NULL, doc_id)) AS row"))
+    )
+    firsts = distinct.join(texts.where("first.digest = digest"), "digest", "left_semi")
+    return firsts.select("row.*").union(docs.where(f"NOT {has_words}"))
 
 
 def _grouped_texts(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -78,19 +75,18 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     sketches = stored(map_batches(rows, partial(_sketch, similarity), sketch))
     nodes = stored(
         sketches.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(*exprs("min(doc_id) AS doc_id", "count(*) AS n_rows", "first(halves) AS halves"))
+        .groupBy("digest", "n_shingles")
+        .agg(*exprs("min(doc_id) AS doc_id", "first(halves) AS halves"))
         .selectExpr("monotonically_increasing_id() AS node", "*")
     )
-    shared = _shared_halves(nodes)
-    wanted = stored(nodes.join(shared, "node", "left_semi").select("node", "digest", "doc_id"))
-    wanted_texts = lookup(rows, wanted, "digest", "doc_id").where("node IS NOT NULL")
+    candidates = stored(nodes.drop("halves").join(_shared_halves(nodes), "node"))
+    wanted = lookup(rows, candidates, "digest", "doc_id").where("node IS NOT NULL")
     sets = map_batches(
-        wanted_texts.select("node", "text").dropDuplicates(["node"]),
+        wanted.select("node", "halves", "text").dropDuplicates(["node"]),
         partial(_full_sets, similarity),
-        "node long, size long, shingles array<long>, bitmap binary",
+        "node long, halves array<long>, shingles array<long>",
     )
-    forest = _link(shared, stored(sets), similarity.percent)
+    forest = _link(candidates, stored(sets), similarity.percent)
     texts = _with_components(nodes.drop("halves"), forest).selectExpr(
         "*", "struct(doc_id IS NULL AS nameless, doc_id, digest) AS own"
     )
@@ -114,17 +110,16 @@ def _full_sets(similarity: Similarity, batches: Batches) -> Batches:
         sets = shingle_sets(docs["text"], similarity.shingle_words)
         yield batch(
             node=docs["node"],
-            size=pa.array(sets.sizes),
+            halves=docs["halves"],
             shingles=sets._replace(values=sets.values.view(np.int64)).to_lists(),
-            bitmap=pa.array([parity_bitmap(sets.at(i)) for i in range(len(docs))]),
         )
 
 
 def _shared_halves(nodes: DataFrame) -> DataFrame:
-    """Each node's half keys that another has too. Only a pair of those can be a shared table key."""
+    """Each node's half keys that another has too. Only those can make up a shared table key."""
     halves = nodes.selectExpr("node", "explode(halves) AS half")
     repeated = halves.groupBy("half").count().where("count > 1").select("half")
-    return stored(
+    return (
         lookup(halves, repeated, "half", how="left_semi")
         .groupBy("node")
         .agg(*exprs("sort_array(collect_list(half)) AS halves"))
@@ -146,28 +141,17 @@ def _with_components(nodes: DataFrame, forest: DataFrame) -> DataFrame:
     return labelled.selectExpr("*", "coalesce(parent, node) AS component").drop("parent")
 
 
-def _link(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _link(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Each ``node`` that is not its component's smallest, with that one as ``parent``."""
-    forest = connected_components(_verified(_pairs_with_leaders(_table_keys(shared)), sets, percent))
-    n_partners = _PARTNER_GROWTH
-    while True:
-        tiles = _tiles(_table_keys(_with_components(shared, forest)), sets)
-        closest = partial(_closest_partners, percent, n_partners)
-        pairs = stored(map_batches(tiles, closest, "node long, parent long, has_more boolean"))
-        n_pairs, has_more = pairs.selectExpr("count(*)", "bool_or(has_more)").first()
-        if n_pairs:
-            forest = connected_components(forest.union(_verified(pairs, sets, percent)))
-        if not has_more:
-            return forest
-        n_partners *= _PARTNER_GROWTH
-
-
-def _pairs_with_leaders(members: DataFrame) -> DataFrame:
-    leaders = members.groupBy("bucket").agg(*exprs("min(node) AS parent", "count(*) AS n"))
-    return lookup(members, leaders.where("n > 1").drop("n"), "bucket").where("node > parent")
+    forest = connected_components(_links_to_leaders(_table_keys(candidates), sets, percent))
+    tiles = _tiles(_neighbourhoods(candidates, forest), sets)
+    links = map_batches(tiles, partial(_link_tiles, percent), "node long, parent long")
+    return connected_components(forest.union(links))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_to_leaders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    leaders = members.groupBy("bucket").agg(*exprs("min(node) AS parent", "count(*) AS n"))
+    pairs = lookup(members, leaders.where("n > 1").drop("n"), "bucket").where("node > parent")
     own = lookup(pairs.select("node", "parent").distinct(), sets.select("node", "shingles"), "node")
     both = lookup(own, sets.selectExpr("node AS parent", "shingles AS others"), "parent")
     return both.where(
@@ -176,84 +160,72 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("node", "parent")
 
 
-def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Cut the buckets that span components into tiles: a block of outsiders against one other block.
-
-    Outsiders are the members beyond the bucket's largest component, whose own members need not meet.
-    Their blocks are numbered from 0, and those of the largest component follow.
-    """
-    buckets = (
-        members.groupBy("bucket", "component")
+def _neighbourhoods(candidates: DataFrame, forest: DataFrame) -> DataFrame:
+    """The nodes of components that share a bucket, once per ``core``: the largest in the bucket."""
+    nodes = _with_components(candidates, forest)
+    sizes = forest.groupBy("parent").count().selectExpr("parent AS component", "count AS size")
+    present = (
+        _table_keys(lookup(nodes, sizes, "component"))
+        .groupBy("bucket", "component", "size")
         .count()
-        .groupBy("bucket")
-        .agg(*exprs("max(struct(count, component)) AS core", "sum(count) AS n"))
+    )
+    cores = (
+        present.groupBy("bucket")
+        .agg(*exprs("max(struct(size, component, count)) AS largest", "sum(count) AS n"))
         # Two members are a leader and its partner, which have been verified.
-        .where("n > 2 AND n > core.count")
-        .selectExpr(
-            "bucket",
-            "core.component AS core",
-            f"int(ceil((n - core.count) / {_TILE_SIDE})) AS n_outer",
-            f"int(ceil(core.count / {_TILE_SIDE})) AS n_core",
-        )
+        .where("n > 2 AND n > largest.count")
+        .selectExpr("bucket", "largest.component AS core")
     )
-    blocked = (
-        lookup(members, buckets, "bucket")
-        .where("core IS NOT NULL")
-        .selectExpr(
-            "*",
-            """if(component = core, n_outer + pmod(hash(node), n_core), pmod(hash(node), n_outer))
-               AS block""",
+    around = lookup(present, cores, "bucket").where("core IS NOT NULL")
+    joined = nodes.join(around.select("core", "component").distinct(), "component")
+    return stored(joined.select("core", "node", "component", "n_shingles"))
+
+
+def _tiles(neighbourhoods: DataFrame, sets: DataFrame) -> DataFrame:
+    """Cut each neighbourhood into tiles: a block of its outsiders against one other block.
+
+    The core's own members need not meet. Outsiders' blocks are numbered from 0; the core's follow.
+    """
+    load = f"greatest(n_shingles, {_BLOCK_SHINGLES // _BLOCK_MEMBERS})"
+    sizes = neighbourhoods.groupBy("core").agg(
+        *exprs(
+            f"int(ceil(sum(if(component = core, 0, {load})) / {_BLOCK_SHINGLES})) AS n_outer",
+            f"int(ceil(sum(if(component = core, {load}, 0)) / {_BLOCK_SHINGLES})) AS n_core",
         )
     )
+    block = "if(component = core, n_outer + pmod(hash(node), n_core), pmod(hash(node), n_outer))"
     tiles = """array_union(
         transform(sequence(0, least(block, n_outer - 1)), b -> array(b, block)),
         if(block < n_outer, transform(sequence(block, n_outer + n_core - 1), b -> array(block, b)),
            array()))"""
+    member = """struct(component, halves, shingles,
+                       block = tile[0] AS asks, block = tile[1] AS answers)"""
+    blocked = lookup(neighbourhoods, sizes, "core").selectExpr("*", f"{block} AS block")
     return (
-        lookup(blocked, sets.drop("shingles"), "node")
+        lookup(blocked, sets, "node")
         .selectExpr("*", f"explode({tiles}) AS tile")
-        .groupBy("bucket", "tile")
-        .agg(
-            *exprs(
-                """collect_list(struct(node, component, size, bitmap, block = tile[0] AS asks,
-                                       block = tile[1] AS answers)) AS members"""
-            )
-        )
+        .groupBy("core", "tile")
+        .agg(*exprs(f"collect_list({member}) AS members"))
         .select("members")
     )
 
 
-def _closest_partners(percent: int, n_partners: int, batches: Batches) -> Batches:
+def _link_tiles(percent: int, batches: Batches) -> Batches:
     for tiles in batches:
-        pairs = {
-            pair
-            for members in tiles["members"]
-            for pair in _tile_pairs(members.values, percent, n_partners)
-        }
-        if pairs:
-            node, parent, has_more = map(pa.array, zip(*pairs))
-            yield batch(node=node, parent=parent, has_more=has_more)
-
-
-def _tile_pairs(tile: pa.StructArray, percent: int, n_partners: int) -> Iterator[tuple]:
-    """Each asking member's closest partners that the bound allows, and whether it has more."""
-    node, component, size, bitmap, asks, answers = (
-        column.to_numpy(zero_copy_only=False) for column in tile.flatten()
-    )
-    n_bytes = np.array([len(bits) for bits in bitmap])
-    # Similar sets are within a factor of two in size, and so are their bitmaps.
-    for width in np.unique(n_bytes):
-        near = np.flatnonzero((n_bytes == width) | (n_bytes == 2 * width))
-        if not (asks[near].any() and answers[near].any()):
-            continue
-        bits = np.stack([folded(bitmap[i], width) for i in near])
-        for own_bits, i in zip(bits[asks[near]], near[asks[near]]):
-            others = answers[near] & (component[near] != component[i])
-            others &= np.minimum(n_bytes[near], n_bytes[i]) == width
-            partners = near[others]
-            differing = np.bitwise_count(bits[others] ^ own_bits).sum(axis=1, dtype=np.int64)
-            differing = np.maximum(differing, np.abs(size[partners] - size[i]))
-            possible = (100 + percent) * differing <= (100 - percent) * (size[partners] + size[i])
-            ranked = node[partners[possible]][np.argsort(differing[possible])].tolist()
-            for other in ranked[:n_partners]:
-                yield max(int(node[i]), other), min(int(node[i]), other), len(ranked) > n_partners
+        links = [link for tile in tiles["members"] for link in _tile_links(tile.values, percent)]
+        if links:
+            yield batch(node=pa.array(map(max, links)), parent=pa.array(map(min, links)))
+
+
+def _tile_links(tile: pa.StructArray, percent: int) -> Iterator[tuple[int, int]]:
+    """One link for each two components that join, from members that share a table key."""
+    component, asks, answers = (np.array(tile.field(n)) for n in ("component", "asks", "answers"))
+    halves, shingles = SetFamily(tile.field("halves")), SetFamily(tile.field("shingles"))
+    for own in np.flatnonzero(asks):
+        others = np.flatnonzero(answers & (component != component[own]))
+        others = others[halves.overlaps(own, others) >= 2]
+        total = shingles.sizes[others] + shingles.sizes[own]
+        linked = others[(100 + percent) * shingles.overlaps(own, others) >= percent * total]
+        for joined in set(component[linked].tolist()):
+            yield int(component[own]), joined
+            component[component == joined] = component[own]
