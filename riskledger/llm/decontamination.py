@@ -13,7 +13,7 @@ from riskledger.errors import SettingError
 from riskledger.functions.sql import quoted
 from riskledger.llm.arrays import Ragged, stretches
 from riskledger.llm.cgk import PassageIndex
-from riskledger.llm.tasks import TEXT, ship_library, stored
+from riskledger.llm.tasks import VALID_TEXT, ship_library, stored
 from riskledger.llm.words import plain_words
 
 _LEAKS = "array<struct<item_id: bigint, distance: int>>"
@@ -62,7 +62,7 @@ def find_leaks(
     for number, items in enumerate(_blocks(benchmark, search.block_bytes)):
         if number:
             rows = stored(rows)
-        found = _searcher(docs, items, search)(F.col("row.text").cast("string"))
+        found = _searcher(docs, items, search)(F.expr("make_valid_utf8(string(row.text))"))
         rows = rows.withColumn("leaks", F.concat("leaks", found))
     others = (f"row.{quoted(name)}" for name in docs.columns if name.lower() != "leaks")
     return rows.selectExpr(*others, "sort_array(leaks) AS leaks")
@@ -77,7 +77,7 @@ def drop_contaminated(
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.selectExpr("CAST(item_id AS bigint) AS item_id", f"{TEXT} AS text")
+    items = benchmark.selectExpr("CAST(item_id AS bigint) AS item_id", f"{VALID_TEXT} AS text")
     items = items.where("text != ''").distinct()
     n_bytes = items.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     n_blocks = -(-n_bytes // block_bytes)

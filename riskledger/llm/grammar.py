@@ -46,6 +46,7 @@ def compress(ids: np.ndarray, n_ids: int) -> Grammar:
     pair can never become frequent, so later passes count only the pairs still in play.
     """
     n = len(ids)
+    # Two symbols and a place must fit one sort key.
     symbol_bits = min(31, (63 - n.bit_length()) // 2)
     # Symbols keep their places, linked to their neighbours. Place n stands for none.
     sequence, following = np.append(ids, 0).astype(np.int32), np.arange(1, n + 2)
@@ -53,12 +54,13 @@ def compress(ids: np.ndarray, n_ids: int) -> Grammar:
     lefts, rights, lengths = sequence[:0], sequence[:0], np.ones(n_ids, np.int32)
     in_play = np.zeros(n + 1, bool)
     firsts = np.arange(max(n - 1, 0))
-    while len(lengths) + len(firsts) // MIN_USES < 1 << symbol_bits:
+    while (room := (1 << symbol_bits) - len(lengths)) > 0:
         seconds = following.take(firsts)
         ranks, pairs = _rank_pairs(sequence.take(firsts), sequence.take(seconds), symbol_bits)
         winners = np.flatnonzero(_beats_neighbours(ranks, firsts[1:] == seconds[:-1]))
         won = ranks.take(winners).astype(np.intp)
         becomes_rule = np.bincount(won, minlength=len(pairs) + 1) >= MIN_USES
+        becomes_rule[:-room] = False
         if not becomes_rule.any():
             break
         in_play[firsts] = ranks > 0

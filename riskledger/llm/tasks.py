@@ -20,6 +20,8 @@ Batches = Iterator[pa.RecordBatch]
 
 DOC_ID = "CAST(doc_id AS bigint) AS doc_id"
 TEXT = "coalesce(CAST(text AS string), '')"
+# For code that decodes the text: bytes that are not UTF-8 become replacement characters.
+VALID_TEXT = f"make_valid_utf8({TEXT})"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()

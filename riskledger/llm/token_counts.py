@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from riskledger.functions.text import WHITE_SPACE
 from riskledger.llm.arrays import Ragged, bounds_of
-from riskledger.llm.tasks import DOC_ID, TEXT, Batches, batch, by_bytes, map_batches
+from riskledger.llm.tasks import DOC_ID, VALID_TEXT, Batches, batch, by_bytes, map_batches
 from riskledger.llm.tokenizer import WordMemo, read_definition
 
 _BATCH_BYTES = 1 << 20
@@ -37,7 +37,7 @@ def count_prefix_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFr
     empty, with the array [0]. Other columns are ignored. An empty table gives an empty result.
     """
     return map_batches(
-        docs.selectExpr(DOC_ID, f"{TEXT} AS text"),
+        docs.selectExpr(DOC_ID, f"{VALID_TEXT} AS text"),
         partial(_count_batches, read_definition(tokenizer)),
         "doc_id bigint, n_bytes bigint, prefix_tokens array<int>",
     ).withColumn("n_tokens", F.expr("bigint(element_at(prefix_tokens, -1))"))

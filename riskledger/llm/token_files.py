@@ -20,7 +20,7 @@ from riskledger.errors import InputError, SettingError
 from riskledger.functions.sql import exprs
 from riskledger.llm.arrays import Ragged, bounds_of, pack, unpack
 from riskledger.llm.grammar import Grammar, compress
-from riskledger.llm.tasks import DOC_ID, TEXT, Batches, batch, by_bytes, each_row, map_batches
+from riskledger.llm.tasks import DOC_ID, VALID_TEXT, Batches, batch, by_bytes, each_row, map_batches
 from riskledger.llm.tokenizer import encoder_for, read_definition
 from riskledger.operators.ordering import over
 from riskledger.sources import filesystem
@@ -48,9 +48,10 @@ def write_token_files(
     if not 0 <= end_id < 1 << 20 or shard_bytes < 1:
         raise SettingError("end_id must be from 0 to below 2**20, and shard_bytes positive")
     ordered = (
-        docs.selectExpr(DOC_ID, f"xxhash64({TEXT}) AS text_hash", f"{TEXT} AS text")
+        docs.selectExpr(DOC_ID, "xxhash64(text) AS text_hash", "text")
         .repartitionByRange("doc_id", "text_hash")
         .sortWithinPartitions("doc_id", "text_hash")
+        .selectExpr("doc_id", f"{VALID_TEXT} AS text")
     )
     encode = partial(_encode_shards, read_definition(tokenizer), end_id, shard_bytes)
     shards = map_batches(ordered, encode, _SHARD).selectExpr("spark_partition_id() AS part", "*")

@@ -110,6 +110,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """
     if not filesystem.exists(spark, path):
         raise InputError(f"There are no archives at {path}")
+    if filesystem.glob(spark, path, "part-*.txt"):
+        raise InputError(f"The archives at {path} were not written to the end")
     files = (
         spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
         .where("length > 0")

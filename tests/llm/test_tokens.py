@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskledger.errors import InputError, OutputError, SettingError
+from riskledger.llm import tokenizer
 from riskledger.llm.arrays import Ragged
 from riskledger.llm.grammar import compress
 from riskledger.llm.token_counts import (
@@ -57,6 +58,24 @@ def test_every_prefix_count_equals_encoding_that_prefix(counter, library_ids, ba
     assert counter.count(bytes_of(batch)).to_lists().to_pylist() == expected
 
 
+def test_a_memo_that_overflows_still_encodes_rightly(definition, library_ids, monkeypatch):
+    monkeypatch.setattr(tokenizer, "_MAX_ENTRIES", 200)
+    monkeypatch.setattr(tokenizer, "_SLOT_BITS", 7)
+    encoder = tokenizer.Encoder(definition)
+    for seed in range(40):
+        text = prose(seed % 9, 20 + seed % 4 * 90)
+        assert encoder.encode(bytes_of([text])).values.tolist() == library_ids(text)
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, library_ids, tmp_path):
+    # The broken byte is made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert count_prefix_tokens(docs).first().n_tokens == len(library_ids("a\ufffdb"))
+    write_token_files(docs, str(tmp_path))
+    stored = read_token_files(spark, str(tmp_path)).first().ids
+    assert np.frombuffer(stored, "<u4").tolist() == [*library_ids("a\ufffdb"), 0]
+
+
 def test_counts_of_odd_rows_equal_the_library(spark, library_ids):
     rows = odd_documents()
     counted = count_prefix_tokens(with_columns(documents(spark, rows), ["n_tokens", "n_bytes"]))

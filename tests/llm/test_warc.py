@@ -99,3 +99,6 @@ def test_empty_tables_and_missing_archives(spark, tmp_path):
         read_warc(spark, str(tmp_path / "out"))
     write_warc(pages(spark, []), str(tmp_path / "out"))
     assert read_warc(spark, str(tmp_path / "out")).count() == 0
+    (tmp_path / "out" / "part-00001.txt").touch()
+    with pytest.raises(InputError, match="not written to the end"):
+        read_warc(spark, str(tmp_path / "out"))
