@@ -18,6 +18,11 @@ def spark() -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
+            # Thousands of tiny jobs gain from small pages and from keeping generated code.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         }
