@@ -246,10 +246,11 @@ def shard_counts(
 
 
 def _takes(rows: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
+    """Spark cannot foresee how many slots a shard makes, so it must not broadcast them."""
     blocks = f"sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})"
     return (
         rows.selectExpr("source_number", "start", "size", f"explode({blocks}) AS block")
-        .join(slots, ["source_number", "block"])
+        .join(slots.hint("merge"), ["source_number", "block"])
         .selectExpr(
             "*",
             f"greatest(start, block * {block_words}) AS begin",
