@@ -8,7 +8,6 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from riskledger.config import Rules
 from riskledger.errors import InputError
@@ -115,22 +114,22 @@ def test_a_csv_source_keeps_its_order_across_parts_and_splits(spark, tmp_path):
     folder = tmp_path / "canje_vales.csv"
     folder.mkdir()
     for name, ids in (("a.csv", range(50)), ("b.csv", range(50, 900))):
-        lines = "".join(f"{i},NA,DV,$1\n" for i in ids)
+        lines = "".join(f"{i},NA,DV,1\n" for i in ids)
         (folder / name).write_text("\ufeffid_cliente,fecha_vale,tipo,total\n" + lines)
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         vouchers = read_csv_source(spark, str(tmp_path), VOUCHERS)
-        assert vouchers.rdd.getNumPartitions() > 2
+        assert vouchers.select("seq.split").distinct().count() > 2
         in_order = rows_of(vouchers.orderBy("seq").drop("seq"))
-    assert in_order == [(i, None, "DV", None) for i in range(900)]
+    assert in_order == [(i, None, "DV", 1) for i in range(900)]
 
 
-def test_parts_with_different_headers_fail_instead_of_binding_wrongly(spark, tmp_path):
+def test_parts_with_different_headers_each_bind_by_name(spark, tmp_path):
     folder = tmp_path / "canje_vales.csv"
     folder.mkdir()
     (folder / "a.csv").write_text("id_cliente,fecha_vale,tipo,total\n1,,DV,50\n")
     (folder / "b.csv").write_text("total,fecha_vale,tipo,id_cliente\n50,,DV,1\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_csv_source(spark, str(tmp_path), VOUCHERS).collect()
+    vouchers = read_csv_source(spark, str(tmp_path), VOUCHERS)
+    assert_same_rows(vouchers.drop("seq"), [(1, None, "DV", 50)] * 2)
 
 
 @pytest.mark.parametrize("read", [read_sources, read_csv_sources])
