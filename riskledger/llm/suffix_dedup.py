@@ -21,18 +21,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from riskledger.errors import SettingError
 from riskledger.functions.sql import exprs
-from riskledger.llm import arrays
+from riskledger.llm import arrays, suffix_merge
 from riskledger.llm.arrays import Ragged, pack, unpack
 from riskledger.llm.suffix_array import MAX_BYTES, common_prefixes, suffix_array
 from riskledger.llm.tasks import (
@@ -41,7 +40,6 @@ from riskledger.llm.tasks import (
     Batches,
     batch,
     by_bytes,
-    each_row,
     map_batches,
     shuffle_partitions,
     stored,
@@ -50,6 +48,7 @@ from riskledger.llm.tasks import (
 # These sizes bound the memory of a task. None of them changes the result.
 _BYTES_PER_ANCHOR_BUCKET = 1 << 25
 _SPANS_PER_MERGE_BUCKET = 1 << 18
+_SPANS_PER_MERGE = 1 << 16
 _FREQUENT_ANCHOR = 1024
 
 _LAST_ID = np.iinfo(np.int64).max
@@ -123,11 +122,11 @@ def _losses_across_shards(shards: DataFrame, width: int) -> DataFrame:
     spans = map_batches(
         shards.join(wanted, "shard"),
         partial(_send_spans, width, n_counters, n_mergers),
-        "bucket int, spans binary",
+        f"bucket int, shard bigint, {suffix_merge.RUN_COLUMNS}",
     )
     losses = map_batches(
         spans.repartitionById(n_mergers, "bucket"),
-        partial(_merge_bucket, width),
+        partial(suffix_merge.merge_runs, width, _max_windows(width), _SPANS_PER_MERGE),
         "shard bigint, starts array<int>, n_windows array<int>",
     )
     return stored(_per_shard(losses))
@@ -315,24 +314,6 @@ def _answer(rows: pa.RecordBatch, known: np.ndarray, counts: np.ndarray) -> pa.R
     )
 
 
-def _record_type(width: int) -> np.dtype:
-    """A span in transit. Its key is its bytes, padded, and then its number of windows."""
-    key = f"S{width + _max_windows(width)}"
-    return np.dtype([("key", key), ("anchor", "u4"), ("doc", "i8"), ("shard", "i8"), ("start", "i4")])
-
-
-def _keys(data: np.ndarray, starts: np.ndarray, n_windows: np.ndarray, width: int) -> np.ndarray:
-    size = width + _max_windows(width)
-    keys = sliding_window_view(np.pad(data, (0, size)), size)[starts]
-    keys *= np.arange(size, dtype=np.int16) < (n_windows + width - 1).astype(np.int16)[:, None]
-    keys[:, -1] = n_windows
-    return keys.view(f"S{size}").ravel()
-
-
-def _key_bytes(records: np.ndarray) -> np.ndarray:
-    return records["key"][:, None].view(np.uint8)
-
-
 def _send_spans(width: int, n_counters: int, n_mergers: int, batches: Batches) -> Batches:
     for shard, shared, frequent in _each_shard(batches, "shared", "frequent"):
         data = shard.texts.values
@@ -341,19 +322,16 @@ def _send_spans(width: int, n_counters: int, n_mergers: int, batches: Batches) -
         own_hashes = arrays.hash_slices(data, singles.starts, singles.n_windows * width)
         both = zip(spans.take(shared), singles._replace(anchors=own_hashes))
         wanted = _Spans(*map(np.concatenate, both))
-        for first in range(0, len(wanted.starts), _SPANS_PER_MERGE_BUCKET):
-            part = wanted.take(slice(first, first + _SPANS_PER_MERGE_BUCKET))
+        in_text_order = np.argsort(wanted.starts)
+        for first in range(0, len(in_text_order), _SPANS_PER_MERGE):
+            part = wanted.take(in_text_order[first : first + _SPANS_PER_MERGE])
             part, buckets = _by_bucket(part, n_mergers)
-            records = np.empty(len(buckets), _record_type(width))
-            records["key"] = _keys(data, part.starts, part.n_windows, width)
-            records["anchor"] = part.anchors
-            records["doc"] = _precedence(shard.doc_ids)[shard.texts.owners(part.starts)]
-            records["shard"] = shard.number
-            records["start"] = part.starts
+            docs = _precedence(shard.doc_ids)[shard.texts.owners(part.starts)]
             bounds = arrays.run_bounds(buckets)
             yield batch(
                 bucket=pa.array(buckets[bounds[:-1]]),
-                spans=pa.array([pack(records[start:stop]) for start, stop in pairwise(bounds)]),
+                shard=pa.repeat(shard.number, len(bounds) - 1),
+                **suffix_merge.pack_runs(data, width, bounds, *part, docs),
             )
 
 
@@ -364,59 +342,10 @@ def _gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
         waiting.append(part)
         total += len(part)
         if total >= size:
-            yield np.concatenate(waiting, dtype=part.dtype)
+            yield np.concatenate(waiting)
             waiting, total = [], 0
     if waiting:
-        yield np.concatenate(waiting, dtype=waiting[0].dtype)
-
-
-def _merge_bucket(width: int, batches: Batches) -> Batches:
-    """Merge the shards' spans. Only winners stay in memory, so copies cost none."""
-    record = _record_type(width)
-    winners = np.empty(0, record)
-    arrivals = (unpack(row["spans"], record) for row in each_row(batches))
-    for spans in _gathered(arrivals, _SPANS_PER_MERGE_BUCKET // 4):
-        winners, losers = _merge(winners, spans)
-        yield _report(losers)
-    for windows in _contested_windows(winners, width):
-        yield _report(_merge(windows[:0], windows)[1])
-
-
-def _merge(winners: np.ndarray, arrived: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place arrivals among the sorted winners by binary search; return new winners and losers."""
-    merged = arrived[np.argsort(arrived["key"], kind="stable")]
-    if len(winners):
-        merged = np.insert(winners, np.searchsorted(winners["key"], merged["key"]), merged)
-    loses = arrays.above_run_minimum(merged["doc"], arrays.run_bounds(merged["key"]))
-    return merged[~loses], merged[loses]
-
-
-def _contested_windows(winners: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """Unequal spans of one anchor can still have equal windows. List these, some anchors a time."""
-    spans = winners[np.argsort(winners["anchor"])]
-    sizes = np.diff(arrays.run_bounds(spans["anchor"]))
-    spans = spans[np.repeat(sizes > 1, sizes)]
-    bounds = arrays.run_bounds(spans["anchor"])
-    for anchors in arrays.stretches(bounds, _FREQUENT_ANCHOR // 4):
-        part = spans[bounds[anchors.start] : bounds[anchors.stop]]
-        keys = _key_bytes(part)
-        n_windows = keys[:, -1].astype(np.int64)
-        windows = np.repeat(part, n_windows)
-        starts = arrays.ranges(np.arange(len(part)) * keys.shape[1], n_windows)
-        windows["key"] = _keys(keys.ravel(), starts, np.ones_like(starts), width)
-        windows["start"] += arrays.ranges(0, n_windows)
-        yield windows
-
-
-def _report(losers: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(losers["shard"])
-    shards = losers["shard"][order]
-    bounds = arrays.run_bounds(shards)
-    return batch(
-        shard=pa.array(shards[bounds[:-1]]),
-        starts=Ragged(losers["start"][order], bounds).to_lists(),
-        n_windows=Ragged(_key_bytes(losers)[order, -1].astype(np.int32), bounds).to_lists(),
-    )
+        yield np.concatenate(waiting)
 
 
 def _cut_documents(width: int, batches: Batches) -> Batches:
