@@ -128,6 +128,7 @@ def _shared_halves(nodes: DataFrame) -> DataFrame:
 
 
 def _table_keys(shared: DataFrame) -> DataFrame:
+    """A row per node and table. Spark cannot foresee how many, so joins are told to merge."""
     others = [name for name in shared.columns if name != "halves"]
     return (
         shared.selectExpr("*", "posexplode(halves) AS (place, one)")
@@ -151,7 +152,7 @@ def _link(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     leaders = members.groupBy("bucket").agg(*exprs("min(node) AS parent", "count(*) AS n"))
-    pairs = lookup(members, leaders.where("n > 1").drop("n"), "bucket").where("node > parent")
+    pairs = lookup(members.hint("merge"), leaders.where("n > 1"), "bucket").where("node > parent")
     own = lookup(pairs.select("node", "parent").distinct(), sets.select("node", "shingles"), "node")
     both = lookup(own, sets.selectExpr("node AS parent", "shingles AS others"), "parent")
     return both.where(
@@ -176,7 +177,7 @@ def _neighbourhoods(candidates: DataFrame, forest: DataFrame) -> DataFrame:
         .where("n > 2 AND n > largest.count")
         .selectExpr("bucket", "largest.component AS core")
     )
-    around = lookup(present, cores, "bucket").where("core IS NOT NULL")
+    around = lookup(present.hint("merge"), cores, "bucket").where("core IS NOT NULL")
     joined = nodes.join(around.select("core", "component").distinct(), "component")
     return stored(joined.select("core", "node", "component", "n_shingles"))
 
