@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Forest = RandomForestClassificationModel
+# PySpark finds a model's parameters by reading every attribute that is not a plain property, and so
+# wraps all trees after each fit, at hundreds of JVM calls a tree. Behind a plain property they are
+# wrapped, and cached as before, only when asked for.
+Forest.trees = property(Forest.trees.__get__)
 
 FOREST_SEED = 1
 
