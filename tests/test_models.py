@@ -141,6 +141,13 @@ def test_walking_the_trees_gives_the_forests_scores(spark, data, model):
     assert list(explained) == pytest.approx([row.score for row in scored])
 
 
+def test_trees_are_wrapped_only_on_request_and_then_once(data):
+    forest = fit_forest(data.train(), SMALL_FOREST, data.n_features)
+    with_scores(forest, data.test).collect()
+    assert "trees" not in vars(forest)
+    assert len(forest.trees) == SMALL_FOREST.n_trees and forest.trees is forest.trees
+
+
 def test_the_grid_agrees_with_independent_fits_and_picks_the_first_best(data):
     grid = tuning.Grid(max_depths=(1, 4), max_features=("sqrt", "log2", "all"), n_trees=(10, 20))
     results = tuning.grid_search(data, grid, n_folds=3)
