@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.config import DEFAULT_RULES, MONEY, Rules
@@ -32,13 +36,18 @@ LEDGER_TABLES = {
 }
 
 
-def post_ledger(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Compute the ledger once, into Parquet with a folder per label, and read it from there.
+@contextmanager
+def posted_ledger(sources: Sources, rules: Rules = DEFAULT_RULES) -> Iterator[DataFrame]:
+    """The ledger, computed once for all its readers: a sort alone reads its input twice.
 
-    A sort reads its input twice, and scoring needs only the undetermined clients.
+    The rows stay on the disks of the executors that posted them. Those of a lost executor are
+    posted again, with the same result.
     """
-    folder = scratch_folder(sources.master.sparkSession)
-    return write_table(build_ledger(sources, rules), folder, folder_per="estatus_cli")
+    ledger = build_ledger(sources, rules).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield ledger
+    finally:
+        ledger.unpersist()
 
 
 def write_ledger(
@@ -61,7 +70,8 @@ def export_ledger(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """``write_ledger`` for the ledger of the four sources."""
-    return write_ledger(post_ledger(sources, rules), path, with_label, with_branch)
+    with posted_ledger(sources, rules) as ledger:
+        return write_ledger(ledger, path, with_label, with_branch)
 
 
 class LedgerStore(Maintained[Sources]):
