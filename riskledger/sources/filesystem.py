@@ -108,6 +108,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of this application's ``make_temporary_folder`` early; any other stays."""
+    system, location = _locate(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def _paths(spark: SparkSession, statuses) -> list[str]:
     """Joined in the JVM, a listing costs one call instead of several for each entry."""
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
