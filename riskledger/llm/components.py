@@ -28,6 +28,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
+def merged_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The smallest number that each reaches, once the columns of ``ends`` are linked as well."""
+    roots, ends = roots.copy(), roots[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, higher := roots[roots]):
+            roots = higher
+        ends = roots[ends]
+    return roots
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     return (
@@ -46,11 +57,6 @@ def _contract(batches: Batches) -> Batches:
     if not ends:
         return
     nodes, ends = np.unique(np.hstack(ends), return_inverse=True)
-    roots = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(roots, higher := roots[roots]):
-            roots = higher
-        ends = roots[ends]
+    roots = merged_roots(np.arange(len(nodes)), ends)
     below = roots != np.arange(len(nodes))
     yield batch(node=pa.array(nodes[below]), parent=pa.array(nodes[roots[below]]))

@@ -25,6 +25,7 @@ VALID_TEXT = f"make_valid_utf8({TEXT})"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -75,14 +76,27 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write the rows as Parquet to shared scratch space, and return them as read from there.
 
     A lost executor can neither change nor recompute the copy, and Spark knows its true size when
-    it chooses a join. The shuffle files that led to it are released at once.
+    it chooses a join. The shuffle files that led to it go at once, and the copy on ``release``.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        rows.write.parquet(folder, mode="append")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+    _with_shuffle_cleanup(rows).write.parquet(folder, mode="append")
+    copy = spark.read.schema(rows.schema).parquet(folder)
+    _folders[copy] = folder
+    return copy
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``stored`` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            filesystem.remove_temporary_folder(table.sparkSession, folder)
+
+
+def _with_shuffle_cleanup(rows: DataFrame) -> DataFrame:
+    """The rows in a private copy of their session, so that no other job sees the setting."""
+    spark = rows.sparkSession
+    private = spark._jsparkSession.cloneSession()
+    private.conf().set(_SHUFFLE_CLEANUP, "true")
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(private, rows._jdf.logicalPlan()), spark)
