@@ -161,7 +161,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._without_pattern = Tokenizer(self._tokenizer.model)
         self._without_pattern.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        vocabulary = self._tokenizer.get_vocab()
+        vocabulary = self.vocabulary
         self.n_ids = max(vocabulary.values()) + 1
         # A byte-level token spells each of its bytes with one character.
         self._n_bytes = np.zeros(self.n_ids, np.int64)
@@ -169,6 +169,10 @@ class Encoder:
         self._spaces_divide = not any(map(_SPACE_AFTER_LETTER.search, vocabulary))
         self.encode = WordMemo(self._encode_words, np.uint32)
 
+    @property
+    def vocabulary(self) -> dict[str, int]:
+        return self._tokenizer.get_vocab()
+
     def _encode_words(self, words: Ragged) -> Ragged:
         """The library spends half its time on the pattern, which a space and letters can skip."""
         data, starts = words.values, words.bounds[:-1]
