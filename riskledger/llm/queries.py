@@ -8,18 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskledger.functions.sql import array_of, one_of
-from riskledger.llm import quality, secret_scan
+from riskledger.functions.sql import array_of, literal, one_of
+from riskledger.llm import alignment, quality, secret_scan
 from riskledger.llm.decontamination import find_leaks
+from riskledger.llm.embedding_dedup import group_similar_vectors
 from riskledger.llm.minhash import Similarity
 from riskledger.llm.mixing import Recipe, plan_mixture
 from riskledger.llm.near_duplicates import group_near_duplicates
 from riskledger.llm.sharding import assign_shards
 from riskledger.llm.suffix_dedup import remove_repeats
-from riskledger.llm.tasks import TEXT
+from riskledger.llm.tasks import TEXT, stored
 from riskledger.llm.token_counts import count_prefix_tokens, longest_prefix_within
 from riskledger.llm.token_files import read_token_files, write_token_files
+from riskledger.llm.vectors import VEC_ID
+from riskledger.llm.vocabularies import TokenizerPair
 from riskledger.llm.warc import read_warc, write_warc
+from riskledger.llm.whitening import fit_whitening
 from riskledger.session import scratch_folder
 from riskledger.sources import filesystem
 from riskledger.sources.tables import table_path
@@ -142,3 +146,48 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mixture(read_corpus_table(spark, data_dir), SOURCE_MIX).select(
         "doc_id", "size", "source_size", "target", "taken", "source"
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual their links are."""
+    docs = read_corpus_table(spark, data_dir)
+    aligned = stored(
+        alignment.align_distinct_texts(docs, TokenizerPair.read()).selectExpr(
+            "* EXCEPT (groups)", "if(groups = '', '', sha2(groups, 256)) AS groups_sha256"
+        )
+    )
+    return alignment.measure_documents(docs, aligned, alignment.count_links(aligned)).selectExpr(
+        *("doc_id", "n_a", "n_b", "n_links AS n_groups", "n_links", "n_best", "count_sum"),
+        "groups_sha256",
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, and whether it is the one kept."""
+    return group_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's whitened value on the four leading components, with the quality of the fit.
+
+    ``deviation`` is the squared distance from the mean times n squared; null if it overflows a long.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").selectExpr(VEC_ID, "embedding")
+    model = fit_whitening(embeddings)
+    sums = f"CAST({array_of(model.sums)} AS array<decimal(38, 0)>)"
+    offsets = f"zip_with(point, {sums}, (x, total) -> try_cast({model.n}BD * x - total AS bigint))"
+    deviation = f"aggregate({offsets}, 0L, (so_far, d) -> try_add(so_far, try_multiply(d, d)))"
+    return (
+        model.apply(embeddings)
+        .selectExpr("vec_id", f"{deviation} AS deviation", "whitened")
+        .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, value)")
+        .selectExpr(
+            "vec_id",
+            "place + 1 AS component",
+            f"{model.n}L AS n",
+            "deviation",
+            "value AS whitened",
+            f"double(get({array_of(model.explained)}, place)) AS explained",
+            f"{literal(model.identity_error)} AS identity_error",
+        )
+    )
