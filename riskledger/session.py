@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+import weakref
+import zipfile
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,9 +32,13 @@ RECOMMENDED_SETTINGS = {
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot client.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Parquet skips single pages for a list of keys up to this long, and beyond it only row groups.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "256",
     "spark.ui.enabled": "false",
 }
 
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
@@ -59,6 +67,33 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make the library importable on every executor, once per application."""
+    if spark.sparkContext in _supplied:
+        return
+    package = Path(__file__).resolve().parent
+    # A library imported from an archive came with --py-files, so the executors have it already.
+    if package.is_dir():
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = filesystem.join(scratch_folder(spark), f"{package.name}.zip")
+        filesystem.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(filesystem.qualified(spark, path))
+    _supplied.add(spark.sparkContext)
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The rows in a private copy of their session, so that no other job sees the ``settings``."""
+    spark = rows.sparkSession
+    private = spark._jsparkSession.cloneSession()
+    for name, value in settings.items():
+        private.conf().set(name, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(private, rows._jdf.logicalPlan()), spark)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, keeping their partitions and order.
 

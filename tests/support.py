@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import csv
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
@@ -118,14 +120,58 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
 
 @contextmanager
 def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Task(NamedTuple):
+    stage: int
+    rows_read: int
+    rows_written: int
+    rows_shuffled: int
+    bytes_shuffled: int
+
+
+@contextmanager
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
+    """A list that holds the block's tasks afterwards, from an event log in the new ``folder``."""
+    folder.mkdir()
+    context, java, tasks = spark.sparkContext._jsc.sc(), spark._jvm, []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "tasks").read_bytes().splitlines()):
+        if measured := event.get("Task Metrics"):
+            shuffle = measured["Shuffle Write Metrics"]
+            tasks.append(
+                Task(
+                    event["Stage ID"],
+                    measured["Input Metrics"]["Records Read"],
+                    measured["Output Metrics"]["Records Written"],
+                    shuffle["Shuffle Records Written"],
+                    shuffle["Shuffle Bytes Written"],
+                )
+            )
 
 
 @contextmanager
