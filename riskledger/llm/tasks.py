@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import io
 import weakref
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.llm.arrays import Ragged, stretches
-from riskledger.session import scratch_folder
+from riskledger.session import scratch_folder, ship_library, with_settings
 from riskledger.sources import filesystem
 
 Batches = Iterator[pa.RecordBatch]
@@ -23,28 +19,10 @@ TEXT = "coalesce(CAST(text AS string), '')"
 # For code that decodes the text: bytes that are not UTF-8 become replacement characters.
 VALID_TEXT = f"make_valid_utf8({TEXT})"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on every executor, once per application."""
-    if spark.sparkContext in _supplied:
-        return
-    package = Path(__file__).resolve().parents[1]
-    # A library imported from an archive came with --py-files, so the executors have it already.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = filesystem.join(scratch_folder(spark), f"{package.name}.zip")
-        filesystem.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(filesystem.qualified(spark, path))
-    _supplied.add(spark.sparkContext)
-
-
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], ddl: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
     ship_library(rows.sparkSession)
@@ -72,15 +50,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Write the rows as Parquet to shared scratch space, and return them as read from there.
 
     A lost executor can neither change nor recompute the copy, and Spark knows its true size when
     it chooses a join. The shuffle files that led to it go at once, and the copy on ``release``.
+    Spark's ``settings`` hold for this one write.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    _with_shuffle_cleanup(rows).write.parquet(folder, mode="append")
+    with_settings(rows, {**_SHUFFLE_CLEANUP, **(settings or {})}).write.parquet(folder, "append")
     copy = spark.read.schema(rows.schema).parquet(folder)
     _folders[copy] = folder
     return copy
@@ -91,12 +70,3 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if folder := _folders.pop(table, None):
             filesystem.remove_temporary_folder(table.sparkSession, folder)
-
-
-def _with_shuffle_cleanup(rows: DataFrame) -> DataFrame:
-    """The rows in a private copy of their session, so that no other job sees the setting."""
-    spark = rows.sparkSession
-    private = spark._jsparkSession.cloneSession()
-    private.conf().set(_SHUFFLE_CLEANUP, "true")
-    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(datasets.ofRows(private, rows._jdf.logicalPlan()), spark)

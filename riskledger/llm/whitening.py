@@ -20,16 +20,9 @@ from riskledger.errors import SettingError
 from riskledger.functions.sql import exprs
 from riskledger.llm.arrays import Ragged
 from riskledger.llm.jacobi_davidson import leading_eigenpairs, precision
-from riskledger.llm.tasks import (
-    Batches,
-    batch,
-    each_row,
-    map_batches,
-    release,
-    ship_library,
-    stored,
-)
+from riskledger.llm.tasks import Batches, batch, each_row, map_batches, release, stored
 from riskledger.llm.vectors import IS_FINITE, matrix_of
+from riskledger.session import ship_library
 
 _BLOCK_ENTRIES = 1 << 16
 
