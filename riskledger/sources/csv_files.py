@@ -12,6 +12,7 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskledger.errors import InputError, OutputError
 from riskledger.functions.sql import exprs
@@ -19,6 +20,7 @@ from riskledger.functions.text import csv_fields, lenient_value, null_if_marker
 from riskledger.operators.joins import union_all
 from riskledger.session import run_concurrently, scratch_folder
 from riskledger.sources import filesystem
+from riskledger.sources.csv_ranges import read_records
 from riskledger.sources.schemas import SOURCE_COLUMNS, ddl
 from riskledger.sources.tables import Sources, require_columns, write_table
 
@@ -31,8 +33,10 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A record with too few or too many fields also comes whole, as ``_uneven``.
+_PARSING = {**_DIALECT, "columnNameOfCorruptRecord": "_uneven"}
 
-# A file with quoted line breaks cannot be split, so written files stay small enough for one task.
+# A written file is read back by one task, as it may hold quoted line breaks.
 _RECORDS_PER_FILE = 4_000_000
 
 # What Spark leaves beside its part files.
@@ -52,7 +56,7 @@ _ENDS_IN_QUOTES = r"""contains(value, '"') AND value RLIKE
 
 
 class CsvLayout(NamedTuple):
-    """A file's column names, and whether a quoted line break ties it to a single task."""
+    """A file's column names, and whether any of its records runs over several lines."""
 
     header: tuple[str, ...]
     has_line_breaks: bool
@@ -107,10 +111,11 @@ def load_records(
     """The sound records: their ``file``, a ``seq`` that sorts in file order, and ``columns``.
 
     Columns bind by name. One that a file or a short record lacks is null, as are null markers. A
-    record with extra fields or a bad number is left out with a warning, and is added with its
-    ``reason`` and ``text`` to the Parquet folder ``quarantine`` if that is given.
+    record with extra fields, a bad number or an unclosed quote is left out with a warning, and is
+    added with its ``reason`` and ``text`` to the Parquet folder ``quarantine`` if that is given.
 
-    The text is parsed once, into Parquet on shared storage. Files of one layout share a scan.
+    The text is parsed once, into Parquet on shared storage. Files of one layout share a scan, and a
+    large file is shared out among tasks, with or without quoted line breaks.
     """
     groups = defaultdict(list)
     for file, layout in layouts.items():
@@ -181,13 +186,6 @@ def _parse(
         name: fields[layout.header.index(name)] if name in layout.header else "string(NULL)"
         for name in columns
     }
-    records = spark.read.csv(
-        [filesystem.without_globbing(file) for file in files],
-        ddl(dict.fromkeys([*fields, "_uneven"], "string")),
-        columnNameOfCorruptRecord="_uneven",
-        multiLine=layout.has_line_breaks,
-        **_DIALECT,
-    )
     bad_numbers = " ".join(
         f"WHEN {name} IS NULL AND {null_if_marker(field_of[name])} IS NOT NULL THEN 'bad_{name}'"
         for name, kind in columns.items()
@@ -195,13 +193,32 @@ def _parse(
     )
     too_long = f"size({csv_fields('_uneven')}) > {len(fields)}"
     text = f"coalesce(_uneven, to_csv(struct({', '.join(fields)}), map('escape', '\"')))"
+    values = (f"{lenient_value(field_of[name], kind)} AS {name}" for name, kind in columns.items())
+    reason = f"""CASE WHEN is_unclosed THEN 'unclosed_quote' WHEN {too_long} THEN 'extra_fields'
+                      {bad_numbers} END"""
     return (
-        records.selectExpr(
-            "*",
-            "_metadata.file_path AS file",
-            f"{_FILE_ORDER} AS seq",
-            *(f"{lenient_value(field_of[name], kind)} AS {name}" for name, kind in columns.items()),
-        )
-        .selectExpr("*", f"CASE WHEN {too_long} THEN 'extra_fields' {bad_numbers} END AS reason")
+        (_fields_of_records if layout.has_line_breaks else _fields_of_lines)(spark, files, fields)
+        .selectExpr("*", *values)
+        .selectExpr("*", f"{reason} AS reason")
         .selectExpr("file", "seq", *columns, "reason", f"if(reason IS NULL, NULL, {text}) AS text")
     )
+
+
+def _fields_of_lines(spark: SparkSession, files: Sequence[str], fields: list[str]) -> DataFrame:
+    paths = [filesystem.without_globbing(file) for file in files]
+    return spark.read.csv(paths, _as_text(fields), **_PARSING).selectExpr(
+        "*", "_metadata.file_path AS file", f"{_FILE_ORDER} AS seq", "false AS is_unclosed"
+    )
+
+
+def _fields_of_records(spark: SparkSession, files: Sequence[str], fields: list[str]) -> DataFrame:
+    parsed = F.from_csv(F.expr("if(is_unclosed, NULL, record)"), _as_text(fields), _PARSING)
+    return (
+        read_records(spark, files)
+        .select("*", F.inline(F.array(parsed)))
+        .selectExpr("* EXCEPT (_uneven, record)", "if(is_unclosed, record, _uneven) AS _uneven")
+    )
+
+
+def _as_text(fields: list[str]) -> str:
+    return ddl(dict.fromkeys([*fields, "_uneven"], "string"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -46,11 +46,11 @@ def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     return Sources(*read_tables(spark, data_dir, *SOURCE_COLUMNS))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, options: Mapping[str, int] | None = None) -> DataFrame:
     """Write the rows as Parquet to a new or empty folder, and return them as read from there."""
     if filesystem.names_in(rows.sparkSession, path):
         raise OutputError(f"{path} is not empty")
-    rows.write.parquet(path, mode="append")
+    rows.write.options(**options or {}).parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

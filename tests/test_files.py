@@ -77,7 +77,7 @@ def test_long_records_and_bad_numbers_are_quarantined_and_never_cut(spark, tmp_p
     assert all(reason in caplog.text for reason in reasons)
 
 
-def test_only_a_file_with_a_quoted_line_break_is_left_unsplit(spark, tmp_path):
+def test_files_are_split_with_or_without_quoted_line_breaks(spark, tmp_path):
     folder = tmp_path / f"{VOUCHERS}.csv"
     folder.mkdir()
     for name, kind in {"plain": "DV", "stray": '5" x', "broken": '"a\nb"'}.items():
@@ -85,7 +85,7 @@ def test_only_a_file_with_a_quoted_line_break_is_left_unsplit(spark, tmp_path):
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         vouchers = read_csv_source(spark, str(tmp_path), VOUCHERS)
     splits = vouchers.groupBy("seq.file", "tipo").agg(F.max("seq.split").alias("last"))
-    expected = [("plain", "DV", True), ("stray", '5" x', True), ("broken", "a\nb", False)]
+    expected = [("plain", "DV", True), ("stray", '5" x', True), ("broken", "a\nb", True)]
     assert_same_rows(splits.selectExpr("file", "tipo", "last > 0"), expected)
     assert vouchers.count() == 6000
 
