@@ -15,11 +15,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Generic, NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskledger.errors import OutputError, SettingError
-from riskledger.functions.sql import literal
 from riskledger.operators.joins import having_keys_of, lacking_keys_of
+from riskledger.operators.key_filter import key_filter
 from riskledger.operators.ordering import over
 from riskledger.session import materialize, run_concurrently, small_table
 from riskledger.sources import filesystem
@@ -31,6 +31,9 @@ Load = TypeVar("Load")
 BUCKETS_SETTING = "spark.riskledger.store.buckets"
 DEFAULT_BUCKETS = 16
 
+# Pages and row groups are the units that a scan for some clients can skip.
+_FINE_GRAINED = {"parquet.page.row.count.limit": 2000, "parquet.block.size": 1 << 24}
+
 
 class Commits:
     """The finished writes under one folder, named ``<number>-<attempt>-<tag>``."""
@@ -106,15 +109,16 @@ class Store:
         self._bucket_file = filesystem.join(folder, "_buckets")
 
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
-        """A table, or only its buckets and range of ``by`` that the rows ``near`` fall in."""
-        table, buckets, in_range = self._tables[name], None, "true"
-        if near is not None and self.commits.names():
-            reach = f"collect_set({self._bucket(table)})", f"min({table.by})", f"max({table.by})"
-            buckets, low, high = near.selectExpr(*reach).first()
-            in_range = f"{table.by} IS NULL"
-            if low is not None:
-                in_range += f" OR {table.by} >= {literal(low)} AND {table.by} <= {literal(high)}"
-        return self._live(name, buckets).where(in_range).selectExpr(*table.columns)
+        """A table, or its rows that share their ``by`` with the rows ``near``, and few others.
+
+        Only those rows' buckets are opened, and the rest are dropped in the scan of each layer.
+        """
+        table = self._tables[name]
+        if near is None or not self.commits.names():
+            return self._live(name).selectExpr(*table.columns)
+        wanted = key_filter(near, table.by, table.columns[table.by])
+        (buckets,) = near.selectExpr(f"collect_set({self._bucket(table)})").first()
+        return self._live(name, buckets, wanted).selectExpr(*table.columns)
 
     def read_matching(self, name: str, rows: DataFrame) -> DataFrame:
         """The stored rows whose ``by`` occurs in ``rows``."""
@@ -159,7 +163,8 @@ class Store:
         if table.by:
             rows = rows.hint("rebalance", "bucket")
             rows = rows.sortWithinPartitions("bucket", "layer", table.by)
-        rows.write.parquet(filesystem.join(self.folder, name), "append", ["bucket", "layer"])
+        writer = rows.write.options(**_FINE_GRAINED)
+        writer.parquet(filesystem.join(self.folder, name), "append", ["bucket", "layer"])
 
     def _due(self, layers: list[_Layer]) -> list[_Layer]:
         """The newest layers of a bucket that the next one must take in."""
@@ -186,16 +191,20 @@ class Store:
                 layers[int(bucket)] = [*kept, _Layer(int(level), path)]
         return layers
 
-    def _live(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+    def _live(
+        self, name: str, buckets: list[int] | None = None, wanted: Column | str = "true"
+    ) -> DataFrame:
         table = self._tables[name]
-        rows = self._newest(table, list(self._layers(name, buckets).values()))
+        rows = self._newest(table, list(self._layers(name, buckets).values()), wanted)
         return rows.where("action != 'deleted'") if table.key else rows
 
-    def _newest(self, table: Table, buckets: list[list[_Layer]]) -> DataFrame:
+    def _newest(
+        self, table: Table, buckets: list[list[_Layer]], wanted: Column | str = "true"
+    ) -> DataFrame:
         """Each key's row from the newest layer that has it. Only the upper layers are sorted."""
-        rows = self._scan(table, [layers[0] for layers in buckets])
+        rows = self._scan(table, [layers[0] for layers in buckets]).where(wanted)
         if upper := [layer for layers in buckets for layer in layers[1:]]:
-            later = self._scan(table, upper)
+            later = self._scan(table, upper).where(wanted)
             if table.key:
                 rows = lacking_keys_of(rows, later, *table.key)
                 age = f"row_number() {over(table.key, ['layer DESC'])} AS _age"
