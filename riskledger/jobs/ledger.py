@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.config import DEFAULT_RULES, MONEY, Rules
-from riskledger.operators.joins import changed_rows, lookup, salted_lookup
+from riskledger.operators.joins import changed_rows, lookup, salted_lookup, union_all
 from riskledger.plans.accounts import build_accounts
 from riskledger.plans.facts import all_facts, events_of
 from riskledger.plans.ledger import (
@@ -36,32 +32,6 @@ LEDGER_TABLES = {
 }
 
 
-@contextmanager
-def posted_ledger(sources: Sources, rules: Rules = DEFAULT_RULES) -> Iterator[DataFrame]:
-    """The ledger, computed once for all its readers: a sort alone reads its input twice.
-
-    The rows stay on the disks of the executors that posted them. Those of a lost executor are
-    posted again, with the same result.
-    """
-    ledger = build_ledger(sources, rules).persist(StorageLevel.DISK_ONLY)
-    try:
-        yield ledger
-    finally:
-        ledger.unpersist()
-
-
-def write_ledger(
-    posted: DataFrame, path: str, with_label: bool = True, with_branch: bool = True
-) -> DataFrame:
-    """Replace ``path`` with the posted rows as headered CSV, and return them as read from there.
-
-    The part files, taken in the order of their numbers, are ordered by client and day.
-    """
-    layout = ledger_layout(with_label, with_branch)
-    write_csv(in_export_order(posted, layout), path)
-    return read_written_csv(posted.sparkSession, path, layout)
-
-
 def export_ledger(
     sources: Sources,
     path: str,
@@ -69,9 +39,13 @@ def export_ledger(
     with_branch: bool = True,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """``write_ledger`` for the ledger of the four sources."""
-    with posted_ledger(sources, rules) as ledger:
-        return write_ledger(ledger, path, with_label, with_branch)
+    """Replace ``path`` with the sources' ledger as headered CSV, and return it as read from there.
+
+    The part files, taken in the order of their numbers, are ordered by client and day.
+    """
+    layout = ledger_layout(with_label, with_branch)
+    write_csv(in_export_order(build_ledger(sources, rules), layout), path)
+    return read_written_csv(sources.master.sparkSession, path, layout)
 
 
 class LedgerStore(Maintained[Sources]):
@@ -112,11 +86,12 @@ def _restate(store: Store, load: Sources, events: DataFrame, rules: Rules) -> Da
     """Post the load's events, and again the stored events of clients whose account it changes.
 
     Only master and log rows can move an earlier event's day, limit, label or branch. A client
-    with nothing but new vouchers and payments therefore has no earlier event posted again.
+    with nothing but new vouchers and payments therefore has no earlier event posted again. Other
+    clients' rows are dropped as the stored tables are scanned, so they are never shuffled.
     """
-    restated = load.master.select("id_cliente").union(load.changes.select("id_cliente")).distinct()
+    restated = _clients_of(union_all([load.master, load.changes]))
     affected = materialize(stored_rows_of(store, "events", restated).unionByName(events).distinct())
-    clients = write_table(affected.select("id_cliente").distinct(), scratch_folder(store.spark))
+    clients = _clients_of(affected)
     master, changes = (
         stored_rows_of(store, name, clients).unionByName(rows.selectExpr(*TABLE_COLUMNS[name]))
         for name, rows in ((MASTER, load.master), (CHANGES, load.changes))
@@ -124,3 +99,8 @@ def _restate(store: Store, load: Sources, events: DataFrame, rules: Rules) -> Da
     after = post_events(affected, build_accounts(master, changes, rules))
     before = lookup(store.read("ledger", near=clients), affected, *EVENT_KEY, how="left_semi")
     return changed_rows(before, after, *LEDGER_KEY)
+
+
+def _clients_of(rows: DataFrame) -> DataFrame:
+    """Stored, so that Spark knows whether they are few enough to broadcast."""
+    return write_table(rows.select("id_cliente").distinct(), scratch_folder(rows.sparkSession))

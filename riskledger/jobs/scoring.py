@@ -15,7 +15,7 @@ from riskledger.config import (
     require_valid_threshold,
 )
 from riskledger.errors import SettingError
-from riskledger.jobs.ledger import export_ledger, posted_ledger, write_ledger
+from riskledger.jobs.ledger import export_ledger
 from riskledger.jobs.training import train_with_setting
 from riskledger.ml.calibration import calibrate
 from riskledger.ml.forest import STANDARD_FOREST, ForestSetting
@@ -60,18 +60,17 @@ def predict(
     rules: Rules = DEFAULT_RULES,
     calibration: DataFrame | None = None,
 ) -> DataFrame:
-    """Write the ledger of the four sources as CSV, and score its rows without parsing that again.
+    """Write the ledger of the four sources as CSV, and score from those files.
 
     Without a model this raises ``ModelNotFoundError``, but the ledger stays, ready to train on.
     """
     require_valid_threshold(threshold)
     if ledger_path.rstrip("/") == predictions_path.rstrip("/"):
         raise SettingError(f"The predictions would replace the ledger at {ledger_path}")
-    with posted_ledger(sources, rules) as ledger:
-        write_ledger(ledger, ledger_path)
-        return score_ledger(
-            named_events(ledger), model_folder, predictions_path, threshold, calibration
-        )
+    written = export_ledger(sources, ledger_path, rules=rules)
+    return score_ledger(
+        named_events(written), model_folder, predictions_path, threshold, calibration
+    )
 
 
 def first_run(

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from riskledger.errors import RiskLedgerError
-from riskledger.jobs.ledger import posted_ledger
 from riskledger.operators.joins import lookup, salted_lookup
 from riskledger.plans.ledger import build_ledger
 from riskledger.queries import features, monitoring, portfolio
@@ -85,16 +84,6 @@ def test_the_ledger_reads_no_notes_and_pushes_its_filters_down(spark, small_dir,
     assert "motivo" not in plan and "In(tipo," in plan
 
 
-def test_the_ledger_is_posted_once_and_let_go_even_after_an_error(spark, small_dir, capsys):
-    sources = read_sources(spark, small_dir)
-    expected = build_ledger(sources).toArrow()
-    with pytest.raises(RiskLedgerError), posted_ledger(sources) as ledger:
-        assert_same_rows(ledger, expected)
-        assert "InMemoryTableScan" in final_plan(ledger.where("estatus_cli = -1"), capsys)
-        raise RiskLedgerError("The export failed")
-    assert "InMemoryTableScan" not in final_plan(build_ledger(sources), capsys)
-
-
 def test_the_watchlist_is_cut_before_its_shuffle(spark, small_dir, capsys):
     plan = final_plan(monitoring.branch_watchlist(spark, small_dir), capsys)
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)
