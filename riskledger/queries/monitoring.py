@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from riskledger.jobs.latest_scores import LatestScores
 from riskledger.ml.calibration import calibrate, fit_calibration, load_calibration, save_calibration
 from riskledger.operators import metrics
-from riskledger.plans import scores
+from riskledger.plans import exposure, scores
 from riskledger.plans.accounts import build_accounts, client_master
 from riskledger.session import scratch_folder
 from riskledger.sources.predictions import write_predictions
 from riskledger.sources.schemas import CHANGES, MASTER, PAST_SCORES
-from riskledger.sources.tables import read_table, read_tables
+from riskledger.sources.tables import read_sources, read_table, read_tables
 
 _PER_RUN = ["fecha_corrida"]
 
@@ -95,6 +95,12 @@ def warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.warning_lead_times(scores.usable_scores(past), build_accounts(master, changes))
 
 
+def debt_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and branch, what defaulted, flagged, unflagged and unscored clients owed that day."""
+    usable = scores.usable_scores(read_table(spark, data_dir, PAST_SCORES))
+    return exposure.debt_at_risk(read_sources(spark, data_dir), usable)
+
+
 def _stored_calibration(cases: DataFrame) -> DataFrame:
     folder = scratch_folder(cases.sparkSession)
     save_calibration(fit_calibration(cases), folder)

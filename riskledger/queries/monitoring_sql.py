@@ -1,6 +1,7 @@
 """The monitoring queries in DuckDB SQL."""
 
-from riskledger.queries.ledger_sql import DELINQUENCY_LABEL
+from riskledger.queries.ledger_sql import ACCOUNTS, DELINQUENCY_LABEL
+from riskledger.queries.portfolio_sql import DEBT_MOVEMENTS
 from riskledger.queries.sources_sql import CLIENT_MASTER, DELINQUENT_STATUSES, KEPT_CHANGES
 
 EXPORT_PREDICTIONS = """
@@ -167,3 +168,21 @@ SELECT id_cliente, default_date, coalesce(n, 0) AS n_runs, last_probabilidad,
        flagged_since, (default_date - flagged_since)::INT AS lead_days
 FROM defaults LEFT JOIN summary USING (id_cliente)
 """
+
+DEBT_AT_RISK = f"""
+WITH scores AS ({EXPORT_PREDICTIONS}),
+debts AS (
+    SELECT fecha_corrida, id_cliente, sum(change) AS owed
+    FROM ({DEBT_MOVEMENTS})
+    JOIN (SELECT DISTINCT fecha_corrida FROM scores) ON fecha <= fecha_corrida
+    GROUP BY ALL HAVING owed > 0)
+SELECT fecha_corrida, sucursal,
+       CASE WHEN default_date <= fecha_corrida THEN 'defaulted'
+            ELSE coalesce(['unflagged', 'flagged'][prediccion + 1], 'unscored') END AS state,
+       count(*) AS n_clients, sum(owed)::DECIMAL(28, 2) AS debt,
+       sum(owed::DOUBLE * probabilidad) AS weighted_debt,
+       coalesce(sum(owed) FILTER (default_date > fecha_corrida), 0)::DECIMAL(28, 2)
+           AS later_defaulted_debt
+FROM debts JOIN ({ACCOUNTS}) USING (id_cliente) LEFT JOIN scores USING (fecha_corrida, id_cliente)
+GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskledger.plans import portfolio, receivables
+from riskledger.plans import coverage, exposure, portfolio, receivables
 from riskledger.plans.accounts import build_accounts
 from riskledger.queries.period import MONTH_ENDS, YEAR_END
 from riskledger.sources.schemas import CHANGES, MASTER, PAYMENTS, VOUCHERS
@@ -44,6 +44,16 @@ def voucher_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.voucher_aging(*tables, YEAR_END)
 
 
+def default_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every default: what was owed, how much came back, and whether the account was cured."""
+    return exposure.default_recovery(read_sources(spark, data_dir), YEAR_END)
+
+
+def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each client reaches training or scoring, and if neither, why not."""
+    return coverage.model_coverage(read_sources(spark, data_dir))
+
+
 def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every branch and date, about how many clients were active in the trailing 30 days."""
     return portfolio.active_clients(*read_tables(spark, data_dir, MASTER, VOUCHERS, PAYMENTS))

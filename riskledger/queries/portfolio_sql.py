@@ -1,6 +1,6 @@
 """The portfolio queries in DuckDB SQL."""
 
-from riskledger.queries.ledger_sql import ACCOUNTS, POSTED_EVENTS
+from riskledger.queries.ledger_sql import ACCOUNTS, DELINQUENCY_LABEL, POSTED_EVENTS
 from riskledger.queries.sources_sql import (
     CLIENT_MASTER,
     DELINQUENT_STATUSES,
@@ -106,3 +106,52 @@ FROM (FROM used WHERE source = 'canje_vales') v
 ASOF LEFT JOIN payments p ON p.id_cliente = v.id_cliente AND v.so_far <= p.so_far
 LEFT JOIN totals t ON t.id_cliente = v.id_cliente
 """
+
+DEBT_MOVEMENTS = f"""
+SELECT id_cliente, fecha, CASE source WHEN 'canje_vales' THEN amount ELSE -amount END AS change
+FROM ({KEPT_FACTS})
+WHERE amount > 0
+  AND (source = 'canje_vales' AND is_event OR source = 'pagos_bonos' AND code = 'PAG')
+"""
+
+DEFAULT_RECOVERY = f"""
+WITH moves AS (FROM ({DEBT_MOVEMENTS}) WHERE fecha <= DATE '2024-12-31'),
+debts AS (
+    SELECT id_cliente, default_date,
+           greatest(sum(change) FILTER (fecha <= default_date), 0)::DECIMAL(28, 2) AS debt
+    FROM ({ACCOUNTS}) LEFT JOIN moves USING (id_cliente)
+    WHERE default_date <= DATE '2024-12-31' GROUP BY ALL),
+repayments AS (
+    SELECT id_cliente, max(so_far) AS repaid, min(fecha) FILTER (so_far >= debt) AS reached_on
+    FROM (SELECT *, sum(-change) OVER (PARTITION BY id_cliente ORDER BY fecha) AS so_far
+          FROM moves JOIN debts USING (id_cliente)
+          WHERE change < 0 AND fecha > default_date AND debt > 0)
+    GROUP BY id_cliente),
+cures AS (
+    SELECT id_cliente, min(fecha) AS cured_on FROM ({KEPT_CHANGES}) JOIN debts USING (id_cliente)
+    WHERE code = 'ACTIVO' AND fecha > default_date AND fecha <= DATE '2024-12-31' GROUP BY ALL)
+SELECT id_cliente, default_date, debt AS debt_at_default,
+       least(coalesce(repaid, 0), debt)::DECIMAL(28, 2) AS recovered,
+       recovered::DOUBLE / nullif(debt, 0)::DOUBLE AS recovery_rate,
+       reached_on AS recovered_on, cured_on
+FROM debts LEFT JOIN repayments USING (id_cliente) LEFT JOIN cures USING (id_cliente)
+"""
+
+MODEL_COVERAGE = f"""
+WITH events AS (
+    SELECT id_cliente, count(*) AS n, count(*) FILTER (is_usable) AS n_fit,
+           max(dias_desde_ingreso) FILTER (is_usable) AS last_day,
+           max(fecha) FILTER (is_usable) AS last_date
+    FROM (SELECT *, evento != '' AND monto IS NOT NULL AND limite IS NOT NULL AS is_usable
+          FROM ({POSTED_EVENTS}))
+    GROUP BY id_cliente)
+SELECT id_cliente, estatus_cli, coalesce(n, 0) AS n_events, coalesce(n_fit, 0) AS n_usable,
+       last_day, last_date,
+       CASE WHEN fecha_ingreso IS NULL THEN 'bad_enrolment_date' WHEN n IS NULL THEN 'no_events'
+            WHEN last_day IS NULL THEN 'incomplete_events'
+            WHEN estatus_cli = -1 THEN if(last_day < 30, 'short_history', 'scoring')
+            WHEN sucursal IS NULL OR sucursal = '' THEN 'no_branch'
+            ELSE if(last_day < 37, 'short_history', 'training') END AS outcome
+FROM ({DELINQUENCY_LABEL}) JOIN ({CLIENT_MASTER}) USING (id_cliente)
+LEFT JOIN events USING (id_cliente)
+"""

@@ -14,7 +14,7 @@ from riskledger.ml import experiments
 from riskledger.ml.forest import ForestSetting
 from riskledger.ml.model import RiskModel
 from riskledger.ml.tuning import Grid
-from riskledger.queries import features_sql, models, streams
+from riskledger.queries import features_sql, models, portfolio, streams
 from riskledger.sources.predictions import read_predictions
 from riskledger.sources.schemas import HISTORY
 from riskledger.sources.tables import read_sources, read_table
@@ -85,6 +85,14 @@ def test_the_sources_undetermined_clients_are_scored(spark, medium_dir):
     assert_scores_exactly(predictions, medium_dir, UNDETERMINED_IN_SOURCES)
 
 
+def test_predictions_are_scored_from_the_ledgers_files(spark, worked_dir, tmp_path):
+    paths = [str(tmp_path / name) for name in ("ledger", "model", "predictions")]
+    with mock.patch.object(scoring, "score_ledger") as score:
+        scoring.predict(read_sources(spark, worked_dir), *paths)
+    written = {part.as_uri() for part in (tmp_path / "ledger").glob("part-*")}
+    assert written and set(score.call_args.args[0].inputFiles()) == written
+
+
 def test_without_a_model_the_ledger_is_kept(spark, worked_dir, tmp_path):
     paths = [str(tmp_path / name) for name in ("ledger", "model", "predictions")]
     with pytest.raises(ModelNotFoundError):
@@ -105,6 +113,8 @@ def test_bad_settings_are_refused_before_anything_is_written(spark, worked_dir,
 def test_a_first_run_that_stops_resumes_to_the_same_rows(spark, medium_dir, tmp_path):
     unbroken = models.first_run_train_and_score(spark, medium_dir)
     assert_scores_exactly(unbroken, medium_dir, UNDETERMINED_IN_SOURCES)
+    covered = portfolio.model_coverage(spark, medium_dir).where("outcome = 'scoring'")
+    assert_same_rows(covered.select("id_cliente"), unbroken.select("id_cliente"))
 
     # Made-up remains of writes that never finished.
     for stage in ("ledger", "predictions"):

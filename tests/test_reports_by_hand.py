@@ -208,3 +208,87 @@ def test_the_rollup_counts_a_client_once_and_keeps_a_null_branch_apart_from_the_
         ("all", None, None, 4, 2, 1, 50, 20, 3),
     ]
     assert_same_rows(rollup, expected)
+
+
+def test_debt_is_counted_as_it_stood_at_each_run(report):
+    found = report(
+        monitoring.debt_at_risk,
+        master=[account(1), account(2), account(3, branch=None), account(4)],
+        changes=[status(1, "2024-08-31", "JURIDICO")],
+        vouchers=[
+            *((client, "2024-07-31", "DV", 100) for client in (1, 2, 3, 4)),
+            (2, "2024-07-01", "DV", -50),
+            (2, "2024-09-01", "DV", 900),
+        ],
+        payments=[(2, "2024-08-31", "P", 60), (4, "2024-07-01", "PAG", 100)],
+        scores=[(1, JULY, 0.5), (1, AUGUST, 0.9), (2, AUGUST, 0.25), (3, SEPTEMBER, None)],
+    )
+    expected = [
+        (JULY, "N", "flagged", 1, 100, 50.0, 100),
+        (JULY, "N", "unscored", 1, 100, None, 0),
+        (JULY, None, "unscored", 1, 100, None, 0),
+        (AUGUST, "N", "defaulted", 1, 100, 90.0, 0),
+        (AUGUST, "N", "unflagged", 1, 40, 10.0, 0),
+        (AUGUST, None, "unscored", 1, 100, None, 0),
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_later_payments_recover_the_debt_at_default_and_no_more(report):
+    found = report(
+        portfolio.default_recovery,
+        master=map(account, (1, 2, 3, 4)),
+        changes=[
+            *(status(client, "2024-07-31", "GESTORIA") for client in (1, 2, 3)),
+            status(1, "2024-07-31", "ACTIVO"),
+            status(1, "2024-09-30", "ACTIVO"),
+            status(1, "2024-10-01", "JURIDICO"),
+            status(4, "2025-01-01", "JURIDICO"),
+        ],
+        vouchers=[(c, day, "DV", 100) for c in (1, 2) for day in ("2024-07-31", "2024-08-01")],
+        payments=[
+            (1, "2024-07-31", "P", 20),
+            (1, "2024-08-31", "P", 80),
+            (1, "2024-09-30", "P", 5),
+            (2, "2024-12-31", "P", 25),
+            (2, "2025-01-01", "P", 75),
+            (3, "2024-08-31", "P", 9),
+        ],
+    )
+    expected = [
+        (1, JULY, 80, 80, 1.0, AUGUST, SEPTEMBER),
+        (2, JULY, 100, 25, 0.25, None, None),
+        (3, JULY, 0, 0, None, None, None),
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_every_client_has_the_first_outcome_that_applies(report):
+    days = {4: "2024-02-07", 5: "2024-02-06", 6: "2024-02-07", 7: "2024-01-30", 8: "2024-01-31"}
+    found = report(
+        portfolio.model_coverage,
+        master=[
+            account(1, enrolled="soon"),
+            *map(account, (2, 3, 5)),
+            account(4, branch=""),
+            account(6, branch=" "),
+            *(account(client, status="BAJA", branch=None) for client in (7, 8)),
+        ],
+        payments=[
+            (2, "2023-12-31", "P", 1),
+            (3, "2024-05-01", " ", 1),
+            (3, "2024-05-01", "P", None),
+            *((client, day, "P", 1) for client, day in days.items()),
+        ],
+    )
+    expected = [
+        (1, 0, None, "bad_enrolment_date"),
+        (2, 0, None, "no_events"),
+        (3, 2, None, "incomplete_events"),
+        (4, 1, 37, "no_branch"),
+        (5, 1, 36, "short_history"),
+        (6, 1, 37, "training"),
+        (7, 1, 29, "short_history"),
+        (8, 1, 30, "scoring"),
+    ]
+    assert_same_rows(found.select("id_cliente", "n_events", "last_day", "outcome"), expected)
