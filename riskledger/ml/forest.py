@@ -11,10 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Forest = RandomForestClassificationModel
-# PySpark finds a model's parameters by reading every attribute that is not a plain property, and so
-# wraps all trees after each fit, at hundreds of JVM calls a tree. Behind a plain property they are
-# wrapped, and cached as before, only when asked for.
-Forest.trees = property(Forest.trees.__get__)
 
 FOREST_SEED = 1
 
@@ -27,6 +23,21 @@ _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "all": int}
 _SHALLOW_DEPTH = 8
 
 
+class _LazyForest(Forest):
+    """A fitted forest whose trees are wrapped for Python only when they are asked for.
+
+    PySpark finds a model's parameters by reading every attribute that is not a plain property, and
+    would wrap all trees after each fit, at hundreds of JVM calls a tree.
+    """
+
+    trees = property(Forest.trees.__get__)
+
+
+class _Classifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> Forest:
+        return _LazyForest(java_model)
+
+
 @dataclass(frozen=True)
 class ForestSetting:
     """The tunable part of a forest. ``max_features`` is 'sqrt', 'log2' or 'all'."""
@@ -48,7 +59,7 @@ UNTUNED_FOREST = ForestSetting(max_depth=30, max_features="sqrt", n_trees=100)
 
 def fit_forest(examples: DataFrame, setting: ForestSetting, n_features: int) -> Forest:
     """Fit with Gini impurity, bootstrap samples and no class weights."""
-    estimator = RandomForestClassifier(
+    estimator = _Classifier(
         labelCol="truth",
         impurity="gini",
         bootstrap=True,

@@ -17,7 +17,7 @@ from riskledger.ml import explain, tuning
 from riskledger.ml.baseline import logistic_baseline
 from riskledger.ml.calibration import calibrate, fit_calibration
 from riskledger.ml.examples import TrainingSet
-from riskledger.ml.forest import ForestSetting, fit_forest, with_scores
+from riskledger.ml.forest import Forest, ForestSetting, fit_forest, with_scores
 from riskledger.ml.model import RiskModel
 from riskledger.ml.paths import read_trees
 from riskledger.ml.segments import client_segments
@@ -146,6 +146,7 @@ def test_trees_are_wrapped_only_on_request_and_then_once(data):
     with_scores(forest, data.test).collect()
     assert "trees" not in vars(forest)
     assert len(forest.trees) == SMALL_FOREST.n_trees and forest.trees is forest.trees
+    assert not isinstance(Forest.trees, property)
 
 
 def test_the_grid_agrees_with_independent_fits_and_picks_the_first_best(data):
