@@ -84,14 +84,18 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The rows in a private copy of their session, so that no other job sees the ``settings``."""
-    spark = rows.sparkSession
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other ``settings``, which no other job sees."""
     private = spark._jsparkSession.cloneSession()
     for name, value in settings.items():
         private.conf().set(name, value)
+    return SparkSession(spark.sparkContext, private)
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, run by another session. Files stay split as by the session that opened them."""
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(datasets.ofRows(private, rows._jdf.logicalPlan()), spark)
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
