@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
+T = TypeVar("T")
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -65,6 +67,25 @@ class Ragged(NamedTuple):
         return pa.Array.from_buffers(pa.binary(), len(self.bounds) - 1, buffers)
 
 
+class SortedHashes:
+    """Distinct 64-bit hashes in ascending order, behind a bitmap that turns most others away."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self._hashes, self._shift = hashes, 64 - (16 * len(hashes) + 16).bit_length()
+        slots = (hashes >> self._shift).view(np.int64)
+        self._is_used = np.zeros(1 << 61 - self._shift, np.uint8)
+        np.bitwise_or.at(self._is_used, slots >> 3, 1 << (slots.astype(np.uint8) & 7))
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``wanted`` of the hashes that are here, and their places here."""
+        slots = (wanted >> self._shift).view(np.int64)
+        is_used = self._is_used.take(slots >> 3) >> (slots.astype(np.uint8) & 7) & 1
+        places = np.flatnonzero(is_used.view(bool))
+        numbers = np.searchsorted(self._hashes, wanted[places])
+        is_here = self._hashes.take(numbers, mode="clip") == wanted[places]
+        return places[is_here], numbers[is_here]
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Zero, then the running total."""
     bounds = np.zeros(len(sizes) + 1, np.int64)
@@ -104,6 +125,19 @@ def stretches(bounds: np.ndarray, limit: int) -> Iterator[slice]:
         first = stop
 
 
+def gathered(parts: Iterable[T], size_of: Callable[[T], int], enough: int) -> Iterator[list[T]]:
+    """Consecutive parts in lists, each closed as soon as their sizes add up to ``enough``."""
+    waiting, total = [], 0
+    for part in parts:
+        waiting.append(part)
+        total += size_of(part)
+        if total >= enough:
+            yield waiting
+            waiting, total = [], 0
+    if total:
+        yield waiting
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit hash of each unsigned 64-bit value. No two values share one."""
     mixed = values ^ (values >> 30)
@@ -142,6 +176,14 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     return np.add.reduceat(mix(limbs), bounds_of(n_limbs)[:-1])
 
 
+def hash_rows(rows: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of a matrix of bytes."""
+    hashes = np.zeros(len(rows), np.uint64)
+    for limbs in np.pad(rows, [(0, 0), (0, -rows.shape[1] % 8)]).view(np.uint64).T:
+        hashes = mix(hashes + limbs + GOLDEN)
+    return hashes
+
+
 def pack(values: np.ndarray) -> bytes:
     """An array compressed with zstd, as planes: every element's first byte, then its second."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.llm.arrays import Ragged, stretches
-from riskledger.session import scratch_folder, ship_library, with_settings
+from riskledger.session import in_session, private_session, scratch_folder, ship_library
 from riskledger.sources import filesystem
 
 Batches = Iterator[pa.RecordBatch]
@@ -59,7 +59,8 @@ def stored(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFr
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    with_settings(rows, {**_SHUFFLE_CLEANUP, **(settings or {})}).write.parquet(folder, "append")
+    private = private_session(spark, {**_SHUFFLE_CLEANUP, **(settings or {})})
+    in_session(rows, private).write.parquet(folder, mode="append")
     copy = spark.read.schema(rows.schema).parquet(folder)
     _folders[copy] = folder
     return copy
