@@ -1,4 +1,4 @@
-"""Search for passages within a small edit distance, through the CGK embedding.
+"""The CGK embedding of edit distance into Hamming distance, and sampled keys of it.
 
 A walk reads a window of words: at each step it writes down the word it stands on, and a coin fixed
 by that step and word says whether it moves on. Walks over two windows that differ by a few edits
@@ -8,7 +8,7 @@ fall back into step, so their outputs differ in few places (Chakraborty, Goldenb
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,189 +17,104 @@ from riskledger.errors import SettingError
 from riskledger.llm import arrays
 from riskledger.llm.arrays import Ragged
 
-# An item is looked for with the longest of these windows that it fills; a shorter item with a
-# window of its own length. Items of one window size share the walks over the corpus.
-_WINDOWS = (12, 24, 48)
-_MIN_STEPS = 16
-_SAMPLED_STEPS = 6
-# A key from fewer distinct words would match ordinary text.
-_TELLING_WORDS = 4
-_TRIALS = 2000
-_MAX_WALKS = 400
-_FILTER_BITS = 20
+_STEPS_PER_WORD = 3
+_PLACES_PER_KEY = 4
+_TRIALS = 256
+_WALKS_AT_ONCE = 4
+_MAX_WALKS = 2000
+# The steps of all walks over all windows that are taken together; this bounds memory.
+_STEPS_AT_ONCE = 1 << 22
 
 
-class Walk(NamedTuple):
-    """One embedding of windows of ``width`` words, and the steps of it that make up a key."""
+def windows_at(texts: Ragged, starts: np.ndarray, width: int) -> np.ndarray:
+    """As rows, the ``width`` words from each start and a blank, 0. Blanks follow a text's end."""
+    places = starts[:, None] + np.arange(width + 1)
+    ends = np.minimum(texts.bounds[texts.owners(starts) + 1], starts + width)
+    return (texts.values.take(places, mode="clip").astype(np.uint32) | 1) * (places < ends[:, None])
 
-    width: int
-    coin_seed: np.uint64
-    sampled: tuple[int, ...]
 
-    @classmethod
-    def draw(cls, width: int, random: np.random.Generator) -> Walk:
-        steps = random.choice(max(width, _MIN_STEPS), _SAMPLED_STEPS, replace=False)
-        coin_seed = random.integers(1 << 64, dtype=np.uint64) | 1
-        return cls(width, coin_seed, tuple(sorted(steps.tolist())))
+class Walks(NamedTuple):
+    """Independent embeddings of windows of one width, and the places of each that make up keys.
 
-    def offsets(self, words: np.ndarray) -> np.ndarray:
-        """For each sampled step and each start, how many words the walk has moved on by then.
+    ``coins`` is indexed by step and walk, and ``sampled`` by place in the key, key and walk.
+    """
 
-        Going back through the steps, a walk from one word either stays or becomes the walk from the
-        next word, so all starts advance together by shifts of one array.
-        """
-        coins = (words * self.coin_seed).astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)
-        offsets = np.zeros((len(self.sampled), len(words) + 1), np.uint8)
-        planes = [coins[:, 7 - byte].copy() for byte in range(-(-self.sampled[-1] // 8))]
-        for step in reversed(range(self.sampled[-1])):
-            moves = (planes[step // 8] & 1 << step % 8 != 0).view(np.uint8)
-            later = offsets[np.searchsorted(self.sampled, step, "right") :]
-            change = later[:, 1:] - later[:, :-1]
-            change += 1
-            change *= moves
-            later[:, :-1] += change
-        return offsets[:, :-1]
-
-    def keys(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Each start's hash of the sampled words. Past its window's end a walk writes a blank."""
-        padded = np.concatenate([words, np.zeros(self.sampled[-1], np.uint64)])
-        starts = np.arange(len(words))
-        keys = np.zeros(len(words), np.uint64)
-        for step, moved in zip(self.sampled, offsets):
-            seen = padded.take(starts + moved)
-            keys += seen if step < self.width else seen * (moved < self.width)
-            keys *= arrays.GOLDEN
-        return keys
-
-
-class Table(NamedTuple):
-    """The sorted keys of the items' windows under one walk, and where each window starts."""
-
-    walk: Walk
-    keys: np.ndarray
-    places: np.ndarray
-    is_used: np.ndarray
+    coins: np.ndarray
+    sampled: np.ndarray
 
     @classmethod
-    def build(cls, walk: Walk, items: Ragged, members: np.ndarray) -> Table:
-        """Index a window from every word, so that edits in one part of an item spare the others."""
-        own = items.take(members)
-        offsets = walk.offsets(own.values)
-        inside = offsets < walk.width
-        reach = np.minimum(offsets[-1], walk.width - 1) + arrays.ranges(0, own.sizes)
-        n_distinct = inside[0] + (inside[1:] & (offsets[1:] != offsets[:-1])).sum(axis=0)
-        n_distinct[reach >= np.repeat(own.sizes, own.sizes)] = -1
-        # An item's first window always fits, so each keeps a key and exact copies are never missed.
-        needed = np.minimum(np.maximum.reduceat(n_distinct, own.bounds[:-1]), _TELLING_WORDS)
-        telling = n_distinct >= np.repeat(needed, own.sizes)
-        keys = walk.keys(own.values, offsets)[telling]
-        places = arrays.ranges(items.bounds[members], own.sizes)[telling]
-        is_used = np.zeros(1 << _FILTER_BITS, bool)
-        is_used[keys >> 64 - _FILTER_BITS] = True
-        order = np.argsort(keys)
-        return cls(walk, keys[order], places[order], np.packbits(is_used, bitorder="little"))
-
-    def collisions(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The starts in ``words``, and in the items, of all windows that share a key."""
-        keys = self.walk.keys(words, self.walk.offsets(words))
-        slots = (keys >> 64 - _FILTER_BITS).view(np.int64)
-        used = self.is_used.take(slots >> 3) >> (slots.astype(np.uint8) & 7) & 1
-        starts = np.flatnonzero(used.view(bool))
-        first, stop = (np.searchsorted(self.keys, keys[starts], side) for side in ("left", "right"))
-        return np.repeat(starts, stop - first), self.places[arrays.ranges(first, stop - first)]
-
-
-class PassageIndex:
-    """Finds items in texts, with at most ``edit_share`` of an item's words edited.
-
-    For each window size, walks are added until they find ``recall`` of a seeded trial, with two
-    standard errors to spare. The trial is items that have the most edits allowed, at random places.
+    def draw(cls, width: int, n_walks: int, random: np.random.Generator) -> Walks:
+        """Places are sampled as far as a walk is apt to be reading: two steps a word, give or take."""
+        n_steps = _STEPS_PER_WORD * width
+        reach = min(n_steps, round(2 * width + 2 * (2 * width) ** 0.5))
+        coins = random.integers(1 << 32, size=(n_steps, n_walks), dtype=np.uint32) | 1
+        sampled = random.integers(reach, size=(_PLACES_PER_KEY, width, n_walks), dtype=np.int32)
+        return cls(coins, np.sort(sampled, axis=0))
+
+    def embed(self, windows: np.ndarray) -> np.ndarray:
+        """By step, walk and window: the place in the flattened ``windows`` that is written down."""
+        words = windows.ravel()
+        trace = np.empty((*self.coins.shape, len(windows)), np.intp)
+        trace[0] = np.arange(len(windows)) * windows.shape[1]
+        for step, coins in enumerate(self.coins[:-1, :, None]):
+            np.add(trace[step], words.take(trace[step]) * coins >> 31, out=trace[step + 1])
+        return trace
+
+    def keys(self, windows: np.ndarray) -> np.ndarray:
+        """By key and window: a hash of the sampled words, or 0 if they say too little.
+
+        They do if one is a blank, or if they stand for fewer than three words of the window. The
+        first key samples every place of the first walk, so equal windows always share one.
+        """
+        trace = self.embed(windows)
+        places = trace[self.sampled, np.arange(trace.shape[1])]
+        seen = windows.take(places)
+        keys = np.multiply(self.sampled[0], self.coins[0], dtype=np.uint64, casting="unsafe")
+        keys = (keys + self.coins[-1])[:, :, None]
+        for words in seen:
+            keys = (keys + words) * arrays.GOLDEN
+        keys *= (seen[-1] != 0) & ((places[1:] == places[:-1]).sum(axis=0, dtype=np.uint8) < 2)
+        whole = arrays.mix(windows.take(trace[:, 0]) * self.coins[:, :1].astype(np.uint64))
+        return np.vstack([whole.sum(axis=0) | 1, keys.reshape(-1, len(windows))])
+
+    def keys_at(self, texts: Ragged, starts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The ``keys`` of the windows at ``starts``, for one slice of these after another."""
+        at_once = max(1, _STEPS_AT_ONCE // self.coins.size)
+        for first in range(0, len(starts), at_once):
+            part, width = slice(first, first + at_once), len(self.coins) // _STEPS_PER_WORD
+            yield part, self.keys(windows_at(texts, starts[part], width))
+
+
+def walks_for(items: Ragged, max_edits: int, recall: float, random: np.random.Generator) -> Walks:
+    """Enough walks for copies of items of one length to share a key with the chance ``recall``.
+
+    Walks are added until a trial reaches it with a standard error to spare. Its copies have the most
+    edits allowed, half of them at random places and half evenly spread.
     """
-
-    def __init__(self, items: Ragged, edit_share: float, recall: float, seed: int) -> None:
-        self._items = items
-        self._max_edits = (items.sizes * edit_share + 1e-9).astype(np.int64)
-        self.tables: list[Table] = []
-        widths = items.sizes.copy()
-        for width in _WINDOWS:
-            widths[items.sizes >= width] = width
-        random = np.random.default_rng(seed)
-        misses = (1 - recall) * _TRIALS
-        for width in np.unique(widths[widths > 0]).tolist():
-            members = np.flatnonzero(widths == width)
-            self._add_tables(width, members, max(0, misses - 2 * misses**0.5), random)
-
-    def find(self, texts: Ragged) -> Iterator[tuple[int, int, int]]:
-        """(text, item, edit distance) for each item that a text holds, in that order."""
-        found: dict[tuple[int, int], int] = {}
-        for text, item, start, stop in self._candidate_regions(texts):
-            if found.get((text, item)) == 0:
-                continue
-            distance = edit_distance_within(
-                self._items.at(item).tolist(), texts.values[start:stop].tolist()
-            )
-            if distance <= found.get((text, item), self._max_edits[item]):
-                found[text, item] = distance
-        return ((*pair, distance) for pair, distance in found.items())
-
-    def _candidate_regions(self, texts: Ragged) -> Iterator[list[int]]:
-        """Item-sized stretches around the collisions, widened by the edits allowed and merged."""
-        if not self.tables:
-            return iter([])
-        collisions = (table.collisions(texts.values) for table in self.tables)
-        starts, places = map(np.concatenate, zip(*collisions))
-        text, item = texts.owners(starts), self._items.owners(places)
-        aligned = starts - (places - self._items.bounds[item])
-        order = np.lexsort((aligned, item, text))
-        text, item, aligned = text[order], item[order], aligned[order]
-        slack = self._max_edits[item]
-        begins = np.maximum(aligned - slack, texts.bounds[text])
-        ends = np.minimum(aligned + self._items.sizes[item] + slack, texts.bounds[text + 1])
-        opens = arrays.opens_run(text) | arrays.opens_run(item) | (begins > np.roll(ends, 1))
-        regions = [text[opens], item[opens], begins[opens], ends[np.roll(opens, -1)]]
-        return iter(np.transpose(regions).tolist())
-
-    def _add_tables(
-        self, width: int, members: np.ndarray, max_misses: float, random: np.random.Generator
-    ) -> None:
-        originals = random.choice(members, _TRIALS)
-        trial = _edited(self._items.take(originals), self._max_edits[originals], random)
-        for _ in range(_MAX_WALKS):
-            self.tables.append(Table.build(Walk.draw(width, random), self._items, members))
-            starts, places = self.tables[-1].collisions(trial.values)
-            copies = trial.owners(starts)
-            hit = copies[originals[copies] == self._items.owners(places)]
-            missed = np.setdiff1d(np.arange(len(originals)), hit)
-            if len(missed) <= max_misses:
-                return
-            originals, trial = originals[missed], trial.take(missed)
-        raise SettingError(f"{_MAX_WALKS} walks do not reach the recall; allow fewer edits")
-
-
-def edit_distance_within(item: Sequence[int], text: Sequence[int]) -> int:
-    """The fewest edits that turn a stretch of ``text`` into ``item``, by Myers' bit vectors."""
-    places: dict[int, int] = {}
-    for place, word in enumerate(item):
-        places[word] = places.get(word, 0) | 1 << place
-    full, last = (1 << len(item)) - 1, 1 << len(item) - 1
-    rises, falls = full, 0
-    best = distance = len(item)
-    for word in text:
-        equal = places.get(word, 0) | falls
-        diagonal = ((equal & rises) + rises ^ rises) | equal
-        more, less = falls | ~(diagonal | rises), rises & diagonal
-        distance += bool(more & last) - bool(less & last)
-        rises, falls = (less << 1 | ~(diagonal | more << 1)) & full, more << 1 & diagonal & full
-        best = min(best, distance)
-    return best
-
-
-def _edited(items: Ragged, n_edits: np.ndarray, random: np.random.Generator) -> Ragged:
-    """The items, each with that many words replaced, deleted or given a new neighbour."""
-    owners = np.repeat(np.arange(len(n_edits)), items.sizes)
-    shuffled = np.lexsort((random.random(len(owners)), owners))
-    edited = shuffled[arrays.ranges(items.bounds[:-1], n_edits)]
-    copies = np.ones(len(owners), np.int64)
+    width = int(items.sizes[0])
+    if not max_edits:
+        single = Walks.draw(width, 1, random)
+        return single._replace(sampled=single.sampled[:, :0])
+    originals = items.take(random.integers(len(items.sizes), size=_TRIALS))
+    copies, drawn = _edited(originals, max_edits, random), []
+    missed, tolerated = np.arange(_TRIALS), (1 - recall) * _TRIALS
+    while len(missed) > max(0, tolerated - tolerated**0.5):
+        if len(drawn) * _WALKS_AT_ONCE >= _MAX_WALKS:
+            raise SettingError(f"{_MAX_WALKS} walks do not reach the recall; allow fewer edits")
+        drawn.append(Walks.draw(width, _WALKS_AT_ONCE, random))
+        both = zip(*(drawn[-1].keys_at(side, side.bounds[missed]) for side in (originals, copies)))
+        is_found = [((own == other) & (own != 0)).any(axis=0) for (_, own), (_, other) in both]
+        missed = missed[~np.concatenate(is_found)]
+    return Walks(*(np.concatenate(parts, axis=-1) for parts in zip(*drawn)))
+
+
+def _edited(items: Ragged, n_edits: int, random: np.random.Generator) -> Ragged:
+    """Items of one length, each with that many words replaced, deleted or given a new neighbour."""
+    shape = len(items.sizes), items.sizes[0]
+    edited = random.random(shape).argsort(axis=1)[:, :n_edits]
+    edited[::2] = (edited[::2, :1] + np.arange(n_edits) * shape[1] // n_edits) % shape[1]
+    edited = (edited + items.bounds[:-1, None]).ravel()
+    copies = np.ones(len(items.values), np.int64)
     copies[edited] = random.integers(3, size=len(edited))
     bounds = arrays.bounds_of(copies)
     words = np.repeat(items.values, copies)

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import logging
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.errors import SettingError
-from riskledger.functions.sql import quoted
+from riskledger.functions.sql import exprs, quoted
 from riskledger.llm.arrays import Ragged, stretches
-from riskledger.llm.cgk import PassageIndex
-from riskledger.llm.tasks import VALID_TEXT, ship_library, stored
+from riskledger.llm.passages import PassageIndex
+from riskledger.llm.tasks import VALID_TEXT, stored
 from riskledger.llm.words import plain_words
+from riskledger.operators.joins import lookup, union_all
+from riskledger.session import ship_library
+
+logger = logging.getLogger(__name__)
 
 _LEAKS = "array<struct<item_id: bigint, distance: int>>"
 _LEAKS_IN_ARROW = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
-_BATCH_BYTES = 1 << 18
+_DIGEST = "unhex(sha2(text, 256)) AS digest"
+_BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -27,15 +34,15 @@ class LeakSearch:
 
     A leak is a stretch of a text that differs from an item in at most ``edit_share`` of the item's
     words. Unedited ones are always found, and those with the most edits with the chance ``recall``.
-    Items of fewer than ``min_words`` words turn up in any text by chance and never count. One pass
-    over the corpus searches for about ``block_bytes`` of the benchmark, which bounds what is
-    broadcast; a larger benchmark takes several passes.
+    Very short items turn up in texts by chance; raise ``min_words`` to leave them out, which is
+    reported. One pass over the corpus searches for about ``block_bytes`` of the benchmark, which
+    bounds the index that is broadcast; a larger benchmark takes several passes.
     """
 
     edit_share: float = 0.2
     recall: float = 0.98
-    min_words: int = 5
-    block_bytes: int = 1 << 22
+    min_words: int = 1
+    block_bytes: int = 1 << 20
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -51,19 +58,23 @@ def find_leaks(
     """Add ``leaks``: the (item_id, distance) of each item that the text holds, ordered by item.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Texts are compared as words, without case and
-    punctuation, from every word of the whole document. Every leak is verified by its exact edit
-    ``distance`` in words. The corpus is never shuffled.
+    punctuation, from every word of the whole document. In scripts without spaces each character is
+    a word. Every leak is verified by its exact edit ``distance`` in words. Nothing is shuffled for a
+    benchmark of one block; of further ones only the leaks are stored, and joined to the rows.
 
     Every row is searched on its own, so ids may be null or repeated. A null or empty text has no
-    leaks, and as an item it matches nothing. Repeated items count once. Other columns pass through,
-    but for an earlier ``leaks``, which is replaced. Either table may be empty.
+    leaks, and an item without words matches nothing. Repeated items count once. Other columns pass
+    through, but for an earlier ``leaks``, which is replaced. Either table may be empty.
     """
-    rows = docs.selectExpr("struct(*) AS row", f"CAST(array() AS {_LEAKS}) AS leaks")
-    for number, items in enumerate(_blocks(benchmark, search.block_bytes)):
-        if number:
-            rows = stored(rows)
-        found = _searcher(docs, items, search)(F.expr("make_valid_utf8(string(row.text))"))
-        rows = rows.withColumn("leaks", F.concat("leaks", found))
+    rows = docs.selectExpr("struct(*) AS row", f"{VALID_TEXT} AS text")
+    *earlier, last = _blocks(benchmark, search.block_bytes)
+    known = F.array()
+    if earlier:
+        hits = union_all(_stored_leaks(rows, items, search) for items in earlier)
+        hits = hits.groupBy("digest").agg(*exprs("flatten(collect_list(leaks)) AS known"))
+        rows = lookup(rows.selectExpr("*", _DIGEST), hits, "digest")
+        known = F.coalesce("known", known)
+    rows = rows.withColumn("leaks", F.concat(known, _leaks_in_text(_shared_index(last, search))))
     others = (f"row.{quoted(name)}" for name in docs.columns if name.lower() != "leaks")
     return rows.selectExpr(*others, "sort_array(leaks) AS leaks")
 
@@ -76,28 +87,41 @@ def drop_contaminated(
     return searched.where("size(leaks) = 0").select("whole.*")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = benchmark.selectExpr("CAST(item_id AS bigint) AS item_id", f"{VALID_TEXT} AS text")
     items = items.where("text != ''").distinct()
-    n_bytes = items.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    n_bytes = items.selectExpr("coalesce(sum(octet_length(text)), 1)").first()[0]
     n_blocks = -(-n_bytes // block_bytes)
-    for block in range(n_blocks):
-        chosen = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").toArrow()
-        yield chosen.sort_by([("item_id", "ascending"), ("text", "ascending")])
+    return [items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {n}") for n in range(n_blocks)]
+
+
+def _stored_leaks(rows: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    index = _shared_index(items, search)
+    found = rows.withColumn("leaks", _leaks_in_text(index)).where("size(leaks) > 0")
+    hits = stored(found.selectExpr(_DIGEST, "leaks").distinct())
+    index.destroy()
+    return hits
+
 
+def _shared_index(items: DataFrame, search: LeakSearch) -> Broadcast:
+    block = items.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
+    words = plain_words(block["text"].combine_chunks())
+    counts = words.sizes >= search.min_words
+    if left_out := block["item_id"].filter(~counts).to_pylist():
+        logger.warning("Not searching for items of under %d words: %s", search.min_words, left_out)
+    searched = words.take(np.flatnonzero(counts))
+    index = PassageIndex(searched, search.edit_share, search.recall, search.seed)
+    ship_library(items.sparkSession)
+    item_ids = block["item_id"].filter(counts).to_pylist()
+    return items.sparkSession.sparkContext.broadcast((index, item_ids))
 
-def _searcher(docs: DataFrame, items: pa.Table, search: LeakSearch) -> Callable[[Column], Column]:
-    words = plain_words(items["text"].combine_chunks())
-    (long_enough,) = (words.sizes >= search.min_words).nonzero()
-    index = PassageIndex(words.take(long_enough), search.edit_share, search.recall, search.seed)
-    item_ids = items["item_id"].take(long_enough).to_pylist()
-    ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((index, item_ids))
 
+def _leaks_in_text(index: Broadcast) -> Column:
     def leaks_of(texts: pa.Array) -> pa.Array:
-        return _leaks(*shared.value, texts)
+        return _leaks(*index.value, texts)
 
-    return F.arrow_udf(leaks_of, _LEAKS)
+    # Declared so, Spark does not run the search a second time for a filter on its result.
+    return F.arrow_udf(leaks_of, _LEAKS).asNondeterministic()("text")
 
 
 def _leaks(index: PassageIndex, item_ids: list[int | None], texts: pa.Array) -> pa.Array:

@@ -8,33 +8,59 @@ import pyarrow.compute as pc
 
 from riskledger.llm.arrays import Ragged, hash_slices
 
-# Leading bytes and length of the UTF-8 forms of Latin-1 signs and of general and CJK punctuation.
-_WIDE_PUNCTUATION = ((b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe2\x81", 3), (b"\xe3\x80", 3))
+# First and last code points of the scripts written without spaces, and of punctuation beyond ASCII.
+_UNSPACED = (
+    (0x0E00, 0x109F),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x17FF),  # Khmer
+    (0x2E80, 0x2FDF),  # Han radicals
+    (0x3040, 0xA4CF),  # kana, Bopomofo, Han, Yi
+    (0xF900, 0xFAFF),  # Han compatibility forms
+    (0xFF66, 0xFF9F),  # half-width katakana
+    (0x20000, 0x3FFFF),  # Han extensions
+)
+_PUNCTUATION = (
+    (0x0080, 0x00BF),  # Latin-1 signs
+    (0x2000, 0x207F),  # general
+    (0x3000, 0x303F),  # CJK
+    (0xFF01, 0xFF0F),  # full-width, around the digits and letters
+    (0xFF1A, 0xFF20),
+    (0xFF3B, 0xFF40),
+    (0xFF5B, 0xFF65),
+)
 
 
 def spaced_words(texts: pa.Array) -> Ragged:
     """Each text's runs of characters between ASCII white space, with A to Z in lower case."""
     data, bounds = Ragged.of_bytes(texts)
     lowered = data | (data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(32)
-    return _hash_runs(Ragged(lowered, bounds), (data != 32) & (data - np.uint8(9) >= 5))
+    return _hash_runs(Ragged(lowered, bounds), (data != 32) & (data - np.uint8(9) >= 5), bounds)
 
 
 def plain_words(texts: pa.Array) -> Ragged:
-    """Each text's runs of letters and digits in lower case, whatever punctuation lies between."""
-    lowered = Ragged.of_bytes(pc.utf8_lower(texts))
-    data = lowered.values
+    """Each text's runs of letters and digits in lower case, whatever punctuation lies between.
+
+    In a script without spaces, every character is a word.
+    """
+    data, bounds = lowered = Ragged.of_bytes(pc.utf8_lower(texts))
     inside = (data >= 128) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
-    for leading, length in _WIDE_PUNCTUATION:
-        starts = np.flatnonzero(data == leading[0])
-        starts = starts[data[starts + len(leading) - 1] == leading[-1]]
-        inside[starts[:, None] + np.arange(length)] = False
-    return _hash_runs(lowered, inside)
+    wide = np.flatnonzero(data >= 128)
+    is_leading = data[wide] >= 0xC0
+    characters = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+    character_at = np.cumsum(is_leading) - 1
+    inside[wide[_is_in(characters, _PUNCTUATION)[character_at]]] = False
+    stands_alone = _is_in(characters, _UNSPACED)[character_at]
+    starts, lasts = wide[stands_alone & is_leading], wide[stands_alone & np.roll(is_leading, -1)]
+    return _hash_runs(lowered, inside, np.concatenate([bounds, starts, lasts + 1]))
+
+
+def _is_in(characters: np.ndarray, blocks: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.searchsorted(np.add(blocks, (0, 1)).ravel(), characters, "right") % 2 == 1
 
 
-def _hash_runs(texts: Ragged, inside: np.ndarray) -> Ragged:
+def _hash_runs(texts: Ragged, inside: np.ndarray, cuts: np.ndarray) -> Ragged:
     edges = np.zeros(len(inside) + 1, bool)
     edges[1:-1] = inside[1:] != inside[:-1]
-    edges[texts.bounds] = True
+    edges[cuts] = True
     starts = np.flatnonzero(edges[:-1] & inside)
     ends = np.flatnonzero(edges[1:] & inside) + 1
     hashes = hash_slices(texts.values, starts, ends - starts)

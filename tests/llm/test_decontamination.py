@@ -1,12 +1,19 @@
 from __future__ import annotations
 
+import random
 import re
+from unittest import mock
 
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskledger.llm.cgk import edit_distance_within
+from riskledger.llm import passages
 from riskledger.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
+from riskledger.llm.edit_distance import edit_distance_within
+from riskledger.llm.passages import PassageIndex
+from riskledger.llm.words import plain_words
 from riskledger.session import small_table
 from tests.llm.corpora import documents, edited, odd_documents, prose, with_columns
 from tests.support import assert_same_rows, rows_of
@@ -27,6 +34,23 @@ def plain_distance(item, text):
     return min(row)
 
 
+def brute_force(rows, items):
+    """Every text against every item. One that lacks too many of an item's words cannot hold it."""
+    items = [(item_id, re.findall(r"[^\W_]+", text.lower())) for item_id, text in items]
+    for doc_id, text in rows:
+        words = re.findall(r"[^\W_]+", text.lower())
+        present = set(words)
+        for item_id, item in items:
+            if sum(word not in present for word in item) <= len(item) // 5:
+                if (distance := plain_distance(item, words)) <= len(item) // 5:
+                    yield doc_id, item_id, distance
+
+
+def search(items, texts):
+    index = PassageIndex(plain_words(pa.array(items)), 0.2, 0.98, 0)
+    return set(index.find(plain_words(pa.array(texts))))
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(
     st.lists(st.integers(0, 3), min_size=1, max_size=70), st.lists(st.integers(0, 3), max_size=90)
@@ -36,20 +60,17 @@ def test_bit_vector_distance_equals_the_plain_table(item, text):
 
 
 def test_recall_and_distances_against_brute_force(spark):
-    rows, expected = [], set()
+    rows = []
     for doc_id in range(900):
         item_id, item = ITEMS[doc_id % len(ITEMS)]
         allowed = len(item.split()) // 5
         n_edits = [0, 1, allowed, allowed, allowed + 2][doc_id // len(ITEMS) % 5]
         before, after = prose(doc_id, doc_id % 7), prose(~doc_id, doc_id % 3)
-        text = f"{before} {edited(item, n_edits, doc_id)} {after}"
-        rows.append((doc_id, text))
-        distance = plain_distance(re.findall(r"\w+", item), re.findall(r"\w+", text))
-        if distance <= allowed:
-            expected.add((doc_id, item_id, distance))
+        rows.append((doc_id, f"{before} {edited(item, n_edits, doc_id)} {after}"))
     rows += [(doc_id, prose(doc_id, 300)) for doc_id in range(1000, 1100)]
     leaks = find_leaks(documents(spark, rows), benchmark(spark))
     found = set(rows_of(leaks.selectExpr("doc_id", "inline(leaks)")))
+    expected = set(brute_force(rows, ITEMS))
     assert found <= expected
     assert len(found) >= 0.97 * len(expected)
     assert all(distance > 0 for *_, distance in expected - found)
@@ -68,11 +89,55 @@ def test_case_and_punctuation_hide_nothing_and_texts_do_not_join(spark):
     assert_same_rows(leaks.selectExpr("doc_id", "inline(leaks)"), [(1, 10, 0), (4, 10, 0)])
 
 
-def test_a_benchmark_in_several_blocks_with_odd_items(spark):
+def test_short_items_and_scripts_without_spaces_are_found():
+    # Made-up questions.
+    chinese, thai = "一列火车每小时行驶八十公里，三小时之后它离出发的车站有多远？", "แมวมีกี่ขา"
+    items = ["Paris", "two plus two", "a a a a a a", chinese, thai, "GPU是什么"]
+    texts = [
+        "in PARIS, two plus two",
+        "Parisian two plus three",
+        f"题目{chinese}答案",
+        chinese.replace("八十", "九十五").replace("，", ","),
+        f"ถาม{thai}ครับ 请问gpu是什么呢",
+        "b a a a b a a",
+    ]
+    expected = {(0, 0, 0), (0, 1, 0), (2, 3, 0), (3, 3, 2), (4, 4, 0), (4, 5, 0), (5, 2, 1)}
+    assert search(items, texts) == expected
+
+
+@pytest.mark.parametrize("first", [0, 150, 300])
+def test_a_long_item_is_found_whichever_part_of_it_is_rewritten(first):
+    words = prose(1, 375).split()
+    copy = [*words[:first], *(f"new{n}" for n in range(75)), *words[first + 75 :]]
+    assert search([" ".join(words)], [" ".join(copy), " ".join(words[:290])]) == {(0, 0, 75)}
+
+
+@pytest.mark.parametrize("n_own", [1, 6, 20])
+def test_items_with_a_shared_line_are_found_as_by_brute_force(n_own):
+    items = [f"{prose(1, 18)} {prose(100 + n, n_own)}" for n in range(60)]
+    texts = [f"{prose(n, 5)} {edited(items[n], n % 7, n)}" for n in range(40)] + [prose(1, 18)]
+    found, expected = search(items, texts), set(brute_force(enumerate(texts), enumerate(items)))
+    assert found <= expected and len(found) >= 0.97 * len(expected)
+
+
+def test_pages_that_quote_a_shared_line_are_not_verified_against_its_items():
+    items = [f"{prose(1, 18)} {prose(1000 + n, 14)}" for n in range(5000)]
+    pages = [f"{prose(n, 20)} {prose(1, 18)} {prose(200 + n, 25)}" for n in range(2, 102)]
+    with mock.patch.object(passages, "edit_distance_within", wraps=edit_distance_within) as verify:
+        assert search(items, [items[77], *pages]) == {(0, 77, 0)}
+    assert verify.call_count < 3 * len(pages)
+
+
+def test_a_benchmark_in_several_blocks_with_odd_items(spark, caplog):
     items = [*ITEMS[5:12], ITEMS[5], (None, ITEMS[12][1]), (50, None), (51, "..."), (52, "of the")]
-    docs = documents(spark, [(1, " of the ".join(text for _, text in ITEMS[:13]))])
+    text = " of the ".join(text for _, text in ITEMS[:13])
+    docs = documents(spark, [(1, text), (1, text), (2, None)])
     leaks = find_leaks(docs, benchmark(spark, items), LeakSearch(block_bytes=400))
-    assert [leak.item_id for leak in leaks.first().leaks] == [None, *range(5, 12)]
+    expected = [None, *range(5, 12), 52]
+    assert_same_rows(leaks.select("doc_id", "leaks.item_id"), [(1, expected)] * 2 + [(2, [])])
+    assert "[51]" in caplog.text
+    leaks = find_leaks(docs, benchmark(spark, items), LeakSearch(min_words=3))
+    assert leaks.where("array_contains(leaks.item_id, 52)").isEmpty() and "[51, 52]" in caplog.text
 
 
 def test_clean_and_odd_rows_stay_as_they_were(spark):
