@@ -3,17 +3,17 @@
 A *window* is a string of ``min_bytes`` bytes inside one document. It *loses* if it also occurs in a
 document with a smaller id, and every byte under a losing window is removed.
 
-1. Documents are packed into shards. A shard's suffix array and common prefixes bring its equal
-   windows together, and all but those of the smallest id lose. However often a passage is copied,
-   only one document per shard carries it on.
-2. The surviving suffixes of all shards must now be merged, and most have no equal anywhere. Each
-   window therefore gets an *anchor*, the smallest hash of its short substrings. Equal windows have
-   equal anchors, and neighbouring ones mostly share theirs and travel together as a *span*. Shards
-   first exchange anchors alone, to learn which of them occur more than once.
-3. Each shard sends those spans to merge buckets chosen by anchor, where the arrivals are merged
-   into one sorted array by binary search and compared by their bytes. The spans of a very frequent
-   anchor are sent window by window, which spreads them over all buckets.
-
+1. Documents are packed into volumes, and these are cut into shards. A shard's suffix array and
+   common prefixes bring its equal windows together, and only the first of them stays open.
+2. A window's *anchor* is its short substring of the smallest hash. Equal windows have it at the same
+   place, and neighbouring ones mostly share it. So the suffixes at anchors are enough to find every
+   match across shards, and the suffix arrays are kept for those. Most have no equal anywhere; shards
+   first exchange the anchors' hashes to learn which ones recur.
+3. The suffixes at those are dealt out to buckets by anchor, in the order of their suffix arrays, and
+   the runs are merged by binary search. Equal windows then belong to neighbours in the merged array.
+   The windows of a very frequent anchor go one by one, which spreads them over all buckets.
+
+A volume merges its shards' runs before it sends them, so rows stay large when buckets are many.
 Hashes only choose where bytes are compared, so the result is exact.
 """
 
@@ -23,55 +23,44 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from riskledger.errors import SettingError
 from riskledger.functions.sql import exprs
 from riskledger.llm import arrays, suffix_merge
 from riskledger.llm.arrays import Ragged, pack, unpack
-from riskledger.llm.suffix_array import MAX_BYTES, common_prefixes, suffix_array
+from riskledger.llm.suffix_array import MAX_BYTES
+from riskledger.llm.suffix_merge import Run
+from riskledger.llm.suffix_shards import Geometry, Index, Volume, index_volume, sorted_anchors
 from riskledger.llm.tasks import (
     DOC_ID,
     TEXT,
     Batches,
     batch,
     by_bytes,
+    each_row,
     map_batches,
+    release,
     shuffle_partitions,
     stored,
 )
 
 # These sizes bound the memory of a task. None of them changes the result.
+_SHARDS_PER_VOLUME = 16
 _BYTES_PER_ANCHOR_BUCKET = 1 << 25
-_SPANS_PER_MERGE_BUCKET = 1 << 18
-_SPANS_PER_MERGE = 1 << 16
-_FREQUENT_ANCHOR = 1024
+_SUFFIXES_PER_BUCKET = 1 << 18
+_SUFFIXES_PER_MERGE = 1 << 18
+_FREQUENT_ANCHOR = 1 << 12
 
+_MAX_WIDTH = 400
 _LAST_ID = np.iinfo(np.int64).max
-
-
-class _Spans(NamedTuple):
-    """Runs of neighbouring windows that share an anchor."""
-
-    starts: np.ndarray
-    n_windows: np.ndarray
-    anchors: np.ndarray
-
-    def take(self, indices: np.ndarray) -> _Spans:
-        return _Spans(*(column[indices] for column in self))
-
-
-class _Shard(NamedTuple):
-    """Whole documents end to end, and which of their windows lost within the shard."""
-
-    number: int
-    doc_ids: pa.Array
-    texts: Ragged
-    lost: np.ndarray
+_UNIQUE, _SHARED, _FREQUENT = range(3)
+# Rows are megabytes, so a row group is closed as soon as it is full.
+_LARGE_ROWS = {"parquet.block.size": str(1 << 24), "parquet.page.size.row.check.min": "1"}
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 1 << 19) -> DataFrame:
@@ -81,55 +70,68 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 1 <<
     Each row gives ``doc_id``, ``n_bytes``, the maximal runs ``removed`` as (start, end) and the
     bytes ``kept``, which may begin or end inside a character. ``shard_bytes`` only affects speed.
 
-    A null text is empty, and a text longer than a shard is handled whole. Rows that share an id
-    take nothing from each other, and a null id counts as the largest there can be. Other columns
-    are ignored. An empty table gives an empty result.
+    A null text is empty, and a long one spans several shards. Rows that share an id take nothing
+    from each other, and a null id counts as the largest there can be. Other columns are ignored. An
+    empty table gives an empty result.
     """
-    if not 16 <= min_bytes <= 400 or not 0 < shard_bytes <= MAX_BYTES:
-        raise SettingError(f"min_bytes must be 16 to 400, and shard_bytes 1 to {MAX_BYTES}")
+    largest = MAX_BYTES - 2 * _MAX_WIDTH
+    if not 16 <= min_bytes <= _MAX_WIDTH or not 0 < shard_bytes <= largest:
+        raise SettingError(f"min_bytes must be 16 to {_MAX_WIDTH}, and shard_bytes 1 to {largest}")
+    geometry = Geometry(min_bytes, shard_bytes)
     packed = map_batches(
         docs.selectExpr(DOC_ID, f"{TEXT} AS text"),
-        partial(_build_shards, min_bytes, shard_bytes),
-        "doc_ids array<bigint>, sizes array<bigint>, n_bytes bigint, text binary, lost binary",
+        partial(_build_volumes, geometry),
+        f"""doc_ids array<bigint>, sizes array<bigint>, n_bytes bigint, text binary,
+            {", ".join(f"`{name}` binary" for name in Index._fields)}""",
     )
-    shards = stored(packed.selectExpr("monotonically_increasing_id() AS shard", "*"))
-    losses = _losses_across_shards(shards, min_bytes)
+    volumes = stored(packed.selectExpr("monotonically_increasing_id() AS volume", "*"), _LARGE_ROWS)
+    verdicts = _recurring_anchors(volumes, geometry)
+    losses = _losses_across_shards(volumes, verdicts, geometry)
+    release(verdicts)
     return map_batches(
-        shards.join(losses, "shard", "left"),
-        partial(_cut_documents, min_bytes),
+        volumes.join(losses, "volume", "left"),
+        partial(_cut_documents, geometry),
         """doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>,
            kept binary""",
     )
 
 
-def _losses_across_shards(shards: DataFrame, width: int) -> DataFrame:
-    """Per shard, the ``starts`` and ``n_windows`` of the runs of windows that lose elsewhere."""
-    n_counters = _n_buckets(shards, "n_bytes", _BYTES_PER_ANCHOR_BUCKET)
+def _recurring_anchors(volumes: DataFrame, geometry: Geometry) -> DataFrame:
+    """Per volume, each bucket's ``answers``: whether an anchor is unique, shared or frequent."""
+    n_buckets = _n_buckets(volumes, "n_bytes", _BYTES_PER_ANCHOR_BUCKET)
     anchors = map_batches(
-        shards,
-        partial(_send_anchors, width, n_counters),
-        "bucket int, asks boolean, shard bigint, first bigint, anchors binary",
+        volumes,
+        partial(_send_anchors, geometry, n_buckets),
+        "bucket int, asks boolean, volume bigint, anchors binary",
     )
     answers = map_batches(
-        anchors.repartitionById(n_counters, "bucket").sortWithinPartitions("asks"),
-        _answer_anchors,
-        "shard bigint, shared array<int>, frequent array<int>",
+        anchors.repartitionById(n_buckets, "bucket").sortWithinPartitions("asks"),
+        partial(_answer_anchors, _FREQUENT_ANCHOR),
+        "volume bigint, bucket int, kinds binary, n_shared bigint, n_frequent bigint",
     )
-    wanted = stored(_per_shard(answers))
-    n_mergers = _n_buckets(
-        wanted, f"size(shared) + {width // 3}L * size(frequent)", _SPANS_PER_MERGE_BUCKET
+    summary = exprs(
+        "sort_array(collect_list(struct(bucket, kinds))).kinds AS answers",
+        f"sum(n_shared + {geometry.reach // 2} * n_frequent) AS n_suffixes",
+        f"{n_buckets} AS n_asked",
     )
-    spans = map_batches(
-        shards.join(wanted, "shard"),
-        partial(_send_spans, width, n_counters, n_mergers),
-        f"bucket int, shard bigint, {suffix_merge.RUN_COLUMNS}",
+    return stored(answers.groupBy("volume").agg(*summary))
+
+
+def _losses_across_shards(volumes: DataFrame, verdicts: DataFrame, geometry: Geometry) -> DataFrame:
+    """Per volume, the ``losses``: runs of windows that a smaller id holds in another shard."""
+    n_buckets = _n_buckets(verdicts, "n_suffixes", _SUFFIXES_PER_BUCKET)
+    runs = map_batches(
+        volumes.join(verdicts, "volume"),
+        partial(_send_runs, geometry, n_buckets),
+        suffix_merge.RUN_COLUMNS,
     )
     losses = map_batches(
-        spans.repartitionById(n_mergers, "bucket"),
-        partial(suffix_merge.merge_runs, width, _max_windows(width), _SPANS_PER_MERGE),
-        "shard bigint, starts array<int>, n_windows array<int>",
+        runs.repartitionById(n_buckets, "bucket"),
+        partial(suffix_merge.find_losses, geometry.width, geometry.reach, _SUFFIXES_PER_MERGE),
+        "volume bigint, starts binary, n_windows binary",
     )
-    return stored(_per_shard(losses))
+    listed = exprs("collect_list(struct(starts, n_windows)) AS losses")
+    return stored(losses.groupBy("volume").agg(*listed), _LARGE_ROWS)
 
 
 def _n_buckets(rows: DataFrame, size: str, per_bucket: int) -> int:
@@ -137,224 +139,140 @@ def _n_buckets(rows: DataFrame, size: str, per_bucket: int) -> int:
     return max(shuffle_partitions(rows.sparkSession), -(-total // per_bucket))
 
 
-def _per_shard(lists: DataFrame) -> DataFrame:
-    """Concatenate each shard's lists, keeping their columns in step. A shard's size bounds them."""
-    names = [name for name in lists.columns if name != "shard"]
-    return (
-        lists.groupBy("shard")
-        .agg(*exprs(f"collect_list(struct({', '.join(names)})) AS parts"))
-        .selectExpr("shard", *(f"flatten(parts.{name}) AS {name}" for name in names))
-    )
-
-
-def _build_shards(width: int, shard_bytes: int, batches: Batches) -> Batches:
-    for docs in by_bytes(batches, "text", shard_bytes):
+def _build_volumes(geometry: Geometry, batches: Batches) -> Batches:
+    for docs in by_bytes(batches, "text", geometry.shard_bytes * _SHARDS_PER_VOLUME):
         texts = Ragged.of_bytes(docs["text"])
-        lost = np.zeros(len(texts.values), bool)
-        # A document that fills a shard alone has no other to lose against here.
-        if len(docs) > 1:
-            lost[_local_losers(texts, _precedence(docs["doc_id"]), width)] = True
+        index = index_volume(Volume(texts, _precedence(docs["doc_id"]), geometry))
         yield batch(
             doc_ids=pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
             sizes=pa.array([texts.sizes]),
-            n_bytes=pa.array([len(lost)]),
+            n_bytes=pa.array([len(texts.values)]),
             text=pa.array([pack(texts.values)]),
-            lost=pa.array([pack(np.packbits(lost))]),
+            is_open=pa.array([pack(np.packbits(index.is_open))]),
+            echoes=pa.array([pack(np.diff(index.echoes, prepend=np.int32(0)))]),
+            sources=pa.array([pack(np.diff(index.sources, prepend=np.int32(0)))]),
+            order=pa.array([pack(index.order)]),
         )
 
 
-def _local_losers(texts: Ragged, precedence: np.ndarray, width: int) -> np.ndarray:
-    order = suffix_array(texts.values)
-    continues = common_prefixes(texts.values, order, width) == width
-    places = np.flatnonzero(continues | np.roll(continues, -1))
-    starts, groups = order[places], np.cumsum(~continues[places])
-    docs = texts.owners(starts)
-    inside = starts + width <= texts.bounds[docs + 1]
-    loses = arrays.above_run_minimum(precedence[docs[inside]], arrays.run_bounds(groups[inside]))
-    return starts[inside][loses]
+def _opened(row: dict, geometry: Geometry) -> tuple[Volume, Index]:
+    texts = Ragged(unpack(row["text"], np.uint8), arrays.bounds_of(row["sizes"]))
+    index = Index(
+        np.unpackbits(unpack(row["is_open"], np.uint8), count=row["n_bytes"]).view(bool),
+        *(np.cumsum(unpack(row[name], np.int32)) for name in ("echoes", "sources")),
+        unpack(row["order"], np.int32),
+    )
+    return Volume(texts, _precedence(pa.array(row["doc_ids"], pa.int64())), geometry), index
 
 
 def _precedence(doc_ids: pa.Array) -> np.ndarray:
     return doc_ids.fill_null(_LAST_ID).to_numpy()
 
 
-def _each_shard(batches: Batches, *lists: str) -> Iterator[tuple]:
-    """Each stored shard, followed by the named list columns of its row; a null list is empty."""
-    for rows in batches:
-        for row in rows.to_struct_array():
-            data = unpack(row["text"].as_py(), np.uint8)
-            shard = _Shard(
-                row["shard"].as_py(),
-                row["doc_ids"].values,
-                Ragged(data, arrays.bounds_of(row["sizes"].values.to_numpy())),
-                np.unpackbits(unpack(row["lost"].as_py(), np.uint8), count=len(data)).view(bool),
-            )
-            yield shard, *(np.array(row[name].values or [], np.int64) for name in lists)
-
-
-def _anchor_bytes(width: int) -> int:
-    """Long enough to be rare by chance, and short enough for many windows to share it."""
-    return max(8, width * 2 // 5)
-
-
-def _max_windows(width: int) -> int:
-    return width - _anchor_bytes(width) + 1
-
-
-def _window_anchors(data: np.ndarray, width: int) -> np.ndarray:
-    """For every window of ``data``, the smallest hash among its substrings of anchor length."""
-    length, words = _anchor_bytes(width), arrays.eight_bytes(data).copy()
-    hashes = np.zeros(len(data) - length + 1, np.uint64)
-    for offset in (*range(0, length - 8, 8), length - 8):
-        hashes ^= words[offset : offset + len(hashes)]
-        hashes *= arrays.GOLDEN
-        hashes ^= hashes >> 32
-    covered = 1
-    while covered < _max_windows(width):
-        step = min(covered, _max_windows(width) - covered)
-        hashes = np.minimum(hashes[:-step], hashes[step:])
-        covered += step
-    return hashes
-
-
-def _surviving_spans(shard: _Shard, width: int, n_buckets: int) -> tuple[_Spans, np.ndarray]:
-    """The spans of the windows that did not lose in their shard, ordered by bucket, and these."""
-    data, bounds = shard.texts
-    alive = ~shard.lost
-    tails = np.minimum(shard.texts.sizes, width - 1)
-    alive[arrays.ranges(bounds[1:] - tails, tails)] = False
-    parts = [_Spans(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
-    stride = 1 << 15
-    for first in range(0, len(data) - width + 1, stride):
-        anchors = _window_anchors(data[first : first + stride + width - 1], width)
-        live = alive[first : first + len(anchors)]
-        starts = np.flatnonzero(arrays.opens_run(anchors) | arrays.opens_run(live))
-        runs = _Spans(first + starts, np.diff(starts, append=len(live)), anchors[starts])
-        parts.append(runs.take(live[starts]))
-    spans = _split(_Spans(*map(np.concatenate, zip(*parts))), _max_windows(width))
-    return _by_bucket(spans._replace(anchors=arrays.mix(spans.anchors)), n_buckets)
-
-
-def _split(spans: _Spans, most: int) -> _Spans:
-    """Cut spans into pieces of at most ``most`` windows."""
-    n_pieces = -(-spans.n_windows // most)
-    skipped = arrays.ranges(0, n_pieces) * most
-    starts, n_windows, anchors = (np.repeat(column, n_pieces) for column in spans)
-    return _Spans(starts + skipped, np.minimum(n_windows - skipped, most), anchors)
-
-
-def _by_bucket(spans: _Spans, n_buckets: int) -> tuple[_Spans, np.ndarray]:
-    """An anchor's upper half picks its bucket; its lower half stands for it there."""
-    buckets = ((spans.anchors >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    return spans.take(order), buckets[order].astype(np.int32)
-
-
-def _send_anchors(width: int, n_buckets: int, batches: Batches) -> Batches:
+def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """A hash's upper half picks its bucket; its lower half stands for it there."""
+    return ((hashes >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
+
+
+def _send_anchors(geometry: Geometry, n_buckets: int, batches: Batches) -> Batches:
     """Send anchors twice, to be counted and then to ask, so that a bucket need not keep them."""
-    for (shard,) in _each_shard(batches):
-        spans, buckets = _surviving_spans(shard, width, n_buckets)
+    for row in each_row(batches):
+        shards = sorted_anchors(*_opened(row, geometry))
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(hashes for _, hashes in shards)])
+        hashes = hashes[np.argsort(_bucket_of(hashes, n_buckets), kind="stable")]
+        buckets = _bucket_of(hashes, n_buckets)
         bounds = arrays.run_bounds(buckets)
-        firsts = bounds[:-1]
         for asks in (False, True):
             yield batch(
-                bucket=pa.array(buckets[firsts]),
-                asks=pa.repeat(asks, len(firsts)),
-                shard=pa.repeat(shard.number, len(firsts)),
-                first=pa.array(firsts),
-                anchors=Ragged(spans.anchors.astype(np.uint32), bounds).to_binary(),
+                bucket=pa.array(buckets[bounds[:-1]], pa.int32()),
+                asks=pa.repeat(asks, len(bounds) - 1),
+                volume=pa.repeat(row["volume"], len(bounds) - 1),
+                anchors=Ragged(hashes.astype(np.uint32), bounds).to_binary(),
             )
 
 
-def _answer_anchors(batches: Batches) -> Batches:
-    """Tell each shard which of its spans have an anchor that is shared, or even frequent."""
-    halves = (
-        (asks, half)
-        for rows in batches
-        for asks in (False, True)
-        if len(half := rows.filter(rows["asks"].to_numpy(zero_copy_only=False) == asks))
-    )
-    for asks, parts in groupby(halves, itemgetter(0)):
+def _answer_anchors(frequent: int, batches: Batches) -> Batches:
+    for asks, rows in groupby(each_row(batches), itemgetter("asks")):
         if not asks:
-            known, counts = _repeated_anchors(_anchors_of(rows).values for _, rows in parts)
-        elif len(known):
-            for _, rows in parts:
-                yield _answer(rows, known, counts)
-
-
-def _anchors_of(rows: pa.RecordBatch) -> Ragged:
-    values, bounds = Ragged.of_bytes(rows["anchors"])
-    return Ragged(values.view(np.uint32), bounds // 4)
+            known, counts = _repeated(np.frombuffer(row["anchors"], np.uint32) for row in rows)
+            kind_of = np.where(counts > frequent, _FREQUENT, _SHARED).astype(np.uint8)
+            continue
+        for some in arrays.gathered(rows, lambda row: len(row["anchors"]), 1 << 20):
+            asked = Ragged.of_bytes(pa.array([row["anchors"] for row in some]))
+            places, numbers = known.find(asked.values.view(np.uint32).astype(np.uint64) << 32)
+            kinds = np.full(len(asked.values) // 4, _UNIQUE, np.uint8)
+            kinds[places] = kind_of[numbers]
+            yield batch(
+                volume=pa.array([row["volume"] for row in some]),
+                bucket=pa.array([row["bucket"] for row in some], pa.int32()),
+                kinds=pa.array(map(pack, np.split(kinds, asked.bounds[1:-1] // 4))),
+                n_shared=pa.array(np.add.reduceat(kinds == _SHARED, asked.bounds[:-1] // 4)),
+                n_frequent=pa.array(np.add.reduceat(kinds == _FREQUENT, asked.bounds[:-1] // 4)),
+            )
 
 
-def _repeated_anchors(arrivals: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The anchors that arrive more than once, in ascending order, and how often they do."""
+def _repeated(arrivals: Iterable[np.ndarray]) -> tuple[arrays.SortedHashes, np.ndarray]:
+    """The anchors that arrive more than once, and how often they do."""
     known, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
-    for anchors in _gathered(arrivals, _BYTES_PER_ANCHOR_BUCKET // 8):
-        anchors, more = np.unique(anchors, return_counts=True)
+    for parts in arrays.gathered(arrivals, len, _BYTES_PER_ANCHOR_BUCKET // 8):
+        anchors, more = np.unique(np.concatenate(parts), return_counts=True)
         places = np.searchsorted(known, anchors)
         known, counts = np.insert(known, places, anchors), np.insert(counts, places, more)
         firsts = arrays.run_bounds(known)[:-1]
         known, counts = known[firsts], np.add.reduceat(counts, firsts)
-    return known[counts > 1], counts[counts > 1]
-
-
-def _answer(rows: pa.RecordBatch, known: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    asked = _anchors_of(rows)
-    places = np.minimum(np.searchsorted(known, asked.values), len(known) - 1)
-    seen = counts[places] * (known[places] == asked.values)
-    numbers = arrays.ranges(rows["first"].to_numpy(), asked.sizes).astype(np.int32)
-
-    def listed(chosen: np.ndarray) -> pa.Array:
-        return Ragged(numbers[chosen], arrays.bounds_of(chosen)[asked.bounds]).to_lists()
-
-    frequent = seen > _FREQUENT_ANCHOR
-    return batch(
-        shard=rows["shard"], shared=listed((seen > 0) & ~frequent), frequent=listed(frequent)
-    )
-
-
-def _send_spans(width: int, n_counters: int, n_mergers: int, batches: Batches) -> Batches:
-    for shard, shared, frequent in _each_shard(batches, "shared", "frequent"):
-        data = shard.texts.values
-        spans, _ = _surviving_spans(shard, width, n_counters)
-        singles = _split(spans.take(frequent), 1)
-        own_hashes = arrays.hash_slices(data, singles.starts, singles.n_windows * width)
-        both = zip(spans.take(shared), singles._replace(anchors=own_hashes))
-        wanted = _Spans(*map(np.concatenate, both))
-        in_text_order = np.argsort(wanted.starts)
-        for first in range(0, len(in_text_order), _SPANS_PER_MERGE):
-            part = wanted.take(in_text_order[first : first + _SPANS_PER_MERGE])
-            part, buckets = _by_bucket(part, n_mergers)
-            docs = _precedence(shard.doc_ids)[shard.texts.owners(part.starts)]
-            bounds = arrays.run_bounds(buckets)
-            yield batch(
-                bucket=pa.array(buckets[bounds[:-1]]),
-                shard=pa.repeat(shard.number, len(bounds) - 1),
-                **suffix_merge.pack_runs(data, width, bounds, *part, docs),
-            )
-
-
-def _gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """Concatenate small arrays into ones of about ``size`` elements."""
-    waiting, total = [], 0
-    for part in parts:
-        waiting.append(part)
-        total += len(part)
-        if total >= size:
-            yield np.concatenate(waiting)
-            waiting, total = [], 0
-    if waiting:
-        yield np.concatenate(waiting)
-
-
-def _cut_documents(width: int, batches: Batches) -> Batches:
-    for shard, starts, n_windows in _each_shard(batches, "starts", "n_windows"):
-        texts, removed = shard.texts, shard.lost
+    return arrays.SortedHashes(known[counts > 1].astype(np.uint64) << 32), counts[counts > 1]
+
+
+def _send_runs(geometry: Geometry, n_buckets: int, batches: Batches) -> Batches:
+    for row in each_row(batches):
+        runs = _wanted_runs(row, geometry, n_buckets)
+        for some in arrays.gathered(runs, Run.size, _SUFFIXES_PER_MERGE):
+            yield suffix_merge.deal_out(suffix_merge.merged(some), row["volume"])
+
+
+def _wanted_runs(row: dict, geometry: Geometry, n_buckets: int) -> Iterator[Run]:
+    """For each shard, the suffixes at its shared anchors, and the windows of its frequent ones."""
+    volume, index = _opened(row, geometry)
+    origins, hashes = zip(*sorted_anchors(volume, index))
+    as_asked = np.argsort(_bucket_of(np.concatenate(hashes), row["n_asked"]), kind="stable")
+    kinds = np.empty(len(as_asked), np.uint8)
+    kinds[as_asked] = np.concatenate([unpack(answer, np.uint8) for answer in row["answers"]])
+    kinds = Ragged(kinds, arrays.bounds_of(list(map(len, hashes))))
+    width, reach = geometry.width, geometry.reach
+    around = sliding_window_view(np.pad(volume.texts.values, (reach, width)), reach + width)
+    for number, own in enumerate(origins):
+        is_shared = kinds.at(number) == _SHARED
+        buckets = _bucket_of(hashes[number][is_shared], n_buckets)
+        yield Run.of(around[own["start"][is_shared]], width, own[is_shared], buckets)
+        singles = _each_window(own[kinds.at(number) == _FREQUENT])
+        spans = around[singles["start"]]
+        buckets = _bucket_of(arrays.hash_rows(spans[:, reach:]), n_buckets)
+        run = Run.of(spans, width, singles, buckets)
+        yield run.take(np.argsort(run.keys))
+
+
+def _each_window(anchors: np.ndarray) -> np.ndarray:
+    """The anchors' windows, each as a suffix that stands for itself alone."""
+    n_windows = anchors["furthest"].astype(np.int64) - anchors["nearest"] + 1
+    windows = np.zeros(n_windows.sum(), anchors.dtype)
+    windows["start"] = arrays.ranges(anchors["start"] - anchors["furthest"], n_windows)
+    windows["doc"] = np.repeat(anchors["doc"], n_windows)
+    return windows
+
+
+def _cut_documents(geometry: Geometry, batches: Batches) -> Batches:
+    for row in each_row(batches):
+        volume, index = _opened(row, geometry)
+        texts, removed = volume.texts, volume.is_window() & ~index.is_open
+        starts, n_windows = (
+            np.frombuffer(b"".join(part[name] for part in row["losses"] or []), kind)
+            for name, kind in (("starts", np.int32), ("n_windows", np.uint8))
+        )
         removed[arrays.ranges(starts, n_windows)] = True
+        removed[index.echoes] = removed[index.sources]
         covered = 1
-        while covered < width:
-            step = min(covered, width - covered)
+        while covered < geometry.width:
+            step = min(covered, geometry.width - covered)
             removed[step:] = removed[step:] | removed[:-step]
             covered += step
         edges = np.union1d(arrays.run_bounds(removed), texts.bounds)
@@ -365,7 +283,7 @@ def _cut_documents(width: int, batches: Batches) -> Batches:
         origins = texts.bounds[texts.owners(begins)]
         runs = pa.StructArray.from_arrays([begins - origins, ends - origins], ["start", "end"])
         yield batch(
-            doc_id=shard.doc_ids,
+            doc_id=pa.array(row["doc_ids"], pa.int64()),
             n_bytes=pa.array(texts.sizes),
             removed=pa.ListArray.from_arrays(pa.array(runs_before, pa.int32()), runs),
             kept=Ragged(texts.values[~removed], kept_bounds).to_binary(),

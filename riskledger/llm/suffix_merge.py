@@ -1,140 +1,168 @@
-"""Merging the suffixes that many shards send to one bucket, to find those that lose to another's.
+"""Merging the sorted suffixes of many shards, to find the windows that lose to another shard's.
 
-A suffix travels as a *span*: its first bytes, as far as they hold a number of windows of one width.
+A suffix travels with its first ``width`` bytes and with the bytes just before it. It stands for the
+windows that start from ``nearest`` to ``furthest`` bytes before it. Two such windows, d bytes before
+their suffixes, are equal if the suffixes share ``width - d`` bytes and the d bytes before them.
+
+Nothing here sorts suffixes: runs arrive in the order of their shards' suffix arrays, and are merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from riskledger.llm import arrays
 from riskledger.llm.arrays import Ragged, pack, unpack
-from riskledger.llm.tasks import Batches, batch
+from riskledger.llm.tasks import Batches, batch, each_row
+
+RUN_COLUMNS = "bucket int, volume bigint, text binary, origins binary"
 
-RUN_COLUMNS = "n_spans bigint, text binary, origins binary"
+ORIGIN = np.dtype([("start", "i4"), ("nearest", "u1"), ("furthest", "u1"), ("doc", "i8")])
 
-_ORIGIN = np.dtype([("start", "i4"), ("n_windows", "u1"), ("anchor", "u4"), ("doc", "i8")])
-_SPANS_PER_CONTEST = 2048
 
+class Run(NamedTuple):
+    """Suffixes in ascending order. A row of ``before`` reads backwards, and ends in zeros.
 
-class _Suffixes(NamedTuple):
-    """A key is a span's bytes, padded to one size, and then its length."""
+    An ``address`` is the bucket that a suffix goes to, or there the volume that it came from.
+    """
 
     keys: np.ndarray
-    anchors: np.ndarray
-    docs: np.ndarray
-    shards: np.ndarray
-    starts: np.ndarray
-    n_windows: np.ndarray
+    before: np.ndarray
+    origins: np.ndarray
+    address: np.ndarray
 
-    def take(self, indices: np.ndarray) -> _Suffixes:
-        return _Suffixes(*(column.take(indices) for column in self))
+    @classmethod
+    def of(cls, spans: np.ndarray, width: int, origins: np.ndarray, address: np.ndarray) -> Run:
+        """From rows of bytes that end in the first ``width`` of each suffix."""
+        keys = np.ascontiguousarray(spans[:, -width:]).view(f"S{width}").ravel()
+        before = spans[:, -width - 1 :: -1]
+        is_needed = np.arange(before.shape[1], dtype=np.uint8) < origins["furthest"][:, None]
+        return cls(keys, np.multiply(before, is_needed, order="C"), origins, address)
 
+    def size(self) -> int:
+        return len(self.keys)
 
-def pack_runs(data: np.ndarray, width: int, bounds: np.ndarray, *origin: np.ndarray) -> dict:
-    """The ``RUN_COLUMNS`` of the runs between ``bounds`` of spans of a shard's ``data``.
+    def take(self, indices: np.ndarray) -> Run:
+        return Run(*(column.take(indices, axis=0) for column in self))
 
-    ``origin`` is each span's start, number of windows, anchor and document.
-    """
-    origins = np.empty(bounds[-1], _ORIGIN)
-    for name, values in zip(_ORIGIN.names, origin, strict=True):
-        origins[name] = values
-    sizes = origins["n_windows"].astype(np.int64) + width - 1
-    text = data[arrays.ranges(origins["start"], sizes)]
-    return {
-        "n_spans": pa.array(np.diff(bounds)),
-        "text": pa.array([pack(text[a:b]) for a, b in pairwise(arrays.bounds_of(sizes)[bounds])]),
-        "origins": pa.array([pack(origins[a:b]) for a, b in pairwise(bounds)]),
-    }
-
-
-def merge_runs(width: int, max_windows: int, spans_per_merge: int, batches: Batches) -> Batches:
-    """Per ``shard``, the ``starts`` and ``n_windows`` of what loses to a smaller document.
-
-    Only winners stay in memory, so copies cost none.
+
+def merged(runs: Sequence[Run]) -> Run:
+    return Run(*map(np.concatenate, zip(*runs))).take(merge_order([run.keys for run in runs])[1])
+
+
+def merge_order(runs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted runs as one, and where each key came from. Halves find their places by binary search."""
+    if len(runs) == 1:
+        return runs[0], np.arange(len(runs[0]))
+    half = len(runs) // 2
+    (keys, order), (others, later) = merge_order(runs[:half]), merge_order(runs[half:])
+    picks = np.insert(
+        np.arange(len(keys)), np.searchsorted(keys, others), len(keys) + np.arange(len(others))
+    )
+    return np.append(keys, others).take(picks), np.append(order, len(keys) + later).take(picks)
+
+
+def deal_out(run: Run, volume: int) -> pa.RecordBatch:
+    """A volume's run as one row of ``RUN_COLUMNS`` for each bucket, still in order."""
+    order = np.argsort(run.address, kind="stable")
+    rows = []
+    for own in np.split(order, arrays.run_bounds(run.address[order])[1:-1]):
+        keys, before, origins, address = run.take(own)
+        spans = np.hstack([before[:, ::-1], _as_matrix(keys)])
+        text = spans[_is_sent(origins, keys.itemsize, before.shape[1])]
+        rows.append((np.int32(address[0]), volume, pack(text), pack(origins)))
+    return pa.record_batch(list(map(pa.array, zip(*rows))), ["bucket", "volume", "text", "origins"])
+
+
+def find_losses(width: int, reach: int, merge_size: int, batches: Batches) -> Batches:
+    """Per ``volume``, the ``starts`` and ``n_windows`` of what loses to a smaller document.
+
+    Copies leave after each merge, so they take no memory however many they are.
     """
-    winners = None
-    for runs in batches:
-        for part in arrays.stretches(arrays.bounds_of(runs["n_spans"].to_numpy()), spans_per_merge):
-            arrived = _in_order(_unpack_runs(runs[part], width, width + max_windows))
-            winners, losers = _judge(arrived if winners is None else _merge(winners, arrived))
-            yield _report(losers)
-    losses = [] if winners is None else list(_losing_windows(winners, width))
-    if losses:
-        yield _report(_Suffixes(*map(np.concatenate, zip(*losses))))
-
-
-def _unpack_runs(runs: pa.RecordBatch, width: int, key_size: int) -> _Suffixes:
-    text = [unpack(packed, np.uint8) for packed in runs["text"].to_pylist()]
-    raw = b"".join(unpack(packed, _ORIGIN).tobytes() for packed in runs["origins"].to_pylist())
-    starts, n_windows, anchors, docs = (np.frombuffer(raw, _ORIGIN)[name] for name in _ORIGIN.names)
-    sizes = n_windows.astype(np.int16) + width - 1
-    keys = arrays.padded_rows(np.concatenate(text), arrays.bounds_of(sizes)[:-1], sizes, key_size)
-    shards = np.repeat(runs["shard"].to_numpy(), runs["n_spans"].to_numpy())
-    return _Suffixes(keys.view(f"S{key_size}").ravel(), anchors, docs, shards, starts, n_windows)
-
-
-def _in_order(suffixes: _Suffixes) -> _Suffixes:
-    """A quick sort by the first eight bytes leaves little to do for the sort by whole keys."""
-    leading = suffixes.keys.astype("S8").view(">u8").astype(np.uint64)
-    order = np.argsort(leading)
-    return suffixes.take(order[np.argsort(suffixes.keys.take(order), kind="stable")])
-
-
-def _merge(winners: _Suffixes, arrived: _Suffixes) -> _Suffixes:
-    """Place sorted arrivals among the sorted winners by binary search."""
-    n_winners, n_arrived = len(winners.keys), len(arrived.keys)
-    places = np.searchsorted(winners.keys, arrived.keys)
-    order = np.insert(np.arange(n_winners), places, np.arange(n_winners, n_winners + n_arrived))
-    return _Suffixes(*map(np.concatenate, zip(winners, arrived))).take(order)
-
-
-def _judge(suffixes: _Suffixes) -> tuple[_Suffixes, _Suffixes]:
-    """Of sorted suffixes, those from the smallest document among their equals, and the others."""
-    loses = arrays.above_run_minimum(suffixes.docs, arrays.run_bounds(suffixes.keys))
-    return suffixes.take(np.flatnonzero(~loses)), suffixes.take(np.flatnonzero(loses))
-
-
-def _losing_windows(winners: _Suffixes, width: int) -> Iterator[_Suffixes]:
-    """Unequal spans of one anchor can still have equal windows, so those are judged one by one."""
-    rivals = _with_equals(winners.anchors)
-    bounds = arrays.run_bounds(winners.anchors[rivals])
-    for anchors in arrays.stretches(bounds, _SPANS_PER_CONTEST):
-        spans = winners.take(rivals[bounds[anchors.start] : bounds[anchors.stop]])
-        owners = np.repeat(np.arange(len(spans.keys)), spans.n_windows)
-        offsets = arrays.ranges(0, spans.n_windows)
-        data, places = spans.keys.view(np.uint8), owners * spans.keys.itemsize + offsets
-        words = arrays.eight_bytes(data)
-        # Only windows that agree at both ends are worth comparing whole.
-        alike = _with_equals(words[places] * arrays.GOLDEN + words[places + width - 8])
-        windows = spans.take(owners[alike])
-        windows = windows._replace(
-            keys=sliding_window_view(data, width)[places[alike]].view(f"S{width}").ravel(),
-            starts=windows.starts + offsets[alike].astype(np.int32),
-            n_windows=np.ones_like(windows.n_windows),
-        )
-        losers = _judge(_in_order(windows))[1]
-        yield losers._replace(keys=losers.keys.astype("S1"))
-
-
-def _with_equals(values: np.ndarray) -> np.ndarray:
-    """The indices of the values that occur more than once, equal ones side by side."""
-    order = np.argsort(values)
-    sizes = np.diff(arrays.run_bounds(values[order]))
-    return order[np.repeat(sizes > 1, sizes)]
-
-
-def _report(losers: _Suffixes) -> pa.RecordBatch:
-    order = np.argsort(losers.shards)
-    bounds = arrays.run_bounds(losers.shards[order])
+    kept: list[Run] = []
+    runs = (_received(row, width, reach) for row in each_row(batches))
+    for arrived in arrays.gathered(runs, Run.size, merge_size):
+        run = merged([*kept, merged(arrived)])
+        is_copy = _is_copy(run)
+        kept, copies = [run.take(np.flatnonzero(~is_copy))], run.origins[is_copy]
+        n_windows = copies["furthest"] - copies["nearest"] + 1
+        yield _report(run.address[is_copy], copies["start"] - copies["furthest"], n_windows)
+    for run in kept:
+        is_lost = np.pad(_lost_windows(run), [(0, 0), (1, 1)])
+        suffixes, edges = np.nonzero(is_lost[:, 1:] != is_lost[:, :-1])
+        suffixes, nearest, beyond = suffixes[::2], edges[::2], edges[1::2]
+        starts = run.origins["start"][suffixes] - beyond + 1
+        yield _report(run.address[suffixes], starts, beyond - nearest)
+
+
+def _received(row: dict, width: int, reach: int) -> Run:
+    origins = unpack(row["origins"], ORIGIN)
+    spans = np.zeros((len(origins), reach + width), np.uint8)
+    spans[_is_sent(origins, width, reach)] = unpack(row["text"], np.uint8)
+    return Run.of(spans, width, origins, np.full(len(origins), row["volume"]))
+
+
+def _is_sent(origins: np.ndarray, width: int, reach: int) -> np.ndarray:
+    return np.arange(reach, -width, -1, dtype=np.int16) <= origins["furthest"][:, None]
+
+
+def _is_copy(run: Run) -> np.ndarray:
+    """Whether the smallest document among a suffix's equals has all the same windows."""
+    docs, bounds = run.origins["doc"], arrays.run_bounds(run.keys)
+    is_later = arrays.above_run_minimum(docs, bounds)
+    earliest = np.flatnonzero(~is_later)
+    best = run.take(np.repeat(earliest[np.searchsorted(earliest, bounds[:-1])], np.diff(bounds)))
+    for end in ("nearest", "furthest"):
+        is_later &= run.origins[end] == best.origins[end]
+    return is_later & (run.before == best.before).all(axis=1)
+
+
+def _lost_windows(run: Run) -> np.ndarray:
+    """By suffix and distance d before it: whether a smaller document has that window too."""
+    width, reach = run.keys.itemsize, run.before.shape[1]
+    is_lost = np.zeros((len(run.keys), reach + 1), bool)
+    shared = _shared_with_previous(_as_matrix(run.keys))
+    rivals = np.flatnonzero(_is_in_pair(shared >= width - reach))
+    backwards = rivals[np.argsort(run.before[rivals].view(f"S{reach}").ravel())]
+    shared_before = _shared_with_previous(run.before[backwards])
+    rank = np.empty(len(run.keys), np.int64)
+    rank[backwards] = np.arange(len(backwards))
+    nearest, furthest, docs = (run.origins[name].copy() for name in ("nearest", "furthest", "doc"))
+    for distance in range(reach, -1, -1):
+        rivals = rivals[_is_in_pair(shared[rivals] >= width - distance)]
+        windows = np.cumsum(shared[rivals] < width - distance) << 32
+        windows |= np.cumsum(shared_before < distance)[rank[rivals]]
+        present = np.flatnonzero((nearest[rivals] <= distance) & (distance <= furthest[rivals]))
+        present = present[np.argsort(windows[present])]
+        suffixes, bounds = rivals[present], arrays.run_bounds(windows[present])
+        is_lost[suffixes[arrays.above_run_minimum(docs[suffixes], bounds)], distance] = True
+    return is_lost
+
+
+def _as_matrix(keys: np.ndarray) -> np.ndarray:
+    return keys.view(np.uint8).reshape(len(keys), keys.itemsize)
+
+
+def _shared_with_previous(rows: np.ndarray) -> np.ndarray:
+    """How many leading bytes each row shares with the one before it."""
+    differs = np.ones((len(rows), rows.shape[1] + 1), bool)
+    np.not_equal(rows[1:], rows[:-1], out=differs[1:, :-1])
+    return differs.argmax(axis=1)
+
+
+def _is_in_pair(follows: np.ndarray) -> np.ndarray:
+    return follows | np.roll(follows, -1)
+
+
+def _report(volumes: np.ndarray, starts: np.ndarray, n_windows: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(volumes)
+    bounds = arrays.run_bounds(volumes[order])
     return batch(
-        shard=pa.array(losers.shards[order[bounds[:-1]]]),
-        starts=Ragged(losers.starts[order], bounds).to_lists(),
-        n_windows=Ragged(losers.n_windows[order].astype(np.int32), bounds).to_lists(),
+        volume=pa.array(volumes[order[bounds[:-1]]]),
+        starts=Ragged(starts[order].astype(np.int32), bounds).to_binary(),
+        n_windows=Ragged(n_windows[order].astype(np.uint8), bounds).to_binary(),
     )

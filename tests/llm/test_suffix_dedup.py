@@ -4,14 +4,17 @@ import math
 import random
 import re
 from os.path import commonprefix
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskledger.llm import queries, suffix_dedup
 from riskledger.llm.suffix_array import common_prefixes, suffix_array
 from riskledger.llm.suffix_dedup import remove_repeats
+from riskledger.llm.tasks import map_batches
 from tests.llm.corpora import documents, edited, odd_documents, prose, with_columns
 from tests.support import assert_same_rows
 
@@ -70,11 +73,44 @@ def test_fifty_bytes_are_removed_and_forty_nine_are_not(spark):
     assert_same_rows(result, [(1, 0), (2, 0), (3, 50), (4, 0), (5, 0)])
 
 
-def test_a_line_in_thousands_of_different_surroundings(spark, many_partitions):
+@pytest.mark.parametrize("frequent", [100, 10_000])
+def test_a_line_in_thousands_of_surroundings(spark, many_partitions, monkeypatch, frequent):
+    monkeypatch.setattr(suffix_dedup, "_FREQUENT_ANCHOR", frequent)
+    monkeypatch.setattr(suffix_dedup, "_SUFFIXES_PER_MERGE", 500)
     line = "all rights reserved by the made-up publisher"
     rows = [(n, f"{n % 977:04d} {line} {n % 1301:04d}") for n in range(4000)]
     assert_as_brute_force(documents(spark, rows), rows, shard_bytes=20_000)
 
 
-def test_an_empty_table(spark):
+@pytest.mark.parametrize(
+    ("step", "idle"),
+    [
+        ("suffix_shards.suffix_array", lambda data: np.arange(len(data), dtype=np.int32)),
+        ("suffix_merge.merge_order", lambda runs: (None, np.arange(sum(map(len, runs))))),
+    ],
+)
+def test_matches_across_shards_need_the_suffix_arrays_and_their_merge(spark, tmp_path, step, idle):
+    for doc_id in range(2):
+        copy = documents(spark, [(doc_id, prose(1, 3000))], 1)
+        copy.write.parquet(str(tmp_path / "documents.parquet"), "append")
+
+    def share_removed():
+        result = queries.suffix_dedup(spark, str(tmp_path))
+        return result.selectExpr("max(n_removed / n_bytes)").first()[0]
+
+    def map_without_the_step(rows, work, ddl):
+        def hampered(batches):
+            with mock.patch(f"riskledger.llm.{step}", idle):
+                yield from work(batches)
+
+        return map_batches(rows, hampered, ddl)
+
+    assert share_removed() == 1
+    with mock.patch.object(suffix_dedup, "map_batches", map_without_the_step):
+        assert share_removed() < 0.5
+
+
+def test_texts_too_short_for_a_window_and_an_empty_table(spark):
+    rows = [(1, None), (2, "short"), (3, "x" * 49), (4, "x" * 49)]
+    assert_as_brute_force(documents(spark, rows), rows)
     assert remove_repeats(documents(spark, [])).count() == 0
