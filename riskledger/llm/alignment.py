@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from riskledger.functions.sql import exprs
-from riskledger.llm.arrays import Ragged, bounds_of
+from riskledger.llm.arrays import Ragged, bounds_of, stretches
 from riskledger.llm.tasks import DOC_ID, TEXT, Batches, batch, by_bytes, map_batches
 from riskledger.llm.vocabularies import TokenizerPair, Vocabulary, load_pair
 from riskledger.operators.joins import lookup
@@ -24,7 +24,8 @@ from riskledger.operators.joins import lookup
 _SOUND_TEXT = f"coalesce(try_validate_utf8({TEXT}), '')"
 _ALIGNED = """digest binary, copies long, n_a long, n_b long, groups string,
               links_a array<int>, links_b array<int>"""
-_BATCH_BYTES = 1 << 19
+_BATCH_BYTES = 1 << 18
+_BATCH_LINKS = 1 << 18
 
 
 def align_distinct_texts(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
@@ -122,9 +123,15 @@ def _pair_keys(ids_a: pa.Array, ids_b: pa.Array) -> np.ndarray:
     return np.asarray(ids_a, np.int64) << 32 | np.asarray(ids_b, np.int64)
 
 
+def _by_links(batches: Batches) -> Batches:
+    for rows in batches:
+        for part in stretches(np.asarray(rows["links_a"].offsets), _BATCH_LINKS):
+            yield rows[part]
+
+
 def _count_in_partition(batches: Batches) -> Batches:
     totals = []
-    for rows in batches:
+    for rows in _by_links(batches):
         weights = rows["copies"].take(pc.list_parent_indices(rows["links_a"]))
         links = {"id_a": rows["links_a"].flatten(), "id_b": rows["links_b"].flatten()}
         both = pa.concat_tables([*totals, pa.table({**links, "count": weights})])
@@ -137,7 +144,7 @@ def _count_in_partition(batches: Batches) -> Batches:
 def _measure(counts: Broadcast, batches: Batches) -> Batches:
     table = counts.value
     known = pa.array(_pair_keys(table["id_a"], table["id_b"]))
-    for rows in batches:
+    for rows in _by_links(batches):
         links_a, links_b = rows["links_a"], rows["links_b"]
         places = pc.index_in(_pair_keys(links_a.flatten(), links_b.flatten()), known)
         bounds = bounds_of(np.asarray(links_a.value_lengths()))
