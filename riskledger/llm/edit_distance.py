@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 
@@ -13,22 +14,21 @@ _LONGEST_GRAM = 3
 _PAIRS_AT_ONCE = 1 << 18
 
 
-def edit_distance_within(item: Sequence[int], text: Sequence[int]) -> int:
-    """The fewest edits that turn a stretch of ``text`` into ``item``, by Myers' bit vectors."""
-    places: dict[int, int] = {}
-    for place, word in enumerate(item):
-        places[word] = places.get(word, 0) | 1 << place
-    full, last = (1 << len(item)) - 1, 1 << len(item) - 1
-    rises, falls = full, 0
-    best = distance = len(item)
-    for word in text:
-        equal = places.get(word, 0) | falls
-        diagonal = ((equal & rises) + rises ^ rises) | equal
-        more, less = falls | ~(diagonal | rises), rises & diagonal
-        distance += bool(more & last) - bool(less & last)
-        rises, falls = (less << 1 | ~(diagonal | more << 1)) & full, more << 1 & diagonal & full
-        best = min(best, distance)
-    return best
+def distances_within(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Row by row, the fewest edits that turn a stretch of the text into the item.
+
+    The usual table is filled for all pairs at once. A cell holds its distance less its column, which
+    turns the skipping of a text's words into a running minimum.
+    """
+    texts = np.ascontiguousarray(texts.T)
+    columns = np.arange(len(texts) + 1, dtype=np.int32)[:, None]
+    cells = np.repeat(-columns, len(items), axis=1)
+    for words in np.ascontiguousarray(items.T):
+        matched = cells[:-1] - (texts == words)
+        cells += 1
+        np.minimum(cells[1:], matched, out=cells[1:])
+        np.minimum.accumulate(cells, axis=0, out=cells)
+    return (cells + columns).min(axis=0)
 
 
 class GramScreen:
@@ -71,20 +71,20 @@ class GramScreen:
 class RareWords:
     """Tells apart items of one length that have much in common, such as an instruction.
 
-    A copy with k edits keeps three of any k + 3 words of its item, shifted against each other by at
-    most k places. So each of the ``members`` need only be listed under its k + 3 rarest.
+    A copy with k edits keeps three of any k + 3 words of its item, in order and shifted against
+    each other by at most k places. So each of the ``members`` is listed under its k + 3 rarest.
     """
 
     def __init__(self, items: Ragged, members: np.ndarray, max_edits: int) -> None:
         words = items.values.reshape(len(items.sizes), -1)[members]
-        _, numbers, counts = np.unique(words, return_inverse=True, return_counts=True)
-        places = counts[numbers].reshape(words.shape).argsort(axis=1)[:, : max_edits + 3]
+        # A word is rare if it is seldom in these items, and seldom at its place in them.
+        commonness = _counts(words) * _counts(words + np.arange(words.shape[1], dtype=np.uint64))
+        places = commonness.argsort(axis=1)[:, : max_edits + 3]
         rarest = np.take_along_axis(words, places, axis=1).ravel()
         order = np.argsort(rarest)
         self._words, self._places = rarest[order], places.ravel()[order]
         self._members = np.repeat(members.astype(np.int64), places.shape[1])[order]
         self._width, self._max_edits = words.shape[1], max_edits
-        self._n_kept = places.shape[1] - max_edits
 
     def pairs(self, words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
         """Columns of an item and a place near which it may start, from ascending ``starts``."""
@@ -96,12 +96,28 @@ class RareWords:
         for part in arrays.stretches(arrays.bounds_of(sizes), _PAIRS_AT_ONCE):
             part = slice(part.start, part.stop + longest)
             entries = arrays.ranges(first[part], sizes[part])
-            item_ends = np.repeat(covered[part], sizes[part]) + self._width - self._places[entries]
-            hits = np.sort(self._members[entries] << 32 | item_ends)
-            lasts = hits[self._n_kept - 1 :]
-            is_enough = lasts - hits[: len(lasts)] <= self._max_edits
-            items, item_ends = np.divmod(lasts[is_enough], 1 << 32)
-            yield np.stack([items, item_ends - self._width])
+            in_text, in_item = np.repeat(covered[part], sizes[part]), self._places[entries]
+            hits = self._members[entries] << 32 | in_text - in_item + self._width
+            order = np.argsort(hits)
+            hits = hits[order][self._is_backed(hits[order], in_text[order], in_item[order])]
+            yield np.stack([hits >> 32, hits % (1 << 32) - self._width])
+
+    def _is_backed(self, hits: np.ndarray, in_text: np.ndarray, in_item: np.ndarray) -> np.ndarray:
+        """Whether a hit has one before and one after it, of the same item and nearly the same shift."""
+        has_earlier, has_later = np.full((2, len(hits)), self._width < self._max_edits + 3)
+        left = np.arange(len(hits))
+        for gap in count(1):
+            left = left[left + gap < len(hits)]
+            if not len(left := left[hits[left + gap] - hits[left] <= self._max_edits]):
+                return has_earlier & has_later
+            for one, other in ((left, left + gap), (left + gap, left)):
+                precedes = (in_text[one] < in_text[other]) & (in_item[one] < in_item[other])
+                has_later[one[precedes]] = has_earlier[other[precedes]] = True
+
+
+def _counts(values: np.ndarray) -> np.ndarray:
+    _, numbers, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[numbers].reshape(values.shape)
 
 
 def _demand(width: int, max_edits: int) -> tuple[int, int]:

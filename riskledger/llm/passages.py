@@ -14,10 +14,11 @@ import numpy as np
 from riskledger.llm import arrays
 from riskledger.llm.arrays import Ragged
 from riskledger.llm.cgk import walks_for
-from riskledger.llm.edit_distance import GramScreen, RareWords, edit_distance_within
+from riskledger.llm.edit_distance import GramScreen, RareWords, distances_within
 
 # A key that more items share names none of them. Those are told apart by their rarest words.
-_CROWD = 4
+_CROWD = 2
+_WORDS_AT_ONCE = 1 << 15
 
 
 class PassageIndex:
@@ -64,14 +65,12 @@ class _Shelf:
     def find(self, texts: Ragged, starts: np.ndarray) -> dict[tuple[int, int], int]:
         """The edit distance by text and item, for the copies near ascending ``starts``."""
         found: dict[tuple[int, int], int] = {}
+        at_once = max(1, _WORDS_AT_ONCE // self._width)
         for pairs in self._candidates(texts, starts):
-            for text, item, begin, end in self._regions(texts, *pairs):
-                limit = found.get((text, item), self._max_edits + 1) - 1
-                words, stretch = self._items.at(item).tolist(), texts.values[begin:end].tolist()
-                # Each word that the stretch lacks costs an edit, which rules most candidates out.
-                if len(set(words).difference(stretch)) <= limit:
-                    if (distance := edit_distance_within(words, stretch)) <= limit:
-                        found[text, item] = distance
+            regions = self._regions(texts, *pairs)
+            for first in range(0, regions.shape[1], at_once):
+                for text, item, distance in self._verified(texts, regions[:, first:][:, :at_once]):
+                    found[text, item] = min(distance, found.get((text, item), distance))
         return found
 
     def _candidates(self, texts: Ragged, starts: np.ndarray) -> Iterator[np.ndarray]:
@@ -82,15 +81,22 @@ class _Shelf:
             yield np.stack([owners.values, np.repeat(colliding, owners.sizes)])
             yield from self._crowd.pairs(texts.values, np.unique(colliding[owners.sizes == 0]))
 
-    def _regions(self, texts: Ragged, items: np.ndarray, starts: np.ndarray) -> list[list[int]]:
-        """(text, item, begin, end): the windows widened by the edits, merged, and cut by text."""
+    def _verified(self, texts: Ragged, regions: np.ndarray) -> list[list[int]]:
+        text, item, begins, ends = regions
+        places = begins[:, None] + np.arange((ends - begins).max())
+        stretches = texts.values.take(places, mode="clip") * (places < ends[:, None])
+        distances = distances_within(self._items.values.reshape(-1, self._width)[item], stretches)
+        return np.transpose([text, item, distances])[distances <= self._max_edits].tolist()
+
+    def _regions(self, texts: Ragged, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Columns of text, item, begin and end: nearby windows merged, widened and cut by text."""
         order = np.lexsort((starts, items))
         items, begins = items[order], np.maximum(starts[order] - 2 * self._max_edits, 0)
         ends = np.minimum(starts[order] + self._width + 2 * self._max_edits, len(texts.values))
-        opens = arrays.opens_run(items) | (begins > np.roll(ends, 1))
+        opens = arrays.opens_run(items) | arrays.opens_run(begins // self._width)
         items, begins, ends = items[opens], begins[opens], ends[np.roll(opens, -1)]
         n_texts = texts.owners(ends - 1) + 1 - texts.owners(begins)
         text = arrays.ranges(texts.owners(begins), n_texts)
         begins = np.maximum(np.repeat(begins, n_texts), texts.bounds[text])
         ends = np.minimum(np.repeat(ends, n_texts), texts.bounds[text + 1])
-        return np.transpose([text, np.repeat(items, n_texts), begins, ends]).tolist()
+        return np.stack([text, np.repeat(items, n_texts), begins, ends])

@@ -1,9 +1,9 @@
 from __future__ import annotations
 
-import random
 import re
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from riskledger.llm import passages
 from riskledger.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
-from riskledger.llm.edit_distance import edit_distance_within
+from riskledger.llm.edit_distance import distances_within
 from riskledger.llm.passages import PassageIndex
 from riskledger.llm.words import plain_words
 from riskledger.session import small_table
@@ -55,8 +55,9 @@ def search(items, texts):
 @given(
     st.lists(st.integers(0, 3), min_size=1, max_size=70), st.lists(st.integers(0, 3), max_size=90)
 )
-def test_bit_vector_distance_equals_the_plain_table(item, text):
-    assert edit_distance_within(item, text) == plain_distance(item, text)
+def test_the_distance_equals_the_plain_table(item, text):
+    found = distances_within(np.array([item, item[::-1]]), np.array([text, text]))
+    assert found.tolist() == [plain_distance(item, text), plain_distance(item[::-1], text)]
 
 
 def test_recall_and_distances_against_brute_force(spark):
@@ -120,12 +121,16 @@ def test_items_with_a_shared_line_are_found_as_by_brute_force(n_own):
     assert found <= expected and len(found) >= 0.97 * len(expected)
 
 
-def test_pages_that_quote_a_shared_line_are_not_verified_against_its_items():
+def test_ten_times_the_items_with_a_shared_line_add_few_verifications():
     items = [f"{prose(1, 18)} {prose(1000 + n, 14)}" for n in range(5000)]
     pages = [f"{prose(n, 20)} {prose(1, 18)} {prose(200 + n, 25)}" for n in range(2, 102)]
-    with mock.patch.object(passages, "edit_distance_within", wraps=edit_distance_within) as verify:
-        assert search(items, [items[77], *pages]) == {(0, 77, 0)}
-    assert verify.call_count < 3 * len(pages)
+
+    def n_verified(n_items):
+        with mock.patch.object(passages, "distances_within", wraps=distances_within) as verify:
+            assert search(items[:n_items], [items[77], *pages]) == {(0, 77, 0)}
+        return sum(len(call.args[0]) for call in verify.call_args_list)
+
+    assert n_verified(5000) < min(3 * n_verified(500), len(items) * len(pages) / 100)
 
 
 def test_a_benchmark_in_several_blocks_with_odd_items(spark, caplog):
