@@ -19,6 +19,13 @@ TEXT = "coalesce(CAST(text AS string), '')"
 # For code that decodes the text: bytes that are not UTF-8 become replacement characters.
 VALID_TEXT = f"make_valid_utf8({TEXT})"
 
+# Settings for ``stored`` where rows are large, or the Python workers need much memory of their own.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "parquet.block.size": str(1 << 24),
+    "parquet.block.row.count.limit": "512",
+}
+
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 

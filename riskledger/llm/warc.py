@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from riskledger.errors import InputError, SettingError
 from riskledger.functions.sql import exprs
 from riskledger.llm import warc_records
-from riskledger.llm.tasks import Batches, each_row, map_batches, stored
+from riskledger.llm.arrays import gathered
+from riskledger.llm.tasks import SMALL_BATCHES, Batches, by_bytes, each_row, map_batches, stored
 from riskledger.llm.warc_records import Record
-from riskledger.operators.joins import lookup
-from riskledger.session import run_concurrently
+from riskledger.operators.joins import lookup, union_all
+from riskledger.session import in_session, private_session, run_concurrently
 from riskledger.sources import filesystem
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -36,6 +37,11 @@ _BATCHES_PER_FILE = 32
 _SEPARATOR = "\0"
 _MAX_SEGMENT_BYTES = 1 << 23
 
+# Spark's text reader unzips a file and cuts it at these bytes. A sound file's last piece is then the
+# final line feed, which the reader withholds if it runs into damage.
+_CUT = warc_records.RECORD_END[:-1]
+_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 _CAPTURE = pa.schema(
     {
         "record_id": pa.string(),
@@ -51,6 +57,7 @@ _CAPTURE = pa.schema(
     }
 )
 _SEGMENT = pa.schema({"origin": pa.string(), "number": pa.string(), "record": pa.binary()})
+_READ = pa.schema([*_CAPTURE, *_SEGMENT, ("opened", pa.string())])
 _SPARK_TYPES = {pa.string(): "string", pa.int64(): "bigint", pa.binary(): "binary"}
 
 
@@ -96,7 +103,7 @@ def write_warc(
     _name_as_archives(pages.sparkSession, path)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 1 << 27) -> DataFrame:
     """A row for each response and revisit in the ``.warc`` and ``.warc.gz`` files at ``path``.
 
     The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``payload``,
@@ -105,26 +112,35 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Segments may lie in any files in any order. They alone are shuffled: grouped by their origin,
     ordered by number, and checked against the total length. A record with missing segments, broken
-    framing or a wrong digest has a ``problem`` and no payload. A damaged file gives its records up
-    to the damage and one row with the problem. A task holds a whole file, which must be under 2 GB.
+    framing, a wrong digest or a block of over ``max_record_bytes`` has a ``problem`` and no payload.
+    A file that is damaged, or that storage stops delivering, gives its records up to there and one
+    row with the problem. Each file streams through one task once, so it may be of any size.
     """
     if not filesystem.exists(spark, path):
         raise InputError(f"There are no archives at {path}")
     if filesystem.glob(spark, path, "part-*.txt"):
         raise InputError(f"The archives at {path} were not written to the end")
-    files = (
-        spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-        .where("length > 0")
-        .select("path", "content")
-    )
+    names = {"pathGlobFilter": "*.{warc,warc.gz}"}
+    reader = private_session(spark, _FILE_PER_TASK).read
+    pieces = reader.load(path, "text", lineSep=_CUT.decode(), ignoreCorruptFiles=True, **names)
+    pieces = pieces.selectExpr("_metadata.file_path AS file", "binary(value) AS piece")
+    read = map_batches(in_session(pieces, spark), partial(_read_files, max_record_bytes), _ddl(_READ))
+    read = stored(read, SMALL_BATCHES)
     in_order = (
-        map_batches(files, _read_segments, _ddl(_SEGMENT))
+        read.where("number IS NOT NULL")
         .selectExpr("origin", "try_cast(number AS bigint) AS number", "record")
         .repartition("origin")
         .sortWithinPartitions("origin", "number", "record")
     )
-    whole = map_batches(files, _read_whole_records, _ddl(_CAPTURE))
-    return whole.union(map_batches(in_order, _reassemble, _ddl(_CAPTURE)))
+    unopened = (
+        spark.read.load(path, "binaryFile", **names)
+        .where("length > 0")
+        .selectExpr("_metadata.file_path AS opened")
+        .join(read.where("opened IS NOT NULL"), "opened", "left_anti")
+        .selectExpr("opened || ': nothing in it can be read' AS problem")
+    )
+    whole = read.where("number IS NULL AND opened IS NULL").select(_CAPTURE.names)
+    return union_all([whole, map_batches(in_order, _reassemble, _ddl(_CAPTURE)), unopened])
 
 
 def _write_members(date: str, segment_bytes: int, batches: Batches) -> Batches:
@@ -133,7 +149,7 @@ def _write_members(date: str, segment_bytes: int, batches: Batches) -> Batches:
         for page in each_row(batches)
         for segment in warc_records.segments(_record_of(page, date), segment_bytes)
     )
-    for rows in _in_batches(members, pa.schema({"member": pa.binary()}), "member"):
+    for rows in _in_batches(members, pa.schema({"member": pa.binary()})):
         content = b"".join(rows["member"].to_pylist())
         if not content.endswith(_SEPARATOR.encode()):
             content += gzip.compress(b"", mtime=0)
@@ -182,41 +198,51 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
     run_concurrently(spark, rename, parts)
 
 
-def _records_in(files: Batches) -> Iterator[Record | str]:
-    """The files' records and, for a damaged file, what is wrong with it."""
-    for file in each_row(files):
-        stream = io.BytesIO(file["content"])
-        if file["path"].endswith(".gz"):
-            stream = gzip.GzipFile(fileobj=stream)
-        try:
-            yield from warc_records.read_records(stream)
-        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-            yield f"{file['path']}: {error}"
+class _Rejoined(io.RawIOBase):
+    """A file's bytes, from the pieces that the text reader cut them into."""
 
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._pieces, self._current = pieces, io.BytesIO(next(pieces))
 
-def _is_segment(record: Record | str) -> bool:
-    return isinstance(record, Record) and "warc-segment-number" in record.fields
+    def readable(self) -> bool:
+        return True
 
+    def readinto(self, buffer: memoryview) -> int:
+        while not (n_read := self._current.readinto(buffer)):
+            if (piece := next(self._pieces, None)) is None:
+                break
+            self._current = io.BytesIO(_CUT + piece)
+        return n_read
 
-def _read_whole_records(files: Batches) -> Batches:
-    captures = (
-        {"problem": record} if isinstance(record, str) else _capture([record])
-        for record in _records_in(files)
-        if not _is_segment(record)
-    )
-    return _in_batches(filter(None, captures), _CAPTURE, "payload")
 
+def _read_files(max_bytes: int, batches: Batches) -> Batches:
+    """A row for each file that was ``opened``, for each whole capture and for each segment."""
 
-def _read_segments(files: Batches) -> Batches:
-    segments = (
-        {
-            "origin": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
-            "number": fields["warc-segment-number"],
-            "record": Record({**fields, "content-length": None}, block).to_bytes(),
-        }
-        for fields, block in filter(_is_segment, _records_in(files))
-    )
-    return _in_batches(segments, _SEGMENT, "record")
+    def rows() -> Iterator[dict | None]:
+        pieces = each_row(by_bytes(batches, "piece", _BATCH_BYTES))
+        for file, own in groupby(pieces, itemgetter("file")):
+            yield {"opened": file}
+            stream = io.BufferedReader(_Rejoined(map(itemgetter("piece"), own)))
+            try:
+                for record in warc_records.read_records(stream, max_bytes):
+                    yield _segment(record) if _is_segment(record) else _capture([record])
+            except ValueError as error:
+                yield {"problem": f"{file}: {error}"}
+
+    return _in_batches(filter(None, rows()), _READ)
+
+
+def _is_segment(record: Record) -> bool:
+    return record.block is not None and "warc-segment-number" in record.fields
+
+
+def _segment(record: Record) -> dict:
+    fields = record.fields
+    return {
+        "origin": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
+        "number": fields["warc-segment-number"],
+        "record": Record({**fields, "content-length": None}, record.block).to_bytes(),
+    }
 
 
 def _reassemble(batches: Batches) -> Batches:
@@ -225,14 +251,14 @@ def _reassemble(batches: Batches) -> Batches:
     def captures() -> Iterator[dict | None]:
         for _, rows in groupby(each_row(batches), itemgetter("origin")):
             distinct = [
-                (next(warc_records.read_records(io.BytesIO(record))), sum(1 for _ in copies))
-                for record, copies in groupby(rows, itemgetter("record"))
+                (next(warc_records.read_records(io.BytesIO(raw), len(raw))), sum(1 for _ in copies))
+                for raw, copies in groupby(rows, itemgetter("record"))
             ]
             parts, n_copies = zip(*distinct)
             capture = _capture(list(parts))
             yield from (capture for _ in range(n_copies[0]))
 
-    return _in_batches(filter(None, captures()), _CAPTURE, "payload")
+    return _in_batches(filter(None, captures()), _CAPTURE)
 
 
 def _capture(parts: list[Record]) -> dict | None:
@@ -250,6 +276,8 @@ def _capture(parts: list[Record]) -> dict | None:
         for column, name in (("page_id", "page-id"), ("refers_to", "refers-to-page-id")):
             row[column] = int(fields[name]) if name in fields else None
         block = warc_records.joined_block(parts) if _is_segment(parts[0]) else parts[0].block
+        if block is None:
+            raise ValueError(f"its block of {fields['content-length']} bytes is too long to read")
         return row | _payload_columns(fields, block)
     except ValueError as error:
         return row | {"problem": str(error)}
@@ -270,17 +298,14 @@ def _payload_columns(fields: dict[str, str], block: bytes) -> dict:
     return {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
 
 
-def _in_batches(rows: Iterable[dict], schema: pa.Schema, large: str) -> Batches:
-    """Gather rows into batches of about a megabyte of the column ``large``."""
-    waiting, size = [], 0
-    for row in rows:
-        waiting.append(row)
-        size += len(row.get(large) or b"") + 100
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(waiting, schema)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.RecordBatch.from_pylist(waiting, schema)
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Batches:
+    """Gather rows into batches of about a megabyte."""
+
+    def size_of(row: dict) -> int:
+        return 100 + sum(len(value) for value in row.values() if isinstance(value, bytes))
+
+    for some in gathered(rows, size_of, _BATCH_BYTES):
+        yield pa.RecordBatch.from_pylist(some, schema)
 
 
 def _ddl(schema: pa.Schema) -> str:

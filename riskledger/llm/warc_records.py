@@ -6,8 +6,11 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
+RECORD_END = b"\r\n\r\n"
+
 _CRLF = b"\r\n"
 _CHUNK_BYTES = 4096
+_READ_BYTES = 1 << 20
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
@@ -15,15 +18,18 @@ class Record(NamedTuple):
     """A record's named fields and its block. Names are in lower case once read."""
 
     fields: Mapping[str, object]
-    block: bytes
+    block: bytes | None
 
     def to_bytes(self) -> bytes:
         head = _head("WARC/1.1", {**self.fields, "Content-Length": len(self.block)})
         return b"".join([head, self.block, _CRLF, _CRLF])
 
 
-def read_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of an archive. Raises ValueError where its framing breaks."""
+def read_records(stream: BinaryIO, max_bytes: int) -> Iterator[Record]:
+    """The records of an archive. Raises ValueError where its framing breaks.
+
+    A block of over ``max_bytes`` is passed over in pieces, and its record has None for it.
+    """
     while line := stream.readline():
         if not line.strip():
             continue
@@ -33,11 +39,17 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
         while (line := stream.readline()).rstrip(_CRLF):
             lines.append(line)
         fields = _fields(lines)
-        length = int(fields.get("content-length", -1))
-        block = stream.read(max(length, 0))
-        if len(block) != length or stream.read(4) != _CRLF * 2:
+        length = left = int(fields.get("content-length", -1))
+        pieces = []
+        while left > 0 and (piece := stream.read(min(left, _READ_BYTES))):
+            left -= len(piece)
+            pieces += [piece] if length <= max_bytes else []
+        ending = stream.read(len(RECORD_END))
+        if left or not RECORD_END.startswith(ending):
             raise ValueError("a record does not end where its Content-Length says")
-        yield Record(fields, block)
+        yield Record(fields, b"".join(pieces) if length <= max_bytes else None)
+        if ending != RECORD_END:
+            raise ValueError("the archive breaks off")
 
 
 def segments(record: Record, limit: int) -> Iterator[Record]:

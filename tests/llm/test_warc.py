@@ -6,10 +6,11 @@ import hashlib
 import pytest
 
 from riskledger.errors import InputError
+from riskledger.llm import queries
 from riskledger.llm.warc import read_warc, write_warc
 from riskledger.session import small_table
 from tests.llm.corpora import odd_documents, with_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, spark_settings, task_metrics
 
 RESPONSE = (
     b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
@@ -94,6 +95,55 @@ def test_segments_are_joined_across_files_and_faults_are_reported(spark, tmp_pat
     assert all(row.problem and row.payload is None for row in rows.values())
 
 
+def test_damage_anywhere_costs_only_the_rest_of_its_file(spark, tmp_path):
+    # The damage in these archives is made up for the test.
+    sound = record(RESPONSE, "WARC-Type: response")
+    length = f"Content-Length: {len(RESPONSE)}".encode()
+    endings = {
+        name: sound.replace(length, b"Content-Length: " + value) + sound
+        for name, value in {"huge": b"9" * 30, "large": b"9" * 11, "minus": b"-5", "x": b"x"}.items()
+    }
+    endings |= {"cut": sound[:-20], "junk": b"no record"}
+    files = {f"{name}.warc": sound + ending for name, ending in endings.items()}
+    files |= {f"{name}.gz": gzip.compress(content) for name, content in files.items()}
+    files |= {f"{n}.warc.gz": gzip.compress(sound) + gzip.compress(sound)[:n] for n in (12, 60)}
+    files["garbled.warc.gz"] = gzip.compress(sound) + b"no gzip member at all"
+    for name, content in {**files, "other.warc.gz": b"no gzip at all", "sound.warc": sound}.items():
+        (tmp_path / name).write_bytes(content)
+    rows = read_warc(spark, str(tmp_path)).collect()
+    assert [row.payload for row in rows if not row.problem] == [b"hello, archive!"] * (len(files) + 1)
+    damaged = [row.problem.split(": ")[0].split("/")[-1] for row in rows if row.problem]
+    assert sorted(damaged) == sorted([*files, "other.warc.gz"])
+
+
+def test_a_file_streams_through_once_and_an_overlong_record_is_passed_over(spark, tmp_path):
+    sound = record(RESPONSE, "WARC-Type: response")
+    long = record(b"HTTP/1.1 200 OK\r\n\r\n" + sound * 20_000, "WARC-Type: response", "Page-ID: 7")
+    (tmp_path / "big.warc").write_bytes(sound * 500 + long + sound * 500)
+    with (
+        spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}),
+        task_metrics(spark, tmp_path / "events") as tasks,
+    ):
+        records = read_warc(spark, str(tmp_path / "big.warc"), max_record_bytes=1000)
+    assert len(tasks) == 1
+    found = records.selectExpr("page_id", "payload_bytes", "contains(problem, 'too long')")
+    assert_same_rows(found, [(None, 15, None)] * 1000 + [(7, None, True)])
+
+
+def test_the_query_equals_brute_force_on_a_table_with_revisits(spark, tmp_path):
+    bodies = [None, "", "x" * 999, "x" * 1000, "é" * 500, "<p>" * 9000]
+    rows = [(n * 7 % 31, "u", bodies[n % 6]) for n in range(30)] + [(40, "u", "y" * 2000)]
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = []
+    for page_id, _, html in rows:
+        payload = (html or "").encode()
+        largest = max(other for other, _, body in rows if body == html)
+        is_revisit = len(payload) >= 1000 and page_id != largest
+        kind = ("revisit", largest) if is_revisit else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind, None))
+    assert_same_rows(queries.warc_round_trip(spark, str(tmp_path)), expected)
+
+
 def test_empty_tables_and_missing_archives(spark, tmp_path):
     with pytest.raises(InputError):
         read_warc(spark, str(tmp_path / "out"))
