@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskledger.functions.sql import exprs
-from riskledger.llm.tasks import Batches, batch, map_batches, stored
+from riskledger.llm.tasks import Batches, batch, map_batches, release, stored
 from riskledger.operators.joins import lookup
 
 
@@ -18,10 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     grandparents. Links are dealt out by their larger end, so the hub of a huge component gathers
     nothing. The smallest node of a component gets no row.
     """
+    earlier: list[DataFrame] = []
     while True:
-        links = stored(map_batches(links.repartition("node"), _contract, "node long, parent long"))
+        dealt = links.distinct().repartition("node")
+        links = stored(map_batches(dealt, _contract, "node long, parent long"))
+        release(*earlier)
         if _are_stars(links):
             return links
+        earlier = [links]
         above = links.groupBy("node").agg(*exprs("min(parent) AS grandparent"))
         links = lookup(links, above.withColumnRenamed("node", "parent"), "parent").selectExpr(
             "node", "coalesce(grandparent, parent) AS parent"

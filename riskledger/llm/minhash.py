@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,6 +14,8 @@ from riskledger.llm import arrays
 from riskledger.llm.arrays import Ragged
 from riskledger.llm.words import spaced_words
 
+_COLUMNS_AT_ONCE = 1024
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -82,19 +85,28 @@ def half_keys(sets: Ragged, similarity: Similarity) -> Ragged:
     return Ragged(keys.ravel().view(np.int64), arrays.bounds_of(filled * similarity.n_halves))
 
 
-class SetFamily:
-    """Non-empty sets, given as a list column, whose overlaps are asked for again and again."""
-
-    def __init__(self, sets: pa.ListArray) -> None:
-        self.sizes = sets.value_lengths().to_numpy().astype(np.int64)
-        elements, numbers = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-        self._sets = Ragged(numbers, arrays.bounds_of(self.sizes))
-        self._is_marked = np.zeros(len(elements), bool)
+def overlaps(sets: pa.ListArray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many elements each of the sets ``ones`` shares with each of the sets ``others``.
 
-    def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
-        """How many elements one set shares with each of some others."""
-        elements, bounds = self._sets.take(others)
-        self._is_marked[self._sets.at(one)] = True
-        shared = np.add.reduceat(self._is_marked.take(elements), bounds[:-1], dtype=np.int64)
-        self._is_marked[self._sets.at(one)] = False
-        return shared
+    The counts are products of matrices with a column for each element that two sets hold. A set's
+    count with itself leaves the other elements out.
+    """
+    _, elements, counts = np.unique(sets.flatten(), return_inverse=True, return_counts=True)
+    family = Ragged(elements, arrays.bounds_of(np.asarray(sets.value_lengths())))
+    sides = family.take(ones), family.take(others)
+    is_shared = counts > 1
+    for side in sides:
+        is_shared &= np.bincount(side.values, minlength=len(counts)) > 0
+    slabs, columns = np.divmod(np.where(is_shared, np.cumsum(is_shared) - 1, -1), _COLUMNS_AT_ONCE)
+
+    def matrices(side: Ragged) -> Iterator[np.ndarray]:
+        rows, own_slabs = np.repeat(np.arange(len(side.sizes)), side.sizes), slabs[side.values]
+        for slab in range(slabs.max() + 1):
+            matrix = np.zeros((len(side.sizes), _COLUMNS_AT_ONCE), np.float32)
+            matrix[rows[own_slabs == slab], columns[side.values[own_slabs == slab]]] = 1
+            yield matrix
+
+    total = np.zeros((len(ones), len(others)), np.int64)
+    for left, right in zip(*map(matrices, sides)):
+        total += (left @ right.T).astype(np.int32)
+    return total

@@ -5,14 +5,14 @@ m (m - 1) / 2 tables from the minhashes of only m half bands: 378 tables from 11
 default, where independent bands would take 3,024.
 
 A bucket is never expanded into its pairs. Its members are first verified against its smallest one,
-which settles a group of copies of any size. Buckets that still span several components are pooled
-by their largest component and cut into bounded tiles. There the remaining candidates are verified,
-and only the links that join two components leave the tile.
+which settles a group of copies of any size. In buckets that still span several components, texts
+must also share one of their rarest shingles, which mere look-alikes do not. Where few share it, they
+are verified pair by pair. Where many do, they are pooled around their largest component and cut into
+bounded tiles, which only the links that join two components leave.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,14 +20,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskledger.functions.sql import exprs, literal
-from riskledger.llm.components import connected_components
+from riskledger.llm.components import connected_components, merged_roots
 from riskledger.llm.expressions import WORD
-from riskledger.llm.minhash import SetFamily, Similarity, half_keys, shingle_sets
-from riskledger.llm.tasks import DOC_ID, TEXT, Batches, batch, by_bytes, map_batches, stored
+from riskledger.llm.minhash import Similarity, half_keys, overlaps, shingle_sets
+from riskledger.llm.prefix_filter import listed_together, prefix_postings
+from riskledger.llm.tasks import (
+    DOC_ID,
+    TEXT,
+    Batches,
+    batch,
+    by_bytes,
+    map_batches,
+    release,
+    stored,
+)
 from riskledger.operators.joins import lookup
 
 _DIGEST = f"substring(unhex(sha2({TEXT}, 256)), 1, 16) AS digest"
 _BATCH_BYTES = 1 << 19
+# Up to this many texts under one shingle are paired directly, and more go to tiles.
+_FEW_LISTED = 16
 _BLOCK_MEMBERS = 1024
 _BLOCK_SHINGLES = 1 << 20
 
@@ -86,7 +98,9 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
         partial(_full_sets, similarity),
         "node long, halves array<long>, shingles array<long>",
     )
-    forest = _link(candidates, stored(sets), similarity.percent)
+    sets = stored(sets)
+    forest = _link(candidates, sets, similarity.percent)
+    release(candidates, sets)
     texts = _with_components(nodes.drop("halves"), forest).selectExpr(
         "*", "struct(doc_id IS NULL AS nameless, doc_id, digest) AS own"
     )
@@ -144,15 +158,25 @@ def _with_components(nodes: DataFrame, forest: DataFrame) -> DataFrame:
 
 def _link(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Each ``node`` that is not its component's smallest, with that one as ``parent``."""
-    forest = connected_components(_links_to_leaders(_table_keys(candidates), sets, percent))
-    tiles = _tiles(_neighbourhoods(candidates, forest), sets)
-    links = map_batches(tiles, partial(_link_tiles, percent), "node long, parent long")
-    return connected_components(forest.union(links))
-
-
-def _links_to_leaders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    members = _table_keys(candidates).select("node", "bucket")
     leaders = members.groupBy("bucket").agg(*exprs("min(node) AS parent", "count(*) AS n"))
-    pairs = lookup(members.hint("merge"), leaders.where("n > 1"), "bucket").where("node > parent")
+    led = lookup(members.hint("merge"), leaders.where("n > 1"), "bucket").where("node > parent")
+    forest = connected_components(_verified(led, sets, percent))
+    unsettled = _unsettled(_with_components(candidates, forest))
+    if unsettled.isEmpty():
+        release(unsettled)
+        return forest
+    postings = prefix_postings(sets.drop("halves").join(unsettled, "node"), percent)
+    few, many = (postings.where(f"n_listed {sign} {_FEW_LISTED}") for sign in ("<=", ">"))
+    pairs = _sharing_a_table(listed_together(few), unsettled)
+    pools = _pools(unsettled.join(many, "node", "left_semi"))
+    links = map_batches(_tiles(pools, sets), partial(_link_tiles, percent), forest.schema.toDDL())
+    joined = connected_components(forest.union(_verified(pairs, sets, percent)).union(links))
+    release(forest, unsettled, postings, pools)
+    return joined
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     own = lookup(pairs.select("node", "parent").distinct(), sets.select("node", "shingles"), "node")
     both = lookup(own, sets.selectExpr("node AS parent", "shingles AS others"), "parent")
     return both.where(
@@ -161,34 +185,45 @@ def _links_to_leaders(members: DataFrame, sets: DataFrame, percent: int) -> Data
     ).select("node", "parent")
 
 
-def _neighbourhoods(candidates: DataFrame, forest: DataFrame) -> DataFrame:
-    """The nodes of components that share a bucket, once per ``core``: the largest in the bucket."""
-    nodes = _with_components(candidates, forest)
-    sizes = forest.groupBy("parent").count().selectExpr("parent AS component", "count AS size")
-    present = (
-        _table_keys(lookup(nodes, sizes, "component"))
-        .groupBy("bucket", "component", "size")
-        .count()
-    )
-    cores = (
-        present.groupBy("bucket")
-        .agg(*exprs("max(struct(size, component, count)) AS largest", "sum(count) AS n"))
-        # Two members are a leader and its partner, which have been verified.
-        .where("n > 2 AND n > largest.count")
-        .selectExpr("bucket", "largest.component AS core")
-    )
-    around = lookup(present.hint("merge"), cores, "bucket").where("core IS NOT NULL")
-    joined = nodes.join(around.select("core", "component").distinct(), "component")
-    return stored(joined.select("core", "node", "component", "n_shingles"))
+def _unsettled(nodes: DataFrame) -> DataFrame:
+    """The nodes of buckets that span several components. Two members alone have been verified."""
+    members = _table_keys(nodes).select("node", "component", "bucket")
+    is_open = "count(*) > 2 AND min(component) != max(component) AS is_open"
+    buckets = members.groupBy("bucket").agg(*exprs(is_open)).where("is_open")
+    found = lookup(members.hint("merge"), buckets, "bucket", how="left_semi")
+    return stored(nodes.drop("digest", "doc_id").join(found.select("node").distinct(), "node"))
+
+
+def _sharing_a_table(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    own = lookup(pairs, nodes.select("node", "halves"), "node")
+    both = lookup(own, nodes.selectExpr("node AS parent", "halves AS others"), "parent")
+    return both.where("size(array_intersect(halves, others)) >= 2")
+
+
+def _pools(nodes: DataFrame) -> DataFrame:
+    """The nodes once per ``core``, such that any two with a common half key have a common core.
+
+    A half key goes to the largest component that its holders meet under any of theirs, so a crowd
+    has only one or two cores.
+    """
+    sizes = nodes.groupBy("component").agg(*exprs("struct(count(*) AS n, component) AS best"))
+    holders = nodes.selectExpr("node", "explode(halves) AS half").hint("merge")
+    seen = lookup(nodes, sizes, "component").select("node", "best")
+    for _ in range(2):
+        own = seen.groupBy("node").agg(*exprs("max(best) AS best"))
+        halves = holders.join(own, "node").groupBy("half").agg(*exprs("max(best) AS best"))
+        seen = lookup(holders, halves, "half")
+    cores = seen.selectExpr("node", "best.component AS core").distinct()
+    return stored(nodes.drop("halves").join(cores, "node"))
 
 
-def _tiles(neighbourhoods: DataFrame, sets: DataFrame) -> DataFrame:
-    """Cut each neighbourhood into tiles: a block of its outsiders against one other block.
+def _tiles(pools: DataFrame, sets: DataFrame) -> DataFrame:
+    """Cut each pool into tiles: a block of its outsiders against one other block.
 
     The core's own members need not meet. Outsiders' blocks are numbered from 0; the core's follow.
     """
     load = f"greatest(n_shingles, {_BLOCK_SHINGLES // _BLOCK_MEMBERS})"
-    sizes = neighbourhoods.groupBy("core").agg(
+    sizes = pools.groupBy("core").agg(
         *exprs(
             f"int(ceil(sum(if(component = core, 0, {load})) / {_BLOCK_SHINGLES})) AS n_outer",
             f"int(ceil(sum(if(component = core, {load}, 0)) / {_BLOCK_SHINGLES})) AS n_core",
@@ -201,7 +236,7 @@ def _tiles(neighbourhoods: DataFrame, sets: DataFrame) -> DataFrame:
            array()))"""
     member = """struct(component, halves, shingles,
                        block = tile[0] AS asks, block = tile[1] AS answers)"""
-    blocked = lookup(neighbourhoods, sizes, "core").selectExpr("*", f"{block} AS block")
+    blocked = lookup(pools, sizes, "core").selectExpr("*", f"{block} AS block")
     return (
         lookup(blocked, sets, "node")
         .selectExpr("*", f"explode({tiles}) AS tile")
@@ -212,21 +247,17 @@ def _tiles(neighbourhoods: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _link_tiles(percent: int, batches: Batches) -> Batches:
+    """Per tile, a forest on its components, from the linked members that share a table key."""
     for tiles in batches:
-        links = [link for tile in tiles["members"] for link in _tile_links(tile.values, percent)]
-        if links:
-            yield batch(node=pa.array(map(max, links)), parent=pa.array(map(min, links)))
-
-
-def _tile_links(tile: pa.StructArray, percent: int) -> Iterator[tuple[int, int]]:
-    """One link for each two components that join, from members that share a table key."""
-    component, asks, answers = (np.array(tile.field(n)) for n in ("component", "asks", "answers"))
-    halves, shingles = SetFamily(tile.field("halves")), SetFamily(tile.field("shingles"))
-    for own in np.flatnonzero(asks):
-        others = np.flatnonzero(answers & (component != component[own]))
-        others = others[halves.overlaps(own, others) >= 2]
-        total = shingles.sizes[others] + shingles.sizes[own]
-        linked = others[(100 + percent) * shingles.overlaps(own, others) >= percent * total]
-        for joined in set(component[linked].tolist()):
-            yield int(component[own]), joined
-            component[component == joined] = component[own]
+        for members in tiles["members"]:
+            tile = members.values
+            ones, others = (np.flatnonzero(tile.field(side)) for side in ("asks", "answers"))
+            sizes = np.asarray(tile.field("shingles").value_lengths(), np.int64)
+            common = overlaps(tile.field("shingles"), ones, others)
+            is_link = (100 + percent) * common >= percent * np.add.outer(sizes[ones], sizes[others])
+            one, other = np.nonzero(is_link & (overlaps(tile.field("halves"), ones, others) >= 2))
+            components, numbers = np.unique(tile.field("component"), return_inverse=True)
+            ends = numbers[np.stack([ones[one], others[other]])]
+            parents = components[merged_roots(np.arange(len(components)), ends)]
+            links = batch(node=pa.array(components), parent=pa.array(parents))
+            yield links.filter(components != parents)

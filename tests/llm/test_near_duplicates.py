@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 from itertools import combinations, pairwise
+from unittest import mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from riskledger.llm import near_duplicates
 from riskledger.llm.components import connected_components
 from riskledger.llm.minhash import Similarity
 from riskledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from riskledger.llm.prefix_filter import prefix_postings
 from riskledger.session import small_table
 from tests.llm.corpora import documents, edited, odd_documents, prose, with_columns, words_of
 from tests.support import assert_same_rows
@@ -46,7 +48,9 @@ def test_copies_chains_and_odd_rows_equal_brute_force(spark, width):
     assert_same_rows(group_near_duplicates(docs, Similarity(width)), brute_force(rows, width))
 
 
-def test_a_crowd_around_the_threshold_loses_no_link(spark, many_partitions, monkeypatch):
+@pytest.mark.parametrize("few", [1, 16, 100])
+def test_a_crowd_around_the_threshold_loses_no_link(spark, many_partitions, monkeypatch, few):
+    monkeypatch.setattr(near_duplicates, "_FEW_LISTED", few)
     monkeypatch.setattr(near_duplicates, "_BLOCK_MEMBERS", 8)
     rows = [(seed, edited(prose(1, 128), 4 + seed % 4, seed)) for seed in range(90)]
     expected = list(brute_force(rows, 2))
@@ -54,6 +58,23 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark, many_partitions, monk
     assert_same_rows(group_near_duplicates(documents(spark, rows), Similarity(2)), expected)
 
 
+def test_pages_on_one_template_are_told_apart_before_any_tile(spark):
+    rows = [(n, f"{prose(1, 200)} {prose(100 + n, 50)}") for n in range(400)]
+    rows += [(400 + n, edited(rows[50 * n][1], 3, n)) for n in range(8)]
+    calls = []
+
+    def recorded(*arguments):
+        found = prefix_postings(*arguments)
+        calls.append(found.collect())
+        return found
+
+    with mock.patch.object(near_duplicates, "prefix_postings", recorded):
+        groups = group_near_duplicates(documents(spark, rows), Similarity(2))
+    assert_same_rows(groups, brute_force(rows, 2))
+    [postings] = calls
+    assert len(postings) < len(rows) and all(posting.n_listed <= 4 for posting in postings)
+
+
 def test_exactly_eighty_percent_is_a_link(spark):
     rows = [(1, "a b c d e f"), (2, "a b c d e"), (3, "k l m n o"), (4, "k l m n")]
     result = group_near_duplicates(documents(spark, rows), Similarity(2))
