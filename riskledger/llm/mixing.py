@@ -24,7 +24,7 @@ from riskledger.functions.sql import exprs, literal, quoted
 from riskledger.llm.arrays import bounds_of
 from riskledger.llm.expressions import SPACE, WORD, let, words_of
 from riskledger.llm.positions import lay_end_to_end, permuted
-from riskledger.llm.tasks import DOC_ID, TEXT, Batches, batch, map_batches, stored
+from riskledger.llm.tasks import DOC_ID, TEXT, Batches, batch, map_batches, release, stored
 from riskledger.operators.joins import lookup
 from riskledger.session import small_table
 
@@ -92,8 +92,10 @@ def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
         f"xxhash64({recipe.seed}L, bigint(doc_id), {TEXT}) AS place",
         f"{_row_key(docs)} AS row_key",
     )
-    laid, totals = lay_end_to_end(stored(sized), ["source"], ["place", "row_key"], "size")
+    sized = stored(sized)
+    laid, totals = lay_end_to_end(sized, ["source"], ["place", "row_key"], "size")
     laid = stored(laid)
+    release(sized)
     sources, n_draws = _plan_sources(totals, recipe)
     rows = lookup(laid, F.broadcast(sources), "source")
     slots = _slots(docs.sparkSession, sources, n_draws, recipe)
@@ -111,7 +113,8 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix of ``plan_mixture`` as documents: a row for each epoch that takes some of one.
 
     A text that an epoch takes in part is cut down to those words, and ``n_chars``, if there is such
-    a column, follows. All other columns stay as they were.
+    a column, follows. All other columns stay as they were. The rows are sorted as the mix is: by
+    the shard, slot and offset of the first word taken.
     """
     spaced_words = f"regexp_extract_all(row.text, {literal(f'{WORD}{SPACE}*')}, 0)"
     parts = "transform(takes, _t -> slice(_words, int(_t.first_word) + 1, int(_t.n_words)))"
@@ -122,7 +125,8 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
         _with_takes(docs, recipe)
         .selectExpr("*", "explode(array_distinct(takes.epoch)) AS epoch")
         .selectExpr("row", "size", "filter(takes, take -> take.epoch = epoch) AS takes")
-        .selectExpr("row", f"if({is_whole}, NULL, {cut}) AS cut")
+        .selectExpr("row", "takes[0] AS first", f"if({is_whole}, NULL, {cut}) AS cut")
+        .orderBy("first.shard", "first.slot", "first.offset")
         .selectExpr(
             *(f"{changed.get(c, 'row.' + quoted(c))} AS {quoted(c)}" for c in docs.columns)
         )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskledger.functions.sql import exprs
 from riskledger.llm.expressions import let
@@ -46,6 +48,20 @@ def lay_end_to_end(rows: DataFrame, by: Sequence[str], order: Sequence[str], siz
     )
 
 
+def row_order(rows: DataFrame) -> Column:
+    """A value that sorts the rows as they stand, or those of a Parquet table as they were written.
+
+    Spark reads a table's files in no particular order, but their names keep that of the writer.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+        place = F.struct(file["file_path"], file["row_index"])
+        rows.select(place)
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return place
+
+
 def permuted(index: str, count: str, key: str) -> str:
     """The image of ``index`` under the permutation of 0 to ``count - 1`` that ``key`` selects.
 

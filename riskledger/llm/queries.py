@@ -6,6 +6,8 @@ result for every row. Those that write files do so in a fresh folder under ``spa
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.functions.sql import array_of, literal, one_of
@@ -19,7 +21,7 @@ from riskledger.llm.sharding import assign_shards
 from riskledger.llm.suffix_dedup import remove_repeats
 from riskledger.llm.tasks import TEXT, stored
 from riskledger.llm.token_counts import count_prefix_tokens, longest_prefix_within
-from riskledger.llm.token_files import read_token_files, write_token_files
+from riskledger.llm.token_files import BY_ID, read_token_files, write_token_files
 from riskledger.llm.vectors import VEC_ID
 from riskledger.llm.vocabularies import TokenizerPair
 from riskledger.llm.warc import read_warc, write_warc
@@ -37,10 +39,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def through_token_files(docs: DataFrame, folder: str | None = None) -> DataFrame:
+def through_token_files(
+    docs: DataFrame, folder: str | None = None, order: Sequence[str] = BY_ID
+) -> DataFrame:
     """Write token files, by default to scratch, and list each row's place and checksum in them."""
     folder = folder or scratch_folder(docs.sparkSession)
-    write_token_files(docs, folder)
+    write_token_files(docs, folder, order=order)
     return read_token_files(docs.sparkSession, folder).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
     )

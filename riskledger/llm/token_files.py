@@ -1,6 +1,6 @@
 """Token ids on disk: shards of whole documents, each compressed into a grammar of its own.
 
-A folder holds two Parquet tables. ``shards`` has a row per shard, in ascending order of ``doc_id``:
+A folder holds two Parquet tables. ``shards`` has a row per shard, in the order of the documents:
 its documents' ids and token counts, and its grammar's rules, expansion lengths and sequence. Each
 of those arrays is unsigned 32-bit, stored as four zstd-compressed byte planes, lowest first. A
 shard's ``offset`` counts from the start of its ``part``, the output of one task. ``parts`` says
@@ -9,6 +9,7 @@ where each part starts; it is written last and marks the folder as finished.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -26,6 +27,8 @@ from riskledger.operators.ordering import over
 from riskledger.sources import filesystem
 from riskledger.sources.tables import write_table
 
+BY_ID = ("bigint(doc_id)", "xxhash64(text)")
+
 _ARRAYS = Grammar._fields[1:]
 _SHARD = f"""offset bigint, n_tokens bigint, min_doc_id bigint, max_doc_id bigint,
              doc_ids array<bigint>, doc_tokens array<bigint>, n_ids bigint,
@@ -38,19 +41,22 @@ def write_token_files(
     tokenizer: str | None = None,
     end_id: int = 0,
     shard_bytes: int = 1 << 20,
+    order: Sequence[str] = BY_ID,
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids to the new folder ``path``.
 
     A shard takes up to ``shard_bytes`` of text, or one longer document whole. A null text is empty
-    and gives the end id alone. Null ids come first; rows that share an id are all written, ordered
-    by a hash of their text. Other columns are ignored. An empty table gives a folder of no shards.
+    and gives the end id alone. Documents ascend by the expressions ``order``: by default null ids
+    come first, and rows that share an id are all written, ordered by a hash of their text. Other
+    columns are ignored. An empty table gives a folder of no shards.
     """
     if not 0 <= end_id < 1 << 20 or shard_bytes < 1:
         raise SettingError("end_id must be from 0 to below 2**20, and shard_bytes positive")
+    keys = [f"key_{number}" for number in range(len(order))]
     ordered = (
-        docs.selectExpr(DOC_ID, "xxhash64(text) AS text_hash", "text")
-        .repartitionByRange("doc_id", "text_hash")
-        .sortWithinPartitions("doc_id", "text_hash")
+        docs.selectExpr(DOC_ID, "text", *map(" AS ".join, zip(order, keys)))
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
         .selectExpr("doc_id", f"{VALID_TEXT} AS text")
     )
     encode = partial(_encode_shards, read_definition(tokenizer), end_id, shard_bytes)
@@ -124,4 +130,4 @@ def _decode_shards(between: tuple[int, int] | None, batches: Batches) -> Batches
             start=pa.array(shard["part_start"] + shard["offset"] + bounds[:-1]),
             n_tokens=pa.array(ids.sizes),
             ids=ids.to_binary(),
-        )
+        ).take(np.subtract(wanted, wanted[0]))

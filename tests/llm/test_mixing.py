@@ -2,12 +2,13 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import replace
+from itertools import cycle
 
 import numpy as np
 import pytest
 
 from riskledger.errors import InputError
-from riskledger.llm import mixing
+from riskledger.llm import mixing, queries
 from riskledger.llm.mixing import Recipe, mixed_blocks, mixed_documents, plan_mixture, shard_counts
 from riskledger.session import small_table
 from tests.llm.corpora import odd_documents, with_columns, words_of
@@ -61,6 +62,36 @@ def test_each_source_gives_its_target(spark, many_partitions):
     assert dict(taken) == {source: round(target) for source, target in targets.items()}
 
 
+def plain_targets(sizes):
+    """Share out by weight, hold back what exceeds three epochs, and share that out again."""
+    names = [*sorted(set(sizes) - {None}), *({None} & set(sizes))]
+    weights, full = dict(zip(names, cycle([5, 2, 1]))), {}
+    while True:
+        left = sum(sizes.values()) - sum(full.values())
+        weight = sum(weights[name] for name in names if name not in full)
+        targets = {name: left * weights[name] / weight for name in names if name not in full}
+        if not (over := [name for name in targets if targets[name] > 3 * sizes[name]]):
+            return targets | full
+        full |= {name: 3.0 * sizes[name] for name in over}
+
+
+def test_the_query_meets_targets_worked_out_separately(spark, tmp_path):
+    rows = [*ROWS, (300, None, "void"), (301, "a few\twords", "Z"), (302, "x " * 900, "𝔘")]
+    sourced(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    sizes, taken = Counter(), Counter()
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    targets = plain_targets(sizes)
+    found = queries.source_mixture(spark, str(tmp_path)).toArrow()
+    expected = [(n, len(words_of(text)), sizes[s], targets[s], s) for n, text, s in rows]
+    assert_same_rows(found.drop_columns("taken"), expected)
+    for _, size, source_size, target, words, source in rows_of(found):
+        epochs = round(target) // max(source_size, 1)
+        assert epochs * size <= words <= min(epochs + 1, 3) * size
+        taken[source] += words
+    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
+
+
 def test_blocks_and_documents_hold_the_planned_words(spark):
     docs = with_columns(sourced(spark, ROWS + ROWS[:9]), ["row", "takes", "cut"])
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")

@@ -1,10 +1,15 @@
 from __future__ import annotations
 
+import math
+import struct
+import zlib
 from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import xxhash
 
+from riskledger.llm import queries
 from riskledger.llm.positions import permuted
 from riskledger.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import documents, odd_documents, runs_python, with_columns
@@ -13,6 +18,34 @@ from tests.support import assert_same_rows, spark_settings
 ROWS = [*((n, f"text {n % 50}") for n in range(300)), *odd_documents()]
 
 
+def spark_hash(*values):
+    """Spark's xxhash64 of values with their struct codes; each hash seeds the next."""
+    seed = 42
+    for code, value in values:
+        seed = seed if value is None else xxhash.xxh64_intdigest(struct.pack(code, value), seed)
+    return seed - (seed >> 63 << 64)
+
+
+def feistel_walk(number, count):
+    side = math.isqrt(count - 1) + 1
+    while True:
+        left, right = divmod(number, side)
+        for turn in range(1, 7):
+            left, right = right, (left + spark_hash(("<q", 0), ("<i", turn), ("<q", right))) % side
+        if (number := left * side + right) < count:
+            return number
+
+
+def test_the_query_equals_a_plain_feistel_walk(spark, tmp_path):
+    documents(spark, ROWS).write.parquet(str(tmp_path / "documents.parquet"))
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in ROWS]
+    digests = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts]
+    digests.sort(key=lambda row: spark_hash(*(p for v in row for p in [("<q", v), ("<i", v is None)])))
+    places = (divmod(feistel_walk(number, len(ROWS)), 16) for number in range(len(ROWS)))
+    expected = [(*row, "rows", shard, slot, None) for row, (slot, shard) in zip(digests, places)]
+    assert_same_rows(queries.shuffled_shards(spark, str(tmp_path)), expected)
+
+
 def test_every_count_is_permuted_onto_itself(spark):
     numbers = spark.range(1, 131).selectExpr("id AS n", "explode(sequence(0, id - 1)) AS i")
     images = defaultdict(list)
