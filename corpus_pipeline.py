@@ -1,8 +1,7 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage works on all that the one before it kept, and all but the last return the columns that
-they were given. The operators' docstrings say what becomes of nulls, repeated rows and empty
-tables.
+they were given. An empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -12,36 +11,58 @@ from pyspark.sql import DataFrame, SparkSession
 from riskledger.llm.decontamination import drop_contaminated
 from riskledger.llm.mixing import mixed_documents
 from riskledger.llm.near_duplicates import drop_near_duplicates
+from riskledger.llm.positions import row_order
 from riskledger.llm.quality import keep_quality
 from riskledger.llm.queries import SOURCE_MIX, read_corpus_table, through_token_files
-from riskledger.llm.tasks import stored
+from riskledger.llm.tasks import release, stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, which null and empty texts always do."""
+    """Drop the documents that break a quality rule, which null and empty texts always do.
+
+    Each row is judged alone and on its whole text, however long, so null ids and repeated rows make
+    no difference. Extra columns stay as they are, whatever their names.
+    """
     return keep_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies."""
+    """Keep the smallest id of each group whose 5-word shingles are at least 80% alike.
+
+    Long texts are compared whole. Of tied or repeated rows one stays, a null id only if its group
+    has no other, and all rows without words. Extra columns stay as they are, whatever their names.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark, even a lightly edited one."""
+    """Drop the documents that hold an item of the folder's benchmark, even a lightly edited one.
+
+    Each row is searched alone and to its end, so null ids and repeated rows make no difference. Null
+    and empty texts are clean. Extra columns stay as they are, whatever their names.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut or drop documents until each source has its share of the words."""
+    """Repeat, cut or drop documents until each source has its share, and put them in mixed order.
+
+    A null source is one of its own, texts without words are left out, and a long text stands where
+    its first word does. Repeated rows each count. Extra columns stay, whatever their names.
+    """
     return mixed_documents(docs, SOURCE_MIX)
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write every row as token ids, and list its place, length and checksum as read back."""
-    return through_token_files(docs, output)
+    """Write the rows as token ids in the order given, and list their places as read back.
+
+    Every row is written whole, repeated ones and null ids too. A null or empty text gives the end id
+    alone. Extra columns are ignored, whatever their names.
+    """
+    placed = docs.select("doc_id", "text", row_order(docs).alias("place"))
+    return through_token_files(placed, output, order=["place"])
 
 
 STAGES = [
@@ -56,10 +77,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next.
 
-    The token files go to the new folder ``output``. Without one they last as long as the session.
+    A result is removed once the next stage has used it. The token files go to the new folder
+    ``output``. Without one they last as long as the session.
     """
     *earlier, (_, last) = STAGES
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in earlier:
-        docs = stored(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir, output)
+        used, docs = docs, stored(stage(spark, docs, sf_dir))
+        release(used)
+    written = last(spark, docs, sf_dir, output)
+    release(docs)
+    return written
