@@ -4,16 +4,25 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from riskledger.llm import queries
-from riskledger.llm.tasks import stored
+from riskledger.llm.mixing import plan_mixture
+from riskledger.llm.tasks import release, stored
 from riskledger.llm.token_files import read_token_files
 from riskledger.session import small_table
-from tests.llm import test_near_duplicates, test_quality, test_secret_scan, test_suffix_dedup
+from tests.llm import (
+    test_decontamination,
+    test_near_duplicates,
+    test_quality,
+    test_secret_scan,
+    test_suffix_dedup,
+)
 from tests.llm.corpora import edited, odd_documents, prose, with_columns, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -57,6 +66,32 @@ def test_every_stage_takes_effect(spark, tmp_path, library_ids):
     assert len(tokens) == len(mixed)
 
 
+def test_the_token_files_are_in_the_order_of_the_mix(spark, tmp_path, many_partitions):
+    folder = write_inputs(spark, tmp_path, [(n, prose(n, 90), "abbbbb"[n % 6]) for n in range(90)])
+    docs = queries.read_corpus_table(spark, folder)
+    places = {}
+    for row in plan_mixture(docs, queries.SOURCE_MIX).collect():
+        for take in sorted(row.takes, key=lambda take: take.first_word):
+            places.setdefault((row.doc_id, take.epoch), (take.shard, take.slot, take.offset))
+    planned = [doc_id for doc_id, _ in sorted(places, key=places.get)]
+    assert planned != sorted(planned) and planned.count(0) == 3
+
+    mixed, output = corpus_pipeline.mix_sources(spark, docs, folder), str(tmp_path / "tokens")
+    for rows, path in ((stored(mixed), output), (mixed, None)):
+        written = corpus_pipeline.write_tokens(spark, rows, folder, path)
+        assert [row.doc_id for row in written.orderBy("start").collect()] == planned
+    some = read_token_files(spark, output, between=(10, 30)).orderBy("start")
+    assert [row.doc_id for row in some.collect()] == [n for n in planned if 10 <= n <= 30]
+
+
+def test_only_a_stored_copy_is_removed_on_release(spark, tmp_path):
+    docs = queries.read_corpus_table(spark, write_inputs(spark, tmp_path, [(1, "text", "a")]))
+    copy = stored(docs)
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in (docs, copy)]
+    release(docs, copy)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     folder, output = write_inputs(spark, tmp_path, []), str(tmp_path / "tokens")
     assert corpus_pipeline.run(spark, folder, output).count() == 0
@@ -110,10 +145,14 @@ def test_shuffled_shards(spark, small_dir, sample):
 
 
 def test_benchmark_leaks(spark, small_dir, sample):
-    items = [text for _, text in rows_of(queries.read_corpus_table(spark, small_dir, "benchmark"))]
-    verbatim = {doc_id for doc_id, text in sample if any(item in text for item in items)}
-    flagged = queries.benchmark_leaks(spark, small_dir).where("contaminated AND min_distance = 0")
-    assert verbatim and {row.doc_id for row in flagged.collect()} == verbatim
+    items = rows_of(queries.read_corpus_table(spark, small_dir, "benchmark"))
+    leaks, expected = sorted(test_decontamination.brute_force(sample, items)), []
+    for doc_id, _ in sample:
+        own = {item_id: distance for holder, item_id, distance in leaks if holder == doc_id}
+        listed = ",".join(map(str, own))
+        expected.append((doc_id, bool(own), len(own), listed, min(own.values(), default=None)))
+    assert leaks
+    assert_same_rows(queries.benchmark_leaks(spark, small_dir), expected)
 
 
 def test_warc_round_trip(spark, small_dir):
