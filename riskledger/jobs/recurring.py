@@ -9,7 +9,7 @@ from riskledger.errors import SettingError
 from riskledger.jobs.ingestion import QUARANTINE_TABLES, parse_unseen, quarantine_changes
 from riskledger.jobs.ledger import LEDGER_KEY, LEDGER_TABLES, ledger_changes, stored_rows_of
 from riskledger.ml.model import RiskModel, pinned_version
-from riskledger.operators.joins import changed_rows, lacking_keys_of, union_all
+from riskledger.operators.joins import changed_rows, lacking_keys_of, lookup, union_all
 from riskledger.operators.ordering import with_places
 from riskledger.plans.daily import active_days
 from riskledger.plans.features import feature_matrix_with_digest
@@ -62,20 +62,14 @@ class ScoredPortfolio(Maintained[Sources | DataFrame]):
 
         ``action`` is 'inserted', 'updated', 'unchanged' or, once no longer scored, 'withdrawn'.
         """
-        before = self.store.read("predictions").selectExpr(
-            "id_cliente", "probabilidad AS previous_probabilidad", "digest AS previous_digest"
-        )
-        self.apply(deliveries)
-        return before.join(self.store.read("predictions"), "id_cliente", "full").selectExpr(
-            "id_cliente",
-            """CASE WHEN previous_digest IS NULL THEN 'inserted'
-                    WHEN digest IS NULL THEN 'withdrawn'
-                    WHEN digest = previous_digest THEN 'unchanged' ELSE 'updated' END AS action""",
-            *self._features,
-            "previous_probabilidad",
-            "prediccion",
-            "probabilidad",
+        before = self.store.read("predictions")
+        changed = self.apply(deliveries)["predictions"]
+        untouched = lacking_keys_of(before, changed, "id_cliente").selectExpr(
+            "*", "'unchanged' AS action", "probabilidad AS previous_probabilidad"
         )
+        columns = "action", *self._features, "previous_probabilidad", "prediccion", "probabilidad"
+        report = untouched.unionByName(changed.replace("deleted", "withdrawn", "action"))
+        return report.select("id_cliente", *columns)
 
     def deliver_folder(self, folder: str) -> DataFrame:
         """``deliver`` for the files under ``<folder>/<id_archivo>/<nombre>``."""
@@ -125,7 +119,9 @@ class ScoredPortfolio(Maintained[Sources | DataFrame]):
         after = self._model.predict(
             matrix, self._threshold, ["id_cliente", *self._features, "digest"]
         )
-        return changed_rows(self.store.read_matching("predictions", clients), after, "id_cliente")
+        before = self.store.read_matching("predictions", clients)
+        previous = before.selectExpr("id_cliente", "probabilidad AS previous_probabilidad")
+        return self._stored(lookup(changed_rows(before, after, "id_cliente"), previous, "id_cliente"))
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return write_table(rows, scratch_folder(self.store.spark))

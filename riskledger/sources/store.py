@@ -232,11 +232,14 @@ class Maintained(ABC, Generic[Load]):
         self.store = Store(spark, folder, tables)
         self._settings = f"{type(self).__name__}({', '.join(map(repr, settings))})"
 
-    def apply(self, load: Load, tag: str | None = None) -> None:
-        """Commit what the load changes. A load whose ``tag`` was applied before is skipped."""
+    def apply(self, load: Load, tag: str | None = None) -> Mapping[str, DataFrame]:
+        """Commit and return the load's changes. One whose ``tag`` was applied before has none."""
         self._require_same_settings()
-        if tag is None or tag not in self.store.commits.tags():
-            self.store.commit(tag or "untagged", self._changes(load))
+        if tag is not None and tag in self.store.commits.tags():
+            return {}
+        changes = self._changes(load)
+        self.store.commit(tag or "untagged", changes)
+        return changes
 
     @abstractmethod
     def _changes(self, load: Load) -> Mapping[str, DataFrame]:
