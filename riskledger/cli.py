@@ -17,7 +17,7 @@ from riskledger.config import DEFAULT_THRESHOLD, TRAINING_WINDOW, FeatureWindow,
 from riskledger.errors import InputError, RiskLedgerError
 from riskledger.jobs import cleaning, scoring, training
 from riskledger.jobs.features import FeatureStore, write_snapshots
-from riskledger.jobs.ingestion import SourceStore
+from riskledger.jobs.ingestion import SourceStore, import_csv_sources
 from riskledger.jobs.latest_scores import LatestScores
 from riskledger.jobs.ledger import LedgerStore, export_ledger
 from riskledger.jobs.recurring import ScoredPortfolio
@@ -26,7 +26,7 @@ from riskledger.ml.tuning import MAX_FIT_ROWS
 from riskledger.plans.accounts import build_accounts
 from riskledger.plans.scores import apply_threshold, judged_cases, usable_scores
 from riskledger.queries import catalogue
-from riskledger.session import build_session
+from riskledger.session import build_session, small_table
 from riskledger.sources import deliveries, schemas
 from riskledger.sources.csv_files import read_csv_sources, write_csv
 from riskledger.sources.ledger_files import read_ledger_files
@@ -63,6 +63,7 @@ _OPTIONS = {
     "--calibration": {"help": "store of the calibrate command; adds each score's calibrated rate"},
     "--predictions": {"required": True, "help": "where to write the predictions"},
     "--threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "lowest score to flag"},
+    "--clients": {"required": True, "nargs": "+", "type": int, "help": "client ids"},
     "--tag": {"help": "name of the load; one that was applied before is skipped"},
     "stream": {"choices": _STREAMS},
     "--with-model": {"help": "folder of the model, for client-scores"},
@@ -90,6 +91,11 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     store.files().groupBy("status").count().show()
 
 
+def import_csv(spark: SparkSession, args: Namespace) -> None:
+    """Turn the four CSV sources into a folder of Parquet tables, numbered in file order."""
+    import_csv_sources(spark, args.sources, args.data, args.quarantine)
+
+
 def ledger(spark: SparkSession, args: Namespace) -> None:
     """Write the event ledger of the four sources as CSV."""
     layout = {"with_label": not args.no_label, "with_branch": not args.no_branch}
@@ -140,6 +146,12 @@ def merge_ledger(spark: SparkSession, args: Namespace) -> None:
     LedgerStore(spark, args.store, _rules(args)).apply(read_sources(spark, args.data), args.tag)
 
 
+def statements(spark: SparkSession, args: Namespace) -> None:
+    """List some clients' events in a stored ledger, with their running balance."""
+    clients = small_table(spark, [(client,) for client in args.clients], "id_cliente bigint")
+    _write_or_show(LedgerStore(spark, args.store).statements(clients), args)
+
+
 def refresh_features(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored training features up to date with ledger files not applied before."""
     store = FeatureStore(spark, args.store, _window(args))
@@ -194,6 +206,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS = {
     validate: ("--deliveries", "--output"),
     ingest: ("--deliveries", "--store"),
+    import_csv: ("--sources", "--data", "--quarantine"),
     ledger: (*_SOURCES, "--ledger", "--no-label", "--no-branch"),
     train: (*_LEDGER_FILES, "--model", *_WINDOW, "--max-fit-rows"),
     retrain: (*_LEDGER_FILES, "--model"),
@@ -202,6 +215,7 @@ _COMMANDS = {
     first_run: (*_SOURCES, "--store", "--threshold", *_WINDOW),
     deliver: (*_TABLES, "--deliveries", "--store", *_PUBLISHING),
     merge_ledger: (*_TABLES, "--store", "--tag"),
+    statements: ("--store", "--clients", "--output"),
     refresh_features: (*_LEDGER_FILES, "--store", *_WINDOW),
     snapshots: (*_SOURCES, "--cutoffs", "--store"),
     rejects: (*_SOURCES, "--store"),

@@ -1,15 +1,17 @@
-"""Loading delivered CSV files into typed source tables."""
+"""Loading CSV files, the four whole sources or their deliveries, into typed source tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.operators.joins import lacking_keys_of, union_all
-from riskledger.session import scratch_folder
+from riskledger.operators.ordering import with_places
+from riskledger.session import run_concurrently, scratch_folder
 from riskledger.sources import deliveries
+from riskledger.sources.csv_files import read_csv_sources
 from riskledger.sources.schemas import SOURCE_COLUMNS
 from riskledger.sources.store import Maintained, Store, Table
-from riskledger.sources.tables import Sources, write_table
+from riskledger.sources.tables import Sources, table_path, write_table
 
 _RECORD_KEY = {"id_archivo": "bigint", "record_no": "bigint"}
 QUARANTINE_TABLES = {
@@ -29,6 +31,25 @@ QUARANTINE_TABLES = {
 }
 
 
+def import_csv_sources(
+    spark: SparkSession, csv_folder: str, data_dir: str, quarantine: str | None = None
+) -> Sources:
+    """Write the four CSV sources as new Parquet tables, which stores, streams and queries take.
+
+    ``seq`` numbers a source's sound records from 1 in file order, however many tasks read the file.
+    Nothing is written unless all four can be read.
+    """
+
+    def write(source: tuple[str, DataFrame]) -> DataFrame:
+        name, rows = source
+        placed = with_places(rows.selectExpr("*", f"'{name}' AS source"), ["source"], ["seq"])
+        numbered = placed.selectExpr("place + 1 AS seq", *SOURCE_COLUMNS[name])
+        return write_table(numbered, table_path(data_dir, name))
+
+    sources = read_csv_sources(spark, csv_folder, quarantine)
+    return Sources(*run_concurrently(spark, write, zip(SOURCE_COLUMNS, sources)))
+
+
 class SourceStore(Maintained[DataFrame]):
     """One typed table per source and a quarantine, filled by applying deliveries.
 

@@ -14,6 +14,7 @@ from riskledger.plans.ledger import (
     build_ledger,
     in_export_order,
     post_events,
+    with_balance,
 )
 from riskledger.session import materialize, scratch_folder
 from riskledger.sources.csv_files import read_written_csv, write_csv
@@ -62,6 +63,13 @@ class LedgerStore(Maintained[Sources]):
         """The ledger, with the ``action`` of the last load on each row."""
         return self.store.read_with_action("ledger")
 
+    def statements(self, clients: DataFrame) -> DataFrame:
+        """The events of the ``id_cliente`` in ``clients``, each with the ``balance`` owed after it.
+
+        Other clients' rows are skipped in the scan, so this is quick for a few of very many.
+        """
+        return with_balance(stored_rows_of(self.store, "ledger", _clients_of(clients)))
+
     def _changes(self, load: Sources) -> dict[str, DataFrame]:
         return ledger_changes(self.store, load, self._rules)
 

@@ -6,8 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from riskledger.config import DEFAULT_RULES, Rules
-from riskledger.functions.sql import array_of
+from riskledger.config import DEFAULT_RULES, MONEY_SUM, PAYMENT, VOUCHER, Rules
+from riskledger.functions.sql import array_of, literal
+from riskledger.operators.ordering import running_totals
 from riskledger.plans.accounts import (
     LIMIT_IN_FORCE,
     LIMIT_TIER,
@@ -22,6 +23,9 @@ from riskledger.sources.tables import Sources
 EVENT_KEY = {"source": "string", "seq": "bigint"}
 POSTED_COLUMNS = {**EVENT_KEY, **LEDGER_COLUMNS}
 
+_SOURCE_RANK = f"array_position({array_of(FACT_TABLES)}, source) AS source_rank"
+_EVENT_ORDER = ("dias_desde_ingreso", "source_rank", "seq")
+
 
 def post_events(
     events: DataFrame, accounts: DataFrame, origin: DataFrame | None = None
@@ -44,14 +48,22 @@ def in_export_order(ledger: DataFrame, columns: Iterable[str]) -> DataFrame:
     The sort key is unique, so a hot client's rows spread over as many partitions as they fill.
     """
     columns = list(columns)
-    source_rank = f"array_position({array_of(FACT_TABLES)}, source) AS source_rank"
     return (
-        ledger.selectExpr(*columns, source_rank, "seq")
-        .orderBy("id_cliente", "dias_desde_ingreso", "source_rank", "seq")
+        ledger.selectExpr(*columns, _SOURCE_RANK, "seq")
+        .orderBy("id_cliente", *_EVENT_ORDER)
         .selectExpr(*columns)
     )
 
 
+def with_balance(ledger: DataFrame) -> DataFrame:
+    """Add each client's vouchers less their payments, up to and including the event."""
+    change = f"CASE evento WHEN {literal(VOUCHER)} THEN monto WHEN {literal(PAYMENT)} THEN -monto END"
+    moves = ledger.selectExpr("*", _SOURCE_RANK, f"coalesce({change}, 0) AS change")
+    return running_totals(moves, ["id_cliente"], _EVENT_ORDER, ["change"]).selectExpr(
+        *ledger.columns, f"CAST(change_before + change AS {MONEY_SUM}) AS balance"
+    )
+
+
 def voucher_limits(
     vouchers: DataFrame, accounts: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskledger.jobs.ledger import export_ledger
-from riskledger.plans import behaviour, facts, ledger
+from riskledger.jobs.ledger import LedgerStore, export_ledger
+from riskledger.plans import behaviour, facts, ledger, scores
 from riskledger.plans.accounts import build_accounts, enrolments, rows_since_enrolment
 from riskledger.session import scratch_folder
-from riskledger.sources.schemas import CHANGES, MASTER, PAYMENTS, VOUCHERS
-from riskledger.sources.tables import read_sources, read_tables
+from riskledger.sources.schemas import CHANGES, MASTER, PAST_SCORES, PAYMENTS, VOUCHERS
+from riskledger.sources.tables import read_sources, read_table, read_tables
 
 
 def event_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,14 @@ def status_history_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.selectExpr("id_cliente", "was_delinquent", "was_blocked", "default_date")
 
 
+def flagged_client_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger, and draw from it the statements of the newest run's flagged clients."""
+    stored = LedgerStore(spark, scratch_folder(spark))
+    stored.apply(read_sources(spark, data_dir))
+    newest = scores.apply_threshold(scores.latest_run(read_table(spark, data_dir, PAST_SCORES)))
+    return stored.statements(newest.where("prediccion = 1"))
+
+
 def limit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log as validity periods of each client's credit limit."""
     return behaviour.limit_history(*read_tables(spark, data_dir, MASTER, CHANGES))

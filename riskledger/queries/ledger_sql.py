@@ -96,3 +96,17 @@ FROM (SELECT DISTINCT id_cliente, dias_desde_ingreso,
              limite
       FROM ({EVENT_LEDGER}))
 """
+
+FLAGGED_CLIENT_STATEMENTS = f"""
+WITH scores AS (
+    FROM puntajes_previos
+    WHERE id_cliente IS NOT NULL AND NOT isnan(probabilidad) AND probabilidad BETWEEN 0 AND 1)
+SELECT source, seq, id_cliente, dias_desde_ingreso, evento, monto, limite, estatus_cli, sucursal,
+       coalesce(sum(CASE evento WHEN 'Canje Vale' THEN monto WHEN 'PAG' THEN -monto END)
+                OVER (PARTITION BY id_cliente ORDER BY dias_desde_ingreso, source, seq),
+                0)::DECIMAL(28, 2) AS balance
+FROM ({POSTED_EVENTS})
+WHERE id_cliente IN (
+    SELECT id_cliente FROM scores
+    WHERE probabilidad >= 0.5 AND fecha_corrida = (SELECT max(fecha_corrida) FROM scores))
+"""

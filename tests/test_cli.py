@@ -118,11 +118,17 @@ def test_a_stream_can_accept_day_first_dates(spark, worked_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "ledger")).where("id_cliente = 5").count() == 1
 
 
-def test_merging_a_load(spark, worked_dir, tmp_path):
-    assert run("merge-ledger", data=worked_dir, store=tmp_path, tag="january") == 0
-    ledger = LedgerStore(spark, str(tmp_path)).read()
+def test_from_csv_files_to_a_stored_ledger_and_statements(spark, tmp_path):
+    data, store, output = (tmp_path / name for name in ("data", "store", "statements"))
+    assert run("import-csv", sources=write_csv_sources(tmp_path, WORKED_EXAMPLE), data=data) == 0
+    assert run("merge-ledger", data=data, store=store, tag="january") == 0
+    ledger = LedgerStore(spark, str(store)).read()
     assert_same_rows(ledger.drop("source", "seq", "action"), WORKED_LEDGER)
 
+    assert run("statements", "--clients", "1", "4", "99", store=store, output=output) == 0
+    balances = spark.read.parquet(str(output)).select("id_cliente", "balance")
+    assert_same_rows(balances, [(1, 200)] * 4 + [(1, 100), (1, 75), (4, 0), (4, -30)])
+
 
 @pytest.mark.parametrize(
     ("stream", "table", "sql"),
