@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskledger.errors import RiskLedgerError
+from riskledger.llm.alignment import align_distinct_texts, count_links, measure_documents
 from riskledger.llm.decontamination import LeakSearch, drop_contaminated
+from riskledger.llm.embedding_dedup import DEFAULT_COSINE, group_similar_vectors
 from riskledger.llm.minhash import Similarity
 from riskledger.llm.mixing import Recipe, mixed_blocks, mixed_documents
 from riskledger.llm.near_duplicates import drop_near_duplicates
@@ -18,10 +20,14 @@ from riskledger.llm.quality import keep_quality
 from riskledger.llm.secret_scan import find_secrets
 from riskledger.llm.sharding import write_shards
 from riskledger.llm.suffix_dedup import remove_repeats
+from riskledger.llm.tasks import SMALL_BATCHES, stored
 from riskledger.llm.token_counts import count_prefix_tokens
 from riskledger.llm.token_files import write_token_files
+from riskledger.llm.vocabularies import TokenizerPair
 from riskledger.llm.warc import read_warc, write_warc
+from riskledger.llm.whitening import fit_whitening
 from riskledger.session import build_session
+from riskledger.sources import filesystem
 from riskledger.sources.tables import write_table
 
 _OPTIONS = {
@@ -35,6 +41,9 @@ _OPTIONS = {
     "--shards": {"required": True, "type": int},
     "--seed": {"type": int, "default": 0},
     "--tokenizer": {"help": "byte-level BPE file; by default the one in TOKENIZER_DIR"},
+    "--pieces": {"help": "SentencePiece model; by default the one in TOKENIZER_DIR"},
+    "--cosine": {"type": float, "default": DEFAULT_COSINE, "help": "least similarity"},
+    "--components": {"type": int, "default": 4},
 }
 
 
@@ -96,6 +105,24 @@ def unarchive(captures: DataFrame, args: Namespace) -> None:
     write_table(captures, args.output)
 
 
+def align(docs: DataFrame, args: Namespace) -> None:
+    """Align two tokenizers, and write their linked ids as 'pairs' and each row as 'documents'."""
+    tokenizers = TokenizerPair.read(args.tokenizer, args.pieces)
+    aligned = stored(align_distinct_texts(docs, tokenizers), SMALL_BATCHES)
+    pairs = write_table(count_links(aligned), filesystem.join(args.output, "pairs"))
+    write_table(measure_documents(docs, aligned, pairs), filesystem.join(args.output, "documents"))
+
+
+def vector_dedup(embeddings: DataFrame, args: Namespace) -> None:
+    """List each embedding's group of near duplicates within its label."""
+    write_table(group_similar_vectors(embeddings, args.cosine), args.output)
+
+
+def whiten(embeddings: DataFrame, args: Namespace) -> None:
+    """Add each embedding's whitened values on the leading principal components."""
+    write_table(fit_whitening(embeddings, args.components).apply(embeddings), args.output)
+
+
 _COMMANDS = {
     quality: (),
     near_dedup: ("--shingle-words", "--percent"),
@@ -108,6 +135,9 @@ _COMMANDS = {
     tokenize: ("--tokenizer",),
     archive: (),
     unarchive: (),
+    align: ("--tokenizer", "--pieces"),
+    vector_dedup: ("--cosine",),
+    whiten: ("--components",),
 }
 
 

@@ -9,10 +9,11 @@ from tests.llm.corpora import documents, prose
 
 @pytest.fixture(scope="module")
 def table(spark, tmp_path_factory) -> str:
-    """Three rows that serve as documents, pages and benchmark. The password is made up."""
+    """Three rows that serve as every kind of input. The password is made up."""
     path = str(tmp_path_factory.mktemp("corpus") / "table")
     rows = [(1, prose(1, 60)), (2, prose(1, 60)), (3, "password=made-up-value")]
     others = ("'web' source", "doc_id item_id", "doc_id page_id", "'u' url", "text html")
+    others += ("doc_id vec_id", "array(1F, float(doc_id)) embedding", "'a' label")
     documents(spark, rows, 1).selectExpr("*", *others).write.parquet(path)
     return path
 
@@ -28,6 +29,8 @@ def table(spark, tmp_path_factory) -> str:
         ("mix --weights=[1] --blocks", 1),
         ("shard --shards=2", 3),
         ("count-tokens", 3),
+        ("vector-dedup --cosine=0.98", 3),
+        ("whiten --components=1", 3),
     ],
 )
 def test_commands_write_their_tables(spark, table, tmp_path, command, n_rows):
@@ -43,3 +46,10 @@ def test_files_outlast_their_command_and_are_never_replaced(spark, table, tmp_pa
     assert read_token_files(spark, tokens).count() == 3
     assert main(["archive", table, archives]) == main(["unarchive", archives, captures]) == 0
     assert spark.read.parquet(captures).count() == 3
+
+
+def test_an_alignment_gives_its_pairs_and_its_documents(spark, table, tmp_path):
+    assert main(["align", table, str(tmp_path)]) == 0
+    pairs, rows = (spark.read.parquet(str(tmp_path / name)) for name in ("pairs", "documents"))
+    n_groups = sum(len(row.groups.split(";")) for row in rows.collect())
+    assert pairs.groupBy().sum("count").first()[0] == n_groups
