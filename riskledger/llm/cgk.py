@@ -44,7 +44,7 @@ class Walks(NamedTuple):
 
     @classmethod
     def draw(cls, width: int, n_walks: int, random: np.random.Generator) -> Walks:
-        """Places are sampled as far as a walk is apt to be reading: two steps a word, give or take."""
+        """Places are sampled as far as a walk is apt to be reading, at about two steps a word."""
         n_steps = _STEPS_PER_WORD * width
         reach = min(n_steps, round(2 * width + 2 * (2 * width) ** 0.5))
         coins = random.integers(1 << 32, size=(n_steps, n_walks), dtype=np.uint32) | 1
@@ -88,8 +88,8 @@ class Walks(NamedTuple):
 def walks_for(items: Ragged, max_edits: int, recall: float, random: np.random.Generator) -> Walks:
     """Enough walks for copies of items of one length to share a key with the chance ``recall``.
 
-    Walks are added until a trial reaches it with a standard error to spare. Its copies have the most
-    edits allowed, half of them at random places and half evenly spread.
+    Walks are added until a trial reaches it with a standard error to spare. Its copies have the
+    most edits allowed, half of them at random places and half evenly spread.
     """
     width = int(items.sizes[0])
     if not max_edits:

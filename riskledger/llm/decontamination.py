@@ -59,8 +59,8 @@ def find_leaks(
 
     ``benchmark`` has an ``item_id`` and a ``text``. Texts are compared as words, without case and
     punctuation, from every word of the whole document. In scripts without spaces each character is
-    a word. Every leak is verified by its exact edit ``distance`` in words. Nothing is shuffled for a
-    benchmark of one block; of further ones only the leaks are stored, and joined to the rows.
+    a word. Every leak is verified by its exact edit ``distance`` in words. Nothing is shuffled for
+    a benchmark of one block; of further ones only the leaks are stored, and joined to the rows.
 
     Every row is searched on its own, so ids may be null or repeated. A null or empty text has no
     leaks, and an item without words matches nothing. Repeated items count once. Other columns pass
@@ -92,7 +92,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = items.where("text != ''").distinct()
     n_bytes = items.selectExpr("coalesce(sum(octet_length(text)), 1)").first()[0]
     n_blocks = -(-n_bytes // block_bytes)
-    return [items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {n}") for n in range(n_blocks)]
+    block = f"pmod(xxhash64(item_id, text), {n_blocks})"
+    return [items.where(f"{block} = {number}") for number in range(n_blocks)]
 
 
 def _stored_leaks(rows: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:

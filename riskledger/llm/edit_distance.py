@@ -17,8 +17,8 @@ _PAIRS_AT_ONCE = 1 << 18
 def distances_within(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Row by row, the fewest edits that turn a stretch of the text into the item.
 
-    The usual table is filled for all pairs at once. A cell holds its distance less its column, which
-    turns the skipping of a text's words into a running minimum.
+    The usual table is filled for all pairs at once. A cell holds its distance less its column,
+    which turns the skipping of a text's words into a running minimum.
     """
     texts = np.ascontiguousarray(texts.T)
     columns = np.arange(len(texts) + 1, dtype=np.int32)[:, None]
@@ -103,7 +103,7 @@ class RareWords:
             yield np.stack([hits >> 32, hits % (1 << 32) - self._width])
 
     def _is_backed(self, hits: np.ndarray, in_text: np.ndarray, in_item: np.ndarray) -> np.ndarray:
-        """Whether a hit has one before and one after it, of the same item and nearly the same shift."""
+        """Whether a hit has one before and one after it, of its item and nearly its shift."""
         has_earlier, has_later = np.full((2, len(hits)), self._width < self._max_edits + 3)
         left = np.arange(len(hits))
         for gap in count(1):

@@ -38,8 +38,8 @@ def group_similar_vectors(
 ) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Two rows are linked if their ``label`` is equal and the cosine of their ``embedding`` is at least
-    ``cosine``. No link is missed. ``component_id`` is the smallest id that links lead to, and
+    Two rows are linked if their ``label`` is equal and the cosine of their ``embedding`` is at
+    least ``cosine``. No link is missed. ``component_id`` is the smallest id that links lead to, and
     ``kept`` says that it is the row's own. Equal vectors are compared only once. A task holds two
     blocks of about ``block_bytes`` of codes, and larger blocks are copied to fewer tiles.
 
@@ -81,7 +81,7 @@ def _blocks(nodes: DataFrame, block_bytes: int) -> DataFrame:
     families = nodes.groupBy("label", "width").agg(
         *exprs("min(node) AS family", f"int({n_blocks}) AS n_blocks")
     )
-    placed = lookup(nodes, families, "label", "width").select("family", "n_blocks", "node", "vector")
+    placed = lookup(nodes, families, "label", "width").drop("label")
     ddl = "family long, n_blocks int, node long, codes binary, scale float, margin float"
     return (
         map_batches(placed, _quantise, ddl)
@@ -103,7 +103,7 @@ def _suspects(blocks: DataFrame, cosine: float) -> DataFrame:
 
 
 def _links(suspects: DataFrame, nodes: DataFrame, cosine: float) -> DataFrame:
-    """Per tile and linked ``node``: its ``n_links`` there, and the smallest ``parent`` it reaches."""
+    """Per tile and linked ``node``: its ``n_links``, and the smallest ``parent`` it reaches."""
     tiles = (
         lookup(suspects, nodes.select("node", "copies", "vector"), "node")
         .groupBy(*_TILE)

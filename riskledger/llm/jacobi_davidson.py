@@ -24,7 +24,7 @@ _NOVELTY = 1e-8
 
 
 def precision(width: int) -> float:
-    """What rounding leaves of a residual in double precision, relative to the largest eigenvalue."""
+    """What double precision leaves of a residual, relative to the largest eigenvalue."""
     return 16 * np.finfo(np.float64).eps * max(width, 16) ** 0.5
 
 

@@ -6,9 +6,9 @@ default, where independent bands would take 3,024.
 
 A bucket is never expanded into its pairs. Its members are first verified against its smallest one,
 which settles a group of copies of any size. In buckets that still span several components, texts
-must also share one of their rarest shingles, which mere look-alikes do not. Where few share it, they
-are verified pair by pair. Where many do, they are pooled around their largest component and cut into
-bounded tiles, which only the links that join two components leave.
+must also share one of their rarest shingles, which mere look-alikes do not. Where few share it,
+they are verified pair by pair. Where many do, they are pooled around their largest component and
+cut into bounded tiles, which only the links that join two components leave.
 """
 
 from __future__ import annotations

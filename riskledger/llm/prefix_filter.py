@@ -1,8 +1,8 @@
 """Exact filters that tell most sets apart by their rarest shingles, before any set is moved.
 
 Put all shingles in one order, rarest first. Two sets overlap at most in what follows their first
-common shingle, so that shingle must come early in both if they are to reach the threshold (Xiao, Wang,
-Lin and Yu, 2008). Pages on one template have only their own words there, and never meet.
+common shingle, so that shingle must come early in both if they are to reach the threshold (Xiao,
+Wang, Lin and Yu, 2008). Pages on one template have only their own words there, and never meet.
 """
 
 from __future__ import annotations

@@ -5,13 +5,13 @@ document with a smaller id, and every byte under a losing window is removed.
 
 1. Documents are packed into volumes, and these are cut into shards. A shard's suffix array and
    common prefixes bring its equal windows together, and only the first of them stays open.
-2. A window's *anchor* is its short substring of the smallest hash. Equal windows have it at the same
-   place, and neighbouring ones mostly share it. So the suffixes at anchors are enough to find every
-   match across shards, and the suffix arrays are kept for those. Most have no equal anywhere; shards
-   first exchange the anchors' hashes to learn which ones recur.
-3. The suffixes at those are dealt out to buckets by anchor, in the order of their suffix arrays, and
-   the runs are merged by binary search. Equal windows then belong to neighbours in the merged array.
-   The windows of a very frequent anchor go one by one, which spreads them over all buckets.
+2. A window's *anchor* is its short substring of the smallest hash. Equal windows have it at the
+   same place, and neighbouring ones mostly share it. So the suffixes at anchors are enough to find
+   every match across shards, and the suffix arrays are kept for those. Most have no equal anywhere;
+   shards first exchange the anchors' hashes to learn which ones recur.
+3. The suffixes at those are dealt out to buckets by anchor, in the order of their suffix arrays,
+   and the runs are merged by binary search. Equal windows then belong to neighbours in the merged
+   array. The windows of a very frequent anchor go one by one, which spreads them over all buckets.
 
 A volume merges its shards' runs before it sends them, so rows stay large when buckets are many.
 Hashes only choose where bytes are compared, so the result is exact.

@@ -1,10 +1,12 @@
 """Merging the sorted suffixes of many shards, to find the windows that lose to another shard's.
 
 A suffix travels with its first ``width`` bytes and with the bytes just before it. It stands for the
-windows that start from ``nearest`` to ``furthest`` bytes before it. Two such windows, d bytes before
-their suffixes, are equal if the suffixes share ``width - d`` bytes and the d bytes before them.
+windows that start from ``nearest`` to ``furthest`` bytes before it. Two such windows, d bytes
+before their suffixes, are equal if the suffixes share ``width - d`` bytes and the d bytes before
+them.
 
-Nothing here sorts suffixes: runs arrive in the order of their shards' suffix arrays, and are merged.
+Nothing here sorts suffixes: runs arrive in the order of their shards' suffix arrays, and are
+merged.
 """
 
 from __future__ import annotations
@@ -55,7 +57,7 @@ def merged(runs: Sequence[Run]) -> Run:
 
 
 def merge_order(runs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted runs as one, and where each key came from. Halves find their places by binary search."""
+    """Sorted runs as one, with where each key came from. Halves are merged by binary search."""
     if len(runs) == 1:
         return runs[0], np.arange(len(runs[0]))
     half = len(runs) // 2

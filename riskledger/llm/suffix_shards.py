@@ -1,4 +1,4 @@
-"""Volumes of documents, and what the suffix array of each of their shards says about its windows."""
+"""Volumes of documents, and what the suffix arrays of their shards say about their windows."""
 
 from __future__ import annotations
 
@@ -42,8 +42,9 @@ class Volume(NamedTuple):
     geometry: Geometry
 
     def shards(self) -> list[slice]:
-        """The windows of each shard. Shards are cut regardless of documents, and overlap in bytes."""
-        n_windows, step = len(self.texts.values) - self.geometry.width + 1, self.geometry.shard_bytes
+        """The windows of each shard. Shards ignore documents' ends, and their bytes overlap."""
+        width, step = self.geometry
+        n_windows = len(self.texts.values) - width + 1
         return [slice(first, min(first + step, n_windows)) for first in range(0, n_windows, step)]
 
     def is_window(self) -> np.ndarray:
@@ -57,9 +58,10 @@ class Volume(NamedTuple):
 class Index(NamedTuple):
     """What is kept of the suffix arrays of a volume's shards.
 
-    Among a shard's equal windows one ``is_open``, to be judged against other shards. Those of larger
-    ids have lost. Those of its own id are ``echoes`` of that one, their ``source``, and share its
-    fate. ``order`` puts each shard's anchors, numbered along the text, in the order of their suffixes.
+    Among a shard's equal windows one ``is_open``, to be judged against other shards. Those of
+    larger ids have lost. Those of its own id are ``echoes`` of that one, their ``source``, and
+    share its fate. ``order`` puts each shard's anchors, numbered along the text, in the order of
+    their suffixes.
     """
 
     is_open: np.ndarray
@@ -99,7 +101,7 @@ def sorted_anchors(volume: Volume, index: Index) -> Iterator[tuple[np.ndarray, n
 def _repeats(
     volume: Volume, shard: slice, data: np.ndarray, suffixes: np.ndarray, is_window: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """In text order, the windows of a shard that are not the first of their equals, and that first."""
+    """In text order, a shard's windows that are not the first of their equals, and that first."""
     continues = common_prefixes(data, suffixes, volume.geometry.width) == volume.geometry.width
     places = np.flatnonzero(continues | np.roll(continues, -1))
     starts, groups = shard.start + suffixes[places], np.cumsum(~continues[places])
@@ -123,7 +125,8 @@ def _anchors(volume: Volume, shard: slice, is_open: np.ndarray) -> tuple[np.ndar
         smallest = _smallest_hashes(data, volume.geometry)[windows]
         bounds = arrays.run_bounds(smallest)
         hashes = smallest[bounds[:-1]]
-        places = (hashes & _PLACE_MASK).view(np.int64), windows[bounds[:-1]], windows[bounds[1:] - 1]
+        anchors = (hashes & _PLACE_MASK).view(np.int64)
+        places = anchors, windows[bounds[:-1]], windows[bounds[1:] - 1]
         parts.append((hashes & ~_PLACE_MASK, *(first + place for place in places)))
     hashes, starts, earliest, latest = map(np.concatenate, zip(*parts))
     bounds = arrays.run_bounds(starts)

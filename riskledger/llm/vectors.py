@@ -54,7 +54,7 @@ class Quantised(NamedTuple):
         return cls(codes.astype(np.int8), scales, margins.astype(np.float32))
 
     def patches(self) -> Iterator[tuple[int, Quantised]]:
-        """Stretches of rows, with codes as floats in which BLAS multiplies them without rounding."""
+        """Stretches of rows, with codes as floats that BLAS multiplies without rounding."""
         is_narrow = _LARGEST_CODE**2 * self.codes.shape[1] <= _EXACT_IN_SINGLE
         for first in range(0, len(self.codes), _PATCH):
             codes, *rest = (part[first : first + _PATCH] for part in self)

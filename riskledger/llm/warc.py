@@ -37,10 +37,13 @@ _BATCHES_PER_FILE = 32
 _SEPARATOR = "\0"
 _MAX_SEGMENT_BYTES = 1 << 23
 
-# Spark's text reader unzips a file and cuts it at these bytes. A sound file's last piece is then the
-# final line feed, which the reader withholds if it runs into damage.
+# Spark's text reader unzips a file and cuts it at these bytes. A sound file's last piece is then
+# the final line feed, which the reader withholds if it runs into damage.
 _CUT = warc_records.RECORD_END[:-1]
-_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
 
 _CAPTURE = pa.schema(
     {
@@ -112,9 +115,9 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 1 << 27) -
 
     Segments may lie in any files in any order. They alone are shuffled: grouped by their origin,
     ordered by number, and checked against the total length. A record with missing segments, broken
-    framing, a wrong digest or a block of over ``max_record_bytes`` has a ``problem`` and no payload.
-    A file that is damaged, or that storage stops delivering, gives its records up to there and one
-    row with the problem. Each file streams through one task once, so it may be of any size.
+    framing, a wrong digest or a block of over ``max_record_bytes`` has a ``problem`` and no
+    payload. A file that is damaged, or that storage stops delivering, gives its records up to there
+    and one row with the problem. Each file streams through one task once, so it may be of any size.
     """
     if not filesystem.exists(spark, path):
         raise InputError(f"There are no archives at {path}")
@@ -124,8 +127,8 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 1 << 27) -
     reader = private_session(spark, _FILE_PER_TASK).read
     pieces = reader.load(path, "text", lineSep=_CUT.decode(), ignoreCorruptFiles=True, **names)
     pieces = pieces.selectExpr("_metadata.file_path AS file", "binary(value) AS piece")
-    read = map_batches(in_session(pieces, spark), partial(_read_files, max_record_bytes), _ddl(_READ))
-    read = stored(read, SMALL_BATCHES)
+    parse = partial(_read_files, max_record_bytes)
+    read = stored(map_batches(in_session(pieces, spark), parse, _ddl(_READ)), SMALL_BATCHES)
     in_order = (
         read.where("number IS NOT NULL")
         .selectExpr("origin", "try_cast(number AS bigint) AS number", "record")

@@ -1,8 +1,8 @@
 """Whiten embeddings along their leading principal components, without forming their covariance.
 
 The eigensolver only asks for products of the covariance with a few vectors. Each is one pass over
-the stored points, which centres them before it multiplies. What reaches the application's own memory
-is a few vectors, so it grows neither with the rows nor with the square of their width.
+the stored points, which centres them before it multiplies. What reaches the application's own
+memory is a few vectors, so it grows neither with the rows nor with the square of their width.
 """
 
 from __future__ import annotations
@@ -73,9 +73,10 @@ def fit_whitening(embeddings: DataFrame, n_components: int = 4, grid: int = 256)
     """Learn the leading components of ``embedding``, with each distinct point counted once.
 
     Rows whose vector is null or has a null or non-finite entry are left out, and copies weigh
-    nothing. Shorter vectors, empty ones too, are filled with zeros to the longest. There are at most
-    as many components as entries, and none for an empty table. Equal eigenvalues get any orthonormal
-    vectors of their space. A component's largest entry is positive. Other columns are ignored.
+    nothing. Shorter vectors, empty ones too, are filled with zeros to the longest. There are at
+    most as many components as entries, and none for an empty table. Equal eigenvalues get any
+    orthonormal vectors of their space. A component's largest entry is positive. Other columns are
+    ignored.
     """
     if min(n_components, grid) < 1:
         raise SettingError("n_components and grid must be at least 1")
@@ -109,7 +110,7 @@ class _Cloud:
         return self.mean_of(lambda centred: centred.T @ (centred @ columns)).reshape(columns.shape)
 
     def mean_of(self, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """Add up ``term`` of every block of centred points, flattened, and divide by their number."""
+        """The flattened ``term`` of every block of centred points, added up and divided by n."""
         work = partial(_sum_in_partition, _centring(self.n, self.sums), term)
         cells = map_batches(self.blocks.drop("sums"), work, "cell int, value double")
         totals = cells.groupBy("cell").agg(*exprs("sum(value) AS value")).toArrow()

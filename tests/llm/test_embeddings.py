@@ -39,7 +39,8 @@ ODD = [
 
 
 def table(spark, rows):
-    return small_table(spark, rows, "vec_id long, embedding array<double>, label int").repartition(3)
+    ddl = "vec_id long, embedding array<double>, label int"
+    return small_table(spark, rows, ddl).repartition(3)
 
 
 def is_finite(vector):
@@ -59,8 +60,8 @@ def plain_groups(rows, cosine=0.93):
     units = {n: np.divide(rows[n][1], math.hypot(*rows[n][1])) for n in usable if any(rows[n][1])}
     partners = {n: [] for n in range(len(rows))}
     for n, one in units.items():
-        alike = (m for m in units if m != n and (rows[m][2], len(units[m])) == (rows[n][2], len(one)))
-        partners[n] = [m for m in alike if one @ units[m] >= cosine]
+        alike = (m for m in units if (rows[m][2], len(units[m])) == (rows[n][2], len(one)))
+        partners[n] = [m for m in alike if m != n and one @ units[m] >= cosine]
     for n, (vec_id, *_) in enumerate(rows):
         reached, edge = {n}, {n}
         while edge := {m for member in edge for m in partners[member]} - reached:
@@ -72,8 +73,8 @@ def plain_groups(rows, cosine=0.93):
 @pytest.mark.parametrize("width", [1, 3, 64, 1500])
 def test_codes_never_rule_out_a_link_and_do_rule_out_the_distant(width):
     random = np.random.default_rng(width)
-    vectors = random.standard_normal(width) + 0.3 * random.standard_cauchy((600, width)) / width**0.5
-    units = unit_rows(pa.array(vectors.tolist()))
+    noise = 0.3 * random.standard_cauchy((600, width)) / width**0.5
+    units = unit_rows(pa.array((random.standard_normal(width) + noise).tolist()))
     coded, cosines = Quantised.of(units), np.triu(units @ units.T, 1)
     is_possible = np.zeros(cosines.shape, bool)
     for pairs in possible_pairs(coded, coded, 0.93):

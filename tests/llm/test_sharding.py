@@ -40,7 +40,8 @@ def test_the_query_equals_a_plain_feistel_walk(spark, tmp_path):
     documents(spark, ROWS).write.parquet(str(tmp_path / "documents.parquet"))
     texts = [(doc_id, (text or "").encode()) for doc_id, text in ROWS]
     digests = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts]
-    digests.sort(key=lambda row: spark_hash(*(p for v in row for p in [("<q", v), ("<i", v is None)])))
+    hashed = {row: [p for v in row for p in [("<q", v), ("<i", v is None)]] for row in digests}
+    digests.sort(key=lambda row: spark_hash(*hashed[row]))
     places = (divmod(feistel_walk(number, len(ROWS)), 16) for number in range(len(ROWS)))
     expected = [(*row, "rows", shard, slot, None) for row, (slot, shard) in zip(digests, places)]
     assert_same_rows(queries.shuffled_shards(spark, str(tmp_path)), expected)

@@ -99,9 +99,10 @@ def test_damage_anywhere_costs_only_the_rest_of_its_file(spark, tmp_path):
     # The damage in these archives is made up for the test.
     sound = record(RESPONSE, "WARC-Type: response")
     length = f"Content-Length: {len(RESPONSE)}".encode()
+    wrong = {"huge": b"9" * 30, "large": b"9" * 11, "minus": b"-5", "x": b"x"}
     endings = {
         name: sound.replace(length, b"Content-Length: " + value) + sound
-        for name, value in {"huge": b"9" * 30, "large": b"9" * 11, "minus": b"-5", "x": b"x"}.items()
+        for name, value in wrong.items()
     }
     endings |= {"cut": sound[:-20], "junk": b"no record"}
     files = {f"{name}.warc": sound + ending for name, ending in endings.items()}
@@ -111,7 +112,8 @@ def test_damage_anywhere_costs_only_the_rest_of_its_file(spark, tmp_path):
     for name, content in {**files, "other.warc.gz": b"no gzip at all", "sound.warc": sound}.items():
         (tmp_path / name).write_bytes(content)
     rows = read_warc(spark, str(tmp_path)).collect()
-    assert [row.payload for row in rows if not row.problem] == [b"hello, archive!"] * (len(files) + 1)
+    payloads = [row.payload for row in rows if not row.problem]
+    assert payloads == [b"hello, archive!"] * (len(files) + 1)
     damaged = [row.problem.split(": ")[0].split("/")[-1] for row in rows if row.problem]
     assert sorted(damaged) == sorted([*files, "other.warc.gz"])
 
