@@ -38,8 +38,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark, even a lightly edited one.
 
-    Each row is searched alone and to its end, so null ids and repeated rows make no difference. Null
-    and empty texts are clean. Extra columns stay as they are, whatever their names.
+    Each row is searched alone and to its end, so null ids and repeated rows make no difference.
+    Null and empty texts are clean. Extra columns stay as they are, whatever their names.
     """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
@@ -58,8 +58,8 @@ def write_tokens(
 ) -> DataFrame:
     """Write the rows as token ids in the order given, and list their places as read back.
 
-    Every row is written whole, repeated ones and null ids too. A null or empty text gives the end id
-    alone. Extra columns are ignored, whatever their names.
+    Every row is written whole, repeated ones and null ids too. A null or empty text gives the end
+    id alone. Extra columns are ignored, whatever their names.
     """
     placed = docs.select("doc_id", "text", row_order(docs).alias("place"))
     return through_token_files(placed, output, order=["place"])

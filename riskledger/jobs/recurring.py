@@ -121,7 +121,8 @@ class ScoredPortfolio(Maintained[Sources | DataFrame]):
         )
         before = self.store.read_matching("predictions", clients)
         previous = before.selectExpr("id_cliente", "probabilidad AS previous_probabilidad")
-        return self._stored(lookup(changed_rows(before, after, "id_cliente"), previous, "id_cliente"))
+        rescored = changed_rows(before, after, "id_cliente")
+        return self._stored(lookup(rescored, previous, "id_cliente"))
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return write_table(rows, scratch_folder(self.store.spark))

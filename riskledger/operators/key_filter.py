@@ -15,7 +15,7 @@ from riskledger.functions.sql import exprs, literal, one_of
 
 MAX_LISTED_KEYS = 1000
 
-# At four keys to a word of 64 bits, about one other key in 200 passes. The largest filter is 16 MiB.
+# At four keys to a 64-bit word, about one other key in 200 passes. The largest filter is 16 MiB.
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
 _MAX_WORDS = 1 << 21
@@ -24,8 +24,9 @@ _MAX_WORDS = 1 << 21
 def key_filter(rows: DataFrame, key: str, kind: str) -> Column:
     """A condition on the column ``key``, of SQL type ``kind``, that all values in ``rows`` meet.
 
-    Up to ``MAX_LISTED_KEYS`` values are listed, and Parquet skips what holds none of them. More make
-    a range and a Bloom filter, which some other values pass too. Null is a value like any other.
+    Up to ``MAX_LISTED_KEYS`` values are listed, and Parquet skips what holds none of them. More
+    make a range and a Bloom filter, which some other values pass too. Null is a value like any
+    other.
     """
     keys = rows.selectExpr(f"CAST({key} AS {kind}) AS {key}")
     listed = [value for (value,) in keys.distinct().take(MAX_LISTED_KEYS + 1)]

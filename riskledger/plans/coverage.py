@@ -21,8 +21,8 @@ def model_coverage(
     both. ``window`` is that of training; scoring has the same length but no blackout. Events are
     counted per client and date before they meet the account, so no client is hot.
     """
-    daily = events_of(all_facts(sources, rules)).groupBy("id_cliente", "fecha")
-    daily = daily.agg(*exprs("count(*) AS n", f"count_if({NAMED} AND monto IS NOT NULL) AS n_filled"))
+    counts = exprs("count(*) AS n", f"count_if({NAMED} AND monto IS NOT NULL) AS n_filled")
+    daily = events_of(all_facts(sources, rules)).groupBy("id_cliente", "fecha").agg(*counts)
     usable = f"n_filled > 0 AND day >= 0 AND {LIMIT_IN_FORCE} IS NOT NULL"
     summary = exprs(
         "sum(if(day >= 0, n, 0)) AS n_events",

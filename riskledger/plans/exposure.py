@@ -36,11 +36,12 @@ def debt_at_risk(
     threshold: float = DEFAULT_THRESHOLD,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Per run of the ``usable`` scores, branch and ``state``: the clients in debt and what they owed.
+    """Per run of the ``usable`` scores, branch and ``state``: the debtors and what they owed.
 
-    A client is 'defaulted' from their default on, and otherwise 'unscored', 'flagged' or 'unflagged'
-    by that run. ``weighted_debt`` is debt times score, and ``later_defaulted_debt`` what belonged to
-    clients who defaulted after the run. Nothing drawn or paid after a run changes its rows.
+    A client is 'defaulted' from their default on, and otherwise 'unscored', 'flagged' or
+    'unflagged' by that run. ``weighted_debt`` is debt times score, and ``later_defaulted_debt``
+    what belonged to clients who defaulted after the run. Nothing drawn or paid after a run changes
+    its rows.
     """
     require_valid_threshold(threshold)
     runs = [run for (run,) in usable.select("fecha_corrida").dropna().distinct().collect()]
@@ -58,7 +59,8 @@ def debt_at_risk(
     )
     state = f"""CASE WHEN default_date <= fecha_corrida THEN 'defaulted'
                      WHEN probabilidad IS NULL THEN 'unscored'
-                     WHEN {reaches("probabilidad", threshold)} THEN 'flagged' ELSE 'unflagged' END"""
+                     WHEN {reaches("probabilidad", threshold)} THEN 'flagged'
+                     ELSE 'unflagged' END"""
     later_defaulted = "sum(if(default_date > fecha_corrida, owed, 0))"
     totals = exprs(
         "count(*) AS n_clients",
@@ -73,7 +75,9 @@ def debt_at_risk(
     )
 
 
-def default_recovery(sources: Sources, report_date: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def default_recovery(
+    sources: Sources, report_date: date, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """For each default up to ``report_date``: what was owed, what came back, and any cure.
 
     Payments after the default go to the debt at default, whatever is drawn later. ``recovered_on``

@@ -57,8 +57,8 @@ def in_export_order(ledger: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def with_balance(ledger: DataFrame) -> DataFrame:
     """Add each client's vouchers less their payments, up to and including the event."""
-    change = f"CASE evento WHEN {literal(VOUCHER)} THEN monto WHEN {literal(PAYMENT)} THEN -monto END"
-    moves = ledger.selectExpr("*", _SOURCE_RANK, f"coalesce({change}, 0) AS change")
+    sign = f"CASE evento WHEN {literal(VOUCHER)} THEN 1Y WHEN {literal(PAYMENT)} THEN -1Y END"
+    moves = ledger.selectExpr("*", _SOURCE_RANK, f"coalesce({sign} * monto, 0) AS change")
     return running_totals(moves, ["id_cliente"], _EVENT_ORDER, ["change"]).selectExpr(
         *ledger.columns, f"CAST(change_before + change AS {MONEY_SUM}) AS balance"
     )

@@ -93,7 +93,7 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
 
 
 def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
-    """The same rows, run by another session. Files stay split as by the session that opened them."""
+    """The same rows, run by another session. Files stay split as by the one that opened them."""
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
     return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
 

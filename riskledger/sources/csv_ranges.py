@@ -2,9 +2,9 @@
 
 A task that starts in the middle of a file cannot tell whether it is inside a quoted field, which is
 why Spark's own reader gives such a file to one task. Here every byte range is cut into blocks of
-whole lines, and each block works out how it would end from either state. Those few flags are chained
-along the file, which tells every block its true state. It then finds its records on its own, and
-only the pieces of records that cross a block's edge are shuffled.
+whole lines, and each block works out how it would end from either state. Those few flags are
+chained along the file, which tells every block its true state. It then finds its records on its
+own, and only the pieces of records that cross a block's edge are shuffled.
 """
 
 from __future__ import annotations
@@ -41,9 +41,10 @@ _ENDS_OPEN = rf'\A(?:[^"]++|{_STRAY_QUOTE}|{_OPEN_FIELD}")*+"'
 def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Every ``record`` after each ``file``'s header, with a ``seq`` that sorts in file order.
 
-    Records end at LF, CRLF or CR, and keep their quoted line breaks as they are. Blank ones are left
-    out. A record whose quote is still open at the end of the file, or after ``MAX_RECORD_BYTES``,
-    ``is_unclosed`` and comes in pieces. Blocks end at line feeds, so a file without any is one block.
+    Records end at LF, CRLF or CR, and keep their quoted line breaks as they are. Blank ones are
+    left out. A record whose quote is still open at the end of the file, or after
+    ``MAX_RECORD_BYTES``, ``is_unclosed`` and comes in pieces. Blocks end at line feeds, so a file
+    without any is one block.
 
     The blocks are stored, as Spark may choose other byte ranges each time that it plans a scan.
     """
@@ -65,7 +66,9 @@ def _blocks(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """
     paths = [filesystem.without_globbing(file) for file in files]
     lines = spark.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "binary(value) AS line"
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "binary(value) AS line",
     )
     ship_library(spark)
     return (
