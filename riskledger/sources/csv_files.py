@@ -20,7 +20,7 @@ from riskledger.functions.text import csv_fields, lenient_value, null_if_marker
 from riskledger.operators.joins import union_all
 from riskledger.session import run_concurrently, scratch_folder
 from riskledger.sources import filesystem
-from riskledger.sources.csv_ranges import read_records
+from riskledger.sources.csv_ranges import ends_in_quotes, read_records
 from riskledger.sources.schemas import SOURCE_COLUMNS, ddl
 from riskledger.sources.tables import Sources, require_columns, write_table
 
@@ -50,10 +50,6 @@ _FILE = "url_decode(replace(file, '+', '%2B')) AS file"
 _FILE_ORDER = """struct(_metadata.file_name AS file, _metadata.file_block_start AS split,
                         monotonically_increasing_id() AS row)"""
 
-# A line that ends inside a quoted field. A quote in the middle of a field opens nothing.
-_ENDS_IN_QUOTES = r"""contains(value, '"') AND value RLIKE
-    r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'"""
-
 
 class CsvLayout(NamedTuple):
     """A file's column names, and whether any of its records runs over several lines."""
@@ -167,7 +163,7 @@ def _scan_layouts(spark: SparkSession, files: Sequence[str]) -> dict[str, CsvLay
     summaries = (
         lines.where("value != ''")
         .groupBy("file", "split", *exprs("if(contains(value, 'id_cliente'), value, '') AS header"))
-        .agg(*exprs("min(row) AS row", f"bool_or({_ENDS_IN_QUOTES}) AS is_open"))
+        .agg(*exprs("min(row) AS row", f"bool_or({ends_in_quotes('value')}) AS is_open"))
         .groupBy("file")
         .agg(*exprs("min_by(header, struct(split, row)) AS header", "bool_or(is_open) AS is_open"))
         .selectExpr(_FILE, "header", "is_open")

@@ -27,17 +27,23 @@ from riskledger.sources.tables import write_table
 # A longer record is taken for a quote that was opened by mistake.
 MAX_RECORD_BYTES = 1 << 26
 
-_BLOCK_BYTES = 1 << 17
+_BLOCK_BYTES = 1 << 20
 # A reader holds a whole row group of blocks in memory.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 1 << 24}
+_SMALL_ROW_GROUPS = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1}
 
 # A quote opens a field only as its first character. Possessive quantifiers need no stack.
 _STRAY_QUOTE = r'(?<=[^,\r\n])"'
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _PIECE = rf'(?:[^"\r\n]++|{_STRAY_QUOTE}|{_OPEN_FIELD}"?+)++'
+_ONE_PIECE = rf"\A{_PIECE}\z"
 _ENDS_OPEN = rf'\A(?:[^"]++|{_STRAY_QUOTE}|{_OPEN_FIELD}")*+"'
 
 
+def ends_in_quotes(text: str) -> str:
+    """Whether CSV text that starts outside quotes ends inside them."""
+    return f"""contains({text}, '"') AND {text} RLIKE {literal(_ENDS_OPEN)}"""
+
+
 def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Every ``record`` after each ``file``'s header, with a ``seq`` that sorts in file order.
 
@@ -70,6 +76,7 @@ def _blocks(spark: SparkSession, files: Sequence[str]) -> DataFrame:
         "_metadata.file_block_start AS split",
         "binary(value) AS line",
     )
+    from_inside = """'"' || text"""
     ship_library(spark)
     return (
         lines.mapInArrow(_gather_lines, "file string, split long, number long, text binary")
@@ -77,9 +84,9 @@ def _blocks(spark: SparkSession, files: Sequence[str]) -> DataFrame:
         .selectExpr(
             "*",
             "monotonically_increasing_id() AS block",
-            f"text RLIKE {literal(_ENDS_OPEN)} AS opens",
-            f"""'"' || text RLIKE {literal(_ENDS_OPEN)} AS stay""",
-            rf"""'"' || text RLIKE r'\A' {literal(_PIECE)} r'\z' AS is_crossed""",
+            f"{ends_in_quotes('text')} AS opens",
+            f"{ends_in_quotes(from_inside)} AS stay",
+            f"{from_inside} RLIKE {literal(_ONE_PIECE)} AS is_crossed",
             r"text RLIKE r'[^\r\n]' AS is_filled",
         )
     )
