@@ -55,7 +55,7 @@ def row_order(rows: DataFrame) -> Column:
     """
     try:
         file = rows.metadataColumn("_metadata")
-        place = F.struct(file["file_path"], file["row_index"])
+        place = F.struct(F.length(file["file_path"]), file["file_path"], file["row_index"])
         rows.select(place)
     except AnalysisException:
         return F.monotonically_increasing_id()
