@@ -86,16 +86,20 @@ def ship_library(spark: SparkSession) -> None:
 
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of the session with other ``settings``, which no other job sees."""
-    private = spark._jsparkSession.cloneSession()
-    for name, value in settings.items():
-        private.conf().set(name, value)
-    return SparkSession(spark.sparkContext, private)
+    private = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - private.conf.getAll.items():
+        private.conf.set(name, value)
+    return private
 
 
 def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     """The same rows, run by another session. Files stay split as by the one that opened them."""
-    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+    view = f"riskledger_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,14 @@ from riskledger.errors import RiskLedgerError
 from riskledger.operators.joins import lookup, salted_lookup
 from riskledger.plans.ledger import build_ledger
 from riskledger.queries import features, monitoring, portfolio
-from riskledger.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from riskledger.session import (
+    CHECKPOINT_SETTING,
+    in_session,
+    private_session,
+    scratch_folder,
+    shared_folder,
+)
+from riskledger.sources import filesystem
 from riskledger.sources.tables import read_sources
 from tests.support import assert_same_rows, rows_of, spark_settings
 
@@ -94,6 +101,19 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_only_a_scratch_folder_can_be_removed_early(spark, tmp_path):
+    folders = scratch_folder(spark), str(tmp_path)
+    for folder in folders:
+        filesystem.remove_temporary_folder(spark, folder)
+    assert [filesystem.exists(spark, folder) for folder in folders] == [False, True]
+
+
+def test_private_settings_hold_for_their_rows_alone(spark):
+    rows = spark.range(100).repartition("id").selectExpr("spark_partition_id()")
+    private = private_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert [len(set(rows_of(both))) for both in (in_session(rows, private), rows)] == [3, 8]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={CHECKPOINT_SETTING: "/shared"})) == "/shared"
