@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame
 
 from riskledger.functions.sql import exprs
 from riskledger.llm.arrays import Ragged, bounds_of, stretches
-from riskledger.llm.tasks import DOC_ID, TEXT, Batches, batch, by_bytes, map_batches
+from riskledger.llm.tasks import (
+    DOC_ID,
+    SMALL_BATCHES,
+    TEXT,
+    Batches,
+    batch,
+    by_bytes,
+    map_batches,
+    stored,
+)
 from riskledger.llm.vocabularies import TokenizerPair, Vocabulary, load_pair
 from riskledger.operators.joins import lookup
 
@@ -50,12 +59,13 @@ def count_links(aligned: DataFrame) -> DataFrame:
     The best pairs of a B id are those with its highest count.
     """
     links = aligned.select("copies", "links_a", "links_b")
-    return (
+    counts = (
         map_batches(links, _count_in_partition, "id_a int, id_b int, count long")
         .groupBy("id_a", "id_b")
         .agg(*exprs("sum(count) AS count"))
         .selectExpr("*", "count = max(count) OVER (PARTITION BY id_b) AS is_best")
     )
+    return stored(counts, SMALL_BATCHES)
 
 
 def measure_documents(docs: DataFrame, aligned: DataFrame, counts: DataFrame) -> DataFrame:
@@ -72,7 +82,7 @@ def measure_documents(docs: DataFrame, aligned: DataFrame, counts: DataFrame) ->
     shared = docs.sparkSession.sparkContext.broadcast(table)
     kept = aligned.drop("links_a", "links_b").schema.toDDL()
     ddl = f"{kept}, n_links long, n_best long, count_sum long"
-    measures = map_batches(aligned, partial(_measure, shared), ddl)
+    measures = stored(map_batches(aligned, partial(_measure, shared), ddl), SMALL_BATCHES)
     return lookup(docs.selectExpr(DOC_ID, _digest(_SOUND_TEXT)), measures, "digest").drop("digest")
 
 

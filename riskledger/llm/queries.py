@@ -19,7 +19,7 @@ from riskledger.llm.mixing import Recipe, plan_mixture
 from riskledger.llm.near_duplicates import group_near_duplicates
 from riskledger.llm.sharding import assign_shards
 from riskledger.llm.suffix_dedup import remove_repeats
-from riskledger.llm.tasks import TEXT, stored
+from riskledger.llm.tasks import SMALL_BATCHES, TEXT, release, stored
 from riskledger.llm.token_counts import count_prefix_tokens, longest_prefix_within
 from riskledger.llm.token_files import BY_ID, read_token_files, write_token_files
 from riskledger.llm.vectors import VEC_ID
@@ -155,12 +155,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's tokens line up under two tokenizers, and how usual their links are."""
     docs = read_corpus_table(spark, data_dir)
-    aligned = stored(
-        alignment.align_distinct_texts(docs, TokenizerPair.read()).selectExpr(
-            "* EXCEPT (groups)", "if(groups = '', '', sha2(groups, 256)) AS groups_sha256"
-        )
+    aligned = alignment.align_distinct_texts(docs, TokenizerPair.read()).selectExpr(
+        "* EXCEPT (groups)", "if(groups = '', '', sha2(groups, 256)) AS groups_sha256"
     )
-    return alignment.measure_documents(docs, aligned, alignment.count_links(aligned)).selectExpr(
+    aligned = stored(aligned, SMALL_BATCHES)
+    measures = alignment.measure_documents(docs, aligned, alignment.count_links(aligned))
+    release(aligned)
+    return measures.selectExpr(
         *("doc_id", "n_a", "n_b", "n_links AS n_groups", "n_links", "n_best", "count_sum"),
         "groups_sha256",
     )
