@@ -36,6 +36,7 @@ _OPTIONS = {
     "--min-bytes": {"type": int, "default": 50, "help": "shortest passage to remove"},
     "--benchmark": {"required": True, "help": "Parquet table of item_id and text"},
     "--edit-share": {"type": float, "default": LeakSearch.edit_share},
+    "--min-words": {"type": int, "default": LeakSearch.min_words, "help": "shortest item to find"},
     "--weights": {"required": True, "type": json.loads, "help": 'as {"books": 5, "news": 1}'},
     "--blocks": {"action": "store_true", "help": "write blocks of words instead of documents"},
     "--shards": {"required": True, "type": int},
@@ -66,7 +67,8 @@ def suffix_dedup(docs: DataFrame, args: Namespace) -> None:
 def decontaminate(docs: DataFrame, args: Namespace) -> None:
     """Keep the documents that hold no benchmark item."""
     benchmark = docs.sparkSession.read.parquet(args.benchmark)
-    write_table(drop_contaminated(docs, benchmark, LeakSearch(args.edit_share)), args.output)
+    search = LeakSearch(args.edit_share, min_words=args.min_words)
+    write_table(drop_contaminated(docs, benchmark, search), args.output)
 
 
 def secrets(docs: DataFrame, args: Namespace) -> None:
@@ -127,7 +129,7 @@ _COMMANDS = {
     quality: (),
     near_dedup: ("--shingle-words", "--percent"),
     suffix_dedup: ("--min-bytes",),
-    decontaminate: ("--benchmark", "--edit-share"),
+    decontaminate: ("--benchmark", "--edit-share", "--min-words"),
     secrets: (),
     mix: ("--weights", "--blocks", "--seed"),
     shard: ("--shards", "--seed"),

@@ -24,7 +24,8 @@ def table(spark, tmp_path_factory) -> str:
         ("quality", 2),
         ("near-dedup", 2),
         ("suffix-dedup", 3),
-        ("decontaminate --benchmark={table}", 1),
+        ("decontaminate --benchmark={table}", 0),
+        ("decontaminate --benchmark={table} --min-words=5", 1),
         ("secrets", 1),
         ("mix --weights=[1] --blocks", 1),
         ("shard --shards=2", 3),
