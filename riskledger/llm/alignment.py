@@ -2,7 +2,8 @@
 
 Texts are shuffled whole, so each distinct one is tokenised and aligned once, however many copies it
 has. The byte offsets at which a token of each side ends cut a text into groups, and the two tokens
-that end a group are linked. Counted over a corpus, the links say which A token stands for a B token.
+that end a group are linked. Counted over a corpus, the links say which A token stands for a B
+token.
 """
 
 from __future__ import annotations
@@ -41,8 +42,8 @@ def align_distinct_texts(docs: DataFrame, tokenizers: TokenizerPair) -> DataFram
     """One row per distinct ``text``: its ``digest``, its number of ``copies`` and its alignment.
 
     A encodes a space and the text; B adds that space itself. ``n_a`` and ``n_b`` count the tokens.
-    ``groups`` lists their ids as ``a1,a2|b1;a3|b2,b3``, and ``links_a`` and ``links_b`` hold the ids
-    that end each group. The strings of special tokens are plain text.
+    ``groups`` lists their ids as ``a1,a2|b1;a3|b2,b3``, and ``links_a`` and ``links_b`` hold the
+    ids that end each group. The strings of special tokens are plain text.
 
     A null, empty or malformed text has no tokens, nor has one that either side's tokens do not
     spell byte for byte. Long texts are aligned whole. Other columns are ignored, and an empty table
@@ -72,8 +73,8 @@ def measure_documents(docs: DataFrame, aligned: DataFrame, counts: DataFrame) ->
     """Per row of ``docs``: its ``doc_id`` and how usual the links of its text are.
 
     ``n_links`` counts them, ``n_best`` those of a best pair, and ``count_sum`` adds up their pairs'
-    ``counts``, where a missing pair counts 0. The other columns of ``aligned`` come along. Every row
-    gives a result, whether its id is null or repeated.
+    ``counts``, where a missing pair counts 0. The other columns of ``aligned`` come along. Every
+    row gives a result, whether its id is null or repeated.
 
     Linked tokens end together, so one is a suffix of the other. The pairs are therefore bounded by
     the bytes in the two vocabularies, whatever the corpus, and can be broadcast.
@@ -123,7 +124,7 @@ def _faithful_tokens(texts: pa.Array, *sides: Vocabulary) -> list[Ragged]:
 
 
 def _groups(ids: Ragged, ends_group: np.ndarray) -> tuple[pa.Array, Ragged]:
-    """One side's ids of every group as text, and for each text the last id of each of its groups."""
+    """One side's ids of every group as text, and by text the last id of each group."""
     bounds = np.append(0, np.flatnonzero(ends_group) + 1)
     listed = pc.binary_join(Ragged(pa.array(ids.values).cast(pa.string()), bounds).to_lists(), ",")
     return listed, Ragged(ids.values[ends_group], np.searchsorted(bounds, ids.bounds))

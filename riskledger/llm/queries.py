@@ -175,7 +175,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's whitened value on the four leading components, with the quality of the fit.
 
-    ``deviation`` is the squared distance from the mean times n squared; null if it overflows a long.
+    ``deviation`` is the squared distance from the mean times n squared; null if it overflows a
+    long.
     """
     embeddings = read_corpus_table(spark, data_dir, "embeddings").selectExpr(VEC_ID, "embedding")
     model = fit_whitening(embeddings)
