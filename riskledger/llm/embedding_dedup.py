@@ -51,9 +51,11 @@ def group_similar_vectors(
     if not (0 < cosine <= 1 and block_bytes >= 1):
         raise SettingError("cosine must be above 0 and at most 1, and block_bytes at least 1")
     rows = embeddings.selectExpr(VEC_ID, "label", f"if({_IS_USABLE}, embedding, NULL) AS vector")
+    # Sorting for a join rarely has to look beyond the hash.
+    rows = rows.selectExpr("*", "xxhash64(vector) AS hash")
     nodes = stored(
         rows.where("vector IS NOT NULL")
-        .groupBy("label", "vector")
+        .groupBy("hash", "label", "vector")
         .agg(*exprs("count(*) AS copies", "min(vec_id) AS first_id"))
         .selectExpr("monotonically_increasing_id() AS node", "*", "size(vector) AS width")
     )
@@ -65,7 +67,7 @@ def group_similar_vectors(
     )
     firsts = linked.groupBy("component").agg(*exprs("min(first_id) AS component_id"))
     return (
-        lookup(rows, lookup(linked, firsts, "component"), "label", "vector")
+        lookup(rows, lookup(linked, firsts, "component"), "hash", "label", "vector")
         .selectExpr(
             "vec_id",
             "coalesce(n_links, 0) AS n_links",
