@@ -66,7 +66,9 @@ class Whitening:
 
         rows = embeddings.where(IS_FINITE)
         rows = rows.withColumn("point", F.expr(_point(self.grid, len(self.sums))))
-        return rows.withColumn("whitened", F.arrow_udf(whitened, "array<double>")("point"))
+        # Declared so, Spark does not project a second time for a filter on the result.
+        project = F.arrow_udf(whitened, "array<double>").asNondeterministic()
+        return rows.withColumn("whitened", project("point"))
 
 
 def fit_whitening(embeddings: DataFrame, n_components: int = 4, grid: int = 256) -> Whitening:
