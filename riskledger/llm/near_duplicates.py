@@ -38,6 +38,8 @@ from riskledger.operators.joins import lookup
 
 _DIGEST = f"substring(unhex(sha2({TEXT}, 256)), 1, 16) AS digest"
 _BATCH_BYTES = 1 << 19
+# A text is first verified against this many leaders; the others must pass the prefix filter.
+_LEADERS_TRIED = 3
 # Up to this many texts under one shingle are paired directly, and more go to tiles.
 _FEW_LISTED = 16
 _BLOCK_MEMBERS = 1024
@@ -158,10 +160,7 @@ def _with_components(nodes: DataFrame, forest: DataFrame) -> DataFrame:
 
 def _link(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Each ``node`` that is not its component's smallest, with that one as ``parent``."""
-    members = _table_keys(candidates).select("node", "bucket")
-    leaders = members.groupBy("bucket").agg(*exprs("min(node) AS parent", "count(*) AS n"))
-    led = lookup(members.hint("merge"), leaders.where("n > 1"), "bucket").where("node > parent")
-    forest = connected_components(_verified(led, sets, percent))
+    forest = connected_components(_verified(_likely_leaders(candidates), sets, percent))
     unsettled = _unsettled(_with_components(candidates, forest))
     if unsettled.isEmpty():
         release(unsettled)
@@ -176,6 +175,21 @@ def _link(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined
 
 
+def _likely_leaders(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with each ``parent`` that leads many of its buckets, or one of only them."""
+    members = _table_keys(nodes).select("node", "bucket")
+    leaders = members.groupBy("bucket").agg(*exprs("min(node) AS parent", "count(*) AS n"))
+    rank = "row_number() OVER (PARTITION BY node ORDER BY n_buckets DESC, parent) AS rank"
+    return (
+        lookup(members.hint("merge"), leaders.where("n > 1"), "bucket")
+        .where("node > parent")
+        .groupBy("node", "parent")
+        .agg(*exprs("count(*) AS n_buckets", "min(n) AS n_members"))
+        .selectExpr("*", rank)
+        .where(f"rank <= {_LEADERS_TRIED} OR n_members = 2")
+    )
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     own = lookup(pairs.select("node", "parent").distinct(), sets.select("node", "shingles"), "node")
     both = lookup(own, sets.selectExpr("node AS parent", "shingles AS others"), "parent")
