@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from riskledger.errors import SettingError
 from riskledger.functions.sql import literal, quoted
 from riskledger.llm.expressions import let, running_sums
-from riskledger.llm.tasks import TEXT
+from riskledger.llm.tasks import TEXT, stored
 from riskledger.llm.trigrams import DOC_KEY, search, trigram_postings, trigram_query
 from riskledger.operators.joins import lookup
 
@@ -74,7 +74,8 @@ def find_secrets(
         else _spans(rule, rank)
         for rank, rule in enumerate(rules)
     )
-    return lookup(keyed, candidates, "doc_key").selectExpr(
+    # Once stored, the candidates have a known size, and while they are few no text is shuffled.
+    return lookup(keyed, stored(candidates), "doc_key").selectExpr(
         *(f"row.{quoted(name)}" for name in docs.columns if name.lower() != "secrets"),
         f"""transform(sort_array(concat({", ".join(per_rule)})),
                       _s -> struct(_s.kind AS kind, _s.start AS start, _s.end AS end)
