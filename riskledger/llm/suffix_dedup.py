@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -54,7 +54,7 @@ _SHARDS_PER_VOLUME = 16
 _BYTES_PER_ANCHOR_BUCKET = 1 << 25
 _SUFFIXES_PER_BUCKET = 1 << 18
 _SUFFIXES_PER_MERGE = 1 << 18
-_FREQUENT_ANCHOR = 1 << 12
+_FREQUENT_ANCHOR = 1 << 16
 
 _MAX_WIDTH = 400
 _LAST_ID = np.iinfo(np.int64).max
@@ -102,7 +102,7 @@ def _recurring_anchors(volumes: DataFrame, geometry: Geometry) -> DataFrame:
     anchors = map_batches(
         volumes,
         partial(_send_anchors, geometry, n_buckets),
-        "bucket int, asks boolean, volume bigint, anchors binary",
+        "bucket int, asks boolean, volume bigint, anchors binary, counts binary",
     )
     answers = map_batches(
         anchors.repartitionById(n_buckets, "bucket").sortWithinPartitions("asks"),
@@ -112,7 +112,6 @@ def _recurring_anchors(volumes: DataFrame, geometry: Geometry) -> DataFrame:
     summary = exprs(
         "sort_array(collect_list(struct(bucket, kinds))).kinds AS answers",
         f"sum(n_shared + {geometry.reach // 2} * n_frequent) AS n_suffixes",
-        f"{n_buckets} AS n_asked",
     )
     return stored(answers.groupBy("volume").agg(*summary))
 
@@ -170,34 +169,36 @@ def _precedence(doc_ids: pa.Array) -> np.ndarray:
 
 
 def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """A hash's upper half picks its bucket; its lower half stands for it there."""
-    return ((hashes >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    """A hash's upper half picks its bucket, in order; its lower half stands for it there."""
+    return ((hashes >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
 
 
 def _send_anchors(geometry: Geometry, n_buckets: int, batches: Batches) -> Batches:
-    """Send anchors twice, to be counted and then to ask, so that a bucket need not keep them."""
+    """Send each distinct anchor twice, to be counted and then to ask, so no bucket keeps rows."""
     for row in each_row(batches):
         shards = sorted_anchors(*_opened(row, geometry))
         hashes = np.concatenate([np.zeros(0, np.uint64), *(hashes for _, hashes in shards)])
-        hashes = hashes[np.argsort(_bucket_of(hashes, n_buckets), kind="stable")]
+        hashes, counts = np.unique(hashes, return_counts=True)
         buckets = _bucket_of(hashes, n_buckets)
         bounds = arrays.run_bounds(buckets)
+        counts = [pack(counts[first:stop].astype(np.int32)) for first, stop in pairwise(bounds)]
         for asks in (False, True):
             yield batch(
                 bucket=pa.array(buckets[bounds[:-1]], pa.int32()),
-                asks=pa.repeat(asks, len(bounds) - 1),
-                volume=pa.repeat(row["volume"], len(bounds) - 1),
+                asks=pa.repeat(asks, len(counts)),
+                volume=pa.repeat(row["volume"], len(counts)),
                 anchors=Ragged(hashes.astype(np.uint32), bounds).to_binary(),
+                counts=pa.array([None] * len(counts) if asks else counts, pa.binary()),
             )
 
 
 def _answer_anchors(frequent: int, batches: Batches) -> Batches:
     for asks, rows in groupby(each_row(batches), itemgetter("asks")):
         if not asks:
-            known, counts = _repeated(np.frombuffer(row["anchors"], np.uint32) for row in rows)
+            known, counts = _repeated(rows)
             kind_of = np.where(counts > frequent, _FREQUENT, _SHARED).astype(np.uint8)
             continue
-        for some in arrays.gathered(rows, lambda row: len(row["anchors"]), 1 << 20):
+        for some in arrays.gathered(rows, _n_anchors, _SUFFIXES_PER_MERGE):
             asked = Ragged.of_bytes(pa.array([row["anchors"] for row in some]))
             places, numbers = known.find(asked.values.view(np.uint32).astype(np.uint64) << 32)
             kinds = np.full(len(asked.values) // 4, _UNIQUE, np.uint8)
@@ -211,15 +212,18 @@ def _answer_anchors(frequent: int, batches: Batches) -> Batches:
             )
 
 
-def _repeated(arrivals: Iterable[np.ndarray]) -> tuple[arrays.SortedHashes, np.ndarray]:
-    """The anchors that arrive more than once, and how often they do."""
-    known, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
-    for parts in arrays.gathered(arrivals, len, _BYTES_PER_ANCHOR_BUCKET // 8):
-        anchors, more = np.unique(np.concatenate(parts), return_counts=True)
-        places = np.searchsorted(known, anchors)
-        known, counts = np.insert(known, places, anchors), np.insert(counts, places, more)
-        firsts = arrays.run_bounds(known)[:-1]
-        known, counts = known[firsts], np.add.reduceat(counts, firsts)
+def _n_anchors(row: dict) -> int:
+    return len(row["anchors"]) // 4
+
+
+def _repeated(rows: Iterable[dict]) -> tuple[arrays.SortedHashes, np.ndarray]:
+    """The anchors that occur more than once, and how often they do."""
+    known, counts = np.empty(0, np.uint32), np.empty(0)
+    for some in arrays.gathered(rows, _n_anchors, _BYTES_PER_ANCHOR_BUCKET // 16):
+        anchors = np.concatenate([known, *(np.frombuffer(r["anchors"], np.uint32) for r in some)])
+        counts = np.concatenate([counts, *(unpack(row["counts"], np.int32) for row in some)])
+        known, numbers = np.unique(anchors, return_inverse=True)
+        counts = np.bincount(numbers, counts)
     return arrays.SortedHashes(known[counts > 1].astype(np.uint64) << 32), counts[counts > 1]
 
 
@@ -234,10 +238,9 @@ def _wanted_runs(row: dict, geometry: Geometry, n_buckets: int) -> Iterator[Run]
     """For each shard, the suffixes at its shared anchors, and the windows of its frequent ones."""
     volume, index = _opened(row, geometry)
     origins, hashes = zip(*sorted_anchors(volume, index))
-    as_asked = np.argsort(_bucket_of(np.concatenate(hashes), row["n_asked"]), kind="stable")
-    kinds = np.empty(len(as_asked), np.uint8)
-    kinds[as_asked] = np.concatenate([unpack(answer, np.uint8) for answer in row["answers"]])
-    kinds = Ragged(kinds, arrays.bounds_of(list(map(len, hashes))))
+    _, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
+    kinds = np.concatenate([unpack(answer, np.uint8) for answer in row["answers"]])
+    kinds = Ragged(kinds[numbers], arrays.bounds_of(list(map(len, hashes))))
     width, reach = geometry.width, geometry.reach
     around = sliding_window_view(np.pad(volume.texts.values, (reach, width)), reach + width)
     for number, own in enumerate(origins):
