@@ -176,7 +176,7 @@ def _link(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _likely_leaders(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` with each ``parent`` that leads many of its buckets, or one of only them."""
+    """Each ``node`` with each ``parent`` that leads many of its buckets, or a bucket of two."""
     members = _table_keys(nodes).select("node", "bucket")
     leaders = members.groupBy("bucket").agg(*exprs("min(node) AS parent", "count(*) AS n"))
     rank = "row_number() OVER (PARTITION BY node ORDER BY n_buckets DESC, parent) AS rank"
@@ -250,7 +250,8 @@ def _tiles(pools: DataFrame, sets: DataFrame) -> DataFrame:
            array()))"""
     member = """struct(component, halves, shingles,
                        block = tile[0] AS asks, block = tile[1] AS answers)"""
-    blocked = lookup(pools, sizes, "core").selectExpr("*", f"{block} AS block")
+    with_outsiders = lookup(pools, sizes, "core").where("(n_outer > 0) IS TRUE")
+    blocked = with_outsiders.selectExpr("*", f"{block} AS block")
     return (
         lookup(blocked, sets, "node")
         .selectExpr("*", f"explode({tiles}) AS tile")
