@@ -42,6 +42,8 @@ def debt_at_risk(
     'unflagged' by that run. ``weighted_debt`` is debt times score, and ``later_defaulted_debt``
     what belonged to clients who defaulted after the run. Nothing drawn or paid after a run changes
     its rows.
+
+    The runs' dates, at most one a day, are listed in the plan.
     """
     require_valid_threshold(threshold)
     runs = [run for (run,) in usable.select("fecha_corrida").dropna().distinct().collect()]
