@@ -20,7 +20,7 @@ from riskledger.functions.text import csv_fields, lenient_value, null_if_marker
 from riskledger.operators.joins import union_all
 from riskledger.session import run_concurrently, scratch_folder
 from riskledger.sources import filesystem
-from riskledger.sources.csv_ranges import ends_in_quotes, read_records
+from riskledger.sources.csv_ranges import ends_in_quotes, line_end_of, read_records
 from riskledger.sources.schemas import SOURCE_COLUMNS, ddl
 from riskledger.sources.tables import Sources, require_columns, write_table
 
@@ -52,10 +52,10 @@ _FILE_ORDER = """struct(_metadata.file_name AS file, _metadata.file_block_start
 
 
 class CsvLayout(NamedTuple):
-    """A file's column names, and whether any of its records runs over several lines."""
+    """A file's column names and, if any of its records runs over several lines, its line end."""
 
     header: tuple[str, ...]
-    has_line_breaks: bool
+    line_end: str | None
 
 
 def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
@@ -167,10 +167,13 @@ def _scan_layouts(spark: SparkSession, files: Sequence[str]) -> dict[str, CsvLay
         .groupBy("file")
         .agg(*exprs("min_by(header, struct(split, row)) AS header", "bool_or(is_open) AS is_open"))
         .selectExpr(_FILE, "header", "is_open")
+        .collect()
     )
+    multiline = [summary.file for summary in summaries if summary.is_open]
+    ends = dict(zip(multiline, run_concurrently(spark, partial(line_end_of, spark), multiline)))
     return {
-        file: CsvLayout(tuple(next(csv.reader([header]))), is_open)
-        for file, header, is_open in summaries.collect()
+        file: CsvLayout(tuple(next(csv.reader([header]))), ends.get(file))
+        for file, header, _ in summaries
     }
 
 
@@ -192,9 +195,12 @@ def _parse(
     values = (f"{lenient_value(field_of[name], kind)} AS {name}" for name, kind in columns.items())
     reason = f"""CASE WHEN is_unclosed THEN 'unclosed_quote' WHEN {too_long} THEN 'extra_fields'
                       {bad_numbers} END"""
+    if layout.line_end:
+        texts = _fields_of_records(read_records(spark, files, layout.line_end), fields)
+    else:
+        texts = _fields_of_lines(spark, files, fields)
     return (
-        (_fields_of_records if layout.has_line_breaks else _fields_of_lines)(spark, files, fields)
-        .selectExpr("*", *values)
+        texts.selectExpr("*", *values)
         .selectExpr("*", f"{reason} AS reason")
         .selectExpr("file", "seq", *columns, "reason", f"if(reason IS NULL, NULL, {text}) AS text")
     )
@@ -207,12 +213,10 @@ def _fields_of_lines(spark: SparkSession, files: Sequence[str], fields: list[str
     )
 
 
-def _fields_of_records(spark: SparkSession, files: Sequence[str], fields: list[str]) -> DataFrame:
+def _fields_of_records(records: DataFrame, fields: list[str]) -> DataFrame:
     parsed = F.from_csv(F.expr("if(is_unclosed, NULL, record)"), _as_text(fields), _PARSING)
-    return (
-        read_records(spark, files)
-        .select("*", F.inline(F.array(parsed)))
-        .selectExpr("* EXCEPT (_uneven, record)", "if(is_unclosed, record, _uneven) AS _uneven")
+    return records.select("*", F.inline(F.array(parsed))).selectExpr(
+        "* EXCEPT (_uneven, record)", "if(is_unclosed, record, _uneven) AS _uneven"
     )
 
 

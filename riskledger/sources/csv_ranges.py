@@ -9,7 +9,9 @@ own, and only the pieces of records that cross a block's edge are shuffled.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
@@ -28,6 +30,7 @@ from riskledger.sources.tables import write_table
 MAX_RECORD_BYTES = 1 << 26
 
 _BLOCK_BYTES = 1 << 20
+_HEADER_BYTES = 1 << 16
 # A reader holds a whole row group of blocks in memory.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1}
 
@@ -44,17 +47,23 @@ def ends_in_quotes(text: str) -> str:
     return f"""contains({text}, '"') AND {text} RLIKE {literal(_ENDS_OPEN)}"""
 
 
-def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+def line_end_of(spark: SparkSession, file: str) -> str:
+    """Where a file can be cut: at CR if its header ends in a bare one, and otherwise at LF."""
+    start = filesystem.read_start(spark, file, _HEADER_BYTES)
+    return "\r" if re.match(rb"[\r\n]*+[^\r\n]++\r(?!\n)", start) else "\n"
+
+
+def read_records(spark: SparkSession, files: Sequence[str], line_end: str = "\n") -> DataFrame:
     """Every ``record`` after each ``file``'s header, with a ``seq`` that sorts in file order.
 
     Records end at LF, CRLF or CR, and keep their quoted line breaks as they are. Blank ones are
     left out. A record whose quote is still open at the end of the file, or after
-    ``MAX_RECORD_BYTES``, ``is_unclosed`` and comes in pieces. Blocks end at line feeds, so a file
-    without any is one block.
+    ``MAX_RECORD_BYTES``, ``is_unclosed`` and comes in pieces. Blocks end at ``line_end``, LF or
+    CR. Either gives the same records, but a file without it is one block.
 
     The blocks are stored, as Spark may choose other byte ranges each time that it plans a scan.
     """
-    blocks = write_table(_blocks(spark, files), scratch_folder(spark), _SMALL_ROW_GROUPS)
+    blocks = write_table(_blocks(spark, files, line_end), scratch_folder(spark), _SMALL_ROW_GROUPS)
     entries = write_table(_unusual_entries(blocks), scratch_folder(spark))
     entered = lookup(blocks, entries, "block")
     inner = _pieces(entered).where("begun_in IS NULL").selectExpr("*", "false AS is_unclosed")
@@ -64,22 +73,23 @@ def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     return records.where(r"NOT is_header AND btrim(record, ' \t') != ''").drop("is_header")
 
 
-def _blocks(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+def _blocks(spark: SparkSession, files: Sequence[str], line_end: str) -> DataFrame:
     """Blocks of lines, each with what it does to the state.
 
     A block ends inside quotes if it is entered outside and ``opens`` them, or inside and they
     ``stay`` open. In the latter case it ``is_crossed`` if no record ends in it.
     """
     paths = [filesystem.without_globbing(file) for file in files]
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+    lines = spark.read.text(paths, lineSep=line_end).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         "binary(value) AS line",
     )
     from_inside = """'"' || text"""
+    gather = partial(_gather_lines, line_end.encode())
     ship_library(spark)
     return (
-        lines.mapInArrow(_gather_lines, "file string, split long, number long, text binary")
+        lines.mapInArrow(gather, "file string, split long, number long, text binary")
         .selectExpr("* EXCEPT (text)", "string(text) AS text")
         .selectExpr(
             "*",
@@ -92,10 +102,10 @@ def _blocks(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     )
 
 
-def _gather_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gather_lines(line_end: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = count()
     for rows in batches:
-        lines = pc.binary_join_element_wise(rows["line"], b"", b"\n")
+        lines = pc.binary_join_element_wise(rows["line"], b"", line_end)
         stretch = pa.array(np.cumsum(pc.binary_length(lines)) // _BLOCK_BYTES)
         ends = (pc.run_end_encode(key).run_ends for key in (rows["file"], rows["split"], stretch))
         for first, stop in pairwise(np.unique(np.concatenate([[0], *ends]))):
@@ -131,7 +141,7 @@ def _unusual_entries(blocks: DataFrame) -> DataFrame:
 def _pieces(blocks: DataFrame) -> DataFrame:
     """The blocks' records. A part of one names the block that its record was ``begun_in``.
 
-    Every block ends in a line feed, which belongs to the last piece only if that is unfinished.
+    Every block ends in a line end, which belongs to the last piece only if that is unfinished.
     """
     pieces = f"""regexp_extract_all(nvl2(origin, '"', '') || text, {literal(_PIECE)}, 0)"""
     return (
@@ -139,7 +149,7 @@ def _pieces(blocks: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             "place = 0 AND origin IS NOT NULL AS continues",
-            r"endswith(piece, '\n') AS is_unfinished",
+            r"endswith(piece, '\n') OR endswith(piece, '\r') AS is_unfinished",
         )
         .selectExpr(
             "file",

@@ -99,6 +99,16 @@ def read_file(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """Up to ``n_bytes`` from the start of a file, decompressed if its name asks for that."""
+    system, location = _locate(spark, path)
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+    raw = system.open(location)
+    with closing(codec.createInputStream(raw) if codec else raw) as stream:
+        return bytes(stream.readNBytes(n_bytes))
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that did not exist, to be removed when the application ends."""
     system, location = _locate(spark, path)

@@ -37,7 +37,7 @@ def parsed(text: str) -> list[list[str]]:
     return [fields for fields in csv.reader(io.StringIO(text, newline="")) if fields]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_many_tasks_parse_one_file_into_the_same_rows_and_order(spark, tmp_path, line_end):
     notes = random.Random(1).choices(NOTES, [30] * 7 + [1], k=1500)
     with open(tmp_path / f"{CHANGES}.csv", "w", newline="", encoding="utf-8-sig") as file:
@@ -52,7 +52,8 @@ def test_many_tasks_parse_one_file_into_the_same_rows_and_order(spark, tmp_path,
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_random_quotes_end_records_where_a_sequential_reader_does(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r"])
+def test_random_quotes_end_records_where_a_sequential_reader_does(spark, tmp_path, line_end):
     rng, expected = random.Random(2), {}
     for number, quotes in enumerate([1, 3, 9, 30]):
         body = "".join(rng.choices('"\n,\ra', [quotes, 12, 6, 1, 9], k=1500))
@@ -61,7 +62,7 @@ def test_random_quotes_end_records_where_a_sequential_reader_does(spark, tmp_pat
         (tmp_path / f"{number}.csv").write_text(text, newline="")
         expected[f"{number}.csv"] = parsed(text)[1:]
     with ranges_of(spark, "120"):
-        records = read_records(spark, [str(tmp_path / name) for name in expected])
+        records = read_records(spark, [str(tmp_path / name) for name in expected], line_end)
     found = {name: [] for name in expected}
     for name, record in rows_of(records.orderBy("seq").select("seq.file", "record")):
         [fields] = parsed(record)
@@ -69,6 +70,17 @@ def test_random_quotes_end_records_where_a_sequential_reader_does(spark, tmp_pat
     assert found == expected
 
 
+def test_a_file_without_any_line_feed_is_shared_out_too(spark, tmp_path):
+    records = "".join(f'{n},,"two\nlines",1\n' for n in range(3000))
+    text = f"{VOUCHER_HEADER}{records}".replace("\n", "\r")
+    (tmp_path / f"{VOUCHERS}.csv").write_text(text, newline="")
+    with ranges_of(spark, "4k"), task_metrics(spark, tmp_path / "events") as tasks:
+        vouchers = read_csv_source(spark, str(tmp_path), VOUCHERS)
+    found = vouchers.orderBy("seq").select("id_cliente", "tipo")
+    assert rows_of(found) == [(n, "two\rlines") for n in range(3000)]
+    assert max(task.rows_written for task in tasks) < 300
+
+
 def test_a_large_range_is_cut_into_blocks_and_ledgers_share_the_reader(spark, tmp_path):
     records = "".join(f'{n},1,"line\n{n}",2,3\n' for n in range(30_000))
     text = f"id_cliente,dias_desde_ingreso,evento,monto,limite\n{records}"
