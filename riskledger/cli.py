@@ -146,6 +146,12 @@ def merge_ledger(spark: SparkSession, args: Namespace) -> None:
     LedgerStore(spark, args.store, _rules(args)).apply(read_sources(spark, args.data), args.tag)
 
 
+def preview_load(spark: SparkSession, args: Namespace) -> None:
+    """List what a load would change in a stored ledger, per client, without merging it."""
+    stored = LedgerStore(spark, args.store, _rules(args))
+    _write_or_show(stored.preview(read_sources(spark, args.data)), args)
+
+
 def statements(spark: SparkSession, args: Namespace) -> None:
     """List some clients' events in a stored ledger, with their running balance."""
     clients = small_table(spark, [(client,) for client in args.clients], "id_cliente bigint")
@@ -215,6 +221,7 @@ _COMMANDS = {
     first_run: (*_SOURCES, "--store", "--threshold", *_WINDOW),
     deliver: (*_TABLES, "--deliveries", "--store", *_PUBLISHING),
     merge_ledger: (*_TABLES, "--store", "--tag"),
+    preview_load: (*_TABLES, "--store", "--output"),
     statements: ("--store", "--clients", "--output"),
     refresh_features: (*_LEDGER_FILES, "--store", *_WINDOW),
     snapshots: (*_SOURCES, "--cutoffs", "--store"),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskledger.config import DEFAULT_RULES, MONEY, Rules
 from riskledger.operators.joins import changed_rows, lookup, salted_lookup, union_all
-from riskledger.plans.accounts import build_accounts
+from riskledger.operators.key_filter import key_filter
+from riskledger.plans.accounts import build_accounts, with_client
 from riskledger.plans.facts import all_facts, events_of
 from riskledger.plans.ledger import (
     EVENT_KEY,
@@ -16,7 +18,8 @@ from riskledger.plans.ledger import (
     post_events,
     with_balance,
 )
-from riskledger.session import materialize, scratch_folder
+from riskledger.plans.restatement import IS_STALE, changes_per_client, stale_periods
+from riskledger.session import scratch_folder
 from riskledger.sources.csv_files import read_written_csv, write_csv
 from riskledger.sources.schemas import CHANGES, MASTER, TABLE_COLUMNS, ledger_layout
 from riskledger.sources.store import Maintained, Store, Table
@@ -70,6 +73,14 @@ class LedgerStore(Maintained[Sources]):
         """
         return with_balance(stored_rows_of(self.store, "ledger", _clients_of(clients)))
 
+    def preview(self, load: Sources) -> DataFrame:
+        """What ``load`` would do to each client's ledger rows, and why, without applying it."""
+        if self.store.commits.names():
+            self._require_same_settings()
+        accounts, stale = _compare_accounts(self.store, load, self._rules)
+        events = events_of(all_facts(load, self._rules))
+        return changes_per_client(_restate(self.store, events, accounts, stale), stale)
+
     def _changes(self, load: Sources) -> dict[str, DataFrame]:
         return ledger_changes(self.store, load, self._rules)
 
@@ -78,7 +89,7 @@ def ledger_changes(store: Store, load: Sources, rules: Rules) -> dict[str, DataF
     """What a load of source rows changes in each of a store's ``LEDGER_TABLES``."""
     events = events_of(all_facts(load, rules))
     if store.commits.names():
-        ledger = _restate(store, load, events, rules)
+        ledger = _restate(store, events, *_compare_accounts(store, load, rules))
     else:
         ledger = build_ledger(load, rules).selectExpr("*", "'inserted' AS action")
     return {MASTER: load.master, CHANGES: load.changes, "events": events, "ledger": ledger}
@@ -90,25 +101,43 @@ def stored_rows_of(store: Store, name: str, clients: DataFrame) -> DataFrame:
     return salted_lookup(rows, clients, "id_cliente", spread_by="seq", how="left_semi")
 
 
-def _restate(store: Store, load: Sources, events: DataFrame, rules: Rules) -> DataFrame:
-    """Post the load's events, and again the stored events of clients whose account it changes.
+def _compare_accounts(store: Store, load: Sources, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The accounts of the load's clients as it leaves them, and their ``stale_periods``."""
+    clients = _clients_of(union_all(rows.select("id_cliente") for rows in load))
+    master, changes = (stored_rows_of(store, name, clients) for name in (MASTER, CHANGES))
+    accounts = _stored(
+        build_accounts(
+            master.unionByName(load.master.select(master.columns)),
+            changes.unionByName(load.changes.select(changes.columns)),
+            rules,
+        )
+    )
+    return accounts, _stored(stale_periods(build_accounts(master, changes, rules), accounts))
+
 
-    Only master and log rows can move an earlier event's day, limit, label or branch. A client
-    with nothing but new vouchers and payments therefore has no earlier event posted again. Other
-    clients' rows are dropped as the stored tables are scanned, so they are never shuffled.
+def _restate(store: Store, events: DataFrame, accounts: DataFrame, stale: DataFrame) -> DataFrame:
+    """Post a load's events, and again the stale stored ones, and keep the rows that differ.
+
+    Other clients' rows, and these clients' other events, are dropped as the stored tables are
+    scanned. What is shuffled thus follows the size of the change, not of the history.
     """
-    restated = _clients_of(union_all([load.master, load.changes]))
-    affected = materialize(stored_rows_of(store, "events", restated).unionByName(events).distinct())
-    clients = _clients_of(affected)
-    master, changes = (
-        stored_rows_of(store, name, clients).unionByName(rows.selectExpr(*TABLE_COLUMNS[name]))
-        for name, rows in ((MASTER, load.master), (CHANGES, load.changes))
-    )
-    after = post_events(affected, build_accounts(master, changes, rules))
-    before = lookup(store.read("ledger", near=clients), affected, *EVENT_KEY, how="left_semi")
-    return changed_rows(before, after, *LEDGER_KEY)
+    affected = _stored(_stale_events(store, stale).unionByName(events).distinct())
+    posted = store.read("ledger", near=affected, where=key_filter(affected, "seq", "bigint"))
+    before = lookup(posted, affected.select(*EVENT_KEY), *EVENT_KEY, how="left_semi")
+    return changed_rows(before, post_events(affected, accounts), *LEDGER_KEY)
+
+
+def _stale_events(store: Store, stale: DataFrame) -> DataFrame:
+    (earliest,) = stale.selectExpr("min(stale_from)").first()
+    from_the_start = key_filter(stale.where("stale_from IS NULL"), "id_cliente", "bigint")
+    events = store.read("events", near=stale, where=from_the_start | (F.col("fecha") >= earliest))
+    return with_client(events, stale).where(IS_STALE).select(events.columns)
 
 
 def _clients_of(rows: DataFrame) -> DataFrame:
-    """Stored, so that Spark knows whether they are few enough to broadcast."""
-    return write_table(rows.select("id_cliente").distinct(), scratch_folder(rows.sparkSession))
+    return _stored(rows.select("id_cliente").distinct())
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Computed once, and so that Spark knows whether the rows are few enough to broadcast."""
+    return write_table(rows, scratch_folder(rows.sparkSession))

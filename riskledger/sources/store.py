@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskledger.errors import OutputError, SettingError
 from riskledger.operators.joins import having_keys_of, lacking_keys_of
@@ -108,15 +109,18 @@ class Store:
         self._fan_in = fan_in
         self._bucket_file = filesystem.join(folder, "_buckets")
 
-    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, name: str, near: DataFrame | None = None, where: Column | bool = True
+    ) -> DataFrame:
         """A table, or its rows that share their ``by`` with the rows ``near``, and few others.
 
         Only those rows' buckets are opened, and the rest are dropped in the scan of each layer.
+        So are the rows that fail ``where``, which in a keyed table may name only key columns.
         """
         table = self._tables[name]
         if near is None or not self.commits.names():
-            return self._live(name).selectExpr(*table.columns)
-        wanted = key_filter(near, table.by, table.columns[table.by])
+            return self._live(name, wanted=F.lit(where)).selectExpr(*table.columns)
+        wanted = key_filter(near, table.by, table.columns[table.by]) & where
         (buckets,) = near.selectExpr(f"collect_set({self._bucket(table)})").first()
         return self._live(name, buckets, wanted).selectExpr(*table.columns)
 

@@ -125,6 +125,9 @@ def test_from_csv_files_to_a_stored_ledger_and_statements(spark, tmp_path):
     ledger = LedgerStore(spark, str(store)).read()
     assert_same_rows(ledger.drop("source", "seq", "action"), WORKED_LEDGER)
 
+    assert run("preview-load", data=data, store=store, output=tmp_path / "preview") == 0
+    assert spark.read.parquet(str(tmp_path / "preview")).isEmpty()
+
     assert run("statements", "--clients", "1", "4", "99", store=store, output=output) == 0
     balances = spark.read.parquet(str(output)).select("id_cliente", "balance")
     assert_same_rows(balances, [(1, 200)] * 4 + [(1, 100), (1, 75), (4, 0), (4, -30)])
