@@ -175,25 +175,22 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's whitened value on the four leading components, with the quality of the fit.
 
-    ``deviation`` is the squared distance from the mean times n squared; null if it overflows a
-    long.
+    ``wide_deviation`` is the squared distance from the mean times n squared, in up to 38 digits.
+    ``deviation`` is the same as a long, and null where that overflows.
     """
     embeddings = read_corpus_table(spark, data_dir, "embeddings").selectExpr(VEC_ID, "embedding")
     model = fit_whitening(embeddings)
-    sums = f"CAST({array_of(model.sums)} AS array<decimal(38, 0)>)"
-    offsets = f"zip_with(point, {sums}, (x, total) -> try_cast({model.n}BD * x - total AS bigint))"
-    deviation = f"aggregate({offsets}, 0L, (so_far, d) -> try_add(so_far, try_multiply(d, d)))"
     return (
         model.apply(embeddings)
-        .selectExpr("vec_id", f"{deviation} AS deviation", "whitened")
         .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, value)")
         .selectExpr(
             "vec_id",
             "place + 1 AS component",
             f"{model.n}L AS n",
-            "deviation",
+            f"bigint(if(deviation < {1 << 63}BD, deviation, NULL)) AS deviation",
             "value AS whitened",
             f"double(get({array_of(model.explained)}, place)) AS explained",
             f"{literal(model.identity_error)} AS identity_error",
+            "deviation AS wide_deviation",
         )
     )

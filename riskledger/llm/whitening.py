@@ -7,12 +7,13 @@ memory is a few vectors, so it grows neither with the rows nor with the square o
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +22,13 @@ from riskledger.functions.sql import exprs
 from riskledger.llm.arrays import Ragged
 from riskledger.llm.jacobi_davidson import leading_eigenpairs, precision
 from riskledger.llm.tasks import Batches, batch, each_row, map_batches, release, stored
-from riskledger.llm.vectors import IS_FINITE, matrix_of
+from riskledger.llm.vectors import IS_FINITE
 from riskledger.session import ship_library
 
 _BLOCK_ENTRIES = 1 << 16
+_WHOLE = pa.decimal128(38, 0)
+# The outermost doubles that a long holds.
+_GRID_EDGES = (-(2.0**63), np.nextafter(2.0**63, 0))
 
 
 @dataclass(frozen=True)
@@ -50,25 +54,43 @@ class Whitening:
         return self.variances / (self.total_variance or 1.0)
 
     def apply(self, embeddings: DataFrame) -> DataFrame:
-        """The rows with a finite ``embedding``, with its ``point`` and its ``whitened`` values.
+        """The rows with a finite ``embedding``, with its ``whitened`` values and ``deviation``.
 
-        A vector is filled with zeros, or cut, to the length fitted. A component without variance
-        cannot be scaled, and gives nulls. Each row stands alone, so ids may be null or repeated.
-        Other columns pass through, but for those two, which are replaced.
+        ``deviation`` is exactly the point's squared distance from the mean times n squared, or null
+        beyond 38 digits. A vector is filled with zeros, or cut, to the length fitted. A component
+        without variance cannot be scaled, and gives nulls. Each row stands alone, so ids may be
+        null or repeated. Other columns pass through, but for those two, which are replaced.
         """
         ship_library(embeddings.sparkSession)
 
-        def whitened(points: pa.Array) -> pa.Array:
-            projected = _centring(self.n, self.sums)(matrix_of(points)) @ self.components
-            scaled = projected / np.sqrt(np.where(self.variances > 0, self.variances, np.nan))
-            bounds = np.arange(len(points) + 1) * len(self.variances)
-            return Ragged(pa.array(scaled.ravel(), from_pandas=True), bounds).to_lists()
+        def measures(vectors: pa.Array) -> pa.Array:
+            blocks = _points(vectors, self.grid, len(self.sums))
+            return pa.concat_arrays([self._measures(points) for points in blocks])
 
-        rows = embeddings.where(IS_FINITE)
-        rows = rows.withColumn("point", F.expr(_point(self.grid, len(self.sums))))
         # Declared so, Spark does not project a second time for a filter on the result.
-        project = F.arrow_udf(whitened, "array<double>").asNondeterministic()
-        return rows.withColumn("whitened", project("point"))
+        ddl = "struct<whitened: array<double>, deviation: decimal(38, 0)>"
+        measure = F.arrow_udf(measures, ddl).asNondeterministic()
+        return (
+            embeddings.where(IS_FINITE)
+            .withColumn("whitened", measure("embedding"))
+            .withColumns({name: F.col("whitened")[name] for name in ("whitened", "deviation")})
+        )
+
+    def _measures(self, points: np.ndarray) -> pa.StructArray:
+        projected = _centring(self.n, self.sums)(points) @ self.components
+        scaled = projected / np.sqrt(np.where(self.variances > 0, self.variances, np.nan))
+        bounds = np.arange(len(points) + 1) * len(self.variances)
+        whitened = Ragged(pa.array(scaled.ravel(), from_pandas=True), bounds).to_lists()
+        return batch(whitened=whitened, deviation=self._deviations(points)).to_struct_array()
+
+    def _deviations(self, points: np.ndarray) -> pa.Array:
+        """|n x - S|^2 is n^2 x.x - 2 n x.S + S.S, and longs usually hold the two products."""
+        reach = max(int(points.max(initial=1)), -int(points.min(initial=0)))
+        fits = len(self.sums) * reach * max([reach, *map(abs, self.sums)]) < 1 << 63
+        x, sums = (np.array(part, np.int64 if fits else object) for part in (points, self.sums))
+        squares, products = ((x * other).sum(axis=1).astype(object) for other in (x, sums))
+        exact = self.n**2 * squares - 2 * self.n * products + sum(s * s for s in self.sums)
+        return pa.array(np.where(exact < 10**_WHOLE.precision, exact, None).tolist(), _WHOLE)
 
 
 def fit_whitening(embeddings: DataFrame, n_components: int = 4, grid: int = 256) -> Whitening:
@@ -86,7 +108,8 @@ def fit_whitening(embeddings: DataFrame, n_components: int = 4, grid: int = 256)
     width, n_rows = vectors.selectExpr("max(size(embedding))", "count(*)").first()
     if not width:
         return Whitening(grid, min(n_rows, 1), (), np.zeros((0, 0)), np.zeros(0))
-    cloud = _Cloud(vectors.selectExpr(f"{_point(grid, width)} AS point").distinct())
+    points = map_batches(vectors, partial(_spell_points, grid, width), "point binary")
+    cloud = _Cloud(points.distinct(), width)
     count = min(n_components, width)
     variances, components = leading_eigenpairs(cloud.covariance_times, width, count)
     variances[variances <= precision(width) * variances[0]] = 0
@@ -101,9 +124,9 @@ def fit_whitening(embeddings: DataFrame, n_components: int = 4, grid: int = 256)
 class _Cloud:
     """Points stored in blocks of the narrowest integers that hold them, to be read many times."""
 
-    def __init__(self, points: DataFrame) -> None:
+    def __init__(self, points: DataFrame, width: int) -> None:
         ddl = "n long, sums array<decimal(38, 0)>, kind string, entries binary"
-        self.blocks = stored(map_batches(points, _pack, ddl))
+        self.blocks = stored(map_batches(points, partial(_pack, width), ddl))
         totals = self.blocks.selectExpr("n", "posexplode(sums)").groupBy("pos")
         totals = sorted(totals.agg(*exprs("sum(n) AS n", "sum(col) AS total")).collect())
         self.n, self.sums = totals[0].n, tuple(int(row.total) for row in totals)
@@ -119,9 +142,33 @@ class _Cloud:
         return np.asarray(totals.sort_by("cell")["value"]) / self.n
 
 
-def _point(grid: int, width: int) -> str:
-    entries = f"transform(embedding, c -> floor({grid} * double(c)))"
-    return f"slice(concat({entries}, array_repeat(0L, {width} - size(embedding))), 1, {width})"
+def _points(vectors: pa.ListArray, grid: int, width: int) -> Iterator[np.ndarray]:
+    """The vectors on the grid, in blocks of rows. Entries beyond a long stop at its edge."""
+    for first in range(0, len(vectors), step := _block_rows(width)):
+        block = vectors.slice(first, step)
+        sizes = np.asarray(block.value_lengths())
+        entries = np.zeros((len(block), width))
+        cut = pc.list_slice(block, 0, width) if sizes.max() > width else block
+        entries[np.arange(width) < sizes[:, None]] = np.asarray(cut.flatten())
+        with np.errstate(over="ignore"):
+            entries *= grid
+        yield np.floor(entries).clip(*_GRID_EDGES).astype(np.int64)
+
+
+def _block_rows(width: int) -> int:
+    return max(1, _BLOCK_ENTRIES // max(1, width))
+
+
+def _spell_points(grid: int, width: int, batches: Batches) -> Batches:
+    """Each point in the narrowest integers that hold it, so equal points have equal bytes."""
+    for rows in batches:
+        for points in _points(rows["embedding"], grid, width):
+            reach = np.maximum(points.max(axis=1), ~points.min(axis=1))
+            entry_bytes = 1 << np.searchsorted([1 << 7, 1 << 15, 1 << 31], reach, "right")
+            for size in np.unique(entry_bytes):
+                narrow = points[entry_bytes == size].astype(f"<i{size}")
+                bounds = np.arange(len(narrow) + 1) * width
+                yield batch(point=Ragged(narrow.ravel(), bounds).to_binary())
 
 
 def _centring(n: int, sums: tuple[int, ...]) -> Callable[[np.ndarray], np.ndarray]:
@@ -136,19 +183,25 @@ def _second_moments(scaled: np.ndarray, centred: np.ndarray) -> np.ndarray:
     return np.append(np.square(centred).sum(), whitened.T @ whitened)
 
 
-def _pack(batches: Batches) -> Batches:
+def _pack(width: int, batches: Batches) -> Batches:
     for rows in batches:
-        points = matrix_of(rows["point"])
-        for block in np.array_split(points, min(len(points), -(-points.size // _BLOCK_ENTRIES))):
-            kind = np.min_scalar_type(min(-1, int(block.min()), ~int(block.max())))
-            # Halves of 32 bits add up without overflow.
-            high, low = (half.sum(axis=0).astype(object) for half in np.divmod(block, 1 << 32))
-            yield batch(
-                n=pa.array([len(block)]),
-                sums=pa.array([((high << 32) + low).tolist()], pa.list_(pa.decimal128(38, 0))),
-                kind=pa.array([kind.str]),
-                entries=pa.array([block.astype(kind).tobytes()]),
-            )
+        entry_bytes = np.asarray(pc.binary_length(rows["point"])) // width
+        for size in np.unique(entry_bytes):
+            spelled = Ragged.of_bytes(rows["point"].filter(entry_bytes == size)).values
+            points, step = spelled.view(f"<i{size}").reshape(-1, width), _block_rows(width)
+            yield from map(_block, np.split(points, range(step, len(points), step)))
+
+
+def _block(points: np.ndarray) -> pa.RecordBatch:
+    # Halves of 32 bits add up without overflow.
+    halves = np.divmod(points.astype(np.int64), 1 << 32)
+    high, low = (half.sum(axis=0).astype(object) for half in halves)
+    return batch(
+        n=pa.array([len(points)]),
+        sums=pa.array([((high << 32) + low).tolist()], pa.list_(_WHOLE)),
+        kind=pa.array([points.dtype.str]),
+        entries=pa.array([points.tobytes()]),
+    )
 
 
 def _sum_in_partition(centre: Callable, term: Callable, batches: Batches) -> Batches:

@@ -142,15 +142,15 @@ def assert_whitened(found, rows):
     whitened = (points - fit.mean(axis=0)) @ vectors[:, :4] / np.sqrt(values[:4])
     deviations = np.square(len(fit) * points - fit.sum(axis=0)).sum(axis=1)
     expected = [
-        (vec_id, k + 1, len(fit), deviation, own[k], values[k] / values.sum(), 0.0)
-        for (vec_id, _), deviation, own in zip(rows, deviations, whitened)
+        (vec_id, k + 1, len(fit), deviation, own[k], values[k] / values.sum(), 0.0, deviation)
+        for (vec_id, _), deviation, own in zip(rows, deviations.tolist(), whitened)
         for k in range(4)
     ]
     assert_same_rows(found, expected)
 
 
 def whiten(spark, folder, rows):
-    embeddings = with_columns(table(spark, rows), ["point", "whitened", "n", "c"])
+    embeddings = with_columns(table(spark, rows), ["point", "whitened", "deviation", "n", "c"])
     embeddings.write.parquet(str(folder / "embeddings.parquet"))
     return queries.whitened_embeddings(spark, str(folder))
 
@@ -175,6 +175,28 @@ def test_a_far_origin_changes_no_component(spark):
     assert fits[1].components == pytest.approx(fits[0].components, abs=1e-12)
 
 
+def test_deviations_stay_exact_beyond_a_long(spark, tmp_path):
+    edges = [(sign << bits) - step for bits in (7, 15, 31) for sign in (1, -1) for step in (0, 1)]
+    points = [(edge, n) for n, edge in enumerate(edges)]
+    rows = [(n, [x / 256 for x in point], 0) for n, point in enumerate(points * 2)]
+    sums = [sum(entries) for entries in zip(*points)]
+    exact = [sum((len(points) * x - s) ** 2 for x, s in zip(point, sums)) for point in points * 2]
+    assert min(exact) < 1 << 63 < max(exact)
+    found = whiten(spark, tmp_path, rows).where("component = 1")
+    assert_same_rows(
+        found.select("vec_id", "n", "deviation", "wide_deviation"),
+        [(n, len(points), d if d < 1 << 63 else None, d) for n, d in enumerate(exact)],
+    )
+
+
+def test_other_vectors_are_cut_or_filled_to_the_fitted_length(spark):
+    model = fit_whitening(table(spark, [(1, [-1.0, 0.0], 0), (2, [1.0, 0.0], 0)]), 1, grid=1)
+    rows = [(1, [3.0, 4.0, 9.0], 0), (2, [2.0], 0), (3, [], 0), (4, [-1e308, 0.0], 0), (5, None, 0)]
+    found = model.apply(with_columns(table(spark, rows), ["deviation", "whitened"]))
+    expected = [(1, 100, 3.0), (2, 16, 2.0), (3, 0, 0.0), (4, None, -(2.0**63))]
+    assert_same_rows(found.selectExpr("vec_id", "deviation", "whitened[0]"), expected)
+
+
 def test_components_without_variance_are_null(spark, tmp_path):
     found = whiten(spark, tmp_path, [(1, [0.0, 1.0], 0), (2, [1.0, 1.0], 0)])
     expected = [(1, 1, -1.0, 1.0), (1, 2, None, 0.0), (2, 1, 1.0, 1.0), (2, 2, None, 0.0)]
