@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 
 VEC_ID = "CAST(vec_id AS bigint) AS vec_id"
-# Spark sorts NaN above infinity, so one comparison rules out both.
-IS_FINITE = "coalesce(forall(embedding, c -> abs(double(c)) < double('inf')), false)"
+# Unlike a lambda, array_contains is compiled. It gives null for an array with a null entry.
+IS_FINITE = """((array_contains(embedding, float('nan')) OR array_contains(embedding, float('inf'))
+                 OR array_contains(embedding, float('-inf'))) IS FALSE)"""
 
 _LARGEST_CODE = 127
 # Single precision holds all whole numbers up to here.
