@@ -62,7 +62,7 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds passwords, access keys and tokens."""
+    """Where each document holds passwords, access keys and tokens, each as its whole match."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
@@ -70,7 +70,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
     base = f"filter(secrets, s -> {one_of('s.kind', kinds)})"
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    return secret_scan.find_secrets(docs).selectExpr(
+    rank = f"array_position({array_of(rule.kind for rule in secret_scan.RULES)}, s.kind)"
+    match = f"struct(s.match_start AS start, {rank} AS rank, s.end AS end, s.kind AS kind)"
+    found = secret_scan.find_secrets(docs).selectExpr(
+        "doc_id", f"sort_array(transform(secrets, s -> {match})) AS secrets"
+    )
+    return found.selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
         f"sha2({listed(base)}, 256) AS base_sha256",

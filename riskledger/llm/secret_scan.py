@@ -54,8 +54,9 @@ RULES = (
 def find_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = RULES, postings: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``secrets``: an array of (kind, start, end), ordered by start and then as the rules are.
+    """Add ``secrets``: an array of (kind, start, end, match_start), by start and then by rule.
 
+    The secret begins at ``start``, and its whole match, with a name before it, at ``match_start``.
     Positions count code points from 0 and exclude the end. Matches of one kind are leftmost and do
     not overlap. A rule runs only on the texts whose trigrams allow a match; one that has no
     mandatory trigram runs on all. ``postings`` is a stored ``trigram_postings(docs)``, if any.
@@ -78,8 +79,8 @@ def find_secrets(
     return lookup(keyed, stored(candidates), "doc_key").selectExpr(
         *(f"row.{quoted(name)}" for name in docs.columns if name.lower() != "secrets"),
         f"""transform(sort_array(concat({", ".join(per_rule)})),
-                      _s -> struct(_s.kind AS kind, _s.start AS start, _s.end AS end)
-                      ) AS secrets""",
+                      _s -> struct(_s.kind AS kind, _s.start AS start, _s.end AS end,
+                                   _s.match_start AS match_start)) AS secrets""",
     )
 
 
@@ -98,9 +99,11 @@ def _spans(rule: SecretRule, rank: int) -> str:
     steps = f"""zip_with(_matches, slice(split(text, {pattern}), 1, size(_matches)),
                          (_match, _gap) -> length(_gap) + length(_match))"""
     secrets = f"regexp_extract_all(text, {pattern}, {rule.group})" if rule.group else "_matches"
-    spans = f"""zip_with({secrets}, {running_sums(steps)}, (_secret, _end) -> struct(
-        _end - length(_secret) AS start, {rank} AS rank, _end AS end,
-        {literal(rule.kind)} AS kind))"""
+    places = f"""zip_with(_matches, {running_sums(steps)},
+                          (_match, _end) -> struct(_end - length(_match) AS start, _end AS end))"""
+    spans = f"""zip_with({secrets}, {places}, (_secret, _place) -> struct(
+        _place.end - length(_secret) AS start, {rank} AS rank, _place.end AS end,
+        {literal(rule.kind)} AS kind, _place.start AS match_start))"""
     return let(
         "_matches",
         f"regexp_extract_all(text, {pattern}, 0)",

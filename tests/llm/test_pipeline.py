@@ -113,7 +113,8 @@ def test_removed_passages(spark, small_dir, sample):
 
 def test_secret_spans(spark, small_dir, sample):
     def digest(text):
-        spans, kinds = test_secret_scan.brute_force(text), ("assign", "access", "hex")
+        spans = test_secret_scan.brute_force(text, whole_matches=True)
+        kinds = "assign", "access", "hex"
         base = ",".join(span for span in spans.split(",") if span.startswith(kinds))
         return *map(base.count, kinds), hashlib.sha256(base.encode()).hexdigest(), spans
 

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import pytest
 
 from riskledger.errors import SettingError
+from riskledger.llm import queries
 from riskledger.llm.secret_scan import RULES, SecretRule, find_secrets
 from riskledger.llm.tasks import stored
 from riskledger.llm.trigrams import trigram_postings, trigram_query
@@ -22,9 +24,9 @@ FRAGMENTS = [
 LISTED = "array_join(transform(secrets, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
 
-def brute_force(text):
+def brute_force(text, whole_matches=False):
     spans = sorted(
-        (found.start(rule.group), rank, found.end(), rule.kind)
+        (found.start(0 if whole_matches else rule.group), rank, found.end(), rule.kind)
         for rank, rule in enumerate(RULES)
         for found in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(found[rule.group]) >= rule.min_length
@@ -83,3 +85,14 @@ def test_rules_without_trigrams_and_empty_tables(spark):
     assert find_secrets(documents(spark, [])).collect() == []
     with pytest.raises(SettingError):
         find_secrets(documents(spark, []), [SecretRule("anything", "a*")])
+
+
+def test_the_query_lists_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    rows = [(1, "🙂 Token: 'madeup-value'"), (2, "0123456789abcdefapikey=0123456789abcdef")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, spans in [(1, "assign:2:22"), (2, "hex:0:17,assign:16:39,hex:23:39")]
+    ]
+    result = queries.secret_spans(spark, str(tmp_path))
+    assert_same_rows(result.select("doc_id", "base_sha256", "spans"), expected)
