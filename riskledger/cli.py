@@ -22,7 +22,6 @@ from riskledger.jobs.latest_scores import LatestScores
 from riskledger.jobs.ledger import LedgerStore, export_ledger
 from riskledger.jobs.recurring import ScoredPortfolio
 from riskledger.ml.calibration import fit_calibration, load_calibration, save_calibration
-from riskledger.ml.tuning import MAX_FIT_ROWS
 from riskledger.plans.accounts import build_accounts
 from riskledger.plans.scores import apply_threshold, judged_cases, usable_scores
 from riskledger.queries import catalogue
@@ -58,7 +57,7 @@ _OPTIONS = {
     "--window-days": {"type": int, "default": TRAINING_WINDOW.window_days},
     "--blackout-days": {"type": int, "default": TRAINING_WINDOW.blackout_days},
     "--bucket-days": {"type": int, "default": TRAINING_WINDOW.bucket_days},
-    "--max-fit-rows": {"type": int, "default": MAX_FIT_ROWS, "help": "for the untuned forest"},
+    "--max-fit-rows": {"type": int, "default": None, "help": "for the untuned forest; else all"},
     "--cutoffs": {"required": True, "nargs": "+", "type": date.fromisoformat, "help": "ISO dates"},
     "--calibration": {"help": "store of the calibrate command; adds each score's calibrated rate"},
     "--predictions": {"required": True, "help": "where to write the predictions"},
