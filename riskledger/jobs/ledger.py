@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.config import DEFAULT_RULES, MONEY, Rules
+from riskledger.functions.sql import exprs, literal
 from riskledger.operators.joins import changed_rows, lookup, salted_lookup, union_all
 from riskledger.operators.key_filter import key_filter
 from riskledger.plans.accounts import build_accounts, with_client
@@ -15,15 +16,16 @@ from riskledger.plans.ledger import (
     POSTED_COLUMNS,
     build_ledger,
     in_export_order,
+    match_events,
     post_events,
     with_balance,
 )
 from riskledger.plans.restatement import IS_STALE, changes_per_client, stale_periods
-from riskledger.session import scratch_folder
+from riskledger.session import in_session, private_session, scratch_folder
 from riskledger.sources.csv_files import read_written_csv, write_csv
 from riskledger.sources.schemas import CHANGES, MASTER, TABLE_COLUMNS, ledger_layout
 from riskledger.sources.store import Maintained, Store, Table
-from riskledger.sources.tables import Sources, write_table
+from riskledger.sources.tables import COMPACT, Sources, write_table
 
 LEDGER_KEY = ("id_cliente", *EVENT_KEY)
 
@@ -31,10 +33,13 @@ _DATED_EVENT = {"id_cliente": "bigint", "fecha": "date", "evento": "string", "mo
 LEDGER_TABLES = {
     MASTER: Table(TABLE_COLUMNS[MASTER], by="id_cliente"),
     CHANGES: Table(TABLE_COLUMNS[CHANGES], by="id_cliente"),
-    "events": Table({**EVENT_KEY, **_DATED_EVENT}, by="id_cliente"),
-    "ledger": Table(POSTED_COLUMNS, LEDGER_KEY, by="id_cliente"),
+    "events": Table({**EVENT_KEY, **_DATED_EVENT}, by="id_cliente", bulky=True),
+    "ledger": Table(POSTED_COLUMNS, LEDGER_KEY, by="id_cliente", bulky=True),
 }
 
+# A task sorts the events that it stores, which then take twenty times their size in Parquet.
+_BYTES_PER_TASK = 1 << 24
+
 
 def export_ledger(
     sources: Sources,
@@ -77,7 +82,7 @@ class LedgerStore(Maintained[Sources]):
         """What ``load`` would do to each client's ledger rows, and why, without applying it."""
         if self.store.commits.names():
             self._require_same_settings()
-        accounts, stale = _compare_accounts(self.store, load, self._rules)
+        accounts, stale = _compare_accounts(self.store, load, _clients_in(load), self._rules)
         events = events_of(all_facts(load, self._rules))
         return changes_per_client(_restate(self.store, events, accounts, stale), stale)
 
@@ -86,12 +91,26 @@ class LedgerStore(Maintained[Sources]):
 
 
 def ledger_changes(store: Store, load: Sources, rules: Rules) -> dict[str, DataFrame]:
-    """What a load of source rows changes in each of a store's ``LEDGER_TABLES``."""
-    events = events_of(all_facts(load, rules))
+    """What a load of source rows changes in each of a store's ``LEDGER_TABLES``.
+
+    The load's events are shuffled once, to meet their accounts, and both tables of events are read
+    from that result. Only events that may have come before are compared with the stored ledger.
+    """
+    facts = all_facts(load, rules)
+    events = events_of(facts)
     if store.commits.names():
-        ledger = _restate(store, events, *_compare_accounts(store, load, rules))
+        clients = _clients_in(load)
+        accounts, stale = _compare_accounts(store, load, clients, rules)
+        matched = _staged(match_events(events, accounts, origin=facts))
+        is_new = _is_new(matched, store.read("events", near=clients))
+        doubtful = matched.where(f"NOT {is_new}").select(events.columns)
+        restated = _staged(_restate(store, doubtful, accounts, stale))
+        ledger = _inserted(matched.where(is_new)).unionByName(restated)
     else:
-        ledger = build_ledger(load, rules).selectExpr("*", "'inserted' AS action")
+        accounts = build_accounts(load.master, load.changes, rules)
+        matched = _staged(match_events(events, accounts, origin=facts))
+        ledger = _inserted(matched)
+    events = matched.select(events.columns)
     return {MASTER: load.master, CHANGES: load.changes, "events": events, "ledger": ledger}
 
 
@@ -101,9 +120,33 @@ def stored_rows_of(store: Store, name: str, clients: DataFrame) -> DataFrame:
     return salted_lookup(rows, clients, "id_cliente", spread_by="seq", how="left_semi")
 
 
-def _compare_accounts(store: Store, load: Sources, rules: Rules) -> tuple[DataFrame, DataFrame]:
+def _is_new(events: DataFrame, stored: DataFrame) -> str:
+    """A condition met only by events that are not ``stored`` and that come once.
+
+    Their ``seq`` lies above all of their source's that are stored or repeated. Repeats show in a
+    bitmap of each 64 numbers, which has fewer bits set than it has events.
+    """
+    bits = "bit_count(bit_or(shiftleft(1L, int(seq & 63))))"
+    numbers = events.selectExpr("source", "bigint(seq) AS seq")
+    words = numbers.groupBy("source", F.expr("shiftright(seq, 6)")).agg(
+        *exprs("max(seq) AS seq", f"count(seq) > {bits} AS has_repeats")
+    )
+    known = union_all(rows.select(*EVENT_KEY) for rows in (stored, words.where("has_repeats")))
+    above = (
+        f"(source != {literal(source)} OR seq > {seq}L)"
+        for source, seq in known.dropna().groupBy("source").max("seq").collect()
+    )
+    return f"({' AND '.join(['seq IS NOT NULL', *above])})"
+
+
+def _inserted(matched: DataFrame) -> DataFrame:
+    return matched.where("is_posted").selectExpr(*POSTED_COLUMNS, "'inserted' AS action")
+
+
+def _compare_accounts(
+    store: Store, load: Sources, clients: DataFrame, rules: Rules
+) -> tuple[DataFrame, DataFrame]:
     """The accounts of the load's clients as it leaves them, and their ``stale_periods``."""
-    clients = _clients_of(union_all(rows.select("id_cliente") for rows in load))
     master, changes = (stored_rows_of(store, name, clients) for name in (MASTER, CHANGES))
     accounts = _stored(
         build_accounts(
@@ -134,10 +177,22 @@ def _stale_events(store: Store, stale: DataFrame) -> DataFrame:
     return with_client(events, stale).where(IS_STALE).select(events.columns)
 
 
+def _clients_in(load: Sources) -> DataFrame:
+    return _clients_of(union_all(rows.select("id_cliente") for rows in load))
+
+
 def _clients_of(rows: DataFrame) -> DataFrame:
     return _stored(rows.select("id_cliente").distinct())
 
 
 def _stored(rows: DataFrame) -> DataFrame:
     """Computed once, and so that Spark knows whether the rows are few enough to broadcast."""
-    return write_table(rows, scratch_folder(rows.sparkSession))
+    return write_table(rows, scratch_folder(rows.sparkSession), COMPACT)
+
+
+def _staged(rows: DataFrame) -> DataFrame:
+    """Computed once, and read in the evenly sized tasks that a bulky table is written from."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
+    write_table(rows, folder, {**COMPACT, "parquet.block.size": _BYTES_PER_TASK // 4})
+    reader = private_session(spark, {"spark.sql.files.maxPartitionBytes": str(_BYTES_PER_TASK)})
+    return in_session(reader.read.schema(rows.schema).parquet(folder), spark)

@@ -14,6 +14,7 @@ from riskledger.plans.accounts import (
     LIMIT_TIER,
     build_accounts,
     rows_since_enrolment,
+    with_client,
 )
 from riskledger.plans.facts import FACT_TABLES, all_facts, events_of, voucher_facts
 from riskledger.sources.schemas import LEDGER_COLUMNS
@@ -35,6 +36,23 @@ def post_events(
     return posted.selectExpr("*", f"{LIMIT_IN_FORCE} AS limite").selectExpr(*POSTED_COLUMNS)
 
 
+def match_events(
+    events: DataFrame, accounts: DataFrame, origin: DataFrame | None = None
+) -> DataFrame:
+    """``post_events`` that keeps every event and its ``fecha``, and says which ``is_posted``.
+
+    Rows come by client, as they are stored. A hash join and a sort by that one number cost less
+    than the sort of a merge join.
+    """
+    day = "datediff(fecha, fecha_ingreso)"
+    return (
+        with_client(events, accounts.hint("shuffle_hash"), origin)
+        .selectExpr("*", f"{day} AS dias_desde_ingreso", f"{LIMIT_IN_FORCE} AS limite")
+        .selectExpr(*POSTED_COLUMNS, "fecha", "(dias_desde_ingreso >= 0) IS TRUE AS is_posted")
+        .sortWithinPartitions("id_cliente")
+    )
+
+
 def build_ledger(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per event, repeats and nulls included, keyed by the source row it came from."""
     accounts = build_accounts(sources.master, sources.changes, rules)

@@ -25,12 +25,15 @@ from riskledger.operators.ordering import over
 from riskledger.session import materialize, run_concurrently, small_table
 from riskledger.sources import filesystem
 from riskledger.sources.schemas import casts, ddl
+from riskledger.sources.tables import COMPACT
 
 Load = TypeVar("Load")
 
 # The number of buckets of a new store; aim at a few gigabytes in each. A store keeps its first.
 BUCKETS_SETTING = "spark.riskledger.store.buckets"
 DEFAULT_BUCKETS = 16
+# With more buckets, a task that wrote to all of them would leave too many small files.
+_MAX_BUCKETS_PER_TASK = 32
 
 # Pages and row groups are the units that a scan for some clients can skip.
 _FINE_GRAINED = {"parquet.page.row.count.limit": 2000, "parquet.block.size": 1 << 24}
@@ -73,11 +76,15 @@ class Table:
 
     ``by`` names a column, of the key if there is one. Its hash spreads the rows over buckets, and
     files are sorted by it, so that a load reads only where its own values can lie.
+
+    The changes of a ``bulky`` table come in evenly sized tasks, and call a row 'inserted' only if
+    its key is absent. They are written, and the newest insertions are read, without a shuffle.
     """
 
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     by: str | None = None
+    bulky: bool = False
 
     @property
     def stored_columns(self) -> Mapping[str, str]:
@@ -165,9 +172,10 @@ class Store:
             layer = f"CASE bucket {' '.join(higher)} ELSE {layer} END"
         rows = rows.selectExpr("*", f"{self._bucket(table)} AS bucket", f"{layer} AS layer")
         if table.by:
-            rows = rows.hint("rebalance", "bucket")
+            if due or not table.bulky or self._n_buckets() > _MAX_BUCKETS_PER_TASK:
+                rows = rows.hint("rebalance", "bucket")
             rows = rows.sortWithinPartitions("bucket", "layer", table.by)
-        writer = rows.write.options(**_FINE_GRAINED)
+        writer = rows.write.options(**_FINE_GRAINED, **COMPACT)
         writer.parquet(filesystem.join(self.folder, name), "append", ["bucket", "layer"])
 
     def _due(self, layers: list[_Layer]) -> list[_Layer]:
@@ -180,8 +188,10 @@ class Store:
     def _bucket(self, table: Table) -> str:
         if not table.by:
             return "0"
-        n_buckets = filesystem.read_file(self.spark, self._bucket_file)
-        return f"pmod(xxhash64(CAST({table.by} AS {table.columns[table.by]})), {n_buckets})"
+        return f"pmod(xxhash64(CAST({table.by} AS {table.columns[table.by]})), {self._n_buckets()})"
+
+    def _n_buckets(self) -> int:
+        return int(filesystem.read_file(self.spark, self._bucket_file))
 
     def _layers(self, name: str, buckets: list[int] | None = None) -> dict[int, list[_Layer]]:
         """The committed layers of each bucket that no later one has replaced, oldest first."""
@@ -198,8 +208,16 @@ class Store:
     def _live(
         self, name: str, buckets: list[int] | None = None, wanted: Column | str = "true"
     ) -> DataFrame:
-        table = self._tables[name]
-        rows = self._newest(table, list(self._layers(name, buckets).values()), wanted)
+        table, layers = self._tables[name], list(self._layers(name, buckets).values())
+        last = f"{max(self.commits.names(), default='')}~0"
+        on_top = [stack[-1] for stack in layers if stack[-1].path.endswith(f"={last}")]
+        if table.bulky and table.key and on_top and any(stack[1:] for stack in layers):
+            wanted = F.expr(wanted) if isinstance(wanted, str) else wanted
+            is_new = F.expr(f"layer = '{last}' AND action = 'inserted'")
+            inserted = self._scan(table, on_top).where(wanted & is_new)
+            rows = self._newest(table, layers, wanted & ~is_new).unionByName(inserted)
+        else:
+            rows = self._newest(table, layers, wanted)
         return rows.where("action != 'deleted'") if table.key else rows
 
     def _newest(

@@ -13,6 +13,13 @@ from riskledger.session import run_concurrently
 from riskledger.sources import filesystem
 from riskledger.sources.schemas import SOURCE_COLUMNS, TABLE_COLUMNS, casts
 
+# Parquet options for bulky tables. Version 2 stores rising numbers, like ``seq``, as differences.
+COMPACT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.writer.version": "PARQUET_2_0",
+}
+
 
 class Sources(NamedTuple):
     """The four tables that a ledger is built from."""
@@ -46,7 +53,9 @@ def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     return Sources(*read_tables(spark, data_dir, *SOURCE_COLUMNS))
 
 
-def write_table(rows: DataFrame, path: str, options: Mapping[str, int] | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, options: Mapping[str, int | str] | None = None
+) -> DataFrame:
     """Write the rows as Parquet to a new or empty folder, and return them as read from there."""
     if filesystem.names_in(rows.sparkSession, path):
         raise OutputError(f"{path} is not empty")

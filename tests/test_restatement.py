@@ -129,3 +129,16 @@ def test_a_preview_counts_the_changes_and_stores_nothing(spark, ledger, tmp_path
     ]
     assert_same_rows(ledger.preview(sources_of(spark, late)), expected)
     assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_new_events_are_shuffled_once_and_repeated_ones_count_once(spark, ledger, tmp_path):
+    first = {MASTER: [account(1, 1)], PAYMENTS: [payment(n, 1, 3) for n in range(10)]}
+    late = {PAYMENTS: [payment(n, 1, 3) for n in (9, 63, *range(10, 5000))]}
+    ledger.apply(sources_of(spark, first))
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        ledger.apply(sources_of(spark, late))
+        actions = ledger.read().toArrow()["action"].to_pylist()
+    assert sum(task.rows_shuffled for task in tasks) < 1.5 * 5000
+    assert (actions.count("unchanged"), actions.count("inserted")) == (10, 4990)
+    assert_equals_rebuild(spark, ledger, first, late)
