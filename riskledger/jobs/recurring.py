@@ -18,7 +18,7 @@ from riskledger.session import scratch_folder
 from riskledger.sources.deliveries import ACCEPTED, RECORD_COLUMNS, read_delivery_folder
 from riskledger.sources.schemas import PREDICTION_COLUMNS, SOURCE_COLUMNS
 from riskledger.sources.store import Maintained, Table
-from riskledger.sources.tables import Sources, write_table
+from riskledger.sources.tables import COMPACT, Sources, write_table
 
 _OPENING = "opening"
 
@@ -86,13 +86,12 @@ class ScoredPortfolio(Maintained[Sources | DataFrame]):
             parsed = parse_unseen(self.store, load)
             changes, load = quarantine_changes(parsed), self._as_source_rows(parsed)
         changes |= ledger_changes(self.store, load, self._rules)
-        ledger = self._stored(changes["ledger"])
         last_seqs = union_all(
             rows.selectExpr(f"'{name}' AS source", "max(seq) AS seq")
             for name, rows in zip(SOURCE_COLUMNS, load)
         )
-        predictions = self._rescore(ledger)
-        return changes | {"ledger": ledger, "last_seqs": last_seqs, "predictions": predictions}
+        predictions = self._rescore(changes["ledger"])
+        return changes | {"last_seqs": last_seqs, "predictions": predictions}
 
     def _as_source_rows(self, parsed: DataFrame) -> Sources:
         """The accepted records, with a ``seq`` that goes on from each table's last."""
@@ -112,7 +111,8 @@ class ScoredPortfolio(Maintained[Sources | DataFrame]):
     def _rescore(self, changed: DataFrame) -> DataFrame:
         """The changes to the predictions of the clients whose ledger rows have ``changed``."""
         clients = self._stored(changed.select("id_cliente").distinct())
-        kept = lacking_keys_of(stored_rows_of(self.store, "ledger", clients), changed, *LEDGER_KEY)
+        revised = changed.where("action != 'inserted'")
+        kept = lacking_keys_of(stored_rows_of(self.store, "ledger", clients), revised, *LEDGER_KEY)
         ledger = kept.unionByName(changed.where("action != 'deleted'").drop("action"))
         days = active_days(scoring_rows(named_events(ledger)))
         matrix = feature_matrix_with_digest(days, self._model.scoring_window)
@@ -125,4 +125,4 @@ class ScoredPortfolio(Maintained[Sources | DataFrame]):
         return self._stored(lookup(rescored, previous, "id_cliente"))
 
     def _stored(self, rows: DataFrame) -> DataFrame:
-        return write_table(rows, scratch_folder(self.store.spark))
+        return write_table(rows, scratch_folder(self.store.spark), COMPACT)
