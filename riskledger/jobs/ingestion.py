@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.operators.joins import lacking_keys_of, union_all
-from riskledger.operators.ordering import with_places
+from riskledger.operators.ordering import with_counted_places
 from riskledger.session import run_concurrently, scratch_folder
 from riskledger.sources import deliveries
 from riskledger.sources.csv_files import read_csv_sources
 from riskledger.sources.schemas import SOURCE_COLUMNS
 from riskledger.sources.store import Maintained, Store, Table
-from riskledger.sources.tables import Sources, table_path, write_table
+from riskledger.sources.tables import COMPACT, Sources, table_path, write_table
 
 _RECORD_KEY = {"id_archivo": "bigint", "record_no": "bigint"}
 QUARANTINE_TABLES = {
@@ -42,9 +42,9 @@ def import_csv_sources(
 
     def write(source: tuple[str, DataFrame]) -> DataFrame:
         name, rows = source
-        placed = with_places(rows.selectExpr("*", f"'{name}' AS source"), ["source"], ["seq"])
+        placed = with_counted_places(rows, ["seq.file", "seq.split"], "seq.row")
         numbered = placed.selectExpr("place + 1 AS seq", *SOURCE_COLUMNS[name])
-        return write_table(numbered, table_path(data_dir, name))
+        return write_table(numbered, table_path(data_dir, name), COMPACT)
 
     sources = read_csv_sources(spark, csv_folder, quarantine)
     return Sources(*run_concurrently(spark, write, zip(SOURCE_COLUMNS, sources)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskledger.functions.sql import exprs
 from riskledger.operators.joins import lookup
@@ -17,6 +18,8 @@ from riskledger.session import materialize
 
 BLOCK = "_block"
 
+_COUNTED_BLOCK_BITS = 16
+
 
 def over(by: Sequence[str], order: Sequence[str] = ()) -> str:
     """The OVER clause of a window on the whole group, or up to the current row if ordered."""
@@ -64,6 +67,27 @@ def with_places(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
     return counted.withColumnsRenamed({"_row_before": "place", "_row_total": "group_size"})
 
 
+def with_counted_places(rows: DataFrame, parts: Sequence[str], counter: str) -> DataFrame:
+    """Add each row's ``place``, from 0, in the order of its ``parts`` and then its ``counter``.
+
+    The counter mostly rises by one from row to row of a part, like a line number. In a block where
+    it skips nothing it gives the place by itself, so only the blocks with gaps are shuffled.
+    """
+    block = f"struct({', '.join(parts)}, shiftright({counter}, {_COUNTED_BLOCK_BITS}) AS _stretch)"
+    blocked = rows.selectExpr("*", f"{block} AS _counted", f"{counter} AS _counter")
+    summary = "count(*) AS _size", "min(_counter) AS _first", "max(_counter) AS _last", "0 AS _all"
+    blocks = materialize(blocked.groupBy("_counted").agg(*exprs(*summary)))
+    offsets = materialize(running_totals(blocks, ["_all"], ["_counted"], ["_size"]))
+
+    def placed(which: str, within: str) -> DataFrame:
+        chosen = blocked.join(F.broadcast(offsets.where(which)), "_counted")
+        return chosen.select(*rows.columns, F.expr(f"_size_before + {within} AS place"))
+
+    is_full = "_last - _first + 1 = _size"
+    ranked = f"row_number() {over(['_counted'], ['_counter'])} - 1"
+    return placed(is_full, "(_counter - _first)").unionByName(placed(f"NOT {is_full}", ranked))
+
+
 def with_neighbours(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """Add the ``previous`` value among the rows of a key, and whether the row ``is_last`` of them.
 

@@ -22,7 +22,7 @@ from riskledger.session import run_concurrently, scratch_folder
 from riskledger.sources import filesystem
 from riskledger.sources.csv_ranges import ends_in_quotes, line_end_of, read_records
 from riskledger.sources.schemas import SOURCE_COLUMNS, ddl
-from riskledger.sources.tables import Sources, require_columns, write_table
+from riskledger.sources.tables import COMPACT, Sources, require_columns, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -117,7 +117,7 @@ def load_records(
     for file, layout in layouts.items():
         groups[layout].append(file)
     parsed = union_all(_parse(spark, files, layout, columns) for layout, files in groups.items())
-    records = write_table(parsed, scratch_folder(spark))
+    records = write_table(parsed, scratch_folder(spark), COMPACT)
     rejected = records.where("reason IS NOT NULL").selectExpr(_FILE, "reason", "text")
     faults = rejected.groupBy("reason").agg(*exprs("count(*)", "min(file)")).collect()
     for reason, count, file in faults:
