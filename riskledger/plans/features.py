@@ -20,6 +20,7 @@ from riskledger.functions.sql import array_of, exprs
 from riskledger.operators import timeseries
 from riskledger.plans.daily import DAY_KEY, active_days, latest_window
 from riskledger.plans.populations import scoring_rows, training_rows
+from riskledger.session import partitions_for
 
 # How far ahead of a cut-off a default makes a snapshot a positive case.
 OUTCOME_DAYS = 90
@@ -27,6 +28,9 @@ OUTCOME_DAYS = 90
 # Aggregate over ``bucket_totals``: the largest daily label of the window.
 WINDOW_LABEL = "max(estatus_cli) AS estatus_cli"
 
+# Bytes of source files, times cut-offs, whose snapshots one task sums in a few hundred megabytes.
+SNAPSHOT_BYTES_PER_TASK = 48 << 20
+
 _PER_CLIENT = ("id_cliente",)
 
 
@@ -109,10 +113,14 @@ def snapshots(
 
     ``days`` come from ``source_active_days``. A client appears at a cut-off once they have an
     event and enough history, and until they default. Nothing after a cut-off reaches its features.
+
+    A task keeps totals for every cut-off and bucket of its clients, many times the size of the days
+    that it reads. Spark sizes tasks by what they read, so their number is set here instead.
     """
+    n_tasks = partitions_for(days, SNAPSHOT_BYTES_PER_TASK // max(len(set(cutoffs)), 1))
     end = f"datediff(cutoff, fecha_ingreso) - {window.blackout_days}"
     known = (
-        timeseries.with_spans(days, *DAY_KEY)
+        timeseries.with_spans(days.repartition(n_tasks, "id_cliente"), *DAY_KEY)
         .selectExpr("*", f"explode({array_of(sorted(set(cutoffs)))}) AS cutoff")
         .where(f"dias_desde_ingreso <= {end} AND (default_date IS NULL OR default_date > cutoff)")
         .selectExpr("*", f"if(datediff(default_date, cutoff) <= {outcome_days}, 1, 0) AS defaulted")

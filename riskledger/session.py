@@ -119,6 +119,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def partitions_for(rows: DataFrame, bytes_each: int) -> int:
+    """Enough partitions for every core, and for ``bytes_each`` of the files behind the rows.
+
+    Rows that come from no file get the session's number of shuffle partitions.
+    """
+    spark = rows.sparkSession
+    found = rows._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = (found.apply(number) for number in range(found.size()))
+    sizes = (leaf.stats().sizeInBytes() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    size = sum(size for size in sizes if size < spark._jconf.defaultSizeInBytes())
+    if not size:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, size // bytes_each + 1)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A DataFrame of a few computed rows. Going through Arrow spares it Python workers."""
     schema = StructType.fromDDL(ddl)
