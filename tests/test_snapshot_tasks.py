@@ -34,3 +34,8 @@ def test_the_size_of_the_sources_sets_the_number_of_tasks(spark, days):
     rows = features.snapshots(days, CUTOFFS[:1])
     assert rows.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
     assert_same_rows(rows.select("id_cliente", "pag_gpo_0"), [(c, 100.0) for c in range(50)])
+
+
+def test_the_many_cutoffs_of_a_backtest_get_more_tasks(days):
+    one, three = (features.snapshots(days, CUTOFFS[:n]).rdd.getNumPartitions() for n in (1, 3))
+    assert three > 2.5 * one
