@@ -14,7 +14,6 @@ from riskledger.plans.facts import all_facts, events_of
 from riskledger.plans.ledger import (
     EVENT_KEY,
     POSTED_COLUMNS,
-    build_ledger,
     in_export_order,
     match_events,
     post_events,
@@ -53,7 +52,7 @@ def export_ledger(
     The part files, taken in the order of their numbers, are ordered by client and day.
     """
     layout = ledger_layout(with_label, with_branch)
-    write_csv(in_export_order(build_ledger(sources, rules), layout), path)
+    write_csv(in_export_order(sources, layout, rules), path)
     return read_written_csv(sources.master.sparkSession, path, layout)
 
 

@@ -10,8 +10,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.functions.sql import exprs, literal
-from riskledger.session import fits_broadcast
+from riskledger.functions.sql import array_of, exprs, literal
+from riskledger.session import fits_broadcast, partitions_for
 
 LeftJoin = Literal["left", "left_semi", "left_anti"]
 
@@ -19,6 +19,9 @@ _SALTED_KEYS = 16
 _SAMPLE_SHARE = 0.01
 # Salts land on partitions by chance, so it takes many per partition to fill them evenly.
 _SALTS_PER_PARTITION = 32
+# Of compressed files; a task that sorts their rows needs about twenty times as much.
+_BYTES_PER_RANGE = 1 << 24
+_DRAWS_PER_RANGE = 60
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: LeftJoin = "left") -> DataFrame:
@@ -58,6 +61,39 @@ def salted_lookup(
     return lookup(salted, copied, key, "_salt", how=how).drop("_salt")
 
 
+def ranged_lookup(
+    rows: DataFrame, dimension: DataFrame, key: str, order: Sequence[str]
+) -> DataFrame:
+    """``lookup`` whose partitions are consecutive ranges of ``key``, never null, and ``order``.
+
+    One shuffle then serves the join and a total sort. Rows drawn by hash place the boundaries, so
+    a frequent key fills many ranges, and its dimension row is copied to each.
+    """
+    n_ranges = partitions_for(rows, _BYTES_PER_RANGE)
+    fields = (f"{value} AS _{rank}" for rank, value in enumerate([key, *order]))
+    placed = rows.selectExpr("*", f"struct({', '.join(fields)}) AS _place")
+    drawn = placed.select("_place").orderBy(F.xxhash64("_place")).limit(_DRAWS_PER_RANGE * n_ranges)
+    begins_range = f"i > 0 AND bigint(i) * {n_ranges} % size(places) < {n_ranges}"
+    (chosen,) = (
+        drawn.selectExpr("sort_array(collect_list(_place)) AS places")
+        .selectExpr(f"to_json(filter(places, (place, i) -> {begins_range}))")
+        .first()
+    )
+    kind = f"array<{placed.schema['_place'].dataType.simpleString()}>"
+    bounds = f"from_json({literal(chosen)}, {literal(kind)})"
+    strides = array_of(1 << bit for bit in reversed(range(n_ranges.bit_length())))
+
+    def count_bounds(test: str) -> str:
+        advance = f"if(get({bounds}, _n + _stride - 1){test}, _n + _stride, _n)"
+        return f"aggregate({strides}, 0, (_n, _stride) -> {advance})"
+
+    first, last = (count_bounds(f"._0 {compared} {key}") for compared in ("<", "<="))
+    ranged = placed.selectExpr("* EXCEPT (_place)", f"{count_bounds(' <= _place')} AS _range")
+    copied = dimension.selectExpr("*", f"explode(sequence({first}, {last})) AS _range")
+    left, right = (side.repartitionById(n_ranges, "_range") for side in (ranged, copied))
+    return left.join(right.hint("shuffle_hash"), ["_range", key], "left").drop("_range")
+
+
 def having_keys_of(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     return lookup(rows, others.select(*keys).distinct(), *keys, how="left_semi")

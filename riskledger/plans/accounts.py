@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from riskledger.config import DEFAULT_RULES, DELINQUENT, GOOD, UNDETERMINED, Rul
 from riskledger.functions.dates import parse_date
 from riskledger.functions.schedules import collect_schedule, searchable, value_as_of
 from riskledger.functions.sql import exprs, literal, one_of
-from riskledger.operators.joins import salted_lookup
+from riskledger.operators.joins import ranged_lookup, salted_lookup
 from riskledger.plans.facts import change_facts
 
 # The credit limit on the date of a row that has been joined to its account.
@@ -48,13 +50,17 @@ def with_client(facts: DataFrame, clients: DataFrame, origin: DataFrame | None =
 
 
 def rows_since_enrolment(
-    rows: DataFrame, clients: DataFrame, origin: DataFrame | None = None
+    rows: DataFrame, clients: DataFrame, origin: DataFrame | None = None, order: Sequence[str] = ()
 ) -> DataFrame:
     """Attach the client to dated rows, number their days and drop those before enrolment.
 
-    Rows of unknown clients and rows without a valid date drop out too.
+    Rows of unknown clients and rows without a valid date drop out too. With an ``order``, the
+    partitions are consecutive ranges of the client and that order.
     """
-    return _from_day_zero(with_client(rows.where("id_cliente IS NOT NULL"), clients, origin))
+    known = rows.where("id_cliente IS NOT NULL")
+    if order:
+        return _from_day_zero(ranged_lookup(known, clients, "id_cliente", order))
+    return _from_day_zero(with_client(known, clients, origin))
 
 
 def days_since_enrolment(days: DataFrame, clients: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,15 +24,19 @@ from riskledger.sources.tables import Sources
 EVENT_KEY = {"source": "string", "seq": "bigint"}
 POSTED_COLUMNS = {**EVENT_KEY, **LEDGER_COLUMNS}
 
-_SOURCE_RANK = f"array_position({array_of(FACT_TABLES)}, source) AS source_rank"
+_RANK = f"array_position({array_of(FACT_TABLES)}, source)"
+_SOURCE_RANK = f"{_RANK} AS source_rank"
 _EVENT_ORDER = ("dias_desde_ingreso", "source_rank", "seq")
 
 
 def post_events(
-    events: DataFrame, accounts: DataFrame, origin: DataFrame | None = None
+    events: DataFrame,
+    accounts: DataFrame,
+    origin: DataFrame | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Turn dated events, of a batch or a stream, into ledger rows with one join to the accounts."""
-    posted = rows_since_enrolment(events, accounts, origin)
+    posted = rows_since_enrolment(events, accounts, origin, order)
     return posted.selectExpr("*", f"{LIMIT_IN_FORCE} AS limite").selectExpr(*POSTED_COLUMNS)
 
 
@@ -53,22 +57,27 @@ def match_events(
     )
 
 
-def build_ledger(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def build_ledger(
+    sources: Sources, rules: Rules = DEFAULT_RULES, order: Sequence[str] = ()
+) -> DataFrame:
     """One row per event, repeats and nulls included, keyed by the source row it came from."""
     accounts = build_accounts(sources.master, sources.changes, rules)
     facts = all_facts(sources, rules)
-    return post_events(events_of(facts), accounts, origin=facts)
+    return post_events(events_of(facts), accounts, origin=facts, order=order)
 
 
-def in_export_order(ledger: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The given columns, ordered by client, day, source table and file order.
+def in_export_order(
+    sources: Sources, columns: Iterable[str], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The given columns of the ledger, ordered by client, day, source table and file order.
 
-    The sort key is unique, so a hot client's rows spread over as many partitions as they fill.
+    Events meet their accounts in ranges of that order, so they are shuffled only once. The sort
+    key is unique, so a hot client's rows spread over as many partitions as they fill.
     """
-    columns = list(columns)
     return (
-        ledger.selectExpr(*columns, _SOURCE_RANK, "seq")
-        .orderBy("id_cliente", *_EVENT_ORDER)
+        build_ledger(sources, rules, order=("fecha", _RANK, "seq"))
+        .selectExpr("*", _SOURCE_RANK)
+        .sortWithinPartitions("id_cliente", *_EVENT_ORDER)
         .selectExpr(*columns)
     )
 
