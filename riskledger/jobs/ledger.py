@@ -46,13 +46,14 @@ def export_ledger(
     with_label: bool = True,
     with_branch: bool = True,
     rules: Rules = DEFAULT_RULES,
+    compressed: bool = False,
 ) -> DataFrame:
     """Replace ``path`` with the sources' ledger as headered CSV, and return it as read from there.
 
     The part files, taken in the order of their numbers, are ordered by client and day.
     """
     layout = ledger_layout(with_label, with_branch)
-    write_csv(in_export_order(sources, layout, rules), path)
+    write_csv(in_export_order(sources, layout, rules), path, compressed=compressed)
     return read_written_csv(sources.master.sparkSession, path, layout)
 
 

@@ -86,6 +86,7 @@ def first_run(
     The three stages are stored as ``ledger``, ``model`` and ``predictions`` under ``folder``.
     Started again, the run keeps the stages that finished and goes on from the first that did not.
     Finished stages are not checked against the arguments; other settings need another folder.
+    The ledger, which only later stages read, is gzipped CSV.
     """
     require_valid_threshold(threshold)
     spark = sources.master.sparkSession
@@ -100,7 +101,7 @@ def first_run(
     logger.info("%d of the 3 stages in %s are finished", n_finished, folder)
 
     if n_finished < 1:
-        export_ledger(sources, ledger_path, rules=rules)
+        export_ledger(sources, ledger_path, rules=rules, compressed=True)
     ledger = read_written_csv(spark, ledger_path, LEDGER_COLUMNS)
     if n_finished < 2:
         train_with_setting(without_blanks(ledger), model_folder, window, setting)

@@ -39,6 +39,8 @@ _PARSING = {**_DIALECT, "columnNameOfCorruptRecord": "_uneven"}
 # A written file is read back by one task, as it may hold quoted line breaks.
 _RECORDS_PER_FILE = 4_000_000
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # What Spark leaves beside its part files.
 _BOOKKEEPING = "_SUCCESS,_temporary,__magic*,.spark-staging-*,.*.crc"
 
@@ -58,17 +60,20 @@ class CsvLayout(NamedTuple):
     line_end: str | None
 
 
-def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
+def write_csv(
+    rows: DataFrame, path: str, folder_per: str | None = None, compressed: bool = False
+) -> None:
     """Write headered CSV parts in place of an earlier export at ``path``.
 
     A path that holds anything but Spark's CSV part files is refused. With ``folder_per``, each
-    value of that column gets a folder, and only those written are replaced.
+    value of that column gets a folder, and only those written are replaced. ``compressed`` parts
+    are gzip files, which ``read_written_csv`` takes as well.
     """
     own_entries = f"{folder_per}=*" if folder_per else "part-*.csv*"
     if not filesystem.holds_only(rows.sparkSession, path, f"{{{own_entries},{_BOOKKEEPING}}}"):
         raise OutputError(f"{path} holds something other than an earlier export")
     options = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": _RECORDS_PER_FILE}
-    writer = rows.write.mode("overwrite").options(**options)
+    writer = rows.write.mode("overwrite").options(**options, **(_GZIP if compressed else {}))
     if folder_per:
         writer = writer.partitionBy(folder_per).option("partitionOverwriteMode", "dynamic")
     writer.csv(path)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from riskledger.errors import TrainingError
 from riskledger.jobs.ledger import export_ledger
-from riskledger.sources.schemas import MASTER, PAYMENTS
-from tests.support import read_csv_parts, sources_of, spark_settings, task_metrics
+from riskledger.jobs.scoring import first_run
+from riskledger.sources.csv_files import read_written_csv
+from riskledger.sources.schemas import LEDGER_COLUMNS, MASTER, PAYMENTS
+from tests.support import assert_same_rows, read_csv_parts, sources_of, spark_settings, task_metrics
 
 TABLES = {
     MASTER: [(c, c, "2024-01-01", "ACTIVO", 700, "N") for c in range(40)],
@@ -25,3 +28,13 @@ def test_one_shuffle_joins_orders_and_spreads_a_hot_client(spark, tmp_path, broa
     stages = {task.stage for task in tasks}
     shuffled = [sum(t.rows_shuffled for t in tasks if t.stage == stage) for stage in stages]
     assert sum(n_rows >= len(found) for n_rows in shuffled) == 1
+
+
+def test_a_first_run_stores_the_same_ledger_in_far_fewer_bytes(spark, tmp_path):
+    sources, folders = sources_of(spark, TABLES), (tmp_path / "ledger", tmp_path / "plain")
+    with pytest.raises(TrainingError):
+        first_run(sources, str(tmp_path))
+    staged = read_written_csv(spark, str(folders[0]), LEDGER_COLUMNS)
+    assert_same_rows(staged, export_ledger(sources, str(folders[1])))
+    small, plain = (sum(part.stat().st_size for part in f.glob("part-*")) for f in folders)
+    assert small < plain / 3
