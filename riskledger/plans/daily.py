@@ -1,8 +1,8 @@
 """Each client's history by day.
 
 Everything starts from *active days*: one row per client and day with an event, holding a sum per
-event type and the day's limit and label. That aggregate is computed map-side first and keyed by
-day as well as client, so from there on a client with a third of all events is no larger than
+event type and the day's limit and label. That aggregate is keyed by day as well as client, so a
+client with a third of all events is summed by many tasks, and from there on is no larger than
 any other client who was active every day.
 """
 
@@ -24,8 +24,12 @@ from riskledger.operators import timeseries
 from riskledger.plans.accounts import LIMIT_IN_FORCE, build_accounts, days_since_enrolment
 from riskledger.plans.facts import all_facts, events_of, sum_by_event
 from riskledger.plans.populations import NAMED
+from riskledger.session import partitions_for
 from riskledger.sources.tables import Sources
 
+# Bytes of source files whose days one task sums, or sorts, in a few hundred megabytes.
+SOURCE_BYTES_PER_TASK = 6 << 20
+
 DAY_KEY = ("id_cliente", "dias_desde_ingreso")
 ACTIVE_DAY_COLUMNS = {
     "id_cliente": "bigint",
@@ -63,12 +67,21 @@ def source_active_days(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFr
 
     Limit and label depend on client and date alone, so the events are summed first and only the
     daily rows are joined to the accounts.
+
+    In memory the days take some twenty times the bytes of their files, so the number of tasks
+    follows the size of the sources. Events are dealt out before they are summed, as a task that
+    reads them may be given a row group of any size.
     """
     events = events_of(all_facts(sources, rules)).where("monto IS NOT NULL")
+    n_tasks = max(partitions_for(rows, SOURCE_BYTES_PER_TASK) for rows in (events, sources.master))
+    key = ("id_cliente", "fecha")
     is_active = f"bool_or({NAMED}) AS is_active"
-    days = sum_by_event(events, ["id_cliente", "fecha"], EVENT_MEASURES, is_active)
-    accounts = build_accounts(sources.master, sources.changes, rules)
-    placed = days_since_enrolment(days.where("is_active"), accounts)
+    days = sum_by_event(events.repartition(n_tasks, *key), key, EVENT_MEASURES, is_active)
+    # The accounts keep the master's partitions, and the join takes its number of tasks from them.
+    master = sources.master.repartition(n_tasks, "id_cliente")
+    accounts = build_accounts(master, sources.changes, rules)
+    active = days.where("is_active").repartition(n_tasks, "id_cliente")
+    placed = days_since_enrolment(active, accounts)
     return placed.selectExpr(
         *DAY_KEY,
         *EVENT_MEASURES,

@@ -139,6 +139,7 @@ class Task(NamedTuple):
     rows_written: int
     rows_shuffled: int
     bytes_shuffled: int
+    peak_memory: int
 
 
 @contextmanager
@@ -170,6 +171,7 @@ def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
                     measured["Output Metrics"]["Records Written"],
                     shuffle["Shuffle Records Written"],
                     shuffle["Shuffle Bytes Written"],
+                    measured["Peak Execution Memory"],
                 )
             )
 

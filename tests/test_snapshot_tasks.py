@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import product
 from unittest import mock
 
 import pytest
 
-from riskledger.plans import features
+from riskledger.plans import daily, features
 from riskledger.plans.daily import source_active_days
 from riskledger.sources.schemas import MASTER, PAYMENTS
 from riskledger.sources.tables import read_sources
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, spark_settings, task_metrics, write_tables
 
 CUTOFFS = [date(2024, 3, 31), date(2024, 4, 30), date(2024, 5, 31)]
 
@@ -39,3 +40,35 @@ def test_the_size_of_the_sources_sets_the_number_of_tasks(spark, days):
 def test_the_many_cutoffs_of_a_backtest_get_more_tasks(days):
     one, three = (features.snapshots(days, CUTOFFS[:n]).rdd.getNumPartitions() for n in (1, 3))
     assert three > 2.5 * one
+
+
+def test_no_task_needs_more_memory_for_six_times_the_clients(spark, tmp_path):
+    dates = [f"2024-03-{day:02}" for day in range(2, 32)]
+
+    def write_portfolio(n_clients: int) -> int:
+        paid = enumerate(product(range(n_clients), dates))
+        tables = {
+            MASTER: [(c, c, "2024-01-01", "ACTIVO", 700, "N") for c in range(n_clients)],
+            PAYMENTS: [(n, client, day, "PAG", 1) for n, (client, day) in paid],
+        }
+        folder = tmp_path / str(n_clients)
+        folder.mkdir()
+        write_tables(folder, tables)
+        return (folder / f"{PAYMENTS}.parquet").stat().st_size
+
+    def peak_memory(n_clients: int) -> int:
+        folder = tmp_path / str(n_clients)
+        rows = features.snapshots(source_active_days(read_sources(spark, str(folder))), CUTOFFS[:1])
+        with task_metrics(spark, folder / "log") as tasks:
+            found = rows.toArrow().select(["id_cliente", "pag_gpo_0", "limite_gpo_4"])
+        assert_same_rows(found, [(c, 6.0, 700.0) for c in range(n_clients)])
+        return max(task.peak_memory for task in tasks)
+
+    share = write_portfolio(1500) // spark.sparkContext.defaultParallelism
+    write_portfolio(9000)
+    with (
+        mock.patch.object(daily, "SOURCE_BYTES_PER_TASK", share),
+        mock.patch.object(features, "SNAPSHOT_BYTES_PER_TASK", share),
+        spark_settings(spark, {"spark.sql.shuffle.partitions": "2"}),
+    ):
+        assert peak_memory(9000) < 1.5 * peak_memory(1500)
