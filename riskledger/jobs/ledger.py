@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskledger.config import DEFAULT_RULES, MONEY, Rules
 from riskledger.functions.sql import exprs, literal
-from riskledger.operators.joins import changed_rows, lookup, salted_lookup, union_all
+from riskledger.operators.joins import ROW_COUNT, changed_rows, lookup, salted_lookup, union_all
 from riskledger.operators.key_filter import key_filter
 from riskledger.plans.accounts import build_accounts, with_client
 from riskledger.plans.facts import all_facts, events_of
@@ -23,7 +23,7 @@ from riskledger.plans.restatement import IS_STALE, changes_per_client, stale_per
 from riskledger.session import in_session, private_session, scratch_folder
 from riskledger.sources.csv_files import read_written_csv, write_csv
 from riskledger.sources.schemas import CHANGES, MASTER, TABLE_COLUMNS, ledger_layout
-from riskledger.sources.store import Maintained, Store, Table
+from riskledger.sources.store import Maintained, Store, Table, Vicinity
 from riskledger.sources.tables import COMPACT, Sources, write_table
 
 LEDGER_KEY = ("id_cliente", *EVENT_KEY)
@@ -82,7 +82,9 @@ class LedgerStore(Maintained[Sources]):
         """What ``load`` would do to each client's ledger rows, and why, without applying it."""
         if self.store.commits.names():
             self._require_same_settings()
-        accounts, stale = _compare_accounts(self.store, load, _clients_in(load), self._rules)
+        clients = _clients_in(load)
+        near = self.store.vicinity(MASTER, clients)
+        accounts, stale = _compare_accounts(self.store, load, clients, near, self._rules)
         events = events_of(all_facts(load, self._rules))
         return changes_per_client(_restate(self.store, events, accounts, stale), stale)
 
@@ -95,14 +97,16 @@ def ledger_changes(store: Store, load: Sources, rules: Rules) -> dict[str, DataF
 
     The load's events are shuffled once, to meet their accounts, and both tables of events are read
     from that result. Only events that may have come before are compared with the stored ledger.
+    One count of the load's rows per client tells both what to read and which clients to spread.
     """
     facts = all_facts(load, rules)
     events = events_of(facts)
     if store.commits.names():
         clients = _clients_in(load)
-        accounts, stale = _compare_accounts(store, load, clients, rules)
-        matched = _staged(match_events(events, accounts, origin=facts))
-        is_new = _is_new(matched, store.read("events", near=clients))
+        near = store.vicinity(MASTER, clients)
+        accounts, stale = _compare_accounts(store, load, clients, near, rules)
+        matched = _staged(match_events(events, accounts, origin=clients))
+        is_new = _is_new(matched, store.read("events", near))
         doubtful = matched.where(f"NOT {is_new}").select(events.columns)
         restated = _staged(_restate(store, doubtful, accounts, stale))
         ledger = _inserted(matched.where(is_new)).unionByName(restated)
@@ -114,27 +118,41 @@ def ledger_changes(store: Store, load: Sources, rules: Rules) -> dict[str, DataF
     return {MASTER: load.master, CHANGES: load.changes, "events": events, "ledger": ledger}
 
 
-def stored_rows_of(store: Store, name: str, clients: DataFrame) -> DataFrame:
-    """The rows of distinct ``clients`` in a ledger table, where one may hold any share of them."""
-    rows = store.read(name, near=clients)
-    return salted_lookup(rows, clients, "id_cliente", spread_by="seq", how="left_semi")
+def stored_rows_of(
+    store: Store, name: str, clients: DataFrame, near: Vicinity | None = None
+) -> DataFrame:
+    """The rows of distinct ``clients`` in a ledger table, where one may hold any share of them.
+
+    ``near`` is the clients' vicinity, if that is known already.
+    """
+    rows, ids = store.read(name, near or clients), clients.select("id_cliente")
+    return salted_lookup(rows, ids, "id_cliente", spread_by="seq", how="left_semi")
 
 
 def _is_new(events: DataFrame, stored: DataFrame) -> str:
     """A condition met only by events that are not ``stored`` and that come once.
 
     Their ``seq`` lies above all of their source's that are stored or repeated. Repeats show in a
-    bitmap of each 64 numbers, which has fewer bits set than it has events.
+    bitmap of each 64 numbers, which has fewer bits set than it has events. If all events are new,
+    as is usual, the condition is a constant, so that Spark does not scan them for the others.
     """
     bits = "bit_count(bit_or(shiftleft(1L, int(seq & 63))))"
     numbers = events.selectExpr("source", "bigint(seq) AS seq")
     words = numbers.groupBy("source", F.expr("shiftright(seq, 6)")).agg(
-        *exprs("max(seq) AS seq", f"count(seq) > {bits} AS has_repeats")
+        *exprs("min(seq) AS lowest", f"if(count(seq) > {bits}, max(seq), NULL) AS known")
     )
-    known = union_all(rows.select(*EVENT_KEY) for rows in (stored, words.where("has_repeats")))
+    seen = [
+        stored.selectExpr("source", "seq AS known"),
+        words.selectExpr("source", "known", "lowest", "lowest IS NULL AS lacks_seq"),
+    ]
+    summary = exprs("max(known)", "bool_or(lacks_seq) OR min(lowest) <= max(known) AS in_doubt")
+    per_source = union_all(seen).groupBy("source").agg(*summary).collect()
+    if not any(row.in_doubt for row in per_source):
+        return "true"
     above = (
         f"(source != {literal(source)} OR seq > {seq}L)"
-        for source, seq in known.dropna().groupBy("source").max("seq").collect()
+        for source, seq, _ in per_source
+        if seq is not None
     )
     return f"({' AND '.join(['seq IS NOT NULL', *above])})"
 
@@ -144,10 +162,10 @@ def _inserted(matched: DataFrame) -> DataFrame:
 
 
 def _compare_accounts(
-    store: Store, load: Sources, clients: DataFrame, rules: Rules
+    store: Store, load: Sources, clients: DataFrame, near: Vicinity | None, rules: Rules
 ) -> tuple[DataFrame, DataFrame]:
     """The accounts of the load's clients as it leaves them, and their ``stale_periods``."""
-    master, changes = (stored_rows_of(store, name, clients) for name in (MASTER, CHANGES))
+    master, changes = (stored_rows_of(store, name, clients, near) for name in (MASTER, CHANGES))
     accounts = _stored(
         build_accounts(
             master.unionByName(load.master.select(master.columns)),
@@ -165,9 +183,10 @@ def _restate(store: Store, events: DataFrame, accounts: DataFrame, stale: DataFr
     scanned. What is shuffled thus follows the size of the change, not of the history.
     """
     affected = _stored(_stale_events(store, stale).unionByName(events).distinct())
-    posted = store.read("ledger", near=affected, where=key_filter(affected, "seq", "bigint"))
+    clients = _clients_of(affected)
+    posted = store.read("ledger", near=clients, where=key_filter(affected, "seq", "bigint"))
     before = lookup(posted, affected.select(*EVENT_KEY), *EVENT_KEY, how="left_semi")
-    return changed_rows(before, post_events(affected, accounts), *LEDGER_KEY)
+    return changed_rows(before, post_events(affected, accounts, origin=clients), *LEDGER_KEY)
 
 
 def _stale_events(store: Store, stale: DataFrame) -> DataFrame:
@@ -182,7 +201,7 @@ def _clients_in(load: Sources) -> DataFrame:
 
 
 def _clients_of(rows: DataFrame) -> DataFrame:
-    return _stored(rows.select("id_cliente").distinct())
+    return _stored(rows.groupBy("id_cliente").agg(*exprs(f"count(*) AS {ROW_COUNT}")))
 
 
 def _stored(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from riskledger.session import fits_broadcast, partitions_for
 
 LeftJoin = Literal["left", "left_semi", "left_anti"]
 
+ROW_COUNT = "_n_rows"
+
 _SALTED_KEYS = 16
 _SAMPLE_SHARE = 0.01
 # Salts land on partitions by chance, so it takes many per partition to fill them evenly.
@@ -51,7 +53,8 @@ def salted_lookup(
     A dimension that fits is broadcast, and the rows stay where they are. Otherwise a sample finds
     the most frequent keys. Their rows are salted in proportion to their share, and their dimension
     rows are copied to each salt. The sample decides only where rows are joined, never the result.
-    It is drawn from the key column of ``origin``, if the rows are costly to derive from that.
+    It is drawn from the key column of ``origin``, if the rows are costly to derive from that. An
+    ``origin`` that already has a row per key, with its ``ROW_COUNT``, needs no sample.
     """
     if fits_broadcast(dimension):
         return lookup(rows, F.broadcast(dimension), key, how=how)
@@ -145,9 +148,14 @@ def merged_rows(
 def _salts_by_share(rows: DataFrame, key: str) -> str:
     """The number of salts of a row's key. Null keys, which rarely have a match, get the most."""
     most = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = rows.select(key).sample(_SAMPLE_SHARE, seed=0).dropna().rollup(key).count()
-    counts = dict(sampled.orderBy("count", ascending=False).take(_SALTED_KEYS + 1))
-    total = counts.pop(None, 0)
+    if ROW_COUNT in rows.columns:
+        counted = rows.select(key, ROW_COUNT).dropna()
+        counts = dict(counted.orderBy(ROW_COUNT, ascending=False).take(_SALTED_KEYS))
+        (total,) = counted.selectExpr(f"sum({ROW_COUNT})").first()
+    else:
+        sampled = rows.select(key).sample(_SAMPLE_SHARE, seed=0).dropna().rollup(key).count()
+        counts = dict(sampled.orderBy("count", ascending=False).take(_SALTED_KEYS + 1))
+        total = counts.pop(None, 0)
     frequent = " ".join(
         f"WHEN {key} = {literal(value)} THEN {math.ceil(most * count / total)}"
         for value, count in counts.items()
