point_in_time_features: build the days for the snapshots that use them

Symptom: The snapshots of 0.07 GB of sources wrote and read 404 MB of shuffle data.
Evidence: The days were built without regard to the cut-offs. A third of the events, dated after the last one, went through every shuffle, and the joined days (154 MB) were shuffled by client again only to change the number of tasks.
Fix: Drop later events as they are scanned, and give the join to the accounts the partitions of the snapshots, so that one task does both. The join is now a hash join, which spares that task a sort, and the task count still follows the size of the sources.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1100 -> 974 s, shuffle 4.13 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.89 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 340 -> 352 MB; at 6 GB of input CPU 4704 -> 4021 s, shuffle 25.83 -> 11.59 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 5.37 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 981 -> 945 s, shuffle 3.39 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.85 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 332 -> 352 MB.

@@ -13,7 +13,7 @@ from riskledger.functions.numeric import fingerprint
 from riskledger.functions.sql import exprs
 from riskledger.operators.joins import changed_rows, having_keys_of, lookup
 from riskledger.plans import daily
-from riskledger.plans.features import feature_matrix_with_digest, snapshots
+from riskledger.plans.features import feature_matrix_with_digest, source_snapshots
 from riskledger.plans.populations import training_rows
 from riskledger.session import materialize, scratch_folder
 from riskledger.sources import filesystem
@@ -78,7 +78,7 @@ def write_snapshots(
 
     Each given cut-off replaces its own snapshot, even with an empty one, and no other.
     """
-    rows = snapshots(daily.source_active_days(sources, rules), cutoffs, window)
+    rows = source_snapshots(sources, cutoffs, window, rules)
     written = Observation()
     writer = rows.observe(written, *exprs("collect_set(string(cutoff)) AS cutoffs")).write
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", "cutoff")

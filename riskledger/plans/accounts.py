@@ -63,14 +63,15 @@ def rows_since_enrolment(
     return _from_day_zero(with_client(known, clients, origin))
 
 
-def days_since_enrolment(days: DataFrame, clients: DataFrame) -> DataFrame:
+def days_since_enrolment(days: DataFrame, clients: DataFrame, join: str = "merge") -> DataFrame:
     """``rows_since_enrolment`` for input already reduced to a row per client and date.
 
     No client is hot any more, and the steps that follow work client by client. A merge join
-    shares its one shuffle with them and with the aggregate that made ``clients``.
+    shares its one shuffle with them and with the aggregate that made ``clients``. So does the
+    ``join`` 'shuffle_hash', which sorts nothing but needs a bound on the clients of one task.
     """
     known = days.where("id_cliente IS NOT NULL")
-    return _from_day_zero(known.join(clients.hint("merge"), "id_cliente", "left"))
+    return _from_day_zero(known.join(clients.hint(join), "id_cliente", "left"))
 
 
 def change_days(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -8,6 +8,8 @@ any other client who was active every day.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from riskledger.config import (
@@ -19,7 +21,7 @@ from riskledger.config import (
     FeatureWindow,
     Rules,
 )
-from riskledger.functions.sql import exprs
+from riskledger.functions.sql import exprs, literal
 from riskledger.operators import timeseries
 from riskledger.plans.accounts import LIMIT_IN_FORCE, build_accounts, days_since_enrolment
 from riskledger.plans.facts import all_facts, events_of, sum_by_event
@@ -62,7 +64,12 @@ def merge_active_days(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second).groupBy(*DAY_KEY).agg(*exprs(*sums, *_DAY_STATE))
 
 
-def source_active_days(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def source_active_days(
+    sources: Sources,
+    rules: Rules = DEFAULT_RULES,
+    until: date | None = None,
+    client_tasks: int | None = None,
+) -> DataFrame:
     """The active days of the sources' ledger, with the client's enrolment and ``default_date``.
 
     Limit and label depend on client and date alone, so the events are summed first and only the
@@ -71,17 +78,22 @@ def source_active_days(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFr
     In memory the days take some twenty times the bytes of their files, so the number of tasks
     follows the size of the sources. Events are dealt out before they are summed, as a task that
     reads them may be given a row group of any size.
+
+    Days after ``until`` are left out, while the accounts still rest on the whole log. The result is
+    partitioned by client, into ``client_tasks`` if a later step needs a number of its own.
     """
     events = events_of(all_facts(sources, rules)).where("monto IS NOT NULL")
+    if until:
+        events = events.where(f"fecha <= {literal(until)}")
     n_tasks = max(partitions_for(rows, SOURCE_BYTES_PER_TASK) for rows in (events, sources.master))
     key = ("id_cliente", "fecha")
     is_active = f"bool_or({NAMED}) AS is_active"
     days = sum_by_event(events.repartition(n_tasks, *key), key, EVENT_MEASURES, is_active)
     # The accounts keep the master's partitions, and the join takes its number of tasks from them.
-    master = sources.master.repartition(n_tasks, "id_cliente")
+    master = sources.master.repartition(client_tasks or n_tasks, "id_cliente")
     accounts = build_accounts(master, sources.changes, rules)
-    active = days.where("is_active").repartition(n_tasks, "id_cliente")
-    placed = days_since_enrolment(active, accounts)
+    active = days.where("is_active").repartition(client_tasks or n_tasks, "id_cliente")
+    placed = days_since_enrolment(active, accounts, join="shuffle_hash")
     return placed.selectExpr(
         *DAY_KEY,
         *EVENT_MEASURES,

@@ -8,19 +8,29 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from riskledger.config import (
+    DEFAULT_RULES,
     DELINQUENT,
     EVENT_MEASURES,
     MONEY_SUM,
     SCORING_WINDOW,
     TRAINING_WINDOW,
     FeatureWindow,
+    Rules,
     feature_name,
 )
 from riskledger.functions.sql import array_of, exprs
 from riskledger.operators import timeseries
-from riskledger.plans.daily import DAY_KEY, active_days, latest_window
+from riskledger.operators.joins import union_all
+from riskledger.plans.daily import (
+    DAY_KEY,
+    SOURCE_BYTES_PER_TASK,
+    active_days,
+    latest_window,
+    source_active_days,
+)
 from riskledger.plans.populations import scoring_rows, training_rows
 from riskledger.session import partitions_for
+from riskledger.sources.tables import Sources
 
 # How far ahead of a cut-off a default makes a snapshot a positive case.
 OUTCOME_DAYS = 90
@@ -108,6 +118,7 @@ def snapshots(
     cutoffs: Sequence[date],
     window: FeatureWindow = SCORING_WINDOW,
     outcome_days: int = OUTCOME_DAYS,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Features as they stood at each cut-off, and whether the client ``defaulted`` soon after.
 
@@ -116,8 +127,9 @@ def snapshots(
 
     A task keeps totals for every cut-off and bucket of its clients, many times the size of the days
     that it reads. Spark sizes tasks by what they read, so their number is set here instead.
+    Days that already lie in ``n_tasks`` partitions by client are not shuffled again.
     """
-    n_tasks = partitions_for(days, SNAPSHOT_BYTES_PER_TASK // max(len(set(cutoffs)), 1))
+    n_tasks = n_tasks or _snapshot_tasks(days, cutoffs)
     end = f"datediff(cutoff, fecha_ingreso) - {window.blackout_days}"
     known = (
         timeseries.with_spans(days.repartition(n_tasks, "id_cliente"), *DAY_KEY)
@@ -131,6 +143,23 @@ def snapshots(
     return matrix.selectExpr("* EXCEPT (defaulted)", "defaulted")
 
 
+def source_snapshots(
+    sources: Sources,
+    cutoffs: Sequence[date],
+    window: FeatureWindow = SCORING_WINDOW,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """``snapshots`` of the sources, from only the days up to the last cut-off.
+
+    The task that joins a client's days to their account also sums their snapshots, which spares a
+    shuffle. It holds the data of both steps, so there are as many tasks as both need together.
+    """
+    files = union_all(rows.select("id_cliente") for rows in sources)
+    n_tasks = partitions_for(files, SOURCE_BYTES_PER_TASK) + _snapshot_tasks(files, cutoffs)
+    days = source_active_days(sources, rules, max(cutoffs, default=None), n_tasks)
+    return snapshots(days, cutoffs, window, n_tasks=n_tasks)
+
+
 def label_leakage(days: DataFrame, window_days: int = SCORING_WINDOW.window_days) -> DataFrame:
     """How many window days of each delinquent client fall on or after their default.
 
@@ -155,5 +184,9 @@ def label_leakage(days: DataFrame, window_days: int = SCORING_WINDOW.window_days
     )
 
 
+def _snapshot_tasks(rows: DataFrame, cutoffs: Sequence[date]) -> int:
+    return partitions_for(rows, SNAPSHOT_BYTES_PER_TASK // max(len(set(cutoffs)), 1))
+
+
 def _mean_limit(window: FeatureWindow) -> str:
     return f"double(limit_days) / {window.bucket_days}"

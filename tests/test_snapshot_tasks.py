@@ -8,11 +8,12 @@ from unittest import mock
 
 import pytest
 
+from riskledger.jobs.features import write_snapshots
 from riskledger.plans import daily, features
 from riskledger.plans.daily import source_active_days
-from riskledger.sources.schemas import MASTER, PAYMENTS
+from riskledger.sources.schemas import CHANGES, MASTER, PAYMENTS
 from riskledger.sources.tables import read_sources
-from tests.support import assert_same_rows, spark_settings, task_metrics, write_tables
+from tests.support import assert_same_rows, sources_of, spark_settings, task_metrics, write_tables
 
 CUTOFFS = [date(2024, 3, 31), date(2024, 4, 30), date(2024, 5, 31)]
 
@@ -72,3 +73,56 @@ def test_no_task_needs_more_memory_for_six_times_the_clients(spark, tmp_path):
         spark_settings(spark, {"spark.sql.shuffle.partitions": "2"}),
     ):
         assert peak_memory(9000) < 1.5 * peak_memory(1500)
+
+
+@pytest.mark.parametrize("n_partitions", ["2", "200"])
+def test_days_up_to_the_last_cutoff_are_shuffled_twice_and_later_ones_never(
+    spark, tmp_path, n_partitions
+):
+    dates = [f"2024-{month:02}-{day:02}" for month in (3, 6) for day in range(1, 31)]
+    paid = enumerate(product(range(100), dates))
+    tables = {
+        MASTER: [(c, c, "2024-01-01", "ACTIVO", 700, "N") for c in range(100)],
+        PAYMENTS: [(n, client, day, "PAG", 1) for n, (client, day) in paid],
+    }
+    sources = read_sources(spark, write_tables(tmp_path, tables))
+    settings = spark_settings(spark, {"spark.sql.shuffle.partitions": n_partitions})
+    with settings, task_metrics(spark, tmp_path / "log") as tasks:
+        stored = write_snapshots(sources, CUTOFFS[:1], str(tmp_path / "snapshots"))
+    assert_same_rows(stored.select("id_cliente", "pag_gpo_0"), [(c, 5.0) for c in range(100)])
+    assert sum(task.rows_shuffled for task in tasks) < 2.5 * 100 * 30
+
+
+def test_the_number_of_tasks_that_join_and_sum_follows_the_sources(spark, tmp_path):
+    tables = {PAYMENTS: [(n, n % 50, "2024-03-31", "PAG", 1) for n in range(5000)]}
+    sources = read_sources(spark, write_tables(tmp_path, tables | {MASTER: [(1, 1, *[None] * 4)]}))
+    share = (tmp_path / f"{PAYMENTS}.parquet").stat().st_size // 20
+    with mock.patch.multiple(features, SOURCE_BYTES_PER_TASK=share, SNAPSHOT_BYTES_PER_TASK=share):
+        assert features.source_snapshots(sources, CUTOFFS).rdd.getNumPartitions() >= 20 + 3 * 20
+
+
+def test_odd_and_later_rows_count_as_they_do_among_all_days(spark):
+    master = [(c, c, "2024-01-01", "ACTIVO", 700, "N") for c in (1, 2, 3)]
+    tables = {
+        MASTER: [*master, (4, 2, "2024-02-01", None, None, None), (5, None, *master[0][2:])],
+        CHANGES: [
+            (1, 1, "2024-06-15", 500, 900, None, None, "GESTORIA"),
+            (2, 2, "2024-05-31", 700, None, None, None, None),
+        ],
+        PAYMENTS: [
+            *[(1, 1, "2024-05-31", "PAG", 1)] * 2,
+            (2, 1, "2024-06-01", "PAG", 10),
+            (3, 1, None, "PAG", 100),
+            (4, None, "2024-05-31", "PAG", 1000),
+            (5, 2, "2024-05-30", None, 1),
+            (6, 2, "2024-05-29", "PAG", 3),
+            (7, 2, "2024-05-31", "PAG", 4),
+            (8, 3, "2024-06-01", "PAG", 1),
+        ],
+    }
+    sources = sources_of(spark, tables)
+    found = features.source_snapshots(sources, CUTOFFS)
+    assert_same_rows(found, features.snapshots(source_active_days(sources), CUTOFFS))
+    newest = found.select("id_cliente", "pag_gpo_0", "limite_gpo_0", "defaulted")
+    assert_same_rows(newest, [(1, 2.0, 500.0, 1), (2, 3.0, 700.0, 0)])
+    assert features.source_snapshots(sources_of(spark, {}), CUTOFFS).isEmpty()
