@@ -24,6 +24,8 @@ _SALTS_PER_PARTITION = 32
 # Of compressed files; a task that sorts their rows needs about twenty times as much.
 _BYTES_PER_RANGE = 1 << 24
 _DRAWS_PER_RANGE = 60
+# Rows that average up to this size in their files leave enough candidates for all draws.
+_BYTES_PER_CANDIDATE = 1 << 10
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: LeftJoin = "left") -> DataFrame:
@@ -70,12 +72,17 @@ def ranged_lookup(
     """``lookup`` whose partitions are consecutive ranges of ``key``, never null, and ``order``.
 
     One shuffle then serves the join and a total sort. Rows drawn by hash place the boundaries, so
-    a frequent key fills many ranges, and its dimension row is copied to each.
+    a frequent key fills many ranges, and its dimension row is copied to each. The candidates for
+    that draw are picked by the key and the last of ``order``, which tells a key's rows apart, so
+    the rest of the order is derived a second time for only a few rows.
     """
     n_ranges = partitions_for(rows, _BYTES_PER_RANGE)
     fields = (f"{value} AS _{rank}" for rank, value in enumerate([key, *order]))
     placed = rows.selectExpr("*", f"struct({', '.join(fields)}) AS _place")
-    drawn = placed.select("_place").orderBy(F.xxhash64("_place")).limit(_DRAWS_PER_RANGE * n_ranges)
+    n_draws = _DRAWS_PER_RANGE * n_ranges
+    one_in = max(partitions_for(rows, _BYTES_PER_CANDIDATE) // n_draws, 1)
+    candidates = placed.where(f"xxhash64({key}, {order[-1]}) % {one_in} = 0")
+    drawn = candidates.select("_place").orderBy(F.xxhash64("_place")).limit(n_draws)
     begins_range = f"i > 0 AND bigint(i) * {n_ranges} % size(places) < {n_ranges}"
     (chosen,) = (
         drawn.selectExpr("sort_array(collect_list(_place)) AS places")

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from riskledger.errors import TrainingError
 from riskledger.jobs.ledger import export_ledger
 from riskledger.jobs.scoring import first_run
+from riskledger.operators.joins import lookup, ranged_lookup
 from riskledger.sources.csv_files import read_written_csv
 from riskledger.sources.schemas import LEDGER_COLUMNS, MASTER, PAYMENTS
-from tests.support import assert_same_rows, read_csv_parts, sources_of, spark_settings, task_metrics
+from riskledger.sources.tables import write_table
+from tests.support import (
+    assert_same_rows,
+    read_csv_parts,
+    rows_of,
+    sources_of,
+    spark_settings,
+    task_metrics,
+)
 
 TABLES = {
     MASTER: [(c, c, "2024-01-01", "ACTIVO", 700, "N") for c in range(40)],
@@ -38,3 +50,38 @@ def test_a_first_run_stores_the_same_ledger_in_far_fewer_bytes(spark, tmp_path):
     assert_same_rows(staged, export_ledger(sources, str(folders[1])))
     small, plain = (sum(part.stat().st_size for part in f.glob("part-*")) for f in folders)
     assert small < plain / 3
+
+
+@pytest.fixture
+def wide_rows(spark, tmp_path):
+    """Megabytes of rows, a third of which have one key, with null days and repeated numbers."""
+    rows = spark.range(50_000).selectExpr(
+        "if(id % 3 = 0, 7, id % 500) AS k",
+        "nullif(id % 10, 0) AS day",
+        "if(id % 100 = 0, NULL, id DIV 2) AS seq",
+        "sha2(string(id), 512) AS padding",
+    )
+    return write_table(rows, str(tmp_path / "rows")).drop("padding")
+
+
+def test_few_rows_are_derived_twice_to_place_the_ranges(spark, wide_rows):
+    n_derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def derive(day):
+        n_derived.add(1)
+        return day
+
+    rows = wide_rows.withColumn("day", derive("day"))
+    assert len(rows_of(ranged_lookup(rows, spark.range(400).toDF("k"), "k", ["day", "seq"])))
+    assert 50_000 <= n_derived.value < 1.5 * 50_000
+
+
+def test_ranges_from_few_candidates_are_even_in_order_and_keep_odd_rows(spark, wide_rows):
+    dimension = spark.range(400).selectExpr("id AS k", "-id AS v")
+    ranged = ranged_lookup(wide_rows, dimension, "k", ["day", "seq"])
+    assert_same_rows(ranged, lookup(wide_rows, dimension, "k"))
+    places = rows_of(ranged.selectExpr("k", "nvl(day, -1)", "nvl(seq, -1)", "spark_partition_id()"))
+    tasks = [task for *_, task in sorted(places)]
+    assert tasks == sorted(tasks)
+    assert max(Counter(tasks).values()) < 1.5 * 50_000 / spark.sparkContext.defaultParallelism
